@@ -1,0 +1,373 @@
+"""Plain SQL statements of what the book's jobs compute, for checking them.
+
+Each statement runs in DuckDB over the extracts registered as views under
+their table names, with the book's settings written in (forecast date
+2027-01-07, valuation date 2026-12-31, padded source ``tpa_feed``, excluded
+carrier ``cr09``, experience from 2019-01-01). They are written independently of
+the Spark jobs, straight from the definitions, and are compared with them in
+the tests. Statements are built from shared common-table expressions.
+"""
+
+from __future__ import annotations
+
+V = "DATE '2026-12-31'"
+M = "DATE '2027-01-01'"
+HORIZON = "CASE WHEN peril_group = 'Water' THEN 12 ELSE 18 END"
+
+
+def _month(d: str) -> str:
+    return f"CAST(date_trunc('month', {d}) AS DATE)"
+
+
+def _mdiff(end: str, start: str) -> str:
+    return f"CAST((year({end}) - year({start})) * 12 + month({end}) - month({start}) AS INTEGER)"
+
+
+def _key(mode: str) -> str:
+    stripped = "trim(c.claim_number, '0')" if mode == "both" else "ltrim(c.claim_number, '0')"
+    return f"(CASE WHEN c.tbl_source = 'tpa_feed' THEN {stripped} ELSE c.claim_number END)"
+
+
+CAT = (
+    "CASE WHEN cat_ind = true THEN 'Y' WHEN cat_ind = false THEN 'N' "
+    "WHEN peril IN ('wind', 'hail') THEN 'Y' WHEN cat_code IS NOT NULL THEN 'Y' ELSE 'N' END"
+)
+
+
+def _enriched(name: str, snapshot: str, mode: str, mapped: bool) -> str:
+    """Claims of a snapshot with peril group, override columns and flags."""
+    group = "m.mapped_peril_group" if mapped else "c.peril_group"
+    map_join = "JOIN peril_map m ON c.peril = m.peril" if mapped else ""
+    group_filter = "" if mapped else "AND c.peril_group IS NOT NULL"
+    return f"""
+{name}_raw AS (
+  SELECT {group} AS peril_group, c.date_knowledge, c.claim_number, c.tbl_source, c.peril, c.cat_code,
+         c.claim_count, c.date_of_loss, c.date_first_notice_of_loss AS notice,
+         o.claim_number AS override_claim_number, o.cat_ind, o.recoded_loss_date
+  FROM claims c {map_join}
+  LEFT JOIN cat_overrides o ON {_key(mode)} = CAST(o.claim_number AS VARCHAR)
+  WHERE c.date_knowledge = {snapshot} {group_filter}
+),
+{name} AS (
+  SELECT *, {CAT} AS cat,
+         coalesce(recoded_loss_date, date_of_loss) AS loss_date,
+         {_month('coalesce(recoded_loss_date, date_of_loss)')} AS accident_month,
+         {_month('notice')} AS report_month,
+         {_mdiff('notice', 'coalesce(recoded_loss_date, date_of_loss)')} AS lag_month,
+         {_mdiff(snapshot, 'coalesce(recoded_loss_date, date_of_loss)')} AS accident_month_age
+  FROM {name}_raw
+)"""
+
+
+def _pattern(name: str, source: str) -> str:
+    return f"""
+{name}_n AS (
+  SELECT peril_group, lag_month, sum(claim_count) AS n
+  FROM {source} WHERE cat = 'N' AND lag_month <= {HORIZON}
+  GROUP BY peril_group, lag_month
+),
+{name} AS (
+  SELECT peril_group, lag_month,
+         n / nullif(sum(n) OVER (PARTITION BY peril_group), 0) AS percent_report_by_lag_month_select,
+         sum(n) OVER (PARTITION BY peril_group ORDER BY lag_month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+           / nullif(sum(n) OVER (PARTITION BY peril_group), 0) AS cumulative_percent_reported_by_lag_month
+  FROM {name}_n
+)"""
+
+
+def _ultimates(pattern: str = "pat") -> str:
+    return f"""
+rep AS (
+  SELECT peril_group, accident_month, accident_month_age, sum(claim_count) AS claim_count
+  FROM mapped WHERE cat = 'N' AND accident_month_age <= {HORIZON}
+  GROUP BY peril_group, accident_month, accident_month_age
+),
+ult AS (
+  SELECT r.peril_group, {V} AS date_knowledge, r.accident_month, r.accident_month_age, r.claim_count,
+         p.lag_month, p.percent_report_by_lag_month_select, p.cumulative_percent_reported_by_lag_month,
+         round_even(r.claim_count / nullif(p.cumulative_percent_reported_by_lag_month, 0), 0) AS ultimate_claim_count
+  FROM rep r LEFT JOIN {pattern} p ON p.peril_group = r.peril_group AND p.lag_month = r.accident_month_age
+),
+cells AS (
+  SELECT u.peril_group, u.accident_month, p.lag_month,
+         CAST(u.accident_month + to_months(p.lag_month) AS DATE) AS report_month,
+         u.ultimate_claim_count, p.percent_report_by_lag_month_select AS share,
+         floor(u.ultimate_claim_count * p.percent_report_by_lag_month_select + 0.6) AS cell
+  FROM ult u JOIN {pattern} p ON p.peril_group = u.peril_group
+),
+runoff AS (
+  SELECT peril_group, report_month, coalesce(sum(cell), 0) AS claim_count_projection
+  FROM cells WHERE report_month >= {M}
+  GROUP BY peril_group, report_month
+)"""
+
+
+LEDGER_FILTER = (
+    f"p.date_knowledge = {V} AND p.carrier IS NOT NULL AND p.carrier <> 'cr09' AND p.accounting_month IS NOT NULL"
+)
+
+FREQUENCY = f"""
+ee AS (
+  SELECT p.accounting_month, CAST(sum(p.earned_exposure) AS DECIMAL(28,9)) AS earned_exposure
+  FROM premiums p LEFT JOIN expense_loads l ON p.state = l.state AND p.product = l.product AND p.carrier = l.carrier
+  WHERE {LEDGER_FILTER} AND p.accounting_month < {M}
+  GROUP BY p.accounting_month
+),
+net AS (
+  SELECT target_month,
+         CAST(sum(number_of_activations + number_of_reinstatements - number_of_terminations - number_of_expirations) AS BIGINT) AS net_movement
+  FROM policy_movements WHERE target_month <= {M} GROUP BY target_month
+),
+pif AS (
+  SELECT target_month, CAST(sum(net_movement) OVER (ORDER BY target_month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS pif
+  FROM net
+),
+groups AS (SELECT DISTINCT peril_group FROM mapped),
+nonlagged AS (
+  SELECT peril_group, report_month, sum(claim_count) AS claim_count
+  FROM mapped WHERE cat = 'N' AND lag_month = 0 GROUP BY peril_group, report_month
+),
+hist AS (
+  SELECT g.peril_group, e.accounting_month, nl.report_month,
+         coalesce(nl.claim_count, 0) AS reported_claims, e.earned_exposure, pf.pif,
+         coalesce(nl.claim_count, 0) / nullif(CAST(e.earned_exposure AS DOUBLE), 0) AS reported_freq_ee,
+         coalesce(nl.claim_count, 0) / nullif(CAST(pf.pif AS DOUBLE), 0) AS reported_freq_pif
+  FROM ee e CROSS JOIN groups g
+  LEFT JOIN nonlagged nl ON nl.peril_group = g.peril_group AND nl.report_month = e.accounting_month
+  LEFT JOIN pif pf ON pf.target_month = e.accounting_month
+)"""
+
+
+def _stats(month_col: str = "report_month") -> str:
+    return f"""
+stats AS (
+  SELECT peril_group,
+         avg(reported_freq_ee) AS avg_reported_freq_ee, stddev_samp(reported_freq_ee) AS std_reported_freq_ee,
+         avg(reported_freq_pif) AS avg_reported_freq_pif, stddev_samp(reported_freq_pif) AS std_reported_freq_pif
+  FROM hist WHERE {month_col} >= DATE '2019-01-01' GROUP BY peril_group
+),
+nl_proj AS (
+  SELECT s.peril_group, f.report_month, f.pif, s.avg_reported_freq_ee, s.std_reported_freq_ee,
+         s.avg_reported_freq_pif, s.std_reported_freq_pif,
+         f.pif * s.avg_reported_freq_pif AS claim_count_projection_nonlagged_mid,
+         f.pif * (s.avg_reported_freq_pif - s.std_reported_freq_pif) AS claim_count_projection_nonlagged_low,
+         f.pif * (s.avg_reported_freq_pif + s.std_reported_freq_pif) AS claim_count_projection_nonlagged_high
+  FROM stats s CROSS JOIN finance_plan f
+)"""
+
+
+def _final(fill: bool = False) -> str:
+    runoff = "coalesce(r.claim_count_projection, 0)" if fill else "r.claim_count_projection"
+    return f"""
+final AS (
+  SELECT n.peril_group, n.report_month,
+         n.claim_count_projection_nonlagged_mid, n.claim_count_projection_nonlagged_low,
+         n.claim_count_projection_nonlagged_high,
+         {runoff} AS claim_count_projection,
+         n.claim_count_projection_nonlagged_low + {runoff} AS claim_count_projection_low,
+         n.claim_count_projection_nonlagged_mid + {runoff} AS claim_count_projection_mid,
+         n.claim_count_projection_nonlagged_high + {runoff} AS claim_count_projection_high
+  FROM nl_proj n LEFT JOIN runoff r ON r.peril_group = n.peril_group AND r.report_month = n.report_month
+)"""
+
+
+NATIVE = _enriched("native", V, "both", mapped=False)
+MAPPED = _enriched("mapped", V, "leading", mapped=True)
+MATCHED = f"""
+matched AS (
+  SELECT c.*, o.claim_number AS override_claim_number, o.cat_ind, o.recoded_loss_date
+  FROM claims c LEFT JOIN cat_overrides o ON {_key('leading')} = CAST(o.claim_number AS VARCHAR)
+  WHERE c.date_knowledge = {V}
+)"""
+
+PREPARED_COLS = (
+    "peril_group, claim_number, tbl_source, peril, claim_count, loss_date, accident_month, "
+    "report_month, lag_month, accident_month_age"
+)
+
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ",".join(c.strip("\n") for c in ctes) + "\n"
+
+
+MODEL = _with(NATIVE, _pattern("pat", "native"), MAPPED, _ultimates(), FREQUENCY, _stats(), _final())
+
+ORACLE_SQL: dict[str, str] = {
+    "read_input_table": "SELECT * FROM claims",
+    "read_finance_plan": "SELECT report_month, pif FROM finance_plan",
+    "read_selected_pattern": (
+        "SELECT peril_group, lag_month, percent_reported_by_lag_month AS percent_report_by_lag_month_select, "
+        "cumulative_percent_reported_by_lag_month FROM selected_pattern"
+    ),
+    "valuation_snapshot": f"SELECT * FROM claims WHERE date_knowledge = {V}",
+    "normalize_claim_number": (
+        f"SELECT c.claim_number, c.tbl_source, {_key('both')} AS key_both, {_key('leading')} AS key_leading "
+        f"FROM claims c WHERE c.date_knowledge = {V}"
+    ),
+    "match_cat_overrides": _with(MATCHED)
+    + "SELECT claim_number, tbl_source, override_claim_number, cat_ind, recoded_loss_date FROM matched",
+    "map_peril_groups": (
+        "SELECT c.claim_number, c.peril, c.peril_group, m.mapped_peril_group "
+        f"FROM claims c LEFT JOIN peril_map m ON c.peril = m.peril WHERE c.date_knowledge = {V}"
+    ),
+    "filter_peril": (
+        "SELECT c.claim_number, c.peril, c.peril_group, m.mapped_peril_group "
+        f"FROM claims c JOIN peril_map m ON c.peril = m.peril WHERE c.date_knowledge = {V} "
+        "AND m.mapped_peril_group IN ('Water', 'Wind')"
+    ),
+    "flag_catastrophe": _with(MATCHED)
+    + f"SELECT claim_number, tbl_source, peril, cat_code, cat_ind, {CAT} AS cat FROM matched",
+    "exclude_catastrophes": _with(MATCHED)
+    + f"SELECT claim_number, tbl_source, peril, cat_code, cat_ind, 'N' AS cat FROM matched WHERE ({CAT}) = 'N'",
+    "recode_loss_date": _with(MATCHED)
+    + "SELECT claim_number, date_of_loss, recoded_loss_date, coalesce(recoded_loss_date, date_of_loss) AS loss_date "
+    "FROM matched",
+    "claim_development_columns": _with(MATCHED)
+    + f"""SELECT claim_number, coalesce(recoded_loss_date, date_of_loss) AS loss_date, date_first_notice_of_loss,
+       {_month('coalesce(recoded_loss_date, date_of_loss)')} AS accident_month,
+       {_month('date_first_notice_of_loss')} AS report_month,
+       {_mdiff('date_first_notice_of_loss', 'coalesce(recoded_loss_date, date_of_loss)')} AS lag_month,
+       {_mdiff(V, 'coalesce(recoded_loss_date, date_of_loss)')} AS accident_month_age
+FROM matched""",
+    "prepare_claims": _with(MAPPED) + f"SELECT {PREPARED_COLS} FROM mapped WHERE cat = 'N'",
+    "within_horizon": _with(MAPPED)
+    + f"SELECT {PREPARED_COLS} FROM mapped WHERE cat = 'N' AND accident_month_age <= {HORIZON}",
+    "same_month_reports": _with(MAPPED) + f"SELECT {PREPARED_COLS} FROM mapped WHERE cat = 'N' AND lag_month = 0",
+    "claims_by_lag": _with(NATIVE)
+    + "SELECT peril_group, lag_month, sum(claim_count) AS claim_count FROM native WHERE cat = 'N' "
+    "GROUP BY peril_group, lag_month",
+    "lag_share": _with(NATIVE)
+    + """, lags AS (SELECT peril_group, lag_month, sum(claim_count) AS claim_count FROM native WHERE cat = 'N'
+                GROUP BY peril_group, lag_month)
+SELECT peril_group, lag_month, claim_count,
+       claim_count / nullif(sum(claim_count) OVER (PARTITION BY peril_group), 0) AS percent_reported_by_lag_month
+FROM lags""",
+    "nonlagged_claims_by_month": _with(MAPPED)
+    + "SELECT peril_group, report_month, sum(claim_count) AS claim_count FROM mapped "
+    "WHERE cat = 'N' AND lag_month = 0 GROUP BY peril_group, report_month",
+    "fit_reporting_pattern": _with(NATIVE, _pattern("pat", "native")) + "SELECT * FROM pat",
+    "fit_reporting_pattern_mapped": _with(MAPPED, _pattern("pat", "mapped")) + "SELECT * FROM pat",
+    "develop_ultimate_claim_counts": MODEL + "SELECT * FROM ult",
+    "project_claim_runoff": MODEL + "SELECT * FROM runoff",
+    "runoff_cells": MODEL + "SELECT * FROM cells",
+    "runoff_by_accident_month": MODEL
+    + f"SELECT peril_group, accident_month, coalesce(sum(cell), 0) AS claim_count_projection FROM cells "
+    f"WHERE report_month >= {M} GROUP BY peril_group, accident_month",
+    "ibnr_claim_counts": MODEL
+    + "SELECT peril_group, accident_month, claim_count, ultimate_claim_count, "
+    "ultimate_claim_count - claim_count AS ibnr_claim_count FROM ult",
+    "report_frequency_history": MODEL + "SELECT * FROM hist",
+    "frequency_stats": MODEL + "SELECT * FROM stats",
+    "frequency_stats_with_zero_months": _with(MAPPED, FREQUENCY, _stats("accounting_month")) + "SELECT * FROM stats",
+    "zero_claim_exposure_months": MODEL
+    + "SELECT peril_group, accounting_month, earned_exposure, pif FROM hist WHERE report_month IS NULL",
+    "nonlagged_projection": MODEL + "SELECT * FROM nl_proj",
+    "frequency_forecast_with_runoff": MODEL + "SELECT * FROM final",
+    "forecast_claim_counts": MODEL + "SELECT * FROM final",
+    "forecast_single_peril": MODEL + "SELECT * FROM final WHERE peril_group = 'Water'",
+    "resume_forecast_after_stop": MODEL + "SELECT * FROM final",
+    "forecast_with_filled_runoff": _with(
+        NATIVE, _pattern("pat", "native"), MAPPED, _ultimates(), FREQUENCY, _stats(), _final(fill=True)
+    )
+    + "SELECT * FROM final",
+    "forecast_with_selected_pattern": _with(
+        NATIVE,
+        """
+sel AS (
+  SELECT peril_group, lag_month, percent_reported_by_lag_month AS percent_report_by_lag_month_select,
+         cumulative_percent_reported_by_lag_month FROM selected_pattern
+)""",
+        MAPPED,
+        _ultimates("sel"),
+        FREQUENCY,
+        _stats(),
+        _final(),
+    )
+    + "SELECT * FROM final",
+    "book_forecast_totals": MODEL
+    + """SELECT report_month, count(*) AS peril_groups,
+  CASE WHEN count(claim_count_projection_nonlagged_mid) = count(*) THEN sum(claim_count_projection_nonlagged_mid) END AS claim_count_projection_nonlagged_mid,
+  CASE WHEN count(claim_count_projection_nonlagged_low) = count(*) THEN sum(claim_count_projection_nonlagged_low) END AS claim_count_projection_nonlagged_low,
+  CASE WHEN count(claim_count_projection_nonlagged_high) = count(*) THEN sum(claim_count_projection_nonlagged_high) END AS claim_count_projection_nonlagged_high,
+  CASE WHEN count(claim_count_projection) = count(*) THEN sum(claim_count_projection) END AS claim_count_projection,
+  CASE WHEN count(claim_count_projection_low) = count(*) THEN sum(claim_count_projection_low) END AS claim_count_projection_low,
+  CASE WHEN count(claim_count_projection_mid) = count(*) THEN sum(claim_count_projection_mid) END AS claim_count_projection_mid,
+  CASE WHEN count(claim_count_projection_high) = count(*) THEN sum(claim_count_projection_high) END AS claim_count_projection_high
+FROM final GROUP BY report_month""",
+    "read_stage_results": _with(NATIVE, _pattern("pat", "native")) + "SELECT * FROM pat",
+    "reported_claims_triangle": _with(MAPPED)
+    + """, cells AS (
+  SELECT peril_group, accident_month, lag_month, sum(claim_count) AS claim_count
+  FROM mapped WHERE cat = 'N' GROUP BY peril_group, accident_month, lag_month
+)
+SELECT a.peril_group, a.accident_month, a.lag_month, a.claim_count,
+       (SELECT sum(b.claim_count) FROM cells b
+         WHERE b.peril_group = a.peril_group AND b.accident_month IS NOT DISTINCT FROM a.accident_month
+           AND b.lag_month <= a.lag_month) AS cumulative_claim_count
+FROM cells a""",
+    "expand_grid": (
+        "SELECT g.peril_group, CAST(l.lag_month AS INTEGER) AS lag_month "
+        "FROM (SELECT DISTINCT mapped_peril_group AS peril_group FROM peril_map) g "
+        "CROSS JOIN range(0, 19) l(lag_month)"
+    ),
+    "emergence_horizon": (
+        "SELECT peril_group, CASE WHEN peril_group = 'Water' THEN 12 ELSE 18 END AS horizon_months FROM "
+        "(SELECT peril_group FROM claims UNION SELECT mapped_peril_group FROM peril_map) WHERE peril_group IS NOT NULL"
+    ),
+    "net_policy_movement": (
+        "SELECT target_month, CAST(sum(number_of_activations + number_of_reinstatements - number_of_terminations "
+        f"- number_of_expirations) AS BIGINT) AS net_movement FROM policy_movements WHERE target_month <= {M} "
+        "GROUP BY target_month"
+    ),
+    "policies_in_force": (
+        "WITH net AS (SELECT target_month, sum(number_of_activations + number_of_reinstatements "
+        "- number_of_terminations - number_of_expirations) AS net_movement FROM policy_movements "
+        f"WHERE target_month <= {M} GROUP BY target_month) "
+        "SELECT target_month, CAST(sum(net_movement) OVER (ORDER BY target_month ROWS BETWEEN UNBOUNDED PRECEDING "
+        "AND CURRENT ROW) AS BIGINT) AS pif FROM net"
+    ),
+    "filter_premium_ledger": (
+        "SELECT date_knowledge, accounting_month, policy_id, state, product, carrier, earned_base, earned_exposure "
+        f"FROM premiums p WHERE {LEDGER_FILTER}"
+    ),
+    "join_expense_loads": (
+        "SELECT p.policy_id, p.accounting_month, p.state, p.product, p.carrier, p.earned_exposure, "
+        "l.expense_load_digital FROM premiums p LEFT JOIN expense_loads l ON p.state = l.state "
+        f"AND p.product = l.product AND p.carrier = l.carrier WHERE {LEDGER_FILTER}"
+    ),
+    "join_policy_inception": (
+        "SELECT p.policy_id, p.accounting_month, pg.policy_group_id, pg.date_first_effective FROM premiums p "
+        "LEFT JOIN (SELECT po.policy_id, po.policy_group_id, g.date_first_effective FROM policies po "
+        "LEFT JOIN policy_groups g ON po.policy_group_id = g.policy_group_id) pg ON p.policy_id = pg.policy_id "
+        f"WHERE {LEDGER_FILTER}"
+    ),
+}
+
+
+def _measures(by: str) -> str:
+    def s(expr: str, name: str, scale: str = "DECIMAL(28,9)") -> str:
+        return f"CAST(sum({expr}) AS {scale}) AS {name}"
+
+    cols = []
+    for name, tmpl in (
+        ("prem_x_ebsl_x_policy_fees", "p.{k}_base + p.{k}_total_optionals - p.{k}_optionals_equipment_breakdown - p.{k}_optionals_service_line"),
+        ("prem_inc_ebsl_inc_pol_fees", "p.{k}_base + p.{k}_total_optionals + p.{k}_policy_fee"),
+        ("ebsl", "p.{k}_optionals_equipment_breakdown + p.{k}_optionals_service_line"),
+        ("exposure", "p.{k}_exposure"),
+        ("policy_fee", "p.{k}_policy_fee"),
+    ):
+        for k in ("written", "earned"):
+            cols.append(s(tmpl.format(k=k), f"{k}_{name}"))
+    cols.append(s("l.expense_load_digital", "written_expense_load"))
+    cols.append(s("l.expense_load_digital * p.earned_exposure", "earned_expense_load", "DECIMAL(38,18)"))
+    return (
+        f"SELECT {by}, " + ", ".join(cols) + " FROM premiums p LEFT JOIN expense_loads l ON p.state = l.state "
+        f"AND p.product = l.product AND p.carrier = l.carrier WHERE {LEDGER_FILTER} GROUP BY {by}"
+    )
+
+
+ORACLE_SQL["monthly_premium_measures"] = _measures("p.accounting_month")
+ORACLE_SQL["monthly_premium_measures_by_segment"] = _measures("p.accounting_month, p.state, p.product, p.carrier")
+ORACLE_SQL["stream_monthly_premium_measures"] = ORACLE_SQL["monthly_premium_measures"]
+ORACLE_SQL["stream_claims_by_lag"] = ORACLE_SQL["claims_by_lag"]
+ORACLE_SQL["stream_policies_in_force"] = ORACLE_SQL["policies_in_force"]
