@@ -75,29 +75,29 @@ def _pattern(name: str, source: str) -> str:
 )"""
 
 
-def _ultimates(pattern: str = "pat") -> str:
+def _ultimates(pattern: str = "pat", mapped: str = "mapped", v: str = V, m: str = M, sfx: str = "") -> str:
     return f"""
-rep AS (
+rep{sfx} AS (
   SELECT peril_group, accident_month, accident_month_age, sum(claim_count) AS claim_count
-  FROM mapped WHERE cat = 'N' AND accident_month_age <= {HORIZON}
+  FROM {mapped} WHERE cat = 'N' AND accident_month_age <= {HORIZON}
   GROUP BY peril_group, accident_month, accident_month_age
 ),
-ult AS (
-  SELECT r.peril_group, {V} AS date_knowledge, r.accident_month, r.accident_month_age, r.claim_count,
+ult{sfx} AS (
+  SELECT r.peril_group, {v} AS date_knowledge, r.accident_month, r.accident_month_age, r.claim_count,
          p.lag_month, p.percent_report_by_lag_month_select, p.cumulative_percent_reported_by_lag_month,
          round_even(r.claim_count / nullif(p.cumulative_percent_reported_by_lag_month, 0), 0) AS ultimate_claim_count
-  FROM rep r LEFT JOIN {pattern} p ON p.peril_group = r.peril_group AND p.lag_month = r.accident_month_age
+  FROM rep{sfx} r LEFT JOIN {pattern} p ON p.peril_group = r.peril_group AND p.lag_month = r.accident_month_age
 ),
-cells AS (
+cells{sfx} AS (
   SELECT u.peril_group, u.accident_month, p.lag_month,
          CAST(u.accident_month + to_months(p.lag_month) AS DATE) AS report_month,
          u.ultimate_claim_count, p.percent_report_by_lag_month_select AS share,
          floor(u.ultimate_claim_count * p.percent_report_by_lag_month_select + 0.6) AS cell
-  FROM ult u JOIN {pattern} p ON p.peril_group = u.peril_group
+  FROM ult{sfx} u JOIN {pattern} p ON p.peril_group = u.peril_group
 ),
-runoff AS (
+runoff{sfx} AS (
   SELECT peril_group, report_month, coalesce(sum(cell), 0) AS claim_count_projection
-  FROM cells WHERE report_month >= {M}
+  FROM cells{sfx} WHERE report_month >= {m}
   GROUP BY peril_group, report_month
 )"""
 
@@ -371,3 +371,188 @@ ORACLE_SQL["monthly_premium_measures_by_segment"] = _measures("p.accounting_mont
 ORACLE_SQL["stream_monthly_premium_measures"] = ORACLE_SQL["monthly_premium_measures"]
 ORACLE_SQL["stream_claims_by_lag"] = ORACLE_SQL["claims_by_lag"]
 ORACLE_SQL["stream_policies_in_force"] = ORACLE_SQL["policies_in_force"]
+
+
+_SNAPSHOTS = ("DATE '2026-10-31'", "DATE '2026-11-30'", "DATE '2026-12-31'")
+
+ORACLE_SQL["catastrophe_claims_by_month"] = (
+    _with(MAPPED)
+    + "SELECT peril_group, accident_month, count(*) AS claim_rows, sum(claim_count) AS claim_count "
+    "FROM mapped WHERE cat = 'Y' GROUP BY peril_group, accident_month"
+)
+
+ORACLE_SQL["reporting_pattern_by_snapshot"] = (
+    _with(*[_enriched(f"n{i}", d, "both", mapped=False) + "," + _pattern(f"p{i}", f"n{i}") for i, d in enumerate(_SNAPSHOTS)])
+    + " UNION ALL ".join(f"SELECT {d} AS date_knowledge, * FROM p{i}" for i, d in enumerate(_SNAPSHOTS))
+)
+
+ORACLE_SQL["pattern_drift_between_snapshots"] = (
+    _with(*[_enriched(f"n{i}", d, "both", mapped=False) + "," + _pattern(f"p{i}", f"n{i}") for i, d in enumerate(_SNAPSHOTS[1:])])
+    + """SELECT coalesce(a.peril_group, b.peril_group) AS peril_group, coalesce(a.lag_month, b.lag_month) AS lag_month,
+       a.cumulative_percent_reported_by_lag_month AS cumulative_prior,
+       b.cumulative_percent_reported_by_lag_month AS cumulative_latest,
+       b.cumulative_percent_reported_by_lag_month - a.cumulative_percent_reported_by_lag_month AS change
+FROM p0 a FULL OUTER JOIN p1 b ON a.peril_group = b.peril_group AND a.lag_month = b.lag_month"""
+)
+
+ORACLE_SQL["runoff_backtest"] = (
+    _with(
+        _enriched("native_e", _SNAPSHOTS[0], "both", mapped=False),
+        _pattern("pat_e", "native_e"),
+        _enriched("mapped_e", _SNAPSHOTS[0], "leading", mapped=True),
+        _ultimates("pat_e", "mapped_e", _SNAPSHOTS[0], "DATE '2026-11-01'", "_e"),
+        MAPPED,
+    )
+    + """, keys AS (SELECT DISTINCT peril_group, accident_month FROM ult_e),
+actual AS (
+  SELECT m.peril_group, m.report_month, sum(m.claim_count) AS actual
+  FROM mapped m JOIN keys k ON k.peril_group = m.peril_group AND k.accident_month = m.accident_month
+  WHERE m.cat = 'N' GROUP BY m.peril_group, m.report_month
+),
+grid AS (
+  SELECT g.peril_group, mo.report_month
+  FROM (SELECT DISTINCT peril_group FROM ult_e) g
+  CROSS JOIN (VALUES (DATE '2026-11-01'), (DATE '2026-12-01')) mo(report_month)
+)
+SELECT g.peril_group, g.report_month, r.claim_count_projection AS projected, coalesce(a.actual, 0) AS actual,
+       r.claim_count_projection - coalesce(a.actual, 0) AS error
+FROM grid g
+LEFT JOIN runoff_e r ON r.peril_group = g.peril_group AND r.report_month = g.report_month
+LEFT JOIN actual a ON a.peril_group = g.peril_group AND a.report_month = g.report_month"""
+)
+
+ORACLE_SQL["unmapped_peril_claims"] = (
+    "SELECT c.peril, count(*) AS claim_rows, sum(c.claim_count) AS claim_count FROM claims c "
+    f"WHERE c.date_knowledge = {V} AND NOT EXISTS (SELECT 1 FROM peril_map m WHERE m.peril = c.peril) "
+    "GROUP BY c.peril"
+)
+
+ORACLE_SQL["strip_mode_override_differences"] = f"""WITH k AS (
+  SELECT c.claim_number, c.tbl_source, {_key('both')} AS key_both, {_key('leading')} AS key_leading
+  FROM claims c WHERE c.date_knowledge = {V}
+), m AS (
+  SELECT k.*,
+    (SELECT count(*) FROM cat_overrides o WHERE CAST(o.claim_number AS VARCHAR) = k.key_both) AS matches_both,
+    (SELECT count(*) FROM cat_overrides o WHERE CAST(o.claim_number AS VARCHAR) = k.key_leading) AS matches_leading
+  FROM k WHERE key_both <> key_leading
+)
+SELECT claim_number, tbl_source, key_both, key_leading, matches_both, matches_leading
+FROM m WHERE matches_both > 0 OR matches_leading > 0"""
+
+ORACLE_SQL["unmatched_cat_overrides"] = (
+    "SELECT o.* FROM cat_overrides o WHERE NOT EXISTS (SELECT 1 FROM claims c "
+    f"WHERE c.date_knowledge = {V} AND {_key('leading')} = CAST(o.claim_number AS VARCHAR))"
+)
+
+
+def _dups(name: str, keys: tuple[str, ...]) -> str:
+    key_text = " || '|' || ".join(f"CAST({k} AS VARCHAR)" for k in keys)
+    return (
+        f"SELECT '{name}' AS lookup, {key_text} AS lookup_key, count(*) AS rows, "
+        f"count(DISTINCT t) AS distinct_rows FROM {name} t GROUP BY {', '.join(keys)} HAVING count(*) >= 2"
+    )
+
+
+ORACLE_SQL["duplicate_lookup_keys"] = " UNION ALL ".join(
+    [
+        _dups("cat_overrides", ("claim_number",)),
+        _dups("expense_loads", ("state", "product", "carrier")),
+        _dups("peril_map", ("peril",)),
+        _dups("policies", ("policy_id",)),
+        _dups("policy_groups", ("policy_group_id",)),
+    ]
+)
+
+ORACLE_SQL["premium_ledger_filter_audit"] = f"""SELECT reason, count(*) AS rows,
+       CAST(sum(earned_exposure) AS DECIMAL(28,9)) AS earned_exposure
+FROM (SELECT earned_exposure,
+        CASE WHEN accounting_month IS NULL THEN 'null_accounting_month'
+             WHEN carrier IS NULL THEN 'null_carrier'
+             WHEN carrier = 'cr09' THEN 'excluded_carrier' ELSE 'kept' END AS reason
+      FROM premiums WHERE date_knowledge = {V})
+GROUP BY reason"""
+
+ORACLE_SQL["missing_expense_loads"] = f"""SELECT p.state, p.product, p.carrier, count(*) AS ledger_rows,
+       CAST(sum(p.earned_exposure) AS DECIMAL(28,9)) AS earned_exposure
+FROM premiums p
+WHERE {LEDGER_FILTER}
+  AND NOT EXISTS (SELECT 1 FROM expense_loads l WHERE l.state = p.state AND l.product = p.product AND l.carrier = p.carrier)
+GROUP BY p.state, p.product, p.carrier"""
+
+ORACLE_SQL["pif_gap_months"] = (
+    _with(MAPPED, FREQUENCY)
+    + "SELECT accounting_month, earned_exposure FROM ee e "
+    "WHERE NOT EXISTS (SELECT 1 FROM policy_movements m WHERE m.target_month = e.accounting_month)"
+)
+
+_COMPARED = ("policy_id", "peril", "peril_group", "cat_code", "date_of_loss", "date_first_notice_of_loss", "claim_count")
+
+ORACLE_SQL["claim_snapshot_restatements"] = (
+    "WITH a AS (SELECT * FROM claims WHERE date_knowledge = DATE '2026-11-30'), "
+    "b AS (SELECT * FROM claims WHERE date_knowledge = DATE '2026-12-31'), "
+    "both_ AS (SELECT DISTINCT tbl_source, claim_number FROM a INTERSECT SELECT DISTINCT tbl_source, claim_number FROM b), "
+    + ", ".join(
+        f"""d_{c} AS (
+  SELECT k.tbl_source, k.claim_number, '{c}' AS col FROM both_ k
+  WHERE EXISTS (SELECT 1 FROM a x WHERE x.tbl_source = k.tbl_source AND x.claim_number = k.claim_number
+                  AND NOT EXISTS (SELECT 1 FROM b y WHERE y.tbl_source = k.tbl_source
+                                  AND y.claim_number = k.claim_number AND y.{c} IS NOT DISTINCT FROM x.{c}))
+     OR EXISTS (SELECT 1 FROM b y WHERE y.tbl_source = k.tbl_source AND y.claim_number = k.claim_number
+                  AND NOT EXISTS (SELECT 1 FROM a x WHERE x.tbl_source = k.tbl_source
+                                  AND x.claim_number = k.claim_number AND x.{c} IS NOT DISTINCT FROM y.{c}))
+)"""
+        for c in _COMPARED
+    )
+    + " SELECT tbl_source, claim_number, list_sort(list(col)) AS changed FROM ("
+    + " UNION ALL ".join(f"SELECT * FROM d_{c}" for c in _COMPARED)
+    + ") GROUP BY tbl_source, claim_number"
+)
+
+ORACLE_SQL["premium_restatement_by_month"] = """WITH f AS (
+  SELECT * FROM premiums p WHERE p.carrier IS NOT NULL AND p.carrier <> 'cr09' AND p.accounting_month IS NOT NULL
+), a AS (
+  SELECT accounting_month, CAST(sum(earned_exposure) AS DECIMAL(28,9)) AS e FROM f
+  WHERE date_knowledge = DATE '2026-11-30' GROUP BY accounting_month
+), b AS (
+  SELECT accounting_month, CAST(sum(earned_exposure) AS DECIMAL(28,9)) AS e FROM f
+  WHERE date_knowledge = DATE '2026-12-31' GROUP BY accounting_month
+)
+SELECT coalesce(a.accounting_month, b.accounting_month) AS accounting_month, a.e AS earned_exposure_prior,
+       b.e AS earned_exposure_latest, CAST(coalesce(b.e, 0) - coalesce(a.e, 0) AS DECIMAL(29,9)) AS change
+FROM a FULL OUTER JOIN b ON a.accounting_month = b.accounting_month"""
+
+ORACLE_SQL["late_movement_postings"] = """SELECT target_month, count(*) AS rows,
+  count(*) FILTER (WHERE posted_at >= CAST(target_month + INTERVAL 1 MONTH AS TIMESTAMP)) AS late_rows,
+  CAST(coalesce(sum(number_of_activations + number_of_reinstatements - number_of_terminations - number_of_expirations)
+       FILTER (WHERE posted_at >= CAST(target_month + INTERVAL 1 MONTH AS TIMESTAMP)), 0) AS BIGINT) AS late_net
+FROM policy_movements GROUP BY target_month"""
+
+ORACLE_SQL["load_claims_snapshot"] = (
+    "SELECT * FROM claims WHERE date_knowledge IN (DATE '2026-11-30', DATE '2026-12-31')"
+)
+
+ORACLE_SQL["write_stage_results"] = (
+    _with(
+        _enriched("n_dec", "DATE '2026-11-30'", "both", mapped=False),
+        _pattern("p_dec", "n_dec"),
+        NATIVE,
+        _pattern("pat", "native"),
+    )
+    + "SELECT DATE '2027-01-07' AS forecast_date, * FROM pat WHERE peril_group IN ('Water', 'Wind') "
+    "UNION ALL SELECT DATE '2026-12-07' AS forecast_date, * FROM p_dec"
+)
+
+_ISSUES = (
+    ("null_loss_date", "c.date_of_loss IS NULL"),
+    ("null_notice", "c.date_first_notice_of_loss IS NULL"),
+    ("notice_before_loss", "c.date_first_notice_of_loss < c.date_of_loss"),
+    ("notice_after_snapshot", "c.date_first_notice_of_loss > c.date_knowledge"),
+    ("unmapped_peril", "NOT EXISTS (SELECT 1 FROM peril_map m WHERE m.peril = c.peril)"),
+    ("null_claim_count", "c.claim_count IS NULL"),
+)
+
+ORACLE_SQL["quarantine_invalid_claims"] = (
+    "SELECT * FROM (SELECT c.*, list_sort(list_filter(["
+    + ", ".join(f"CASE WHEN {cond} THEN '{code}' END" for code, cond in _ISSUES)
+    + "], lambda x: x IS NOT NULL)) AS issues FROM claims c) WHERE len(issues) > 0"
+)

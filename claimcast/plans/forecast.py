@@ -15,11 +15,16 @@ own peril group and both-ends zero stripping) and once for the mapped
 population that feeds ultimates and frequency. The mapped population is reduced
 to one row per peril group, accident month, report month, lag, age and
 catastrophe flag, written once, and shared by both stages.
+
+Stages that do not depend on each other run as concurrent Spark jobs: the
+claims summary with the pattern fit, and the frequency history (a scan of the
+premium ledger) with ultimates and run-off.
 """
 
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -181,34 +186,52 @@ def forecast_claim_counts(
     """
     if through not in STAGES:
         raise ValueError(f"through must be one of {STAGES}")
-    wanted = STAGES[: STAGES.index(through) + 1]
+    wanted = set(STAGES[: STAGES.index(through) + 1])
     runner = _StageRunner(spark, cfg, stage_root, resume)
     scratch = f"{runner.root}/_scratch/{cfg.forecast_date.isoformat()}-{uuid.uuid4().hex[:12]}"
-    summary_cache: dict[str, DataFrame] = {}
     out: dict[str, DataFrame] = {}
 
-    def summary() -> DataFrame:
-        if "s" not in summary_cache:
-            summary_cache["s"] = materialize(claims_summary(inputs, cfg), f"{scratch}/claims_summary")
-        return summary_cache["s"]
-
-    if pattern is None:
-        out["pattern"] = runner.run(
-            "pattern", lambda: D.reporting_pattern(pattern_claims(inputs, cfg, summary()), cfg)
+    # Independent branches run as concurrent Spark jobs from two driver
+    # threads: the claims summary alongside the pattern fit, then the
+    # frequency history alongside ultimates and run-off.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        summary_job = pool.submit(lambda: materialize(claims_summary(inputs, cfg), f"{scratch}/claims_summary"))
+        if pattern is None:
+            pattern_job = pool.submit(
+                lambda: runner.run(
+                    "pattern",
+                    lambda: D.reporting_pattern(pattern_claims(inputs, cfg, _summary_if_shared(cfg, summary_job)), cfg),
+                )
+            )
+            out["pattern"] = pattern_job.result()
+        else:
+            out["pattern"] = C.filter_peril(pattern, cfg.perils)
+        summary = summary_job.result()
+        history_job = None
+        if "frequency" in wanted:
+            history_job = pool.submit(lambda: runner.run("frequency", lambda: frequency_history(inputs, cfg, summary)))
+        if "ultimates" in wanted:
+            out["ultimates"] = runner.run(
+                "ultimates", lambda: D.ultimate_claim_counts(non_cat(summary), out["pattern"], cfg)
+            )
+        if "runoff" in wanted:
+            out["runoff"] = runner.run("runoff", lambda: D.runoff_projection(out["ultimates"], out["pattern"], cfg))
+        if history_job is not None:
+            out["frequency"] = history_job.result()
+    if "forecast" in wanted:
+        out["forecast"] = runner.run(
+            "forecast", lambda: final_forecast(out["frequency"], inputs.plan, out["runoff"], cfg)
         )
-    else:
-        out["pattern"] = C.filter_peril(pattern, cfg.perils)
-    builders = {
-        "ultimates": lambda: D.ultimate_claim_counts(non_cat(summary()), out["pattern"], cfg),
-        "runoff": lambda: D.runoff_projection(out["ultimates"], out["pattern"], cfg),
-        "frequency": lambda: frequency_history(inputs, cfg, summary()),
-        "forecast": lambda: final_forecast(out["frequency"], inputs.plan, out["runoff"], cfg),
-    }
-    for stage in wanted[1:]:
-        out[stage] = runner.run(stage, builders[stage])
     return ForecastRun(stages=out, stage_root=runner.root, computed=runner.computed)
 
 
+def _summary_if_shared(cfg: ForecastConfig, summary_job) -> DataFrame | None:
+    """The claims summary when the pattern is fitted on the same population."""
+    if cfg.pattern_peril_source == "mapped" and cfg.pattern_strip == "leading":
+        return summary_job.result()
+    return None
+
+
 def forecast_with_selected_pattern(
     spark: SparkSession, inputs: ForecastInputs, cfg: ForecastConfig, stage_root: str
 ) -> ForecastRun:
