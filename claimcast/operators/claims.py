@@ -46,6 +46,24 @@ def filter_peril(df: DataFrame, perils: Iterable[str] | None, column: str = "per
     return df.where(F.col(column).isin(list(perils)))
 
 
+def filter_months(
+    df: DataFrame,
+    month_col: str,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    end_inclusive: bool = False,
+) -> DataFrame:
+    """Keep rows whose month lies from ``start`` (inclusive) to ``end``
+    (exclusive, or inclusive with ``end_inclusive``). NULL months drop out
+    whenever a bound is given."""
+    col = F.col(month_col)
+    if start is not None:
+        df = df.where(col >= date_lit(start))
+    if end is not None:
+        df = df.where(col <= date_lit(end) if end_inclusive else col < date_lit(end))
+    return df
+
+
 def map_peril_groups(claims: DataFrame, peril_map: DataFrame) -> DataFrame:
     """Attach ``mapped_peril_group`` by exact match of the raw peril (case,
     spaces and Unicode count). Unmatched or NULL perils get NULL."""
@@ -80,6 +98,10 @@ def match_cat_overrides(
     ).drop("_override_key", "_override_text")
 
 
+join_peril_map = map_peril_groups
+join_cat_overrides = match_cat_overrides
+
+
 def catastrophe_flag(cat_perils: Iterable[str]) -> "F.Column":
     """``'Y'``/``'N'``, first rule that applies: reviewed true → Y; reviewed
     false → N; raw peril exactly one of ``cat_perils`` → Y; any event code

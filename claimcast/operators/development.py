@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from claimcast.config import ForecastConfig
 from claimcast.functions import biased_round, date_lit, ratio, round_half_even, shift_months
-from claimcast.operators.claims import horizon_column
+from claimcast.operators.claims import filter_months, horizon_column
 
 SHARE = "percent_report_by_lag_month_select"
 CUMULATIVE = "cumulative_percent_reported_by_lag_month"
@@ -32,21 +32,30 @@ def lag_share(counts: DataFrame, by: str = "peril_group") -> DataFrame:
     return counts.withColumn("percent_reported_by_lag_month", ratio("claim_count", total))
 
 
-def pattern_from_counts(counts: DataFrame, by: str = "peril_group") -> DataFrame:
-    """Share and cumulative share per lag from counts per lag.
+def truncated_lag_share(counts: DataFrame, cfg: ForecastConfig, by: str = "peril_group") -> DataFrame:
+    """Shares renormalised over lags within the group's emergence horizon, so
+    the tail past it is taken to be zero (a NULL lag drops out)."""
+    within = counts.where(F.col("lag_month") <= horizon_column(cfg, by))
+    total = F.sum("claim_count").over(Window.partitionBy(by))
+    return within.withColumns({SHARE: ratio("claim_count", total), "_total": total})
 
-    The cumulative share is the running count divided by the total, so it ends
-    at exactly 1.0 for the longest lag.
-    """
-    group = Window.partitionBy(by)
-    running = group.orderBy("lag_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = F.sum("claim_count").over(group)
-    return counts.select(
-        by,
-        "lag_month",
-        ratio("claim_count", total).alias(SHARE),
-        ratio(F.sum("claim_count").over(running), total).alias(CUMULATIVE),
-    )
+
+def cumulative_lag_share(shares: DataFrame, by: str = "peril_group") -> DataFrame:
+    """Running share in lag order: the running count divided by the group's
+    total, so it ends at exactly 1.0 for the longest lag."""
+    running = Window.partitionBy(by).orderBy("lag_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return shares.withColumn(CUMULATIVE, ratio(F.sum("claim_count").over(running), "_total"))
+
+
+def pattern_from_counts(counts: DataFrame, by: str = "peril_group", cfg: ForecastConfig | None = None) -> DataFrame:
+    """Share and cumulative share per lag from counts per lag (cut at the
+    horizon first when ``cfg`` is given)."""
+    if cfg is not None:
+        shares = truncated_lag_share(counts, cfg, by)
+    else:
+        total = F.sum("claim_count").over(Window.partitionBy(by))
+        shares = counts.withColumns({SHARE: ratio("claim_count", total), "_total": total})
+    return cumulative_lag_share(shares, by).select(by, "lag_month", SHARE, CUMULATIVE)
 
 
 def reporting_pattern(claims: DataFrame, cfg: ForecastConfig, by: str = "peril_group") -> DataFrame:
@@ -54,13 +63,14 @@ def reporting_pattern(claims: DataFrame, cfg: ForecastConfig, by: str = "peril_g
     lags within the group's emergence horizon (the tail past it is taken as
     zero). Negative lags are kept; a NULL lag is left out.
 
-    ``claims`` is a prepared (non-catastrophe) claims population.
+    ``claims`` is a prepared (non-catastrophe) claims population. The horizon
+    cut is applied before the sum, so only lags that count are aggregated.
     """
     counts = claims_by_lag(claims.where(F.col("lag_month") <= horizon_column(cfg, by)), by)
     return pattern_from_counts(counts, by)
 
 
-def reported_by_accident_month(claims: DataFrame, cfg: ForecastConfig) -> DataFrame:
+def claims_by_accident_month(claims: DataFrame, cfg: ForecastConfig) -> DataFrame:
     """Claims reported so far per group and accident month whose age is within
     the horizon (negative ages kept, NULL dropped)."""
     recent = claims.where(F.col("accident_month_age") <= horizon_column(cfg))
@@ -69,6 +79,9 @@ def reported_by_accident_month(claims: DataFrame, cfg: ForecastConfig) -> DataFr
     )
 
 
+reported_by_accident_month = claims_by_accident_month
+
+
 def join_pattern_by_age(reported: DataFrame, pattern: DataFrame) -> DataFrame:
     """Attach the pattern row whose lag equals the accident month's age; NULL
     where that lag was never seen."""
@@ -94,7 +107,7 @@ def develop_to_ultimate(df: DataFrame) -> DataFrame:
 
 def ultimate_claim_counts(claims: DataFrame, pattern: DataFrame, cfg: ForecastConfig) -> DataFrame:
     """Ultimate claim count per group and recent accident month."""
-    reported = reported_by_accident_month(claims, cfg)
+    reported = claims_by_accident_month(claims, cfg)
     developed = develop_to_ultimate(join_pattern_by_age(reported, pattern))
     return developed.select(
         "peril_group",
@@ -153,19 +166,21 @@ def runoff_cells(ultimates: DataFrame, pattern: DataFrame, cfg: ForecastConfig)
 
 def future_cells(ultimates: DataFrame, pattern: DataFrame, cfg: ForecastConfig) -> DataFrame:
     """Run-off cells reported in the forecast month or later."""
-    return runoff_cells(ultimates, pattern, cfg).where(
-        F.col("report_month") >= date_lit(cfg.forecast_month)
+    return filter_months(runoff_cells(ultimates, pattern, cfg), "report_month", start=cfg.forecast_month)
+
+
+def runoff_by_report_month(cells: DataFrame) -> DataFrame:
+    """Sum of the rounded cells per group and report month; 0 when every cell
+    of the month is NULL."""
+    return cells.groupBy("peril_group", "report_month").agg(
+        F.coalesce(F.sum("cell"), F.lit(0.0)).alias("claim_count_projection")
     )
 
 
 def runoff_projection(ultimates: DataFrame, pattern: DataFrame, cfg: ForecastConfig) -> DataFrame:
     """Claims incurred but not yet reported, per group and future report month:
     the sum of the rounded cells, 0 when all cells are NULL."""
-    return (
-        future_cells(ultimates, pattern, cfg)
-        .groupBy("peril_group", "report_month")
-        .agg(F.coalesce(F.sum("cell"), F.lit(0.0)).alias("claim_count_projection"))
-    )
+    return runoff_by_report_month(future_cells(ultimates, pattern, cfg))
 
 
 def runoff_by_accident_month(ultimates: DataFrame, pattern: DataFrame, cfg: ForecastConfig) -> DataFrame:

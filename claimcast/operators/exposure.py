@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from claimcast import schemas
 from claimcast.functions import date_lit
+from claimcast.operators.claims import filter_months
 
 LOAD_KEYS = ("state", "product", "carrier")
 
@@ -133,9 +134,7 @@ def monthly_premium_measures(ledger_with_loads: DataFrame, by: Iterable[str] = (
 
 def exposure_by_month(ledger_with_loads: DataFrame, before: dt.date | None = None) -> DataFrame:
     """Earned exposure per accounting month (optionally months before a date)."""
-    rows = ledger_with_loads
-    if before is not None:
-        rows = rows.where(F.col("accounting_month") < date_lit(before))
+    rows = filter_months(ledger_with_loads, "accounting_month", end=before)
     return rows.groupBy("accounting_month").agg(
         F.sum("earned_exposure").cast(schemas.AMOUNT_SUM).alias("earned_exposure")
     )
@@ -155,9 +154,7 @@ def net_movement_expr() -> Column:
 def net_policy_movement(movements: DataFrame, through: dt.date | None = None) -> DataFrame:
     """Net change in policies in force per target month, up to ``through``
     (inclusive); NULL for a month where every row has a NULL count."""
-    rows = movements
-    if through is not None:
-        rows = rows.where(F.col("target_month") <= date_lit(through))
+    rows = filter_months(movements, "target_month", end=through, end_inclusive=True)
     return rows.groupBy("target_month").agg(F.sum(net_movement_expr()).alias("net_movement"))
 
 

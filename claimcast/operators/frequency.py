@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimcast.functions import date_lit, ratio
-from claimcast.operators.claims import same_month_reports
+from claimcast.functions import ratio
+from claimcast.operators.claims import filter_months, same_month_reports
 
 FREQUENCY_STATS = (
     "avg_reported_freq_ee",
@@ -109,7 +109,7 @@ def frequency_stats(
     left out; ``keep_zero_claim_months`` counts it as a zero-frequency month.
     """
     month = "accounting_month" if keep_zero_claim_months else "report_month"
-    window = history.where(F.col(month) >= date_lit(experience_start))
+    window = filter_months(history, month, start=experience_start)
     return window.groupBy("peril_group").agg(
         F.avg("reported_freq_ee").alias("avg_reported_freq_ee"),
         F.stddev_samp("reported_freq_ee").alias("std_reported_freq_ee"),

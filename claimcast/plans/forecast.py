@@ -35,9 +35,9 @@ from claimcast.operators import claims as C
 from claimcast.operators import development as D
 from claimcast.operators import exposure as X
 from claimcast.operators import frequency as Q
-from claimcast.schemas import STAGE_ORDER, STAGES
+from claimcast.schemas import STAGES
 from claimcast.session import materialize
-from claimcast.sources.stages import read_stage, write_stage
+from claimcast.sources.stages import order_for_report, read_stage, write_stage
 from claimcast.sources.tables import ForecastInputs, selected_as_pattern
 
 SUMMARY_KEYS = (
@@ -125,7 +125,7 @@ class ForecastRun:
 
     def ordered(self, stage: str) -> DataFrame:
         """A stage in its report order."""
-        return self.stages[stage].orderBy(*[F.asc_nulls_last(c) for c in STAGE_ORDER[stage]])
+        return order_for_report(self.stages[stage], stage)
 
 
 class _StageRunner:

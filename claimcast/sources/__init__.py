@@ -3,6 +3,7 @@ snapshot store."""
 
 from claimcast.sources.snapshots import load_claims_snapshot, read_claims_store
 from claimcast.sources.stages import (
+    order_for_report,
     read_all_stage_rows,
     read_stage,
     stage_path,
@@ -27,6 +28,7 @@ __all__ = [
     "conform",
     "load_claims_snapshot",
     "load_inputs",
+    "order_for_report",
     "read_all_stage_rows",
     "read_claims_store",
     "read_plan",

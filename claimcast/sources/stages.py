@@ -47,6 +47,13 @@ def _stored_schema(stage: str) -> T.StructType:
     )
 
 
+def order_for_report(df: DataFrame, stage: str) -> DataFrame:
+    """A stage result in its report order: pattern by lag, ultimates by age,
+    run-off by month, frequency by month with NULL months last, forecast by
+    month; each within its peril group."""
+    return df.orderBy(*[F.asc_nulls_last(c) for c in schemas.STAGE_ORDER[stage]])
+
+
 def write_stage(df: DataFrame, root: str, stage: str, forecast_date: dt.date | str) -> None:
     """Write a stage result for one forecast date, replacing only the peril
     groups it holds.
