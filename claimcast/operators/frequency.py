@@ -60,11 +60,13 @@ def join_exposure_spine(
     without same-month claims, whose ``reported_claims`` is 0. PIF is NULL for a
     month without movement rows (no forward fill).
 
-    The spine is peril groups × exposure months: ``groups`` holds one row per
-    group, drawn from the peril map's small set, and is broadcast to every
-    exposure month.
+    Every exposure month is repeated once per peril group by exploding the
+    list of group names, gathered once by a scalar subquery; the list holds one
+    entry per group of the peril map, so it stays a few names long whatever
+    the size of the book.
     """
-    spine = exposure.crossJoin(F.broadcast(groups.select("peril_group")))
+    names = groups.where(F.col("peril_group").isNotNull()).agg(F.array_sort(F.collect_set("peril_group")))
+    spine = exposure.withColumn("peril_group", F.explode(names.scalar()))
     claims = nonlagged.select(
         F.col("peril_group").alias("_claims_group"),
         F.col("report_month"),
@@ -119,9 +121,11 @@ def frequency_stats(
 
 
 def attach_frequency_stats(plan: DataFrame, stats: DataFrame) -> DataFrame:
-    """Every plan month for every peril group's statistics. The plan is a small
-    monthly table and is broadcast to the groups."""
-    return stats.crossJoin(F.broadcast(plan.select("report_month", "pif")))
+    """Every plan month for every peril group's statistics. The plan (one row
+    per planned month) is gathered once by a scalar subquery and its rows are
+    generated for each group."""
+    months = plan.agg(F.collect_list(F.struct("report_month", "pif")))
+    return stats.select("*", F.inline(months.scalar()))
 
 
 def add_scenario_bands(df: DataFrame) -> DataFrame:
