@@ -556,3 +556,15 @@ ORACLE_SQL["quarantine_invalid_claims"] = (
     + ", ".join(f"CASE WHEN {cond} THEN '{code}' END" for code, cond in _ISSUES)
     + "], lambda x: x IS NOT NULL)) AS issues FROM claims c) WHERE len(issues) > 0"
 )
+
+ORACLE_SQL["fitted_vs_selected_pattern"] = (
+    _with(NATIVE, _pattern("pat", "native"))
+    + """SELECT coalesce(f.peril_group, s.peril_group) AS peril_group, coalesce(f.lag_month, s.lag_month) AS lag_month,
+       f.percent_report_by_lag_month_select AS fitted_share,
+       f.cumulative_percent_reported_by_lag_month AS fitted_cumulative,
+       s.percent_reported_by_lag_month AS selected_share,
+       s.cumulative_percent_reported_by_lag_month AS selected_cumulative,
+       f.percent_report_by_lag_month_select - s.percent_reported_by_lag_month AS share_change,
+       f.cumulative_percent_reported_by_lag_month - s.cumulative_percent_reported_by_lag_month AS cumulative_change
+FROM pat f FULL OUTER JOIN selected_pattern s ON f.peril_group = s.peril_group AND f.lag_month = s.lag_month"""
+)

@@ -15,10 +15,12 @@ from claimcast.jobs.settings import (
     workspace,
 )
 from claimcast.operators import claims as C
+from claimcast.operators import development as D
 from claimcast.operators import exposure as X
 from claimcast.plans import audits as A
 from claimcast.plans import forecast as P
 from claimcast.plans import monitoring as M
+from claimcast.sources.tables import selected_as_pattern
 
 
 def catastrophe_claims_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -49,6 +51,14 @@ def runoff_backtest(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def fitted_vs_selected_pattern(spark: SparkSession, root: str) -> DataFrame:
+    """The pattern fitted at the valuation date beside the hand-picked one, so
+    the monthly selection can be reviewed lag by lag."""
+    t = inputs(spark, root, (*CLAIM_TABLES, "selected_pattern"))
+    fitted = D.reporting_pattern(P.pattern_claims(t, BOOK), BOOK)
+    return M.fitted_vs_selected_pattern(fitted, selected_as_pattern(t.selected_pattern))
+
+
 def approx_reporting_delay_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of the reporting lag."""
     t = inputs(spark, root, CLAIM_TABLES)

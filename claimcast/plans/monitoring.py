@@ -97,6 +97,30 @@ def pattern_drift(by_snapshot: DataFrame, prior: dt.date | str, latest: dt.date
     return joined.withColumn("change", F.col("cumulative_latest") - F.col("cumulative_prior"))
 
 
+def fitted_vs_selected_pattern(fitted: DataFrame, selected: DataFrame) -> DataFrame:
+    """The fitted and the hand-picked pattern side by side per peril group and
+    lag (either may be absent), with the differences fitted minus selected."""
+    f = fitted.select(
+        "peril_group",
+        "lag_month",
+        F.col(D.SHARE).alias("fitted_share"),
+        F.col(D.CUMULATIVE).alias("fitted_cumulative"),
+    )
+    s = selected.select(
+        "peril_group",
+        "lag_month",
+        F.col(D.SHARE).alias("selected_share"),
+        F.col(D.CUMULATIVE).alias("selected_cumulative"),
+    )
+    joined = f.join(s, ["peril_group", "lag_month"], "full_outer")
+    return joined.withColumns(
+        {
+            "share_change": F.col("fitted_share") - F.col("selected_share"),
+            "cumulative_change": F.col("fitted_cumulative") - F.col("selected_cumulative"),
+        }
+    )
+
+
 def runoff_backtest(
     earlier_ultimates: DataFrame,
     earlier_runoff: DataFrame,

@@ -64,6 +64,7 @@ JOBS = {
     "reporting_pattern_by_snapshot": reports.reporting_pattern_by_snapshot,
     "pattern_drift_between_snapshots": reports.pattern_drift_between_snapshots,
     "runoff_backtest": reports.runoff_backtest,
+    "fitted_vs_selected_pattern": reports.fitted_vs_selected_pattern,
     "unmapped_peril_claims": reports.unmapped_peril_claims,
     "strip_mode_override_differences": reports.strip_mode_override_differences,
     "unmatched_cat_overrides": reports.unmatched_cat_overrides,
