@@ -15,6 +15,7 @@ from claimcast.sources.tables import (
     SchemaMismatchError,
     conform,
     load_inputs,
+    read_csv_by_name,
     read_plan,
     read_selected_pattern,
     read_table,
@@ -31,6 +32,7 @@ __all__ = [
     "order_for_report",
     "read_all_stage_rows",
     "read_claims_store",
+    "read_csv_by_name",
     "read_plan",
     "read_selected_pattern",
     "read_stage",

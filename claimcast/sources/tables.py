@@ -76,15 +76,25 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     return conform(raw, schema, name)
 
 
+def read_csv_by_name(spark: SparkSession, path: str, schema: T.StructType, table: str = "table") -> DataFrame:
+    """A header-bearing CSV file with columns taken by header name, whatever
+    their order, and cast to the declared types.
+
+    Every field is read as text (nothing is inferred) and then cast; under ANSI
+    mode a value that does not parse fails the read instead of becoming NULL.
+    """
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    missing = [f.name for f in schema.fields if f.name not in raw.columns]
+    if missing:
+        raise SchemaMismatchError(f"{table}: missing column(s) {missing}")
+    return raw.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def read_plan(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Planned policies in force by month: ``report_month`` as the first of its
-    month and ``pif`` as a double. CSV plans are read with a header and parsed
-    by column name."""
+    month and ``pif`` as a double, columns taken by name."""
     if fmt == "csv":
-        raw = spark.read.option("header", True).schema(
-            "report_month string, pif double"
-        ).csv(path)
-        raw = raw.select(F.to_date("report_month").alias("report_month"), "pif")
+        raw = read_csv_by_name(spark, path, schemas.FINANCE_PLAN, "finance_plan")
     else:
         raw = read_table(spark, path, "finance_plan", fmt)
     return raw.select(
@@ -97,7 +107,7 @@ def read_selected_pattern(spark: SparkSession, path: str, fmt: str = "parquet")
     """A hand-picked reporting pattern under the fitted pattern's column names,
     taken as given (not renormalised, recomputed or rounded)."""
     if fmt == "csv":
-        raw = spark.read.option("header", True).schema(schemas.SELECTED_PATTERN).csv(path)
+        raw = read_csv_by_name(spark, path, schemas.SELECTED_PATTERN, "selected_pattern")
     else:
         raw = read_table(spark, path, "selected_pattern", fmt)
     return selected_as_pattern(raw)
