@@ -20,13 +20,16 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Stage results are replaced per forecast date and peril group only.
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings the jobs rely on, unless the session already set them."""
+    """Apply the settings the jobs rely on, unless the session already set them.
+
+    Overwrites that must replace only some partitions (stage results, claims
+    snapshots) ask for dynamic partition overwrite on the write itself, so the
+    session's own overwrite mode is left alone.
+    """
     for key, value in RECOMMENDED_CONF.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
