@@ -179,7 +179,7 @@ STAGE_SCHEMAS: dict[str, T.StructType] = {
 # Stages in the order a forecast computes them.
 STAGES: tuple[str, ...] = ("pattern", "ultimates", "runoff", "frequency", "forecast")
 
-# Output order of each stage, as the stage contracts and reports expect.
+# Output order of each stage: lags, ages or months ascending within each peril group.
 STAGE_ORDER: dict[str, tuple[str, ...]] = {
     "pattern": ("peril_group", "lag_month"),
     "ultimates": ("peril_group", "accident_month_age"),
