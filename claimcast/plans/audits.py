@@ -69,10 +69,14 @@ def strip_mode_override_differences(
 def unmatched_cat_overrides(
     snapshot_claims: DataFrame, overrides: DataFrame, padded_sources: Iterable[str], strip: str = "leading"
 ) -> DataFrame:
-    """Override rows whose number matches no claim key of the snapshot."""
+    """Override rows whose number matches no claim key of the snapshot.
+
+    The claim keys are de-duplicated first (partial aggregation before the
+    shuffle), so a key repeated by many claim rows reaches the anti join once.
+    """
     keys = snapshot_claims.select(
         normalize_claim_number("claim_number", "tbl_source", list(padded_sources), strip).alias("_key")
-    )
+    ).distinct()
     return overrides.join(keys, overrides["claim_number"].cast("string") == keys["_key"], "left_anti")
 
 
@@ -144,8 +148,11 @@ def missing_expense_loads(ledger: DataFrame, loads: DataFrame) -> DataFrame:
 
 
 def pif_gap_months(exposure: DataFrame, movements: DataFrame) -> DataFrame:
-    """Exposure months that no movement row targets, so PIF is NULL there."""
-    targets = movements.select(F.col("target_month").alias("accounting_month"))
+    """Exposure months that no movement row targets, so PIF is NULL there.
+
+    The movement ledger is reduced to its distinct target months before the
+    anti join, so a month holding most of the ledger costs one row."""
+    targets = movements.select(F.col("target_month").alias("accounting_month")).distinct()
     return exposure.join(targets, "accounting_month", "left_anti").select("accounting_month", "earned_exposure")
 
 
