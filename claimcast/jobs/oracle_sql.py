@@ -568,3 +568,28 @@ ORACLE_SQL["fitted_vs_selected_pattern"] = (
        f.cumulative_percent_reported_by_lag_month - s.cumulative_percent_reported_by_lag_month AS cumulative_change
 FROM pat f FULL OUTER JOIN selected_pattern s ON f.peril_group = s.peril_group AND f.lag_month = s.lag_month"""
 )
+
+ORACLE_SQL["ultimates_by_snapshot"] = (
+    _with(
+        *[
+            _enriched(f"n{i}", d, "both", mapped=False) + "," + _pattern(f"p{i}", f"n{i}")
+            + "," + _enriched(f"m{i}", d, "leading", mapped=True)
+            for i, d in enumerate(_SNAPSHOTS)
+        ]
+    )
+    + " UNION ALL ".join(
+        f"""SELECT r.date_knowledge, r.peril_group, r.accident_month, r.accident_month_age, r.claim_count,
+       p.cumulative_percent_reported_by_lag_month,
+       round_even(r.claim_count / nullif(p.cumulative_percent_reported_by_lag_month, 0), 0) AS ultimate_claim_count
+FROM (SELECT {d} AS date_knowledge, peril_group, accident_month, accident_month_age, sum(claim_count) AS claim_count
+      FROM m{i} WHERE cat = 'N' AND accident_month_age <= {HORIZON}
+      GROUP BY peril_group, accident_month, accident_month_age) r
+LEFT JOIN p{i} p ON p.peril_group = r.peril_group AND p.lag_month = r.accident_month_age"""
+        for i, d in enumerate(_SNAPSHOTS)
+    )
+)
+
+ORACLE_SQL["claims_by_source_system"] = _with(MAPPED) + """SELECT tbl_source, count(*) AS claim_rows,
+       sum(claim_count) AS claim_count, count(override_claim_number) AS override_rows,
+       count(*) FILTER (WHERE cat = 'Y') AS cat_rows, sum(claim_count) FILTER (WHERE cat = 'Y') AS cat_claim_count
+FROM mapped GROUP BY tbl_source"""

@@ -33,6 +33,18 @@ def reporting_pattern_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return M.reporting_pattern_by_snapshot(inputs(spark, root, CLAIM_TABLES), BOOK, SNAPSHOT_FORECAST_DATES)
 
 
+def ultimates_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Ultimates of recent accident months as developed at each month end."""
+    return M.ultimates_by_snapshot(inputs(spark, root, CLAIM_TABLES), BOOK, SNAPSHOT_FORECAST_DATES)
+
+
+def claims_by_source_system(spark: SparkSession, root: str) -> DataFrame:
+    """Claim rows, overrides and catastrophes per source system at the
+    valuation date."""
+    t = inputs(spark, root, CLAIM_TABLES)
+    return A.claims_by_source_system(C.classified_claims(t.claims, t.cat_overrides, t.peril_map, BOOK))
+
+
 def pattern_drift_between_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Change in cumulative reporting share between the two latest snapshots."""
     dates = SNAPSHOT_FORECAST_DATES[-2:]

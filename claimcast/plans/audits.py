@@ -32,6 +32,22 @@ def unmapped_peril_claims(snapshot_claims: DataFrame, peril_map: DataFrame) -> D
     )
 
 
+def claims_by_source_system(classified: DataFrame) -> DataFrame:
+    """Per source system of the valuation snapshot: claim rows and count, rows
+    that carry a reviewed override, and rows and count set aside as
+    catastrophes. ``classified`` is the mapped claims population with its
+    override columns and flag; each override match counts as a row, as it does
+    in every stage."""
+    is_cat = F.col("cat") == F.lit("Y")
+    return classified.groupBy("tbl_source").agg(
+        F.count(F.lit(1)).alias("claim_rows"),
+        F.sum("claim_count").alias("claim_count"),
+        F.count("override_claim_number").alias("override_rows"),
+        F.count(F.when(is_cat, F.lit(1))).alias("cat_rows"),
+        F.sum(F.when(is_cat, F.col("claim_count"))).alias("cat_claim_count"),
+    )
+
+
 def _override_match_counts(overrides: DataFrame) -> DataFrame:
     return overrides.groupBy(F.col("claim_number").cast("string").alias("_key")).agg(
         F.count(F.lit(1)).alias("_matches")

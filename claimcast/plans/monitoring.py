@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimcast.config import ForecastConfig, valuation_date_of
-from claimcast.functions import date_lit, emergence_horizon
+from claimcast.functions import date_lit, emergence_horizon, month_diff
 from claimcast.operators import claims as C
 from claimcast.operators import development as D
 from claimcast.operators.grid import expand_axis
@@ -82,6 +82,54 @@ def reporting_pattern_by_snapshot(
     )
 
 
+def ultimates_by_snapshot(
+    inputs: ForecastInputs, cfg: ForecastConfig, forecast_dates: Iterable[dt.date | str]
+) -> DataFrame:
+    """Each recent accident month's ultimate count as developed at several
+    month-end snapshots, each with the pattern fitted at that snapshot, so the
+    movement of the estimates between month ends can be watched.
+
+    Ages are measured to each row's own snapshot date. All snapshots are read in
+    one scan of the claims table and developed with one join.
+    """
+    snapshots = sorted({valuation_date_of(d) for d in forecast_dates})
+    pattern = reporting_pattern_by_snapshot(inputs, cfg, forecast_dates)
+    mapped = C.exclude_catastrophes(
+        C.classified_claims(
+            inputs.claims, inputs.cat_overrides, inputs.peril_map, cfg, strip="leading", peril_source="mapped",
+            snapshots=snapshots,
+        )
+    ).withColumn("accident_month_age", month_diff("date_knowledge", "loss_date"))
+    horizon = emergence_horizon("peril_group", cfg.horizon_map, cfg.default_horizon)
+    reported = (
+        mapped.where(F.col("accident_month_age") <= horizon)
+        .groupBy("date_knowledge", "peril_group", "accident_month", "accident_month_age")
+        .agg(F.sum("claim_count").alias("claim_count"))
+    )
+    p = pattern.select(
+        F.col("date_knowledge").alias("_p_date"),
+        F.col("peril_group").alias("_p_group"),
+        F.col("lag_month").alias("_p_lag"),
+        D.CUMULATIVE,
+    )
+    joined = reported.join(
+        p,
+        (reported["date_knowledge"] == p["_p_date"])
+        & (reported["peril_group"] == p["_p_group"])
+        & (reported["accident_month_age"] == p["_p_lag"]),
+        "left",
+    )
+    return D.develop_to_ultimate(joined).select(
+        "date_knowledge",
+        "peril_group",
+        "accident_month",
+        "accident_month_age",
+        "claim_count",
+        D.CUMULATIVE,
+        "ultimate_claim_count",
+    )
+
+
 def pattern_drift(by_snapshot: DataFrame, prior: dt.date | str, latest: dt.date | str) -> DataFrame:
     """Cumulative share per peril group and lag at two snapshots, and the
     change between them (NULL where either side is absent)."""

@@ -65,6 +65,8 @@ JOBS = {
     "pattern_drift_between_snapshots": reports.pattern_drift_between_snapshots,
     "runoff_backtest": reports.runoff_backtest,
     "fitted_vs_selected_pattern": reports.fitted_vs_selected_pattern,
+    "ultimates_by_snapshot": reports.ultimates_by_snapshot,
+    "claims_by_source_system": reports.claims_by_source_system,
     "unmapped_peril_claims": reports.unmapped_peril_claims,
     "strip_mode_override_differences": reports.strip_mode_override_differences,
     "unmatched_cat_overrides": reports.unmatched_cat_overrides,
