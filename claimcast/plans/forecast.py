@@ -10,15 +10,14 @@ stage starts from a small shared copy instead of re-running its inputs):
 4. ``frequency`` — monthly same-month claims, exposure, PIF and frequencies;
 5. ``forecast``  — low / mid / high frequency bands × planned PIF + run-off.
 
-Claims are read twice: once for the pattern population (by default the claim's
-own peril group and both-ends zero stripping) and once for the mapped
-population that feeds ultimates and frequency. The mapped population is reduced
-to one row per peril group, accident month, report month, lag, age and
-catastrophe flag, written once, and shared by both stages.
-
-Stages that do not depend on each other run as concurrent Spark jobs: the
-claims summary with the pattern fit, and the frequency history (a scan of the
-premium ledger) with ultimates and run-off.
+The claims snapshot is read once. The pattern population (by default the
+claim's own peril group and both-ends zero stripping) and the mapped population
+that feeds ultimates and frequency come out of one scan and one override join,
+reduced to one row per population, peril group, accident month, report month,
+lag, age and catastrophe flag, written once, and shared by every stage.
+
+The frequency history (a scan of the premium ledger) runs as a concurrent Spark
+job alongside the pattern, ultimates and run-off.
 """
 
 from __future__ import annotations
@@ -36,6 +35,7 @@ from claimcast.operators import development as D
 from claimcast.operators import exposure as X
 from claimcast.operators import frequency as Q
 from claimcast.schemas import STAGES
+from claimcast.functions import normalize_claim_number
 from claimcast.session import materialize
 from claimcast.sources.stages import order_for_report, read_stage, write_stage
 from claimcast.sources.tables import ForecastInputs, selected_as_pattern
@@ -65,6 +65,88 @@ def claims_summary(inputs: ForecastInputs, cfg: ForecastConfig) -> DataFrame:
     return classified.groupBy(*SUMMARY_KEYS).agg(F.sum("claim_count").alias("claim_count"))
 
 
+PATTERN_POPULATION = "pattern"
+MODEL_POPULATION = "model"
+
+
+def shares_model_population(cfg: ForecastConfig) -> bool:
+    """True when the pattern is fitted on the same claims as ultimates and
+    frequency (mapped peril groups, leading-zero override keys)."""
+    return cfg.pattern_peril_source == "mapped" and cfg.pattern_strip == "leading"
+
+
+def forecast_claims_summary(inputs: ForecastInputs, cfg: ForecastConfig) -> DataFrame:
+    """Both claim populations of a forecast from one scan of the valuation
+    snapshot and one join with the catastrophe overrides.
+
+    The pattern population (by default the claim's own peril group, zeros
+    stripped from both ends of padded numbers) and the model population (mapped
+    group, leading zeros stripped) differ only in group and override key. Each
+    claim row carries the key each population needs; the two keys differ only
+    for padded numbers ending in zeros, and only then does the row go to the
+    join twice. After the join each row is tagged with the population(s) it
+    belongs to and the result is reduced like ``claims_summary``, with a
+    ``population`` column. The claims table is shuffled (or the overrides
+    broadcast) once instead of once per population.
+    """
+    if shares_model_population(cfg):
+        return claims_summary(inputs, cfg).withColumn("population", F.lit(MODEL_POPULATION))
+    snap = C.valuation_snapshot(inputs.claims, cfg.valuation_date)
+    # The peril map as one row per raw peril with the list of its groups: the
+    # model rows fan out over the list (a repeated peril multiplies them, as a
+    # join would), while the pattern rows stay one per claim row.
+    groups_by_peril = inputs.peril_map.groupBy(F.col("peril").alias("_map_peril")).agg(
+        F.collect_list("mapped_peril_group").alias("_mapped_groups")
+    )
+    snap = snap.join(groups_by_peril, snap["peril"] == groups_by_peril["_map_peril"], "left").drop("_map_peril")
+    pattern_key = normalize_claim_number("claim_number", "tbl_source", cfg.padded_sources, cfg.pattern_strip)
+    model_key = normalize_claim_number("claim_number", "tbl_source", cfg.padded_sources, "leading")
+
+    def key(value, for_pattern: bool, for_model: bool):
+        return F.struct(
+            value.alias("key"), F.lit(for_pattern).alias("for_pattern"), F.lit(for_model).alias("for_model")
+        )
+
+    keys = F.when(pattern_key.eqNullSafe(model_key), F.array(key(pattern_key, True, True))).otherwise(
+        F.array(key(pattern_key, True, False), key(model_key, False, True))
+    )
+    keyed = snap.withColumn("_k", F.explode(keys))
+    lookup = inputs.cat_overrides.select(
+        F.col("claim_number").cast("string").alias("_override_text"), *C.CAT_COLUMNS
+    )
+    matched = keyed.join(lookup, keyed["_k.key"] == lookup["_override_text"], "left")
+
+    def tag(name: str):
+        return lambda g: F.struct(F.lit(name).alias("population"), g.alias("group"))
+
+    mapped_groups = F.coalesce(F.col("_mapped_groups"), F.array().cast("array<string>"))
+    if cfg.pattern_peril_source == "native":
+        pattern_rows = F.array(tag(PATTERN_POPULATION)(F.col("peril_group")))
+    else:
+        pattern_rows = F.transform(mapped_groups, tag(PATTERN_POPULATION))
+    model_rows = F.transform(mapped_groups, tag(MODEL_POPULATION))
+    empty = F.array().cast("array<struct<population:string,group:string>>")
+    populations = F.concat(
+        F.when(F.col("_k.for_pattern"), pattern_rows).otherwise(empty),
+        F.when(F.col("_k.for_model"), model_rows).otherwise(empty),
+    )
+    tagged = (
+        matched.withColumn("_p", F.explode(populations))
+        .withColumn("population", F.col("_p.population"))
+        .withColumn("peril_group", F.col("_p.group"))
+        .drop("_p", "_k", "_override_text", "_mapped_groups")
+    )
+    tagged = C.filter_peril(tagged, cfg.perils)
+    classified = C.add_development_columns(
+        C.recode_loss_date(C.flag_catastrophe(tagged, cfg.cat_perils)), cfg.valuation_date
+    )
+    return classified.groupBy("population", *SUMMARY_KEYS).agg(F.sum("claim_count").alias("claim_count"))
+
+
+def population(summary: DataFrame, name: str) -> DataFrame:
+    return summary.where(F.col("population") == F.lit(name)).drop("population")
+
+
 def non_cat(summary: DataFrame) -> DataFrame:
     return summary.where(F.col("cat") == F.lit("N"))
 
@@ -191,25 +273,21 @@ def forecast_claim_counts(
     scratch = f"{runner.root}/_scratch/{cfg.forecast_date.isoformat()}-{uuid.uuid4().hex[:12]}"
     out: dict[str, DataFrame] = {}
 
-    # Independent branches run as concurrent Spark jobs from two driver
-    # threads: the claims summary alongside the pattern fit, then the
-    # frequency history alongside ultimates and run-off.
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        summary_job = pool.submit(lambda: materialize(claims_summary(inputs, cfg), f"{scratch}/claims_summary"))
-        if pattern is None:
-            pattern_job = pool.submit(
-                lambda: runner.run(
-                    "pattern",
-                    lambda: D.reporting_pattern(pattern_claims(inputs, cfg, _summary_if_shared(cfg, summary_job)), cfg),
-                )
-            )
-            out["pattern"] = pattern_job.result()
-        else:
-            out["pattern"] = C.filter_peril(pattern, cfg.perils)
-        summary = summary_job.result()
+    # Both claim populations come from one scan and one override join,
+    # reduced and written once; then the frequency history (a scan of the
+    # premium ledger) runs as a concurrent Spark job alongside the pattern,
+    # ultimates and run-off.
+    both = materialize(forecast_claims_summary(inputs, cfg), f"{scratch}/claims_summary")
+    summary = population(both, MODEL_POPULATION)
+    fit_on = summary if shares_model_population(cfg) else population(both, PATTERN_POPULATION)
+    with ThreadPoolExecutor(max_workers=1) as pool:
         history_job = None
         if "frequency" in wanted:
             history_job = pool.submit(lambda: runner.run("frequency", lambda: frequency_history(inputs, cfg, summary)))
+        if pattern is None:
+            out["pattern"] = runner.run("pattern", lambda: D.reporting_pattern(non_cat(fit_on), cfg))
+        else:
+            out["pattern"] = C.filter_peril(pattern, cfg.perils)
         if "ultimates" in wanted:
             out["ultimates"] = runner.run(
                 "ultimates", lambda: D.ultimate_claim_counts(non_cat(summary), out["pattern"], cfg)
@@ -225,13 +303,6 @@ def forecast_claim_counts(
     return ForecastRun(stages=out, stage_root=runner.root, computed=runner.computed)
 
 
-def _summary_if_shared(cfg: ForecastConfig, summary_job) -> DataFrame | None:
-    """The claims summary when the pattern is fitted on the same population."""
-    if cfg.pattern_peril_source == "mapped" and cfg.pattern_strip == "leading":
-        return summary_job.result()
-    return None
-
-
 def forecast_with_selected_pattern(
     spark: SparkSession, inputs: ForecastInputs, cfg: ForecastConfig, stage_root: str
 ) -> ForecastRun:

@@ -65,3 +65,35 @@ def test_selected_pattern_replaces_the_fit(spark, data_dir, scratch):
     assert fire and all(r.claim_count_projection is None and r.claim_count_projection_mid is None for r in fire)
     ultimates = run.stages["ultimates"].where("peril_group = 'Fire'").collect()
     assert all(r.ultimate_claim_count is None for r in ultimates)
+
+
+def _by_population(spark, inputs, cfg):
+    from claimcast.operators import claims as C
+
+    summary = P.forecast_claims_summary(inputs, cfg)
+    model = P.population(summary, P.MODEL_POPULATION)
+    pattern = P.population(summary, P.PATTERN_POPULATION)
+    separate_model = P.claims_summary(inputs, cfg)
+    separate_pattern = (
+        C.classified_claims(inputs.claims, inputs.cat_overrides, inputs.peril_map, cfg, strip="both", peril_source="native")
+        .groupBy(*P.SUMMARY_KEYS)
+        .agg(F.sum("claim_count").alias("claim_count"))
+    )
+    return rows(model), rows(separate_model), rows(pattern), rows(separate_pattern)
+
+
+def test_one_scan_summary_equals_separate_populations(spark, data_dir):
+    t = settings.inputs(spark, os.path.join(data_dir, "odd"))
+    model, separate_model, pattern, separate_pattern = _by_population(spark, t, settings.BOOK)
+    assert model == separate_model and pattern == separate_pattern
+
+
+def test_repeated_peril_map_row_multiplies_only_mapped_claims(spark, data_dir):
+    from claimcast.sources import ForecastInputs
+
+    t = settings.inputs(spark, os.path.join(data_dir, "sf0.001"))
+    # A repeated map row, made up for the test.
+    doubled = t.peril_map.unionByName(t.peril_map.where("peril = 'water'"))
+    inputs = ForecastInputs(claims=t.claims, cat_overrides=t.cat_overrides, peril_map=doubled)
+    model, separate_model, pattern, separate_pattern = _by_population(spark, inputs, settings.BOOK)
+    assert model == separate_model and pattern == separate_pattern
