@@ -269,6 +269,14 @@ def forecast_claim_counts(
     if through not in STAGES:
         raise ValueError(f"through must be one of {STAGES}")
     wanted = set(STAGES[: STAGES.index(through) + 1])
+    needed = ["claims", "cat_overrides", "peril_map"]
+    if "frequency" in wanted:
+        needed += ["premiums", "expense_loads", "policy_movements"]
+    if "forecast" in wanted:
+        needed.append("plan")
+    missing = [name for name in needed if getattr(inputs, name) is None]
+    if missing:
+        raise ValueError(f"forecast through {through!r} needs input tables {missing}")
     runner = _StageRunner(spark, cfg, stage_root, resume)
     scratch = f"{runner.root}/_scratch/{cfg.forecast_date.isoformat()}-{uuid.uuid4().hex[:12]}"
     out: dict[str, DataFrame] = {}
