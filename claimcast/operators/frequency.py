@@ -61,9 +61,10 @@ def join_exposure_spine(
     month without movement rows (no forward fill).
 
     Every exposure month is repeated once per peril group by exploding the
-    list of group names, gathered once by a scalar subquery; the list holds one
-    entry per group of the peril map, so it stays a few names long whatever
-    the size of the book.
+    list of distinct group names in ``groups`` (repeats allowed there), gathered
+    once by a scalar subquery with partial aggregation; the list holds one entry
+    per group of the peril map, so it stays a few names long whatever the size
+    of the book.
     """
     names = groups.where(F.col("peril_group").isNotNull()).agg(F.array_sort(F.collect_set("peril_group")))
     spine = exposure.withColumn("peril_group", F.explode(names.scalar()))

@@ -30,12 +30,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimcast.config import ForecastConfig
+from claimcast.functions import normalize_claim_number
 from claimcast.operators import claims as C
 from claimcast.operators import development as D
 from claimcast.operators import exposure as X
 from claimcast.operators import frequency as Q
 from claimcast.schemas import STAGES
-from claimcast.functions import normalize_claim_number
 from claimcast.session import materialize
 from claimcast.sources.stages import order_for_report, read_stage, write_stage
 from claimcast.sources.tables import ForecastInputs, selected_as_pattern
@@ -180,7 +180,7 @@ def pif_by_month(inputs: ForecastInputs, cfg: ForecastConfig) -> DataFrame:
 def frequency_history(inputs: ForecastInputs, cfg: ForecastConfig, summary: DataFrame) -> DataFrame:
     """Per peril group present at the valuation date and exposure month:
     same-month claims, earned exposure, PIF and both frequencies."""
-    groups = summary.select("peril_group").distinct()
+    groups = summary.select("peril_group")
     nonlagged = Q.nonlagged_claims_by_month(non_cat(summary))
     spine = Q.join_exposure_spine(exposure_months(inputs, cfg), groups, nonlagged, pif_by_month(inputs, cfg))
     return Q.add_frequency_ratios(spine)
