@@ -33,3 +33,39 @@ def test_policies_in_force_stream_survives_restart(spark, scratch):
     all_rows = spark.createDataFrame([r for b in batches for r in b], schemas.POLICY_MOVEMENTS)
     batch = {r.target_month: r.pif for r in X.policies_in_force(X.net_policy_movement(all_rows, CFG.forecast_month)).collect()}
     assert streamed == batch == {dt.date(2026, 1, 1): 6, dt.date(2026, 3, 1): 8}
+
+
+def test_claims_by_lag_stream_matches_batch_across_restarts(spark, scratch):
+    from claimcast.operators import claims as C
+    from claimcast.operators import development as D
+    from claimcast.streaming import stream_claims_by_lag
+
+    cfg = ForecastConfig(forecast_date="2027-01-07", padded_sources=("tpa_feed",))
+    v, other = dt.date(2026, 12, 31), dt.date(2026, 11, 30)
+
+    def c(snapshot, number, source, peril, group, loss, notice, count):
+        # Claim rows made up for the test.
+        return (snapshot, number, source, None, peril, group, None, loss, notice, count, "made-up text")
+
+    batches = [
+        [c(v, "1000", "core", "water", "Water", dt.date(2026, 1, 5), dt.date(2026, 1, 9), 1.0),
+         c(v, "001200", "tpa_feed", "wind", "Wind", dt.date(2026, 2, 5), dt.date(2026, 4, 1), 1.0)],
+        [c(v, "1000", "core", "water", "Water", dt.date(2026, 1, 5), dt.date(2026, 1, 9), 1.0),
+         c(other, "7", "core", "water", "Water", dt.date(2026, 1, 5), dt.date(2026, 3, 9), 9.0),
+         c(v, "8", "core", "fire", "Fire", None, dt.date(2026, 3, 9), 0.5)],
+        [c(v, "9", "core", "water", "Water", dt.date(2026, 3, 5), dt.date(2026, 1, 9), None)],
+    ]
+    overrides = spark.createDataFrame([(12, False, None)], schemas.CAT_OVERRIDES)
+    src, ck, out = f"{scratch}/landing", f"{scratch}/ck", f"{scratch}/out"
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schemas.CLAIMS).write.parquet(f"{src}/b{i}")
+        stream_claims_by_lag(spark, f"{src}/*", overrides, cfg, ck, out, max_files_per_trigger=1).awaitTermination()
+    streamed = read_output(spark, out, "peril_group string, lag_month int, claim_count double").collect()
+    all_rows = spark.createDataFrame([r for b in batches for r in b], schemas.CLAIMS)
+    batch = D.claims_by_lag(
+        C.prepare_claims(all_rows, overrides, None, cfg, strip="both", peril_source="native")
+    ).collect()
+    key = lambda r: (r.peril_group, -99 if r.lag_month is None else r.lag_month)
+    assert sorted(map(tuple, streamed), key=str) == sorted(map(tuple, batch), key=str)
+    got = {key(r): r.claim_count for r in streamed}
+    assert got == {("Water", 0): 2.0, ("Wind", 2): 1.0, ("Fire", -99): 0.5, ("Water", -2): None}
