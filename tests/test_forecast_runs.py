@@ -97,3 +97,17 @@ def test_repeated_peril_map_row_multiplies_only_mapped_claims(spark, data_dir):
     inputs = ForecastInputs(claims=t.claims, cat_overrides=t.cat_overrides, peril_map=doubled)
     model, separate_model, pattern, separate_pattern = _by_population(spark, inputs, settings.BOOK)
     assert model == separate_model and pattern == separate_pattern
+
+
+def test_command_line_run_writes_the_stages(spark, data_dir, scratch):
+    from claimcast.cli import main
+    from claimcast.sources import read_stage
+
+    root = os.path.join(data_dir, "sf0.001")
+    args = ["--tables", root, "--stages", scratch, "--forecast-date", "2027-01-07", "--peril", "Water",
+            "--padded-source", "tpa_feed", "--excluded-carrier", "cr09"]
+    assert main(args) == 0
+    written = read_stage(spark, scratch, "forecast", "2027-01-07").collect()
+    assert written and {r.peril_group for r in written} == {"Water"}
+    job = P.forecast_claim_counts(spark, settings.inputs(spark, root), settings.BOOK.with_(perils=("Water",)), f"{scratch}/job")
+    assert rows(read_stage(spark, scratch, "forecast", "2027-01-07")) == rows(job.stages["forecast"])
