@@ -65,6 +65,15 @@ def claims_summary(inputs: ForecastInputs, cfg: ForecastConfig) -> DataFrame:
     return classified.groupBy(*SUMMARY_KEYS).agg(F.sum("claim_count").alias("claim_count"))
 
 
+# The stages each stage needs, itself included.
+STAGE_NEEDS: dict[str, tuple[str, ...]] = {
+    "pattern": ("pattern",),
+    "ultimates": ("pattern", "ultimates"),
+    "runoff": ("pattern", "ultimates", "runoff"),
+    "frequency": ("frequency",),
+    "forecast": STAGES,
+}
+
 PATTERN_POPULATION = "pattern"
 MODEL_POPULATION = "model"
 
@@ -264,11 +273,13 @@ def forecast_claim_counts(
     this date's stages for the groups it computes and leaves other dates and
     groups alone. ``pattern`` replaces the fitted pattern (for example a
     hand-picked one); it is used as given and the pattern stage is not written.
-    ``through`` stops the run after that stage.
+    ``through`` names the last stage wanted: only it and the stages it
+    depends on run (the frequency history depends on none of the development
+    stages).
     """
     if through not in STAGES:
         raise ValueError(f"through must be one of {STAGES}")
-    wanted = set(STAGES[: STAGES.index(through) + 1])
+    wanted = set(STAGE_NEEDS[through])
     needed = ["claims", "cat_overrides", "peril_map"]
     if "frequency" in wanted:
         needed += ["premiums", "expense_loads", "policy_movements"]
@@ -292,10 +303,10 @@ def forecast_claim_counts(
         history_job = None
         if "frequency" in wanted:
             history_job = pool.submit(lambda: runner.run("frequency", lambda: frequency_history(inputs, cfg, summary)))
-        if pattern is None:
-            out["pattern"] = runner.run("pattern", lambda: D.reporting_pattern(non_cat(fit_on), cfg))
-        else:
+        if pattern is not None:
             out["pattern"] = C.filter_peril(pattern, cfg.perils)
+        elif "pattern" in wanted:
+            out["pattern"] = runner.run("pattern", lambda: D.reporting_pattern(non_cat(fit_on), cfg))
         if "ultimates" in wanted:
             out["ultimates"] = runner.run(
                 "ultimates", lambda: D.ultimate_claim_counts(non_cat(summary), out["pattern"], cfg)
