@@ -60,3 +60,13 @@ def test_emergence_horizon_is_case_sensitive(spark):
     rows = [("Water",), ("water",), ("Wind",), (None,)]
     out = one(spark, emergence_horizon("g", {"Water": 12}, 18), "g string", rows)
     assert out == [12, 18, 18, 18]
+
+
+def test_expand_grid_gives_every_combination_once(spark):
+    from claimcast.operators.grid import expand_axis, expand_grid
+
+    grid = expand_grid(spark, {"peril_group": ["Water", "Wind", "Fire"], "lag_month": F.sequence(F.lit(0), F.lit(3))})
+    rows = sorted((r.peril_group, r.lag_month) for r in grid.collect())
+    assert rows == sorted((g, k) for g in ("Water", "Wind", "Fire") for k in range(4))
+    groups = spark.createDataFrame([("Water",), ("Wind",)], "peril_group string")
+    assert expand_axis(groups, "lag_month", [0, 1, 2]).count() == 6
