@@ -593,3 +593,9 @@ ORACLE_SQL["claims_by_source_system"] = _with(MAPPED) + """SELECT tbl_source, co
        sum(claim_count) AS claim_count, count(override_claim_number) AS override_rows,
        count(*) FILTER (WHERE cat = 'Y') AS cat_rows, sum(claim_count) FILTER (WHERE cat = 'Y') AS cat_claim_count
 FROM mapped GROUP BY tbl_source"""
+
+ORACLE_SQL["mature_reporting_pattern"] = (
+    _with(NATIVE, f"""
+mature AS (SELECT * FROM native WHERE accident_month_age >= {HORIZON})""", _pattern("pat", "mature"))
+    + "SELECT * FROM pat"
+)

@@ -63,6 +63,12 @@ def runoff_backtest(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def mature_reporting_pattern(spark: SparkSession, root: str) -> DataFrame:
+    """The reporting pattern of accident months that have seen every lag up to
+    the horizon."""
+    return M.mature_reporting_pattern(inputs(spark, root, CLAIM_TABLES), BOOK)
+
+
 def fitted_vs_selected_pattern(spark: SparkSession, root: str) -> DataFrame:
     """The pattern fitted at the valuation date beside the hand-picked one, so
     the monthly selection can be reviewed lag by lag."""

@@ -130,6 +130,28 @@ def ultimates_by_snapshot(
     )
 
 
+def mature_reporting_pattern(inputs: ForecastInputs, cfg: ForecastConfig) -> DataFrame:
+    """The reporting pattern fitted only on accident months old enough to have
+    seen every lag up to the horizon (age at least H at the valuation date),
+    with the pattern fit's population rules.
+
+    The forecast's pattern pools every accident month, including recent ones
+    whose long lags cannot have been seen yet, which overstates early
+    reporting; set beside it, this fit measures by how much.
+    """
+    classified = C.classified_claims(
+        inputs.claims,
+        inputs.cat_overrides,
+        inputs.peril_map,
+        cfg,
+        strip=cfg.pattern_strip,
+        peril_source=cfg.pattern_peril_source,
+    )
+    horizon = emergence_horizon("peril_group", cfg.horizon_map, cfg.default_horizon)
+    mature = C.exclude_catastrophes(classified).where(F.col("accident_month_age") >= horizon)
+    return D.reporting_pattern(mature, cfg)
+
+
 def pattern_drift(by_snapshot: DataFrame, prior: dt.date | str, latest: dt.date | str) -> DataFrame:
     """Cumulative share per peril group and lag at two snapshots, and the
     change between them (NULL where either side is absent)."""

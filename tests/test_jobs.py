@@ -66,6 +66,7 @@ JOBS = {
     "runoff_backtest": reports.runoff_backtest,
     "fitted_vs_selected_pattern": reports.fitted_vs_selected_pattern,
     "ultimates_by_snapshot": reports.ultimates_by_snapshot,
+    "mature_reporting_pattern": reports.mature_reporting_pattern,
     "claims_by_source_system": reports.claims_by_source_system,
     "unmapped_peril_claims": reports.unmapped_peril_claims,
     "strip_mode_override_differences": reports.strip_mode_override_differences,
