@@ -46,6 +46,8 @@ def parse_args(argv: Sequence[str] | None = None) -> argparse.Namespace:
     p.add_argument("--through", choices=STAGES, default="forecast", help="stop after this stage")
     p.add_argument("--resume", action="store_true", help="reuse stages already written for the date")
     p.add_argument("--selected-pattern", action="store_true", help="use the hand-picked pattern table")
+    p.add_argument("--keep-zero-claim-months", action="store_true", help="count months without same-month claims as zero")
+    p.add_argument("--fill-missing-runoff", action="store_true", help="count plan months without run-off as zero run-off")
     p.add_argument("--show", action="store_true", help="print the final forecast")
     return p.parse_args(argv)
 
@@ -57,6 +59,8 @@ def config_from_args(args: argparse.Namespace) -> ForecastConfig:
         padded_sources=tuple(args.padded_source),
         excluded_carriers=tuple(args.excluded_carrier),
         experience_start=args.experience_start,
+        keep_zero_claim_months=args.keep_zero_claim_months,
+        fill_missing_runoff=args.fill_missing_runoff,
     )
 
 

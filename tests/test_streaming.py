@@ -69,3 +69,40 @@ def test_claims_by_lag_stream_matches_batch_across_restarts(spark, scratch):
     assert sorted(map(tuple, streamed), key=str) == sorted(map(tuple, batch), key=str)
     got = {key(r): r.claim_count for r in streamed}
     assert got == {("Water", 0): 2.0, ("Wind", 2): 1.0, ("Fire", -99): 0.5, ("Water", -2): None}
+
+
+def test_premium_measures_stream_matches_batch_across_restarts(spark, scratch):
+    import decimal
+
+    from claimcast.operators.exposure import filter_premium_ledger, join_expense_loads, monthly_premium_measures
+    from claimcast.streaming import stream_monthly_premium_measures
+
+    cfg = ForecastConfig(forecast_date="2027-01-07", excluded_carriers=("cr09",))
+    d = decimal.Decimal
+
+    def row(snapshot, month, carrier, base, exposure):
+        # Ledger rows made up for the test.
+        amounts = [d(base), d(base), d(3), d(3), d(1), d(1), d(1), d(0), d(2), d(2), d(exposure), d(exposure)]
+        return (snapshot, month, 1, "S0", "HO3", carrier, *amounts)
+
+    v = dt.date(2026, 12, 31)
+    batches = [
+        [row(v, dt.date(2026, 11, 1), "cr01", "10.5", "0.083333333"), row(v, dt.date(2026, 11, 1), "cr09", "99", "1")],
+        [row(v, dt.date(2026, 12, 1), "cr01", "-4.25", "0.5"), row(dt.date(2026, 11, 30), dt.date(2026, 11, 1), "cr01", "7", "1")],
+        [row(v, dt.date(2026, 11, 1), "cr01", "10.5", "0.083333333"), row(v, None, "cr01", "1", "1")],
+    ]
+    loads = spark.createDataFrame(
+        [("S0", "HO3", "cr01", d("5.5"))], schemas.EXPENSE_LOADS
+    )
+    src, ck, out = f"{scratch}/landing", f"{scratch}/ck", f"{scratch}/out"
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schemas.PREMIUMS).write.parquet(f"{src}/b{i}")
+        stream_monthly_premium_measures(spark, f"{src}/*", loads, cfg, ck, out, max_files_per_trigger=1).awaitTermination()
+    streamed = spark.read.parquet(out)
+    all_rows = spark.createDataFrame([r for b in batches for r in b], schemas.PREMIUMS)
+    batch = monthly_premium_measures(
+        join_expense_loads(filter_premium_ledger(all_rows, cfg.premium_date, cfg.excluded_carriers), loads)
+    )
+    assert sorted(map(tuple, streamed.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
+    nov = streamed.where("accounting_month = date'2026-11-01'").first()
+    assert nov.earned_exposure == d("0.166666666")
