@@ -49,3 +49,17 @@ def test_csv_plan_and_selected_pattern(spark, scratch):
     assert sel.columns == ["peril_group", "lag_month", "percent_report_by_lag_month_select",
                            "cumulative_percent_reported_by_lag_month"]
     assert [r.percent_report_by_lag_month_select for r in sel.orderBy("lag_month").collect()] == [0.805, 0.145]
+
+
+def test_partitioned_claims_prune_to_the_valuation_snapshot(spark, data_dir, scratch):
+    from claimcast.jobs import settings
+    from claimcast.operators import claims as C
+
+    source = read_table(spark, os.path.join(data_dir, "sf0.001", "claims.parquet"), "claims")
+    source.write.partitionBy("date_knowledge").parquet(f"{scratch}/claims")
+    df = read_table(spark, f"{scratch}/claims", "claims")
+    assert df.schema == schemas.CLAIMS
+    snap = C.valuation_snapshot(df, settings.BOOK.valuation_date)
+    plan = snap._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date_knowledge" in plan and "2026-12-31" in plan
+    assert snap.count() == C.valuation_snapshot(source, settings.BOOK.valuation_date).count()
