@@ -244,11 +244,17 @@ class ToxicityModel:
 def fit_toxicity(
     labelled: DataFrame, text_column: str = "text", label_column: str = "toxic", max_docs: int = MAX_TRAINING_DOCS
 ) -> ToxicityModel:
-    """Train on at most ``max_docs`` labelled rows, chosen by a hash of the text, so that the same table gives the same model.
-    Rows without a label are left out; null texts count as empty."""
-    rows = labelled.select(F.col(text_column).cast("string").alias("text"), F.col(label_column).cast("int").alias("label"))
-    rows = rows.where("label in (0, 1)").orderBy(F.xxhash64("text"), "text", "label").limit(max_docs).collect()
-    return ToxicityModel.fit([r.text or "" for r in rows], [r.label for r in rows])
+    """Train on at most ``max_docs`` distinct labelled texts, those with the smallest hashes, so that the same table gives the
+    same model. A text counts once however often it occurs, as toxic if any copy is. Rows without a label are left out; null
+    texts count as empty. Only hashes and the chosen texts reach the driver."""
+    rows = labelled.select(
+        F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"), F.col(label_column).cast("int").alias("label")
+    )
+    rows = rows.where("label in (0, 1)").withColumn("hash", F.xxhash64("text"))
+    last = rows.select("hash").distinct().orderBy("hash").limit(max_docs).agg(F.max("hash")).first()[0]
+    chosen = rows.where(F.col("hash") <= F.lit(last)).groupBy("hash").agg(F.min("text").alias("text"), F.max("label").alias("label"))
+    found = chosen.orderBy("hash").collect()
+    return ToxicityModel.fit([r.text for r in found], [r.label for r in found])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
