@@ -14,6 +14,7 @@ from claimcast.llm.contamination import benchmark_matches
 from claimcast.llm.jaccard import near_duplicates
 from claimcast.llm.packing import pack_documents
 from claimcast.llm.passages import repeated_passages
+from claimcast.llm.quality import quality_verdicts
 from claimcast.llm.token_files import read_token_files, write_token_files
 from claimcast.llm.toxicity import fit_toxicity, score_toxicity
 from claimcast.session import configure, new_workspace
@@ -64,3 +65,8 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the smallest id it is linked to by near-equal word shingles"""
     return near_duplicates(table(spark, root, "documents"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Word and line statistics of every document, and whether it passes the quality rules"""
+    return quality_verdicts(table(spark, root, "documents"))
