@@ -15,7 +15,7 @@ Peril groups are data, not parameters: one run covers every group unless
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from typing import Mapping
 
 # Emergence horizon in months by peril group; groups not listed use
@@ -92,7 +92,6 @@ class ForecastConfig:
     pattern_peril_source: str = "native"
     keep_zero_claim_months: bool = False
     fill_missing_runoff: bool = False
-    extra: Mapping[str, object] = field(default_factory=dict, compare=False)
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "forecast_date", as_date(self.forecast_date))

@@ -30,7 +30,7 @@ def _run(spark: SparkSession, root: str, through: str, name: str, cfg=BOOK, **kw
 def fit_reporting_pattern(spark: SparkSession, root: str) -> DataFrame:
     """Share of non-catastrophe claims reported at each lag per own peril group,
     written as the pattern stage."""
-    run = _run(spark, root, "pattern", "pattern", names=("claims", "cat_overrides", "peril_map"))
+    run = _run(spark, root, "pattern", "pattern", names=("claims", "cat_overrides"))
     return run.ordered("pattern")
 
 
@@ -123,6 +123,12 @@ def forecast_claim_counts(spark: SparkSession, root: str) -> DataFrame:
     return _run(spark, root, "forecast", "forecast-all").forecast
 
 
+def late_future_accident_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Claims from accidents in forecast months reported in a later forecast month."""
+    run = _run(spark, root, "forecast", "forecast-late")
+    return ordered(P.late_future_accident_reports(run.forecast, run.stages["pattern"]), "peril_group", "report_month")
+
+
 def forecast_single_peril(spark: SparkSession, root: str) -> DataFrame:
     """The forecast for one date and one peril group, ``Water``."""
     return _run(spark, root, "forecast", "forecast-water", cfg=BOOK.with_(perils=("Water",))).forecast

@@ -22,22 +22,23 @@ job alongside the pattern, ultimates and run-off.
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimcast.config import ForecastConfig
-from claimcast.functions import normalize_claim_number
+from claimcast.functions import normalize_claim_number, ratio, shift_months
 from claimcast.operators import claims as C
 from claimcast.operators import development as D
 from claimcast.operators import exposure as X
 from claimcast.operators import frequency as Q
 from claimcast.schemas import STAGES
-from claimcast.session import materialize
-from claimcast.sources.stages import order_for_report, read_stage, write_stage
+from claimcast.session import materialize, new_workspace
+from claimcast.sources.stages import completed_groups, order_for_report, read_stage, write_stage
 from claimcast.sources.tables import ForecastInputs, selected_as_pattern
 
 SUMMARY_KEYS = (
@@ -108,6 +109,12 @@ def forecast_claims_summary(inputs: ForecastInputs, cfg: ForecastConfig) -> Data
         F.collect_list("mapped_peril_group").alias("_mapped_groups")
     )
     snap = snap.join(groups_by_peril, snap["peril"] == groups_by_peril["_map_peril"], "left").drop("_map_peril")
+    if cfg.perils is not None:
+        # Chosen groups only, before the join with the overrides.
+        chosen = F.exists("_mapped_groups", lambda g: g.isin(list(cfg.perils)))
+        if cfg.pattern_peril_source == "native":
+            chosen = F.coalesce(chosen, F.lit(False)) | F.col("peril_group").isin(list(cfg.perils))
+        snap = snap.where(chosen)
     pattern_key = normalize_claim_number("claim_number", "tbl_source", cfg.padded_sources, cfg.pattern_strip)
     model_key = normalize_claim_number("claim_number", "tbl_source", cfg.padded_sources, "leading")
 
@@ -200,6 +207,29 @@ def final_forecast(history: DataFrame, plan: DataFrame, runoff: DataFrame, cfg:
     return Q.combine_forecast(Q.nonlagged_projection(stats, plan), runoff, cfg.fill_missing_runoff)
 
 
+def late_future_accident_reports(forecast: DataFrame, pattern: DataFrame) -> DataFrame:
+    """Claims from accidents of one forecast month reported in a later one.
+
+    The same-month claims expected in month a stand for the pattern's share at lag 0;
+    its share at lag k gives those reported k months later. One row per peril
+    group and month of ``forecast``; NULL where a group has no same-month projection
+    or no share at lag 0.
+    """
+    share = "percent_report_by_lag_month_select"
+    first = pattern.where("lag_month = 0").select("peril_group", F.col(share).alias("first"))
+    months = forecast.select("peril_group", "report_month", F.col("claim_count_projection_nonlagged_mid").alias("same_month"))
+    later = months.join(pattern.where(f"lag_month > 0 and {share} is not null"), "peril_group").select(
+        "peril_group",
+        shift_months("report_month", F.col("lag_month")).alias("report_month"),
+        (F.col("same_month") * F.col(share)).alias("reported"),
+    )
+    later = later.groupBy("peril_group", "report_month").agg(F.sum("reported").alias("reported"))
+    known = months.groupBy("peril_group").agg(F.min(F.col("same_month").isNotNull()).alias("known"))
+    rows = months.join(later, ["peril_group", "report_month"], "left").join(known, "peril_group").join(first, "peril_group", "left")
+    late = F.when(F.col("known"), ratio(F.coalesce("reported", F.lit(0.0)), F.col("first")))
+    return rows.select("peril_group", "report_month", late.alias("late_claim_count_projection"))
+
+
 @dataclass
 class ForecastRun:
     """Result of a forecast run: each stage as read back from the store (the
@@ -233,29 +263,57 @@ class _StageRunner:
     def read(self, stage: str) -> DataFrame:
         return read_stage(self.spark, self.root, stage, self.cfg.forecast_date, self.cfg.perils)
 
-    def _present(self, stage: str) -> list[str]:
-        # The names of peril groups with a stage result for this date: a short
-        # list bounded by the number of peril groups.
-        rows = self.read(stage).select("peril_group").distinct().collect()
-        return [r[0] for r in rows if r[0] is not None]
-
-    def run(self, stage: str, build) -> DataFrame:
-        """Write ``build()`` for the groups still missing, then read back."""
-        if self.resume:
-            present = self._present(stage)
-            if self.cfg.perils is not None and set(self.cfg.perils) <= set(present):
-                self.computed[stage] = False
-                return self.read(stage)
-            df = build()
-            if present:
-                df = df.where(~F.col("peril_group").isin(present))
-        else:
-            df = build()
-        write_stage(df, self.root, stage, self.cfg.forecast_date)
+    def run(self, stage: str, build, given: str = "") -> DataFrame:
+        """Write ``build()`` for the groups still missing, then read back.
+
+        A stored group counts only if it was written with the same settings and
+        the same ``given`` pattern. A star marks a run over every group: after it,
+        groups that are not stored have no result.
+        """
+        same = hashlib.sha256(f"{replace(self.cfg, perils=None)!r} {given}".encode()).hexdigest()[:16]
+        stored, perils = completed_groups(self.spark, self.root, stage, self.cfg.forecast_date), self.cfg.perils
+        current = {g for g, s in stored.items() if s.rstrip("*") == same} if self.resume else set()
+        everything = len(current) == len(stored) and f"{same}*" in stored.values()
+        if current and (everything or (perils is not None and set(perils) <= current)):
+            self.computed[stage] = False
+            return self.read(stage)
+        df = build()
+        if current:
+            df = df.where(~F.col("peril_group").isin(list(current)))
+        covered = set(stored if perils is None else perils) - current
+        write_stage(df, self.root, stage, self.cfg.forecast_date, covered, same + ("*" if perils is None else ""))
         self.computed[stage] = True
         return self.read(stage)
 
 
+class _ClaimPopulations:
+    """The claims summaries that the wanted stages use, built when the first of
+    them needs one, in one scan and one override join, and written once."""
+
+    def __init__(self, spark: SparkSession, inputs: ForecastInputs, cfg: ForecastConfig, names: set[str]):
+        self.spark, self.inputs, self.cfg, self.names = spark, inputs, cfg, names
+        self.built: DataFrame | None = None
+        self.lock = Lock()
+
+    def _build(self) -> DataFrame:
+        if self.names == {MODEL_POPULATION}:
+            return claims_summary(self.inputs, self.cfg).withColumn("population", F.lit(MODEL_POPULATION))
+        if self.names == {PATTERN_POPULATION}:
+            t, cfg = self.inputs, self.cfg
+            rows = C.classified_claims(
+                t.claims, t.cat_overrides, t.peril_map, cfg, cfg.pattern_strip, cfg.pattern_peril_source
+            )
+            counts = rows.groupBy(*SUMMARY_KEYS).agg(F.sum("claim_count").alias("claim_count"))
+            return counts.withColumn("population", F.lit(PATTERN_POPULATION))
+        return forecast_claims_summary(self.inputs, self.cfg)
+
+    def get(self, name: str) -> DataFrame:
+        with self.lock:
+            if self.built is None:
+                self.built = materialize(self._build(), f"{new_workspace(self.spark, 'claims-summary')}/rows")
+        return population(self.built, name)
+
+
 def forecast_claim_counts(
     spark: SparkSession,
     inputs: ForecastInputs,
@@ -269,7 +327,7 @@ def forecast_claim_counts(
     ``cfg.perils``), writing the five stages under ``stage_root``.
 
     With ``resume=True`` stages already written for the date and a peril group
-    are reused and only missing ones are computed; a rerun without it replaces
+    with the same settings and pattern are reused and only missing ones are computed; a rerun without it replaces
     this date's stages for the groups it computes and leaves other dates and
     groups alone. ``pattern`` replaces the fitted pattern (for example a
     hand-picked one); it is used as given and the pattern stage is not written.
@@ -280,7 +338,12 @@ def forecast_claim_counts(
     if through not in STAGES:
         raise ValueError(f"through must be one of {STAGES}")
     wanted = set(STAGE_NEEDS[through])
-    needed = ["claims", "cat_overrides", "peril_map"]
+    fits = "pattern" in wanted and pattern is None
+    fit_on = MODEL_POPULATION if shares_model_population(cfg) else PATTERN_POPULATION
+    names = ({fit_on} if fits else set()) | ({MODEL_POPULATION} if wanted & {"ultimates", "frequency"} else set())
+    needed = ["claims", "cat_overrides"]
+    if MODEL_POPULATION in names or cfg.pattern_peril_source == "mapped":
+        needed.append("peril_map")
     if "frequency" in wanted:
         needed += ["premiums", "expense_loads", "policy_movements"]
     if "forecast" in wanted:
@@ -289,35 +352,41 @@ def forecast_claim_counts(
     if missing:
         raise ValueError(f"forecast through {through!r} needs input tables {missing}")
     runner = _StageRunner(spark, cfg, stage_root, resume)
-    scratch = f"{runner.root}/_scratch/{cfg.forecast_date.isoformat()}-{uuid.uuid4().hex[:12]}"
+    claims = _ClaimPopulations(spark, inputs, cfg, names)
     out: dict[str, DataFrame] = {}
-
-    # Both claim populations come from one scan and one override join,
-    # reduced and written once; then the frequency history (a scan of the
-    # premium ledger) runs as a concurrent Spark job alongside the pattern,
-    # ultimates and run-off.
-    both = materialize(forecast_claims_summary(inputs, cfg), f"{scratch}/claims_summary")
-    summary = population(both, MODEL_POPULATION)
-    fit_on = summary if shares_model_population(cfg) else population(both, PATTERN_POPULATION)
+    given = ""
+    if pattern is not None:
+        # Order-free digest of the given pattern, a table of groups × lags.
+        hashes = pattern.select(F.xxhash64(*pattern.columns).cast("decimal(38,0)").alias("h"))
+        given = str(hashes.agg(F.sum("h"), F.count("*")).first())
+
+    # The frequency history (a scan of the premium ledger) runs as a concurrent
+    # Spark job alongside the pattern, ultimates and run-off.
     with ThreadPoolExecutor(max_workers=1) as pool:
         history_job = None
         if "frequency" in wanted:
-            history_job = pool.submit(lambda: runner.run("frequency", lambda: frequency_history(inputs, cfg, summary)))
+            history_job = pool.submit(
+                lambda: runner.run("frequency", lambda: frequency_history(inputs, cfg, claims.get(MODEL_POPULATION)))
+            )
         if pattern is not None:
             out["pattern"] = C.filter_peril(pattern, cfg.perils)
         elif "pattern" in wanted:
-            out["pattern"] = runner.run("pattern", lambda: D.reporting_pattern(non_cat(fit_on), cfg))
+            out["pattern"] = runner.run("pattern", lambda: D.reporting_pattern(non_cat(claims.get(fit_on)), cfg))
         if "ultimates" in wanted:
             out["ultimates"] = runner.run(
-                "ultimates", lambda: D.ultimate_claim_counts(non_cat(summary), out["pattern"], cfg)
+                "ultimates",
+                lambda: D.ultimate_claim_counts(non_cat(claims.get(MODEL_POPULATION)), out["pattern"], cfg),
+                given,
             )
         if "runoff" in wanted:
-            out["runoff"] = runner.run("runoff", lambda: D.runoff_projection(out["ultimates"], out["pattern"], cfg))
+            out["runoff"] = runner.run(
+                "runoff", lambda: D.runoff_projection(out["ultimates"], out["pattern"], cfg), given
+            )
         if history_job is not None:
             out["frequency"] = history_job.result()
     if "forecast" in wanted:
         out["forecast"] = runner.run(
-            "forecast", lambda: final_forecast(out["frequency"], inputs.plan, out["runoff"], cfg)
+            "forecast", lambda: final_forecast(out["frequency"], inputs.plan, out["runoff"], cfg), given
         )
     return ForecastRun(stages=out, stage_root=runner.root, computed=runner.computed)
 

@@ -3,12 +3,12 @@ snapshot store."""
 
 from claimcast.sources.snapshots import load_claims_snapshot, read_claims_store
 from claimcast.sources.stages import (
+    completed_groups,
     order_for_report,
     read_all_stage_rows,
     read_stage,
     stage_path,
     write_stage,
-    written_groups,
 )
 from claimcast.sources.tables import (
     ForecastInputs,
@@ -24,6 +24,7 @@ from claimcast.sources.tables import (
 )
 
 __all__ = [
+    "completed_groups",
     "ForecastInputs",
     "SchemaMismatchError",
     "conform",
@@ -41,5 +42,4 @@ __all__ = [
     "stage_path",
     "table_path",
     "write_stage",
-    "written_groups",
 ]

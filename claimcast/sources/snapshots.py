@@ -20,17 +20,12 @@ from claimcast.functions import date_lit
 
 def load_claims_snapshot(claims: DataFrame, store: str, snapshot: dt.date | str) -> None:
     """Write the ``claims`` rows of one ``date_knowledge`` into the store,
-    replacing only that date's partition."""
+    replacing that date's partition, also by nothing, and no other."""
     day = as_date(snapshot)
     rows = claims.where(F.col("date_knowledge") == date_lit(day)).select(
-        [f.name for f in schemas.CLAIMS.fields]
-    )
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date_knowledge")
-        .parquet(store)
+        [f.name for f in schemas.CLAIMS.fields if f.name != "date_knowledge"]
     )
+    rows.write.mode("overwrite").parquet(f"{store.rstrip('/')}/date_knowledge={day.isoformat()}")
 
 
 def read_claims_store(spark: SparkSession, store: str) -> DataFrame:

@@ -7,8 +7,10 @@ folder under a store root, as header-bearing CSV partitioned by
     {root}/{stage}/forecast_date=2027-01-07/peril_group=Water/part-....csv
 
 Writes use dynamic partition overwrite, so writing a stage replaces only the
-(forecast date, peril group) pairs present in the written rows; other dates and
-groups are left untouched. Reads apply the stage's declared schema (types are
+(forecast date, peril group) pairs that a run covers; other dates and groups are
+left untouched. Every stored row names the settings of its run, and a covered
+group without rows keeps one row of these alone, so a reader knows which groups a
+run completed and never sees rows of an earlier one. Reads apply the stage's declared schema (types are
 never inferred) and select one forecast date, which prunes to its folders.
 """
 
@@ -27,6 +29,7 @@ from claimcast.config import as_date
 from claimcast.functions import date_lit
 
 PARTITION_COLUMNS = ("forecast_date", "peril_group")
+SETTINGS = "run_settings"
 
 
 def stage_path(root: str, stage: str) -> str:
@@ -41,6 +44,7 @@ def _stored_schema(stage: str) -> T.StructType:
     return T.StructType(
         data
         + [
+            T.StructField(SETTINGS, T.StringType(), True),
             T.StructField("forecast_date", T.DateType(), True),
             T.StructField("peril_group", T.StringType(), True),
         ]
@@ -54,9 +58,16 @@ def order_for_report(df: DataFrame, stage: str) -> DataFrame:
     return df.orderBy(*[F.asc_nulls_last(c) for c in schemas.STAGE_ORDER[stage]])
 
 
-def write_stage(df: DataFrame, root: str, stage: str, forecast_date: dt.date | str) -> None:
+def write_stage(
+    df: DataFrame,
+    root: str,
+    stage: str,
+    forecast_date: dt.date | str,
+    covered: Iterable[str] = (),
+    run_settings: str = "-",
+) -> None:
     """Write a stage result for one forecast date, replacing only the peril
-    groups it holds.
+    groups it holds and those named in ``covered``, which may have no rows now.
 
     Rows go out in the stage's report order (lags, ages or months ascending),
     one file per peril group; stage results are aggregates, so a group's file
@@ -64,8 +75,11 @@ def write_stage(df: DataFrame, root: str, stage: str, forecast_date: dt.date | s
     """
     schema = schemas.STAGE_SCHEMAS[stage]
     order = [c for c in schemas.STAGE_ORDER[stage] if c != "peril_group"]
+    rows = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    names = df.sparkSession.createDataFrame([(g,) for g in covered], "peril_group string")
     out = (
-        df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        rows.unionByName(names, allowMissingColumns=True)
+        .withColumn(SETTINGS, F.lit(run_settings))
         .withColumn("forecast_date", date_lit(as_date(forecast_date)))
         .repartition("peril_group")
         .sortWithinPartitions("peril_group", *[F.asc_nulls_last(c) for c in order])
@@ -79,17 +93,9 @@ def write_stage(df: DataFrame, root: str, stage: str, forecast_date: dt.date | s
     )
 
 
-def read_stage(
-    spark: SparkSession,
-    root: str,
-    stage: str,
-    forecast_date: dt.date | str,
-    perils: Iterable[str] | None = None,
-    with_forecast_date: bool = False,
-) -> DataFrame:
-    """Read back a stage for one forecast date (and optionally some peril
-    groups) with its declared schema. A date never written gives no rows."""
-    schema = schemas.STAGE_SCHEMAS[stage]
+def _stored_rows(spark: SparkSession, root: str, stage: str) -> DataFrame:
+    """All stored rows of a stage. Stages never hold NULL groups, so the default
+    partition is the group named by the empty string."""
     try:
         raw = (
             spark.read.schema(_stored_schema(stage))
@@ -101,10 +107,29 @@ def read_stage(
         if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
             raise
         raw = spark.createDataFrame([], _stored_schema(stage))
+    return raw.withColumn("peril_group", F.expr("if(peril_group is null, '', peril_group)"))
+
+
+def _results(stored: DataFrame, stage: str) -> DataFrame:
+    data = [f.name for f in schemas.STAGE_SCHEMAS[stage].fields if f.name != "peril_group"]
+    return stored.where(F.coalesce(*[F.col(c).cast("string") for c in data]).isNotNull())
+
+
+def read_stage(
+    spark: SparkSession,
+    root: str,
+    stage: str,
+    forecast_date: dt.date | str,
+    perils: Iterable[str] | None = None,
+    with_forecast_date: bool = False,
+) -> DataFrame:
+    """Read back a stage for one forecast date (and optionally some peril
+    groups) with its declared schema. A date never written gives no rows."""
+    raw = _results(_stored_rows(spark, root, stage), stage)
     raw = raw.where(F.col("forecast_date") == date_lit(as_date(forecast_date)))
     if perils is not None:
         raw = raw.where(F.col("peril_group").isin(list(perils)))
-    columns = [f.name for f in schema.fields]
+    columns = [f.name for f in schemas.STAGE_SCHEMAS[stage].fields]
     if with_forecast_date:
         columns = ["forecast_date", *columns]
     return raw.select(columns)
@@ -112,26 +137,12 @@ def read_stage(
 
 def read_all_stage_rows(spark: SparkSession, root: str, stage: str) -> DataFrame:
     """Every row of a stage, all forecast dates, with ``forecast_date`` first."""
-    try:
-        raw = (
-            spark.read.schema(_stored_schema(stage))
-            .option("header", True)
-            .option("mode", "FAILFAST")
-            .csv(stage_path(root, stage))
-        )
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-            raise
-        raw = spark.createDataFrame([], _stored_schema(stage))
-    return raw.select("forecast_date", *[f.name for f in schemas.STAGE_SCHEMAS[stage].fields])
+    rows = _results(_stored_rows(spark, root, stage), stage)
+    return rows.select("forecast_date", *[f.name for f in schemas.STAGE_SCHEMAS[stage].fields])
 
 
-def written_groups(
-    spark: SparkSession, root: str, stage: str, forecast_date: dt.date | str
-) -> DataFrame:
-    """Peril groups that already have a stage result for the forecast date.
-
-    A stage write commits its files at job end, so a group's folder present
-    means a complete result for that group.
-    """
-    return read_stage(spark, root, stage, forecast_date).select("peril_group").distinct()
+def completed_groups(spark: SparkSession, root: str, stage: str, forecast_date: dt.date | str) -> dict[str, str]:
+    """The peril groups a stage is complete for on a forecast date, rows or not,
+    each with the settings of the run that wrote it."""
+    stored = _stored_rows(spark, root, stage).where(F.col("forecast_date") == date_lit(as_date(forecast_date)))
+    return {r[0]: r[1] for r in stored.select("peril_group", SETTINGS).distinct().collect()}

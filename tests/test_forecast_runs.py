@@ -111,3 +111,32 @@ def test_command_line_run_writes_the_stages(spark, data_dir, scratch):
     assert written and {r.peril_group for r in written} == {"Water"}
     job = P.forecast_claim_counts(spark, settings.inputs(spark, root), settings.BOOK.with_(perils=("Water",)), f"{scratch}/job")
     assert rows(read_stage(spark, scratch, "forecast", "2027-01-07")) == rows(job.stages["forecast"])
+
+
+def test_used_store_gives_what_a_fresh_one_gives(spark, data_dir, scratch):
+    t = settings.inputs(spark, os.path.join(data_dir, "sf0.001"))
+    no_water = P.forecast_claim_counts(spark, t, settings.BOOK, f"{scratch}/a", through="pattern").stages["pattern"]
+    no_water = spark.createDataFrame(no_water.where("peril_group != 'Water'").collect(), no_water.schema)
+    P.forecast_claim_counts(spark, t, settings.BOOK, f"{scratch}/a")
+    done = P.forecast_claim_counts(spark, t, settings.BOOK, f"{scratch}/a", resume=True)
+    assert not any(done.computed.values())
+    fresh = rows(P.forecast_claim_counts(spark, t, settings.BOOK, f"{scratch}/b", pattern=no_water).forecast)
+    assert rows(P.forecast_claim_counts(spark, t, settings.BOOK, f"{scratch}/a", pattern=no_water, resume=True).forecast) == fresh
+    water = [r for r in fresh if "Water" in r]
+    assert water and all(r[-1] is None for r in water)
+
+
+def test_late_reports_of_future_accidents(spark):
+    import datetime as dt
+
+    months = [dt.date(2021, 4, 1), dt.date(2021, 5, 1)]
+    forecast = spark.createDataFrame(
+        [("Water", months[0], 420.49), ("Water", months[1], 400.0), ("Fire", months[0], 5.0)],
+        "peril_group string, report_month date, claim_count_projection_nonlagged_mid double",
+    )
+    pattern = spark.createDataFrame(
+        [("Water", 0, 0.8105), ("Water", 1, 0.1411)], "peril_group string, lag_month int, percent_report_by_lag_month_select double"
+    )
+    got = {(r[0], r[1]): r[2] for r in P.late_future_accident_reports(forecast, pattern).collect()}
+    assert got[("Water", months[0])] == 0 and got[("Fire", months[0])] is None
+    assert abs(got[("Water", months[1])] - 73.2) < 0.05

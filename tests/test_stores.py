@@ -53,3 +53,19 @@ def test_snapshot_store_reload_is_idempotent(spark, scratch):
     back = read_claims_store(spark, store)
     assert back.schema == schemas.CLAIMS
     assert sorted((r.date_knowledge, r.claim_number) for r in back.collect()) == [(nov, "1"), (nov, "1"), (dec, "2")]
+
+
+def test_covered_group_without_rows_loses_its_old_ones(spark, scratch):
+    jan = dt.date(2027, 1, 7)
+    write_stage(pattern_rows(spark, "Water", 0.8).union(pattern_rows(spark, "", 0.5)), scratch, "pattern", jan)
+    assert {r.peril_group for r in read_stage(spark, scratch, "pattern", jan).collect()} == {"Water", ""}
+    write_stage(pattern_rows(spark, "Wind", 0.6), scratch, "pattern", jan, covered=("Water",))
+    assert {r.peril_group for r in read_stage(spark, scratch, "pattern", jan).collect()} == {"Wind", ""}
+
+
+def test_reload_of_a_snapshot_that_is_empty_now(spark, scratch):
+    day = dt.date(2026, 11, 30)
+    claims = spark.createDataFrame([(day, "1", "core", None, "water", "Water", None, day, day, 1.0, "made-up text")], schemas.CLAIMS)
+    load_claims_snapshot(claims, f"{scratch}/claims", day)
+    load_claims_snapshot(claims.limit(0), f"{scratch}/claims", day)
+    assert read_claims_store(spark, f"{scratch}/claims").count() == 0
