@@ -11,6 +11,7 @@ written there.
 from __future__ import annotations
 
 import argparse
+from dataclasses import replace
 from typing import Sequence
 
 from pyspark.sql import SparkSession
@@ -19,7 +20,7 @@ from claimcast.config import ForecastConfig
 from claimcast.plans.forecast import forecast_claim_counts
 from claimcast.schemas import STAGES
 from claimcast.session import configure
-from claimcast.sources.tables import load_inputs, read_selected_pattern, table_path
+from claimcast.sources.tables import load_inputs, read_plan, read_selected_pattern, table_path
 
 
 # The extracts a forecast reads; the policy tables only serve the inception report.
@@ -46,6 +47,7 @@ def parse_args(argv: Sequence[str] | None = None) -> argparse.Namespace:
     p.add_argument("--through", choices=STAGES, default="forecast", help="stop after this stage")
     p.add_argument("--resume", action="store_true", help="reuse stages already written for the date")
     p.add_argument("--selected-pattern", action="store_true", help="use the hand-picked pattern table")
+    p.add_argument("--plan", help="finance plan as a CSV file, in place of the finance_plan extract")
     p.add_argument("--keep-zero-claim-months", action="store_true", help="count months without same-month claims as zero")
     p.add_argument("--fill-missing-runoff", action="store_true", help="count plan months without run-off as zero run-off")
     p.add_argument("--show", action="store_true", help="print the final forecast")
@@ -67,7 +69,10 @@ def config_from_args(args: argparse.Namespace) -> ForecastConfig:
 def main(argv: Sequence[str] | None = None) -> int:
     args = parse_args(argv)
     spark = configure(SparkSession.builder.appName("claimcast").getOrCreate())
-    inputs = load_inputs(spark, args.tables, FORECAST_TABLES)
+    tables = [t for t in FORECAST_TABLES if t != "finance_plan" or not args.plan]
+    inputs = load_inputs(spark, args.tables, tables)
+    if args.plan:
+        inputs = replace(inputs, plan=read_plan(spark, args.plan, fmt="csv"))
     pattern = None
     if args.selected_pattern:
         pattern = read_selected_pattern(spark, table_path(args.tables, "selected_pattern"))
@@ -75,5 +80,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         spark, inputs, config_from_args(args), args.stages, resume=args.resume, pattern=pattern, through=args.through
     )
     if args.show:
-        run.ordered(args.through).show(1000, truncate=False)
+        rows = run.ordered(args.through)
+        print(*rows.columns, sep="\t")
+        for row in rows.toLocalIterator():
+            print(*row, sep="\t")
     return 0

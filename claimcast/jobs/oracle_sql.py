@@ -589,10 +589,18 @@ LEFT JOIN p{i} p ON p.peril_group = r.peril_group AND p.lag_month = r.accident_m
     )
 )
 
-ORACLE_SQL["claims_by_source_system"] = _with(MAPPED) + """SELECT tbl_source, count(*) AS claim_rows,
-       sum(claim_count) AS claim_count, count(override_claim_number) AS override_rows,
+ORACLE_SQL["claims_by_source_system"] = f"""
+WITH reviewed AS (
+  SELECT claim_number, bool_or(cat_ind) AS cat_ind FROM cat_overrides WHERE cat_ind IS NOT NULL GROUP BY claim_number
+),
+flagged AS (
+  SELECT c.tbl_source, c.claim_count, o.claim_number AS reviewed, {CAT} AS cat
+  FROM claims c LEFT JOIN reviewed o ON {_key("leading")} = CAST(o.claim_number AS VARCHAR)
+  WHERE c.date_knowledge = {V}
+)
+SELECT tbl_source, count(*) AS claim_rows, sum(claim_count) AS claim_count, count(reviewed) AS override_rows,
        count(*) FILTER (WHERE cat = 'Y') AS cat_rows, sum(claim_count) FILTER (WHERE cat = 'Y') AS cat_claim_count
-FROM mapped GROUP BY tbl_source"""
+FROM flagged GROUP BY tbl_source"""
 
 ORACLE_SQL["mature_reporting_pattern"] = (
     _with(NATIVE, f"""

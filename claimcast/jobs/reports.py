@@ -41,8 +41,8 @@ def ultimates_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
 def claims_by_source_system(spark: SparkSession, root: str) -> DataFrame:
     """Claim rows, overrides and catastrophes per source system at the
     valuation date."""
-    t = inputs(spark, root, CLAIM_TABLES)
-    return A.claims_by_source_system(C.classified_claims(t.claims, t.cat_overrides, t.peril_map, BOOK))
+    t = inputs(spark, root, ("claims", "cat_overrides"))
+    return A.claims_by_source_system(C.valuation_snapshot(t.claims, BOOK.valuation_date), t.cat_overrides, BOOK)
 
 
 def pattern_drift_between_snapshots(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimcast import schemas
+from claimcast.config import ForecastConfig
 from claimcast.functions import date_lit, normalize_claim_number
+from claimcast.operators import claims as C
 from claimcast.operators import exposure as X
 
 
@@ -32,14 +34,16 @@ def unmapped_peril_claims(snapshot_claims: DataFrame, peril_map: DataFrame) -> D
     )
 
 
-def claims_by_source_system(classified: DataFrame) -> DataFrame:
+def claims_by_source_system(snapshot_claims: DataFrame, overrides: DataFrame, cfg: ForecastConfig) -> DataFrame:
     """Per source system of the valuation snapshot: claim rows and count, rows
     that carry a reviewed override, and rows and count set aside as
-    catastrophes. ``classified`` is the mapped claims population with its
-    override columns and flag; each override match counts as a row, as it does
-    in every stage."""
-    is_cat = F.col("cat") == F.lit("Y")
-    return classified.groupBy("tbl_source").agg(
+    catastrophes. Every claim row counts once, also with an unmapped peril or
+    several overrides; of conflicting reviews, catastrophe wins."""
+    reviewed = overrides.where(F.col("cat_ind").isNotNull()).groupBy("claim_number")
+    reviewed = reviewed.agg(F.max("cat_ind").alias("cat_ind"), F.max("recoded_loss_date").alias("recoded_loss_date"))
+    matched = C.match_cat_overrides(snapshot_claims, reviewed, cfg.padded_sources)
+    is_cat = C.catastrophe_flag(cfg.cat_perils) == F.lit("Y")
+    return matched.groupBy("tbl_source").agg(
         F.count(F.lit(1)).alias("claim_rows"),
         F.sum("claim_count").alias("claim_count"),
         F.count("override_claim_number").alias("override_rows"),

@@ -18,7 +18,6 @@ from claimcast.functions import date_lit, emergence_horizon, month_diff
 from claimcast.operators import claims as C
 from claimcast.operators import development as D
 from claimcast.operators.grid import expand_axis
-from claimcast.plans.forecast import non_cat
 from claimcast.sources.tables import ForecastInputs
 
 
@@ -263,16 +262,3 @@ def emergence_horizons(claims: DataFrame, peril_map: DataFrame, cfg: ForecastCon
         "peril_group",
         emergence_horizon("peril_group", cfg.horizon_map, cfg.default_horizon).alias("horizon_months"),
     )
-
-
-def group_lag_grid(peril_map: DataFrame, max_lag: int) -> DataFrame:
-    """Every mapped peril group with every lag from 0 to ``max_lag``."""
-    groups = peril_map.select(F.col("mapped_peril_group").alias("peril_group")).distinct()
-    return expand_axis(groups, "lag_month", F.sequence(F.lit(0), F.lit(int(max_lag))))
-
-
-def actual_reports(summary_or_prepared: DataFrame) -> DataFrame:
-    """Non-catastrophe rows of a claims summary or prepared claims."""
-    if "cat" in summary_or_prepared.columns:
-        return non_cat(summary_or_prepared)
-    return summary_or_prepared

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from typing import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,13 +25,20 @@ from claimcast.config import ForecastConfig
 from claimcast.functions import date_lit
 from claimcast.operators import claims as C
 from claimcast.operators import exposure as X
+from claimcast.sources.tables import conform
 
 
 def read_stream(spark: SparkSession, source: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet file stream of an input table in its declared schema.
 
-    ``source`` is a folder that receives files, or a glob naming them.
+    ``source`` is a folder that receives files, or a glob naming them. Files that
+    are there already must have every declared column, or the stream doesn't start.
     """
+    try:
+        conform(spark.read.parquet(source), schemas.INPUT_SCHEMAS[table], table)
+    except AnalysisException as err:
+        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
     reader = spark.readStream.schema(schemas.INPUT_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))

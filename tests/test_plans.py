@@ -40,3 +40,20 @@ def test_result_does_not_depend_on_partitioning(spark, data_dir):
     )
     key = lambda rows: sorted(rows, key=lambda r: (r.peril_group or "", r.lag_month if r.lag_month is not None else -999))
     assert key(base.collect()) == key(shuffled.collect())
+
+
+def test_source_report_counts_every_claim_row_once(spark):
+    import datetime as dt
+
+    from claimcast import schemas
+    from claimcast.jobs.settings import BOOK
+    from claimcast.plans.audits import claims_by_source_system
+
+    day = dt.date(2026, 12, 31)
+    claim = lambda n, peril: (day, n, "core", None, peril, None, None, day, day, 1.0, "made-up text")
+    claims = spark.createDataFrame([claim("1", "WATER"), claim("2", "water"), claim("3", "wind")], schemas.CLAIMS)
+    overrides = spark.createDataFrame(
+        [(1, True, None), (1, True, None), (2, None, None)], "claim_number long, cat_ind boolean, recoded_loss_date date"
+    )
+    row = claims_by_source_system(claims, overrides, BOOK).first()
+    assert (row.claim_rows, row.claim_count, row.override_rows, row.cat_rows, row.cat_claim_count) == (3, 3.0, 1, 2, 2.0)
