@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,33 @@ from pyspark.sql import functions as F
 from claimcast.llm.words import Block, text_blocks
 
 MEMBERS_IN_A_SLICE = 500
+SKETCH_BITS = 26
+
+
+def likely_among(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """``texts`` without most of the rows whose id is not in ``ids`` (one column), before a join shuffles them.
+
+    The ids set bits of a sketch of 8 MB, whatever their number. No row whose id is listed is lost; the more ids, the more
+    others stay.
+    """
+    place = F.shiftrightunsigned(F.xxhash64("id"), 64 - SKETCH_BITS)
+    words = (
+        ids.toDF("id")
+        .select(place.alias("at"))
+        .groupBy(F.expr("shiftright(at, 6)").alias("word"))
+        .agg(F.expr("bit_or(shiftleft(1L, cast(at & 63 as int)))").alias("bits"))
+        .toArrow()
+    )
+    sketch = np.zeros(1 << (SKETCH_BITS - 6), np.int64)
+    sketch[words["word"].to_numpy()] = words["bits"].to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(sketch)
+
+    @F.pandas_udf("boolean")
+    def likely(at: pd.Series) -> pd.Series:
+        places = at.to_numpy()
+        return pd.Series((shared.value[places >> 6] >> (places & 63)) & 1 == 1)
+
+    return texts.where("id is not null").where(likely(place))
 
 
 def compare_with_hubs(
@@ -33,7 +61,7 @@ def compare_with_hubs(
     hubs = sizes.select("hub", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), F.lit(None).cast("long"))
     placed = members.union(hubs).withColumn("id", F.coalesce("member", "hub"))
     rows = (
-        placed.join(texts, "id")
+        placed.join(likely_among(texts, placed.select("id")), "id")
         .select("hub", "slice", "member", "text")
         .repartition("hub", "slice")
         .sortWithinPartitions("hub", "slice", F.asc_nulls_first("member"))
