@@ -19,6 +19,7 @@ from claimcast.llm.words import Block, span_hashes, text_blocks
 
 CACHE_PARTS = 2_000_000
 ENCODE_BYTES = 4 << 20
+ENCODE_PARTS = 10_000
 
 #: Last bytes that a white-space character outside ASCII can have.
 _ENDS_SPACE = np.zeros(256, bool)
@@ -61,10 +62,14 @@ class Encoder:
 
     def _learn(self, block: Block, keys: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         raw = block.data.tobytes()
-        parts = [raw[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist())]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
-        size = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter((i for x in found for i in x), np.uint32, int(size.sum()))
+        sizes, flat = [], []
+        for at in range(0, len(starts), ENCODE_PARTS):  # the library's results take far more room than the ids in them
+            spans = zip(starts[at : at + ENCODE_PARTS].tolist(), ends[at : at + ENCODE_PARTS].tolist())
+            parts = [raw[a:b].decode() for a, b in spans]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+            flat.append(np.fromiter((i for x in found for i in x), np.uint32, int(sizes[-1].sum())))
+        size, ids = np.concatenate(sizes), np.concatenate(flat)
         begin = len(self.ids) + np.cumsum(size) - size
         known = np.concatenate([self.known, keys])
         order = np.argsort(known, kind="stable")
