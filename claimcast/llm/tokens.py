@@ -18,7 +18,7 @@ import pyarrow as pa
 from claimcast.llm.words import Block, span_hashes, text_blocks
 
 CACHE_PARTS = 2_000_000
-ENCODE_BYTES = 4 << 20
+ENCODE_BYTES = 1 << 20
 ENCODE_PARTS = 10_000
 
 #: Last bytes that a white-space character outside ASCII can have.
