@@ -35,8 +35,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score of every document by a model that never saw the held-out fifth of the labels"""
     docs, labels = table(spark, root, "documents"), table(spark, root, "labels")
     held_out = F.expr("crc32(cast(doc_id as string)) % 5 = 0")
-    known = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id").where(~held_out)
-    scores = score_toxicity(docs, fit_toxicity(known))
+    scores = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out)))
     return scores.select("doc_id", held_out.alias("held_out"), "score", F.expr("cast(score >= 0.5 as int)").alias("predicted"))
 
 

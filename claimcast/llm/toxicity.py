@@ -242,19 +242,26 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    labelled: DataFrame, text_column: str = "text", label_column: str = "toxic", max_docs: int = MAX_TRAINING_DOCS
+    docs: DataFrame,
+    labels: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    label_column: str = "toxic",
+    max_docs: int = MAX_TRAINING_DOCS,
 ) -> ToxicityModel:
-    """Train on at most ``max_docs`` distinct labelled texts, those with the smallest hashes, so that the same table gives the
-    same model. A text counts once however often it occurs, as toxic if any copy is. Rows without a label are left out; null
-    texts count as empty. Only hashes and the chosen texts reach the driver."""
-    rows = labelled.select(
-        F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"), F.col(label_column).cast("int").alias("label")
-    )
-    rows = rows.where("label in (0, 1)").withColumn("hash", F.xxhash64("text"))
-    last = rows.select("hash").distinct().orderBy("hash").limit(max_docs).agg(F.max("hash")).first()[0]
-    chosen = rows.where(F.col("hash") <= F.lit(last)).groupBy("hash").agg(F.min("text").alias("text"), F.max("label").alias("label"))
-    found = chosen.orderBy("hash").collect()
-    return ToxicityModel.fit([r.text for r in found], [r.label for r in found])
+    """Train on at most ``max_docs`` distinct texts of ``docs`` that ``labels`` names by id, those with the smallest hashes, so
+    that the same tables give the same model. A text counts once however often it occurs, as toxic if any labelled copy is. Rows
+    without a label or id are left out; null texts count as empty. The labels meet hashes, not texts; only the chosen texts move."""
+    text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
+    hashed = docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("hash"))
+    known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label")).where("label in (0, 1)")
+    chosen = hashed.join(known, "id").groupBy("hash").agg(F.max("label").alias("label")).orderBy("hash").limit(max_docs).collect()
+    label_of = {r.hash: r.label for r in chosen}
+    # At most max_docs hashes, so every task can have them all.
+    wanted = F.broadcast(docs.sparkSession.createDataFrame([(h,) for h in label_of], "hash long"))
+    texts = docs.select(F.xxhash64(text).alias("hash"), text.alias("text")).join(wanted, "hash")
+    found = texts.groupBy("hash").agg(F.min("text").alias("text")).orderBy("hash").collect()
+    return ToxicityModel.fit([r.text for r in found], [label_of[r.hash] for r in found])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -20,8 +20,8 @@ from claimcast.session import materialize, new_workspace
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that score under 0.5 with a model learnt from all labels"""
-    known = docs.select("doc_id", "text").join(table(spark, root, "labels").select("doc_id", "toxic"), "doc_id")
-    toxic = score_toxicity(docs, fit_toxicity(known)).where("score >= 0.5").select("doc_id")
+    model = fit_toxicity(docs, table(spark, root, "labels"))
+    toxic = score_toxicity(docs, model).where("score >= 0.5").select("doc_id")
     return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -162,7 +162,8 @@ def test_toxic_documents_are_told_apart(spark):
     # Made-up insult words stand for toxic content.
     toxic = lambda n: " ".join(w if rng.random() < 0.9 else rng.choice(("grobnik", "schmolt", "frundle")) for w in prose(rng, n).split())
     rows = [(i, toxic(120) if i % 3 == 0 else prose(rng, 120), int(i % 3 == 0)) for i in range(300)]
-    model = fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    known = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(known.select("doc_id", "text"), known.select("doc_id", "toxic"))
     new = [(i, toxic(300) if i % 2 else prose(rng, 300)) for i in range(40)] + [(90, None), (91, "")]
     got = {r.doc_id: r.score for r in score_toxicity(table(spark, new), model).collect()}
     assert len(got) == 42 and all(0 <= s <= 1 for s in got.values()) and got[90] == got[91]
