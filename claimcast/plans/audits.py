@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from typing import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimcast import schemas
@@ -205,37 +205,29 @@ def claim_snapshot_restatements(
     recorded values differs in some column, with the changed column names.
 
     Values are compared per column as sets (NULL is a value, text exact,
-    repeated rows irrelevant). The claims are unpivoted to (claim, column,
-    value) and a value seen in only one snapshot marks its column changed —
-    joins and aggregations only, no per-claim collection of rows.
+    repeated rows irrelevant). One scan notes in which snapshots each claim has
+    each combination of values. Claims with the same combinations in both are
+    done; only the others are unpivoted to (claim, column, value), where a value
+    seen in one snapshot only marks its column changed.
     """
     compared = list(compared)
     key = ["tbl_source", "claim_number"]
+    # 1: prior snapshot, 2: latest, 3: both
+    snapshot = F.when(F.col("date_knowledge") == date_lit(prior), 1).otherwise(2)
     rows = claims.where(F.col("date_knowledge").isin([date_lit(prior), date_lit(latest)]))
-    in_both = (
-        rows.groupBy(*key)
-        .agg(F.countDistinct("date_knowledge").alias("_snaps"))
-        .where(F.col("_snaps") == 2)
-        .select(*key)
-    )
+    combinations = rows.groupBy(*key, *compared).agg(F.bit_or(snapshot).alias("_in"))
+    claim = Window.partitionBy(*key)
+    differing = combinations.withColumns(
+        {"_any": F.bit_or("_in").over(claim), "_all": F.bit_and("_in").over(claim)}
+    ).where("_any = 3 and _all != 3")
     cells = F.explode(
-        F.array(
-            *[
-                F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))
-                for c in compared
-            ]
-        )
-    )
-    long = (
-        rows.join(in_both, key, "left_semi")
-        .select(*key, "date_knowledge", cells.alias("_cell"))
-        .select(*key, "date_knowledge", "_cell.column", "_cell.value")
-        .distinct()
+        F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in compared])
     )
+    long = differing.select(*key, "_in", cells.alias("_cell")).select(*key, "_in", "_cell.column", "_cell.value")
     changed = (
         long.groupBy(*key, "column", "value")
-        .agg(F.count(F.lit(1)).alias("_seen"))
-        .where(F.col("_seen") < 2)
+        .agg(F.bit_or("_in").alias("_seen"))
+        .where(F.col("_seen") != 3)
         .select(*key, "column")
         .distinct()
     )

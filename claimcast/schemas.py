@@ -98,6 +98,9 @@ POLICY_MOVEMENTS = _schema(
 
 FINANCE_PLAN = _schema(("report_month", DATE), ("pif", DOUBLE))
 
+# Earlier finance plans, each named by its first month.
+FINANCE_PLAN_ARCHIVE = _schema(("first_month", DATE), ("report_month", DATE), ("pif", DOUBLE))
+
 SELECTED_PATTERN = _schema(
     ("peril_group", STRING),
     ("lag_month", INT),
