@@ -16,8 +16,8 @@ from typing import Sequence
 
 from pyspark.sql import SparkSession
 
-from claimcast.config import ForecastConfig
-from claimcast.plans.forecast import forecast_claim_counts
+from claimcast.config import DEFAULT_CAT_PERILS, DEFAULT_HORIZON_MONTHS, DEFAULT_HORIZONS, ForecastConfig
+from claimcast.plans.forecast import ForecastRun, forecast_claim_counts
 from claimcast.schemas import STAGES
 from claimcast.session import configure
 from claimcast.sources.tables import load_inputs, read_plan, read_selected_pattern, table_path
@@ -35,6 +35,13 @@ FORECAST_TABLES = (
 )
 
 
+def _horizon(text: str) -> tuple[str, int]:
+    group, _, months = text.rpartition("=")
+    if not group:
+        raise argparse.ArgumentTypeError("expected GROUP=MONTHS")
+    return group, int(months)
+
+
 def parse_args(argv: Sequence[str] | None = None) -> argparse.Namespace:
     p = argparse.ArgumentParser(prog="claimcast", description="Monthly claim-count forecast per peril group.")
     p.add_argument("--tables", required=True, help="folder holding {table}.parquet extracts")
@@ -46,7 +53,19 @@ def parse_args(argv: Sequence[str] | None = None) -> argparse.Namespace:
     p.add_argument("--experience-start", default="2019-01-01", help="first month of the frequency statistics")
     p.add_argument("--through", choices=STAGES, default="forecast", help="stop after this stage")
     p.add_argument("--resume", action="store_true", help="reuse stages already written for the date")
-    p.add_argument("--selected-pattern", action="store_true", help="use the hand-picked pattern table")
+    p.add_argument(
+        "--selected-pattern", nargs="?", const="", metavar="CSV", help="use the hand-picked pattern: a CSV file, or the extract"
+    )
+    p.add_argument("--horizon", action="append", type=_horizon, metavar="GROUP=MONTHS", help="emergence horizon (repeatable)")
+    p.add_argument("--default-horizon", type=int, default=DEFAULT_HORIZON_MONTHS, help="months for all other peril groups")
+    p.add_argument("--cat-peril", action="append", help="raw peril that is a catastrophe (repeatable); replaces the defaults")
+    p.add_argument("--premium-snapshot", help="ISO date of the premium snapshot; the valuation date if omitted")
+    p.add_argument(
+        "--pattern-population",
+        choices=("own", "mapped"),
+        default="own",
+        help="fit the pattern on the claims' own peril groups, or on the mapped ones that the later stages use",
+    )
     p.add_argument("--plan", help="finance plan as a CSV file, in place of the finance_plan extract")
     p.add_argument("--keep-zero-claim-months", action="store_true", help="count months without same-month claims as zero")
     p.add_argument("--fill-missing-runoff", action="store_true", help="count plan months without run-off as zero run-off")
@@ -61,24 +80,36 @@ def config_from_args(args: argparse.Namespace) -> ForecastConfig:
         padded_sources=tuple(args.padded_source),
         excluded_carriers=tuple(args.excluded_carrier),
         experience_start=args.experience_start,
+        horizons=tuple(args.horizon or DEFAULT_HORIZONS),
+        default_horizon=args.default_horizon,
+        cat_perils=tuple(args.cat_peril or DEFAULT_CAT_PERILS),
+        premium_snapshot=args.premium_snapshot,
+        pattern_peril_source="mapped" if args.pattern_population == "mapped" else "native",
+        pattern_strip="leading" if args.pattern_population == "mapped" else "both",
         keep_zero_claim_months=args.keep_zero_claim_months,
         fill_missing_runoff=args.fill_missing_runoff,
     )
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    args = parse_args(argv)
-    spark = configure(SparkSession.builder.appName("claimcast").getOrCreate())
+def run_forecast(spark: SparkSession, args: argparse.Namespace) -> ForecastRun:
+    """The run that the parsed arguments describe."""
     tables = [t for t in FORECAST_TABLES if t != "finance_plan" or not args.plan]
     inputs = load_inputs(spark, args.tables, tables)
     if args.plan:
         inputs = replace(inputs, plan=read_plan(spark, args.plan, fmt="csv"))
     pattern = None
     if args.selected_pattern:
+        pattern = read_selected_pattern(spark, args.selected_pattern, fmt="csv")
+    elif args.selected_pattern is not None:
         pattern = read_selected_pattern(spark, table_path(args.tables, "selected_pattern"))
-    run = forecast_claim_counts(
+    return forecast_claim_counts(
         spark, inputs, config_from_args(args), args.stages, resume=args.resume, pattern=pattern, through=args.through
     )
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    args = parse_args(argv)
+    run = run_forecast(configure(SparkSession.builder.appName("claimcast").getOrCreate()), args)
     if args.show:
         rows = run.ordered(args.through)
         print(*rows.columns, sep="\t")
