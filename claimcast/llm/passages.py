@@ -8,6 +8,8 @@
    in both, with a cost for the words between them. A Fenwick tree over the places in the first document finds the best
    chain to continue in logarithmic time.
 4. Chains are aligned word by word across their gaps and beyond their ends. What is long and similar enough is a passage.
+   A chain that is not similar enough is split at its costliest gap, and each part is judged again.
+5. Exact matches of 50 words that no such passage covers are passages of their own.
 
 The first document keeps its copy; the passage is reported for the others.
 """
@@ -175,22 +177,65 @@ def _between(a: np.ndarray, b: np.ndarray) -> int:
     return int((head + tail[::-1]).max())
 
 
+def long_matches(hub: Words, member: Words) -> list[tuple[int, int, int]]:
+    """Exact matches of ``MIN_WORDS`` or more that together cover every word of the member that lies in one."""
+    runs, known = (grams(x.hashes, np.array([0, len(x.hashes)]), MIN_WORDS)[0] for x in (member, hub))
+    if not len(runs) or not len(known):
+        return []
+    order = np.argsort(known, kind="stable")
+    known = known[order]
+    at = np.minimum(np.searchsorted(known, runs), len(known) - 1)
+    places = np.flatnonzero(known[at] == runs)
+    out, i = [], 0
+    while i < len(places):
+        p = int(places[i])
+        q = int(order[at[p]])
+        n = _equal_ahead(member.hashes[p:], hub.hashes[q:])
+        out.append((p, q, n))
+        i = int(np.searchsorted(places, p + max(n, MIN_WORDS) - MIN_WORDS + 1))
+    return out
+
+
+def _passage(hub: Words, member: Words, chain: list[tuple[int, int, int]], regained: int) -> tuple[int, int, int, int, float]:
+    """Where a chain begins and ends in both documents, and its similarity. ``regained`` words in its gaps are equal. It goes
+    on beyond its ends unless only that makes it too different."""
+    (p, q, _), (last_p, last_q, last_n) = chain[0], chain[-1]
+    end_p, end_q = last_p + last_n, last_q + last_n
+    equal = sum(n for *_, n in chain) + regained
+    far, more = _beyond(member.hashes[end_p:], hub.hashes[end_q:])
+    back, less = _beyond(member.hashes[:p][::-1], hub.hashes[:q][::-1])
+    similarity = (equal + more + less) / (max(end_p - p, end_q - q) + far + back)
+    core = equal / max(end_p - p, end_q - q)
+    if similarity < MIN_SIMILARITY <= core and end_p - p >= MIN_WORDS:
+        return p, q, end_p, end_q, core
+    return p - back, q - back, end_p + far, end_q + far, similarity
+
+
 def aligned(hub: Words, member: Words) -> list[tuple]:
     """The passages that a document shares with its hub."""
-    out = []
+    found = []
     for chain in chains(exact_matches(hub, member)):
-        (p, q, _), (last_p, last_q, last_n) = chain[0], chain[-1]
-        end_p, end_q = last_p + last_n, last_q + last_n
-        equal = sum(n for *_, n in chain)
-        for (a, b, n), (c, d, _) in zip(chain, chain[1:]):
-            equal += _between(member.hashes[a + n : c], hub.hashes[b + n : d])
-        far, more = _beyond(member.hashes[end_p:], hub.hashes[end_q:])
-        back, less = _beyond(member.hashes[:p][::-1], hub.hashes[:q][::-1])
-        p, q, end_p, end_q = p - back, q - back, end_p + far, end_q + far
-        similarity = (equal + more + less) / max(end_p - p, end_q - q)
-        if end_p - p >= MIN_WORDS and similarity >= MIN_SIMILARITY:
-            places = (member.begin[p], member.end[end_p - 1], hub.begin[q], hub.end[end_q - 1])
-            out.append((*map(int, places), end_p - p, similarity))
+        gaps = [(member.hashes[a + n : c], hub.hashes[b + n : d]) for (a, b, n), (c, d, _) in zip(chain, chain[1:])]
+        regained = np.array([_between(*gap) for gap in gaps], np.int64)
+        costs = np.array([max(map(len, gap)) for gap in gaps], np.int64) - regained
+        parts = [(0, len(chain))]
+        while parts:
+            low, high = parts.pop()
+            passage = _passage(hub, member, chain[low:high], int(regained[low : high - 1].sum()))
+            if passage[2] - passage[0] < MIN_WORDS:
+                continue
+            if passage[4] >= MIN_SIMILARITY:
+                found.append(passage)
+            elif high - low > 1:
+                cut = low + 1 + int(costs[low : high - 1].argmax())
+                parts += [(low, cut), (cut, high)]
+    for p, q, n in long_matches(hub, member):
+        if not any(a <= p and p + n <= b for a, _, b, *_ in found):
+            found.append((p, q, p + n, q + n, 1.0))
+    out = []
+    for p, q, end_p, end_q, similarity in found:
+        places = (member.begin[p], member.end[end_p - 1], hub.begin[q], hub.end[end_q - 1])
+        out.append((*map(int, places), end_p - p, similarity))
     return out
 
 
