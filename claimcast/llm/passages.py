@@ -1,7 +1,8 @@
 """Passages that repeat across documents, found by seeds and collinear chains, small edits included.
 
-1. Every document gives seeds: hashes of 8 words, thinned to the smallest hash of any 12 neighbours. A passage that two
-   documents share gives both the same seeds wherever it stands.
+1. Every document gives seeds: at each word, a hash of 6 of the 9 words from there on. A passage that two documents share
+   gives both the same seeds wherever it stands. The words left out let seeds survive changes that come at regular
+   distances: of 50 words with 10 changed, two seeds or more stay the same almost surely.
 2. A join on the seeds pairs each document with the first document (smallest id) that has the same seed, when they
    share two seeds or more. A passage in a million documents makes a million pairs, not half a trillion.
 3. For each pair, a task lists the maximal exact matches of the two texts and chains those that follow the same order
@@ -16,7 +17,7 @@ The first document keeps its copy; the passage is reported for the others.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,35 +26,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimcast.llm.hubs import compare_with_hubs
-from claimcast.llm.words import grams, span_hashes, text_blocks, word_spans
+from claimcast.llm.hubs import compare_with_hubs, likely_among
+from claimcast.llm.words import mix, span_hashes, text_blocks, word_spans
 from claimcast.session import materialize, new_workspace
 
-SEED_WORDS = 8
-SEED_WINDOW = 12
+SEED_PLACES = (0, 1, 2, 5, 6, 8)
+MATCH_WORDS = 4
 MIN_WORDS = 50
 MIN_SIMILARITY = 0.8
 GAP_COST = 0.5
 REACH = 64
 
 
-def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
-    """The least or greatest of each ``width`` neighbours."""
-    done = 1
-    while done < width:
-        step = min(done, width - done)
-        values = pick(values[: len(values) - step], values[step:])
-        done += step
-    return values
-
-
-def thinned(values: np.ndarray) -> np.ndarray:
-    """Positions of values that are the smallest of some window of ``SEED_WINDOW`` neighbours."""
-    if len(values) < SEED_WINDOW:
-        return np.arange(len(values))
-    lows = _sliding(values, SEED_WINDOW, np.minimum)
-    edge = np.zeros(SEED_WINDOW - 1, np.uint64)
-    return np.flatnonzero(_sliding(np.concatenate([edge, lows, edge]), SEED_WINDOW, np.maximum) == values)
+def grams(words: np.ndarray, first: np.ndarray, places: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """At each word, the hash of the words at ``places`` from there on, where the last is still in the same row; and the
+    word's index. ``first`` has the index of each row's first word."""
+    n = max(len(words) - places[-1], 0)
+    row = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    total = np.full(n, len(places), np.uint64)
+    for i in places if n else ():
+        total = total * np.uint64(0xD6E8FEB86659FD93) + words[i : i + n]
+    at = np.flatnonzero(row[:n] == row[len(row) - n :])
+    return mix(total[at]), at
 
 
 def seeds(texts: DataFrame) -> DataFrame:
@@ -63,18 +57,17 @@ def seeds(texts: DataFrame) -> DataFrame:
         for batch in batches:
             for block in text_blocks(batch.column(1)):
                 starts, ends, first = word_spans(block.data, block.rows)
-                values, at = grams(span_hashes(block.data, starts, ends), first, SEED_WORDS)
-                kept = thinned(values)
-                row = np.searchsorted(first, at[kept], "right") - 1
+                values, at = grams(span_hashes(block.data, starts, ends), first, SEED_PLACES)
+                row = np.searchsorted(first, at, "right") - 1
                 ids = batch.column(0).take(pa.array(block.low + row))
-                yield pa.RecordBatch.from_arrays([pa.array(values[kept].astype(np.int64)), ids], names=["seed", "id"])
+                yield pa.RecordBatch.from_arrays([pa.array(values.astype(np.int64)), ids], names=["seed", "id"])
 
     return texts.where("id is not null").mapInArrow(run, "seed long, id long")
 
 
 @dataclass
 class Words:
-    """One document: word hashes, their character offsets, and its runs of ``SEED_WORDS`` words in hash order."""
+    """One document: word hashes, their character offsets, and its runs of ``MATCH_WORDS`` words in hash order."""
 
     hashes: np.ndarray
     begin: np.ndarray
@@ -90,7 +83,7 @@ def documents(block) -> list[Words]:
     out = []
     for r, (a, b) in enumerate(zip(first[:-1], first[1:])):
         own = hashes[a:b].copy()
-        runs, _ = grams(own, np.array([0, b - a]), SEED_WORDS)
+        runs, _ = grams(own, np.array([0, b - a]), range(MATCH_WORDS))
         order = np.argsort(runs, kind="stable")
         base = chars[block.rows[r]]
         out.append(Words(own, chars[starts[a:b]] - base, chars[ends[a:b]] - base, runs, order))
@@ -111,16 +104,20 @@ def _equal_ahead(a: np.ndarray, b: np.ndarray) -> int:
 
 
 def exact_matches(hub: Words, member: Words) -> list[tuple[int, int, int]]:
-    """Maximal exact matches (place in member, place in hub, words), apart from each other in the member."""
+    """Maximal exact matches (place in member, place in hub, words), apart from each other in the member. Where the hub has
+    the words several times, a match goes on at the distance of the one before it if it can."""
     if not len(hub.runs) or not len(member.runs):
         return []
     known = hub.runs[hub.order]
     at = np.minimum(np.searchsorted(known, member.runs), len(known) - 1)
     places = np.flatnonzero(known[at] == member.runs)
-    out, i, done = [], 0, 0
+    out, i, done, shift = [], 0, 0, 0
     while i < len(places):
         p = int(places[i])
-        q = int(hub.order[at[p]])
+        q = p + shift
+        if not 0 <= q < len(hub.runs) or hub.runs[q] != member.runs[p]:
+            q = int(hub.order[at[p]])
+        shift = q - p
         n = _equal_ahead(member.hashes[p:], hub.hashes[q:])
         back = _equal_ahead(member.hashes[done:p][::-1], hub.hashes[:q][::-1])
         out.append((p - back, q - back, n + back))
@@ -161,12 +158,12 @@ def chains(matches: list[tuple[int, int, int]]) -> list[list[tuple[int, int, int
     return out
 
 
-def _beyond(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
-    """How far to go on past the end of a match, word against word, and how many of these words are equal."""
+def _beyond(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How far a passage can go on past the end of a match, word against word, to end on an equal word: the numbers of words,
+    0 first, and how many of them are equal."""
     n = min(len(a), len(b), REACH)
-    equal = np.cumsum(a[:n] == b[:n])
-    gain = 2 * equal - np.arange(1, n + 1)
-    return (int(gain.argmax()) + 1, int(equal[gain.argmax()])) if n and gain.max() > 0 else (0, 0)
+    ends = np.flatnonzero(a[:n] == b[:n]) + 1
+    return np.concatenate([[0], ends]), np.arange(len(ends) + 1)
 
 
 def _between(a: np.ndarray, b: np.ndarray) -> int:
@@ -179,7 +176,7 @@ def _between(a: np.ndarray, b: np.ndarray) -> int:
 
 def long_matches(hub: Words, member: Words) -> list[tuple[int, int, int]]:
     """Exact matches of ``MIN_WORDS`` or more that together cover every word of the member that lies in one."""
-    runs, known = (grams(x.hashes, np.array([0, len(x.hashes)]), MIN_WORDS)[0] for x in (member, hub))
+    runs, known = (grams(x.hashes, np.array([0, len(x.hashes)]), range(MIN_WORDS))[0] for x in (member, hub))
     if not len(runs) or not len(known):
         return []
     order = np.argsort(known, kind="stable")
@@ -196,24 +193,14 @@ def long_matches(hub: Words, member: Words) -> list[tuple[int, int, int]]:
     return out
 
 
-def _passage(hub: Words, member: Words, chain: list[tuple[int, int, int]], regained: int) -> tuple[int, int, int, int, float]:
-    """Where a chain begins and ends in both documents, and its similarity. ``regained`` words in its gaps are equal. It goes
-    on beyond its ends unless only that makes it too different."""
-    (p, q, _), (last_p, last_q, last_n) = chain[0], chain[-1]
-    end_p, end_q = last_p + last_n, last_q + last_n
-    equal = sum(n for *_, n in chain) + regained
-    far, more = _beyond(member.hashes[end_p:], hub.hashes[end_q:])
-    back, less = _beyond(member.hashes[:p][::-1], hub.hashes[:q][::-1])
-    similarity = (equal + more + less) / (max(end_p - p, end_q - q) + far + back)
-    core = equal / max(end_p - p, end_q - q)
-    if similarity < MIN_SIMILARITY <= core and end_p - p >= MIN_WORDS:
-        return p, q, end_p, end_q, core
-    return p - back, q - back, end_p + far, end_q + far, similarity
-
-
 def aligned(hub: Words, member: Words) -> list[tuple]:
     """The passages that a document shares with its hub."""
     found = []
+
+    def add(p: int, q: int, end_p: int, end_q: int, similarity: float) -> None:
+        if not any(a <= p and end_p <= b for a, _, b, *_ in found):
+            found.append((p, q, end_p, end_q, similarity))
+
     for chain in chains(exact_matches(hub, member)):
         gaps = [(member.hashes[a + n : c], hub.hashes[b + n : d]) for (a, b, n), (c, d, _) in zip(chain, chain[1:])]
         regained = np.array([_between(*gap) for gap in gaps], np.int64)
@@ -221,17 +208,25 @@ def aligned(hub: Words, member: Words) -> list[tuple]:
         parts = [(0, len(chain))]
         while parts:
             low, high = parts.pop()
-            passage = _passage(hub, member, chain[low:high], int(regained[low : high - 1].sum()))
-            if passage[2] - passage[0] < MIN_WORDS:
+            (p, q, _), (end_p, end_q, n) = chain[low], chain[high - 1]
+            end_p, end_q = end_p + n, end_q + n
+            equal = sum(n for *_, n in chain[low:high]) + int(regained[low : high - 1].sum())
+            far, more = _beyond(member.hashes[end_p:], hub.hashes[end_q:])
+            back, less = _beyond(member.hashes[max(p - REACH, 0) : p][::-1], hub.hashes[max(q - REACH, 0) : q][::-1])
+            if equal + more[-1] + less[-1] < MIN_SIMILARITY * MIN_WORDS:
                 continue
-            if passage[4] >= MIN_SIMILARITY:
-                found.append(passage)
+            alike = equal + less[:, None] + more
+            longer = back[:, None] + far
+            similarity = alike / (max(end_p - p, end_q - q) + longer)
+            fits = (similarity >= MIN_SIMILARITY) & (end_p - p + longer >= MIN_WORDS)
+            if fits.any():
+                i, j = np.unravel_index(np.where(fits, 2 * alike - longer, -len(member.hashes)).argmax(), fits.shape)
+                add(p - int(back[i]), q - int(back[i]), end_p + int(far[j]), end_q + int(far[j]), float(similarity[i, j]))
             elif high - low > 1:
                 cut = low + 1 + int(costs[low : high - 1].argmax())
                 parts += [(low, cut), (cut, high)]
     for p, q, n in long_matches(hub, member):
-        if not any(a <= p and p + n <= b for a, _, b, *_ in found):
-            found.append((p, q, p + n, q + n, 1.0))
+        add(p, q, p + n, q + n, 1.0)
     out = []
     for p, q, end_p, end_q, similarity in found:
         places = (member.begin[p], member.end[end_p - 1], hub.begin[q], hub.end[end_q - 1])
@@ -251,7 +246,9 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     folder = new_workspace(docs.sparkSession, "passages")
     placed = seeds(texts)
     shared = placed.groupBy("seed").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub != last")
-    pairs = placed.join(shared.select("seed", "hub"), "seed").where("id != hub")
+    shared = materialize(shared.select("seed", "hub"), f"{folder}/shared")
+    members = likely_among(placed.select(F.col("seed").alias("id"), F.col("id").alias("member")), shared.select("seed"))
+    pairs = members.toDF("seed", "id").join(shared, "seed").where("id != hub")
     pairs = pairs.groupBy("hub", F.col("id").alias("member")).agg(F.count("*").alias("n")).where("n > 1").drop("n")
     pairs = materialize(pairs, f"{folder}/pairs")
     fields = "start_char long, end_char long, source_start_char long, source_end_char long, n_words long, similarity double"

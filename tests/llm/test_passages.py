@@ -4,7 +4,7 @@ import random
 
 import pyarrow as pa
 
-from claimcast.llm.passages import aligned, documents
+from claimcast.llm.passages import aligned, documents, repeated_passages
 from claimcast.llm.words import text_blocks
 
 
@@ -35,3 +35,20 @@ def test_exact_passage_is_found_where_its_parts_also_stand_alone_in_the_same_doc
     first, second = words(rng, 30), words(rng, 30)
     hub = second + words(rng, 40) + first + words(rng, 40) + first + second
     assert {w for passage in compared(hub, words(rng, 9) + first + second) for w in passage} >= {*first, *second}
+
+
+def test_changed_passages_are_paired_and_found(spark):
+    """Each passage of 50 words has 10 others in place of its own, at random or at regular distances."""
+    rng = random.Random(6)
+    rows, planted = [], 400
+    for i in range(planted):
+        passage = words(rng, 50)
+        changed = list(passage)
+        for at in range(2, 50, 5) if i % 4 == 0 else rng.sample(range(1, 49), 10):
+            changed[at] = f"other{rng.randrange(10**6)}"
+        rows.append((2 * i, " ".join(words(rng, 40) + passage + words(rng, 40))))
+        rows.append((2 * i + 1, " ".join(words(rng, 25) + changed + words(rng, 60))))
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.source_doc_id + 1 for r in found} == {r.doc_id for r in found}
+    assert len({r.doc_id for r in found}) >= 0.99 * planted
+    assert all(r.n_words >= 50 and r.similarity >= 0.8 for r in found)
