@@ -16,30 +16,40 @@ MEMBERS_IN_A_SLICE = 500
 SKETCH_BITS = 26
 
 
-def likely_among(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """``texts`` without most of the rows whose id is not in ``ids`` (one column), before a join shuffles them.
-
-    The ids set bits of a sketch of 8 MB, whatever their number. No row whose id is listed is lost; the more ids, the more
-    others stay.
-    """
-    place = F.shiftrightunsigned(F.xxhash64("id"), 64 - SKETCH_BITS)
+def sketch(hashes: DataFrame) -> np.ndarray:
+    """A sketch of 8 MB with a bit set for the upper bits of each hash (one column), whatever their number."""
+    place = F.shiftrightunsigned("hash", 64 - SKETCH_BITS)
     words = (
-        ids.toDF("id")
+        hashes.toDF("hash")
         .select(place.alias("at"))
         .groupBy(F.expr("shiftright(at, 6)").alias("word"))
         .agg(F.expr("bit_or(shiftleft(1L, cast(at & 63 as int)))").alias("bits"))
         .toArrow()
     )
-    sketch = np.zeros(1 << (SKETCH_BITS - 6), np.int64)
-    sketch[words["word"].to_numpy()] = words["bits"].to_numpy()
-    shared = texts.sparkSession.sparkContext.broadcast(sketch)
+    out = np.zeros(1 << (SKETCH_BITS - 6), np.int64)
+    out[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return out
+
+
+def in_sketch(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes may be in the sketch. Those that are always count."""
+    places = (hashes.view(np.uint64) >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
+    return (bits[places >> 6] >> (places & 63)) & 1 == 1
+
+
+def likely_among(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """``texts`` without most of the rows whose id is not in ``ids`` (one column), before a join shuffles them.
+
+    The ids set bits of a sketch of 8 MB, whatever their number. No row whose id is listed is lost; the more ids, the more
+    others stay.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(sketch(ids.toDF("id").select(F.xxhash64("id"))))
 
     @F.pandas_udf("boolean")
-    def likely(at: pd.Series) -> pd.Series:
-        places = at.to_numpy()
-        return pd.Series((shared.value[places >> 6] >> (places & 63)) & 1 == 1)
+    def likely(hashes: pd.Series) -> pd.Series:
+        return pd.Series(in_sketch(shared.value, hashes.to_numpy()))
 
-    return texts.where("id is not null").where(likely(place))
+    return texts.where("id is not null").where(likely(F.xxhash64("id")))
 
 
 def compare_with_hubs(

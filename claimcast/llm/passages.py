@@ -1,16 +1,19 @@
 """Passages that repeat across documents, found by seeds and collinear chains, small edits included.
 
-1. Every document gives seeds: at each word, a hash of 6 of the 9 words from there on. A passage that two documents share
-   gives both the same seeds wherever it stands. The words left out let seeds survive changes that come at regular
-   distances: of 50 words with 10 changed, two seeds or more stay the same almost surely.
-2. A join on the seeds pairs each document with the first document (smallest id) that has the same seed, when they
-   share two seeds or more. A passage in a million documents makes a million pairs, not half a trillion.
-3. For each pair, a task lists the maximal exact matches of the two texts and chains those that follow the same order
+1. Every document gives seeds: at each word, a hash of 5 of the 8 words from there on, if it is even. A passage that two
+   documents share gives both the same seeds wherever it stands. The words left out let seeds survive changes that come at
+   regular distances. Of 50 words with 10 changed at random, two seeds or more stay the same in 99.5% of cases.
+2. Seeds that several documents have are noted in a sketch. Where all seeds of 50 words in a row are in it, their hash is
+   a seed too, a long one. Only long seeds and those in the sketch go on.
+3. A join on the seeds pairs each document with the first document (smallest id) that has the same seed, when they
+   share one long seed or two others. Long seeds lead to a document with all 50 words, also where others before it have
+   parts of them. A passage in a million documents makes a million pairs, not half a trillion.
+4. For each pair, a task lists the maximal exact matches of the two texts and chains those that follow the same order
    in both, with a cost for the words between them. A Fenwick tree over the places in the first document finds the best
    chain to continue in logarithmic time.
-4. Chains are aligned word by word across their gaps and beyond their ends. What is long and similar enough is a passage.
+5. Chains are aligned word by word across their gaps and beyond their ends. What is long and similar enough is a passage.
    A chain that is not similar enough is split at its costliest gap, and each part is judged again.
-5. Exact matches of 50 words that no such passage covers are passages of their own.
+6. Exact matches of 50 words that no such passage covers are passages of their own.
 
 The first document keeps its copy; the passage is reported for the others.
 """
@@ -23,14 +26,15 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimcast.llm.hubs import compare_with_hubs, likely_among
+from claimcast.llm.hubs import compare_with_hubs, in_sketch, sketch
 from claimcast.llm.words import mix, span_hashes, text_blocks, word_spans
 from claimcast.session import materialize, new_workspace
 
-SEED_PLACES = (0, 1, 2, 5, 6, 8)
+SEED_PLACES = (0, 1, 2, 5, 7)
 MATCH_WORDS = 4
 MIN_WORDS = 50
 MIN_SIMILARITY = 0.8
@@ -50,19 +54,34 @@ def grams(words: np.ndarray, first: np.ndarray, places: Sequence[int]) -> tuple[
     return mix(total[at]), at
 
 
-def seeds(texts: DataFrame) -> DataFrame:
-    """The seeds of every document: rows (seed, id)."""
+def seeds(texts: DataFrame, shared: Broadcast | None = None) -> DataFrame:
+    """The seeds of every document: rows (seed, id, weight). With a sketch of shared ones, only these, of weight 1, and the long
+    seeds, of weight 2."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1)):
                 starts, ends, first = word_spans(block.data, block.rows)
-                values, at = grams(span_hashes(block.data, starts, ends), first, SEED_PLACES)
+                hashes = span_hashes(block.data, starts, ends)
+                values, at = grams(hashes, first, SEED_PLACES)
+                even = values % np.uint64(2) == 0
+                values, at = values[even], at[even]
+                weight = np.ones(len(values), np.int64)
+                if shared is not None:
+                    likely = in_sketch(shared.value, values)
+                    others = np.zeros(len(hashes) + 1, np.int64)
+                    others[at[~likely] + 1] = 1
+                    others = np.cumsum(others)
+                    long, begin = grams(hashes, first, range(MIN_WORDS))
+                    whole = others[begin + MIN_WORDS - SEED_PLACES[-1]] == others[begin]
+                    values, at = np.concatenate([values[likely], long[whole]]), np.concatenate([at[likely], begin[whole]])
+                    weight = np.repeat([1, 2], [np.count_nonzero(likely), np.count_nonzero(whole)])
                 row = np.searchsorted(first, at, "right") - 1
                 ids = batch.column(0).take(pa.array(block.low + row))
-                yield pa.RecordBatch.from_arrays([pa.array(values.astype(np.int64)), ids], names=["seed", "id"])
+                columns = [pa.array(values.astype(np.int64)), ids, pa.array(weight)]
+                yield pa.RecordBatch.from_arrays(columns, names=["seed", "id", "weight"])
 
-    return texts.where("id is not null").mapInArrow(run, "seed long, id long")
+    return texts.where("id is not null").mapInArrow(run, "seed long, id long, weight long")
 
 
 @dataclass
@@ -244,12 +263,12 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     folder = new_workspace(docs.sparkSession, "passages")
-    placed = seeds(texts)
-    shared = placed.groupBy("seed").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub != last")
-    shared = materialize(shared.select("seed", "hub"), f"{folder}/shared")
-    members = likely_among(placed.select(F.col("seed").alias("id"), F.col("id").alias("member")), shared.select("seed"))
-    pairs = members.toDF("seed", "id").join(shared, "seed").where("id != hub")
-    pairs = pairs.groupBy("hub", F.col("id").alias("member")).agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    first_and_last = [F.min("id").alias("hub"), F.max("id").alias("last")]
+    common = seeds(texts).groupBy("seed").count().where("count > 1").select("seed")
+    placed = materialize(seeds(texts, docs.sparkSession.sparkContext.broadcast(sketch(common))), f"{folder}/seeds")
+    shared = placed.groupBy("seed").agg(*first_and_last).where("hub != last")
+    pairs = placed.join(shared.select("seed", "hub"), "seed").where("id != hub")
+    pairs = pairs.groupBy("hub", F.col("id").alias("member")).agg(F.sum("weight").alias("n")).where("n > 1").drop("n")
     pairs = materialize(pairs, f"{folder}/pairs")
     fields = "start_char long, end_char long, source_start_char long, source_end_char long, n_words long, similarity double"
     found = compare_with_hubs(pairs, texts, documents, aligned, fields)

@@ -52,3 +52,15 @@ def test_changed_passages_are_paired_and_found(spark):
     assert {r.source_doc_id + 1 for r in found} == {r.doc_id for r in found}
     assert len({r.doc_id for r in found}) >= 0.99 * planted
     assert all(r.n_words >= 50 and r.similarity >= 0.8 for r in found)
+
+
+def test_passage_leads_to_the_document_with_all_of_it(spark):
+    """Documents before it have parts of the passage, each too short to be one."""
+    rng = random.Random(7)
+    for overlap in (0, 10, 30):
+        passage = words(rng, 60)
+        half = 30 + overlap // 2
+        parts = [passage[:half], passage[-half:], passage, passage]
+        rows = [(i, " ".join(words(rng, 20) + part + words(rng, 20))) for i, part in enumerate(parts, 1)]
+        found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        assert [(r.doc_id, r.source_doc_id, r.n_words) for r in found] == [(4, 3, 60)], overlap
