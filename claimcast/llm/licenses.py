@@ -1,7 +1,8 @@
 """Which licence each file is under: by its own notices, else by the nearest licence file above it.
 
-A notice is a line or sentence that speaks of a licence, copyright or permission; a licence file (LICENSE, COPYING and the
-like) is one as a whole too. Notices and templates become TF-IDF vectors over their words, and a notice names the
+A notice is a line, sentence or whole comment that speaks of a licence, copyright or permission; a licence file (LICENSE,
+COPYING and the like) is one as a whole too, and that counts before its parts. Templates are short notices, the standard
+headers of source files and full licence texts. Notices and templates become TF-IDF vectors over their words, and a notice names the
 licence of the template with the greatest cosine, 0.6 or more. Equal notices are compared once, however many files have them.
 A file without a notice of its own inherits from the licence file in its directory or the nearest directory above, found
 by joining every directory's ancestors with the directories that have one.
@@ -11,6 +12,8 @@ Everything is joins and aggregations in Spark's own functions.
 
 from __future__ import annotations
 
+from importlib.resources import files as resources
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +23,11 @@ MIN_COSINE = 0.6
 LICENSE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying|copyright|notice)[^/]*$"
 NOTICE = r"(?i)licen[cs]|copyright|spdx|permi(t|ssion)|free software"
 BREAKS = r"\n|(?<=[.;:])\s+"
+COMMENT = r'''/\*[\s\S]*?\*/|<!--[\s\S]*?-->|"""[\s\S]*?"""|(?:(?m:^)[ \t]*(?:#|//|--|;|%).*(?:\r?\n|\z))++'''
 WORD = r"[a-z0-9]+(\.[0-9]+)*"
 
-#: The usual notices of common licences, by SPDX identifier.
-TEMPLATES = {
+#: Short notices of common licences, by SPDX identifier.
+NOTICES = {
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0",
         "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
@@ -57,6 +61,52 @@ TEMPLATES = {
     "MPL-2.0": ("subject to the terms of the Mozilla Public License, v. 2.0", "SPDX-License-Identifier: MPL-2.0"),
 }
 
+GNU_HEADER = """This program is free software; you can redistribute it and/or modify it under the terms of the GNU {0} as published
+by the Free Software Foundation; {1}. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
+without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0} for more details. You
+should have received a copy of the GNU {0} along with this program. If not, see <https://www.gnu.org/licenses/>."""
+GNU_LICENSES = {
+    "AGPL-3.0": ("Affero General Public License", "3"),
+    "GPL-2.0": ("General Public License", "2"),
+    "GPL-3.0": ("General Public License", "3"),
+    "LGPL-2.0": ("Library General Public License", "2"),
+    "LGPL-2.1": ("Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("Lesser General Public License", "3"),
+}
+APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with
+the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law
+or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR
+CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and
+limitations under the License."""
+MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+#: What the Affero licence has in place of the GPL's section 13.
+AFFERO_SECTION = """Remote Network Interaction; Use with the GNU General Public License. Notwithstanding any other provision of this
+License, if you modify the Program, your modified version must prominently offer all users interacting with it remotely through a
+computer network an opportunity to receive the Corresponding Source of your version from a network server at no charge."""
+
+
+def _templates() -> dict[str, tuple[str, ...]]:
+    """Short notices, headers and full texts, by SPDX identifier. The Affero licence's text is the GPL's with its own name
+    and section 13."""
+    found = {name: list(texts) for name, texts in NOTICES.items()}
+    for file in resources(__package__).joinpath("license_texts").iterdir():
+        found.setdefault(file.name.removesuffix(".txt"), []).append(file.read_text(encoding="utf-8"))
+    general = resources(__package__).joinpath("license_texts", "GPL-3.0.txt").read_text(encoding="utf-8")
+    affero = general.replace("GNU General Public", "GNU Affero General Public").replace("GNU GENERAL PUBLIC", "GNU AFFERO GENERAL PUBLIC")
+    found["AGPL-3.0"] = [f"{affero}\n{AFFERO_SECTION}"]
+    for name, (title, version) in GNU_LICENSES.items():
+        for terms in (f"version {version} of the License", f"either version {version} of the License, or (at your option) any later version"):
+            found[name].append(GNU_HEADER.format(title, terms))
+    found["Apache-2.0"].append(APACHE_HEADER)
+    found["MPL-2.0"].append(MPL_HEADER)
+    for name in found.keys() - NOTICES.keys():
+        found[name].append(f"SPDX-License-Identifier: {name}")
+    return {name: tuple(texts) for name, texts in sorted(found.items())}
+
+
+TEMPLATES = _templates()
+
 
 def _terms(texts: DataFrame) -> DataFrame:
     """How often each text (columns ``key`` and ``notice``) has each of its words."""
@@ -99,19 +149,23 @@ def file_licenses(
     """One row per file: path, license, cosine, and ``inherited_from``, the directory whose licence file decided; null for a
     file's own notice.
 
-    A file with notices of several licences gets that of the closest match, ties by name. License and cosine are null
+    A file with notices of several licences gets that of the closest match, ties by name; a licence file that resembles a template as a whole gets that one's. License and cosine are null
     where neither notice nor directory tells; so are those of null and empty texts outside licensed directories. A null path
     inherits nothing. Rows that repeat a path share the notices of all of them and keep a row each. An empty table gives an
     empty result, and other columns are ignored.
     """
     folder = new_workspace(files.sparkSession, "licenses")
     named = files.select(F.col(path_column).cast("string").alias("path"), F.col(text_column).cast("string").alias("text"))
-    parts = F.filter(F.split("text", BREAKS), lambda part: part.rlike(NOTICE))
+    parts = F.concat(F.split("text", BREAKS), F.regexp_extract_all("text", F.lit(COMMENT), F.lit(0)))
+    parts = F.filter(parts, lambda part: part.rlike(NOTICE))
     parts = F.when(F.col("path").rlike(LICENSE_FILE), F.array_append(parts, F.col("text"))).otherwise(parts)
-    found = named.where(F.col("text").rlike(NOTICE)).select("path", F.explode(F.array_distinct(parts)).alias("notice"))
+    found = named.where(F.col("text").rlike(NOTICE)).select("path", "text", F.explode(F.array_distinct(parts)).alias("notice"))
+    whole = F.col("path").rlike(LICENSE_FILE) & (F.col("notice") == F.col("text"))
+    found = found.select("path", "notice", F.coalesce(whole, F.lit(False)).alias("whole"))
     found = materialize(found.withColumn("key", F.sha2("notice", 256)), f"{folder}/notices")
     matched = match_notices(found.groupBy("key").agg(F.min("notice").alias("notice")), templates, folder)
-    own = found.select("path", "key").join(matched, "key").groupBy("path").agg(F.max(F.struct("cosine", "license")).alias("own"))
+    own = found.select("path", "whole", "key").join(matched, "key")
+    own = own.groupBy("path").agg(F.max(F.struct("whole", "cosine", "license")).alias("own"))
     own = materialize(own, f"{folder}/own")
 
     licensed = own.where(F.col("path").rlike(LICENSE_FILE)).groupBy(_directory("path").alias("above"))

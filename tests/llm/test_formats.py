@@ -7,7 +7,7 @@ import pytest
 
 from claimcast.llm.chat import ChatTemplate, conversation_digests, format_conversations
 from claimcast.llm.files import new_file
-from claimcast.llm.licenses import file_licenses
+from claimcast.llm.licenses import APACHE_HEADER, GNU_HEADER, TEMPLATES, file_licenses
 from claimcast.llm.web_archives import convert_archives, read_archives
 
 #: Made-up attempts to forge control strings.
@@ -73,3 +73,21 @@ def test_licences_by_notice_and_nearest_directory(spark):
     assert {(r.path, r.license, r.inherited_from) for r in got} == {
         ("LICENSE", "MIT", None), ("lib/COPYING", "GPL-3.0", None), ("a.py", "MIT", ""), ("lib/b.py", "GPL-3.0", "lib"),
         ("lib/deep/er/c.py", "Apache-2.0", None), ("lib/deep/er/d.py", "GPL-3.0", "lib"), (None, None, None)}
+
+
+def test_licence_files_and_source_headers(spark):
+    """Made-up source trees: full licence texts with a copyright line, and headers in comments above code."""
+    texts = {name: max(found, key=len) for name, found in TEMPLATES.items() if max(map(len, found)) > 600}
+    files = [(f"{name}/LICENSE", f"Copyright (c) 2021 Some Person\n\n{text}", name) for name, text in texts.items()]
+    files += [(f"{name}/src/a.c", "int x;", name) for name in texts]
+    files += [("top/COPYING", texts["GPL-2.0"][:4000], "GPL-2.0")]
+    later = "either version 2 of the License, or (at your option) any later version"
+    header = GNU_HEADER.format("General Public License", later)
+    files += [
+        ("x/gpl.py", "#!/usr/bin/python\n" + "".join(f"# {line}\n#\n" for line in header.split("\n")) + "\nx = 1\n", "GPL-2.0"),
+        ("x/apache.c", f"/*\n * Copyright 2020 Some Person\n *\n * {APACHE_HEADER}\n */\nint x;", "Apache-2.0"),
+        ("x/isc.js", "".join(f"// {line}\n" for line in texts["ISC"].split("\n")) + "let x;", "ISC"),
+        ("x/long.py", "# a comment without end\n" * 50_000, None),
+    ]
+    got = file_licenses(spark.createDataFrame([f[:2] for f in files], "path string, text string")).collect()
+    assert {r.path: r.license for r in got} == {path: name for path, _, name in files}
