@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimcast.llm.contamination import benchmark_matches
+from claimcast.llm.divergence import source_divergence
 from claimcast.llm.jaccard import near_duplicates
+from claimcast.llm.mixing import plan_mixture, repeating_weights
 from claimcast.llm.packing import pack_documents
 from claimcast.llm.passages import repeated_passages
 from claimcast.llm.quality import quality_verdicts
@@ -21,6 +23,7 @@ from claimcast.session import configure, new_workspace
 
 VOCABULARY = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
+MIX_WEIGHTS, MIX_SHARE, MIX_EPOCHS = (5, 2, 1), 1.5, 2
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -69,3 +72,14 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Word and line statistics of every document, and whether it passes the quality rules"""
     return quality_verdicts(table(spark, root, "documents"))
+
+
+def source_divergence_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Each source's distance in words from the other sources of its language, and the ten terms that mark it most"""
+    return source_divergence(table(spark, root, "documents"))
+
+
+def source_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """The words that a mix of one and a half times the corpus takes of every document, no source more than twice over"""
+    docs = table(spark, root, "documents")
+    return plan_mixture(docs, repeating_weights(docs, MIX_WEIGHTS), MIX_SHARE, MIX_EPOCHS).drop("ticket")

@@ -58,16 +58,21 @@ class Block:
     rows: np.ndarray
 
 
-def text_blocks(column: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
-    """The column in blocks of about ``max_bytes`` (one row at least). A null text counts as empty."""
+def string_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a text column and the offset of each row in them (one more entry than rows). A null text counts as empty."""
     if not len(column):
-        return
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     if column.null_count:
         column = column.fill_null("")
     kind = np.int64 if pa.types.is_large_string(column.type) else np.int32
     _, offsets, data = column.buffers()
-    offsets = np.frombuffer(offsets, kind)[column.offset : column.offset + len(column) + 1].astype(np.int64)
-    data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
+    offsets = np.frombuffer(offsets, kind, column.offset + len(column) + 1)[column.offset :].astype(np.int64)
+    return np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8), offsets
+
+
+def text_blocks(column: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
+    """The column in blocks of about ``max_bytes`` (one row at least). A null text counts as empty."""
+    data, offsets = string_bytes(column)
     low = 0
     while low < len(column):
         high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + max_bytes, "right")) - 1)
@@ -146,8 +151,3 @@ def distinct_sorted(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray
     keep[offsets[:-1][offsets[:-1] < len(values)]] = True
     kept = np.concatenate([[0], np.cumsum(keep)])
     return values[keep], kept[offsets]
-
-
-def char_offsets(data: np.ndarray) -> np.ndarray:
-    """For each byte offset, the number of characters before it."""
-    return np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
