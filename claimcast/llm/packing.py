@@ -171,13 +171,13 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> list[Run]:
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer: str, capacity: int, end_id: int, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, tokenizer: str, capacity: int, end_id: int, id_column: str, text_column: str, plain_specials: bool
 ) -> DataFrame:
     """Every document's ids in pieces of at most ``capacity``: only longer documents are cut, and the first of their
     pieces takes the remainder. ``part`` and ``nth`` number the pieces of equal length within each task."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, seen = encoder(tokenizer), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
+        encode, part, seen = encoder(tokenizer, plain_specials), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
             rows, out = [], []
             for r, ids in encode.rows(batch.column(1), end_id):
@@ -201,7 +201,13 @@ def token_pieces(
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    tokenizer: str,
+    capacity: int = 2048,
+    end_id: int = 0,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    plain_specials: bool = False,
 ) -> DataFrame:
     """Pack all documents into sequences of at most ``capacity`` ids.
 
@@ -210,7 +216,7 @@ def pack_documents(
     their end id alone; repeated rows and null ids are packed like any others; an empty table gives no rows.
     """
     pieces = materialize(
-        token_pieces(docs, tokenizer, capacity, end_id, id_column, text_column), new_workspace(docs.sparkSession, "pieces")
+        token_pieces(docs, tokenizer, capacity, end_id, id_column, text_column, plain_specials), new_workspace(docs.sparkSession, "pieces")
     )
     by_part = pieces.groupBy("part", "length").agg(F.count("*").alias("n"))
     histogram = {r.length: r.n for r in by_part.groupBy("length").agg(F.sum("n").alias("n")).collect()}

@@ -29,12 +29,19 @@ NO_ID = np.iinfo(np.int64).min
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    folder: str,
+    tokenizer: str,
+    end_id: int = 0,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    plain_specials: bool = False,
 ) -> list[dict]:
-    """Encode every whole text, append ``end_id``, and write the files to ``folder``. Returns the list of parts."""
+    """Encode every whole text, append ``end_id``, and write the files to ``folder``. Returns the list of parts.
+    ``plain_specials`` encodes the strings of special tokens inside texts as ordinary text."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer)
+        encode = encoder(tokenizer, plain_specials)
         kind = np.dtype("<u2" if max(encode.tokenizer.get_vocab_size(), end_id) <= 1 << 16 else "<u4")
         part, ids, sizes = TaskContext.get().partitionId(), [], []
         with new_file(folder, f"tokens-{part:06d}.bin") as out:

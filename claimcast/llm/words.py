@@ -13,8 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 BLOCK_BYTES = 1 << 20
+#: Spans up to this length are hashed as polynomials. Those collide on some regular patterns of several hundred bytes.
+POLYNOMIAL_BYTES = 64
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -102,7 +105,11 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_cas
     _grow_powers(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((_FOLDED if fold_case else _EXACT)[data] * _powers[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _inverses[starts] + (ends - starts).astype(np.uint64))
+    hashes = mix((sums[ends] - sums[starts]) * _inverses[starts] + (ends - starts).astype(np.uint64))
+    for i in np.flatnonzero(ends - starts > POLYNOMIAL_BYTES).tolist():
+        span = data[starts[i] : ends[i]].tobytes()
+        hashes[i] = xxhash.xxh3_64_intdigest(span.lower() if fold_case else span)
+    return hashes
 
 
 def word_hashes(block: Block, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:

@@ -5,8 +5,8 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from claimcast.llm.contamination import benchmark_matches
 from claimcast.llm.jaccard import near_duplicates
@@ -14,10 +14,13 @@ from claimcast.llm.packing import pack_documents
 from claimcast.llm.passages import repeated_passages, without_passages
 from claimcast.llm.quality import quality_verdicts
 from claimcast.llm.token_files import read_token_files, write_token_files
+from claimcast.llm.tokens import Encoder
 from claimcast.llm.toxicity import fit_toxicity, score_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, hub long, hash string"
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "pu", "ra") for b in ("t", "sen", "dor", "vel", "gim", "", "x", "fu")]
+#: Two words of 1,024 letters on which every polynomial hash modulo 2^64 collides.
+THUE_MORSE = ["".join(letters[i.bit_count() % 2] for i in range(1024)) for letters in ("ab", "ba")]
 
 
 def prose(rng, n):
@@ -48,7 +51,7 @@ def texts():
     out = [None, "", " \n ", *base, *base, base[2].upper()]
     out += [edited(rng, base[3], n) for n in (1, 2, 4, 8, 12, 20)]
     out += [prose(rng, 80) + " " + base[1] + " " + prose(rng, 80)]
-    return list(enumerate(out))
+    return list(enumerate(out + THUE_MORSE))
 
 
 def test_near_duplicates_match_brute_force(spark, texts):
@@ -103,7 +106,6 @@ def tokens(texts):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return path, {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for i, t in texts}
 
 
@@ -112,6 +114,16 @@ def crc(ids):
 
 
 ODD = [(100, "a  b\n\n c\t'll über… <|endoftext|> 12,5 \u2003x"), (101, "don't  STOP!!  \r\n"), (102, "日本語 text 🙂 x")]
+ODD += [(103, "one <|endoftext|> two<|endoftext|><|padding|>, three"), (104, THUE_MORSE[0]), (105, THUE_MORSE[1])]
+
+
+def test_encoder_trusts_bytes_not_hashes_and_can_keep_specials_plain(monkeypatch):
+    monkeypatch.setattr("claimcast.llm.tokens.span_hashes", lambda data, starts, ends: np.zeros(len(starts), np.uint64))
+    path, want = tokens(ODD)
+    encode = Encoder(path)
+    for i, text in ODD * 2:
+        assert [ids.tolist() for _, ids in encode.rows(pa.array([text, None]), 0)] == [want[i], [0]]
+    assert 0 not in next(Encoder(path, plain_specials=True).rows(pa.array(["one <|endoftext|> two"])))[1]
 
 
 def test_token_files_round_trip(spark, texts, scratch):
