@@ -11,9 +11,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimcast.llm.words import Block, text_blocks
+from claimcast.session import materialize
 
 MEMBERS_IN_A_SLICE = 500
 SKETCH_BITS = 26
+HOT_KEYS = 100_000
+ROWS_IN_A_SLICE = 1000
+
+
+def with_hubs(rows: DataFrame, folder: str) -> DataFrame:
+    """Those of ``rows`` whose ``key`` several ids have, with ``hub``, the smallest ``id`` of the key. ``rows`` is read twice.
+
+    A key with more than its share, one ``HOT_KEYS``-th of these rows, is split into slices. There can be no more than
+    ``HOT_KEYS`` such keys, so their list is safe to broadcast.
+    """
+    keys = rows.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last"), F.count("*").alias("n"))
+    keys = materialize(keys.where("hub != last").drop("last"), folder)
+    most = max(ROWS_IN_A_SLICE, -(-(keys.agg(F.sum("n")).first()[0] or 0) // HOT_KEYS))
+    keys = keys.select("key", "hub", F.ceil(F.col("n") / most).cast("int").alias("slices"))
+    sliced = rows.join(F.broadcast(keys.where("slices > 1").drop("hub")), "key", "left")
+    sliced = sliced.select(*rows.columns, F.coalesce(F.pmod(F.hash(*rows.columns), "slices"), F.lit(0)).alias("slice"))
+    return sliced.join(keys.select("key", "hub", F.expr("explode(sequence(0, slices - 1))").alias("slice")), ["key", "slice"]).drop("slice")
 
 
 def sketch(hashes: DataFrame) -> np.ndarray:
@@ -64,7 +82,7 @@ def compare_with_hubs(
     ``texts`` has columns ``id`` and ``text``. ``prepare`` turns each row of a text block into what ``compare(hub,
     member)`` needs; the result has hub, member and the tuples' fields, described by ``schema``. The members of a
     hub are split into slices of a few hundred, each of which gets its own copy of the hub's text. A task streams
-    through its slices and holds one hub at a time.
+    through its slices and holds one hub at a time. Where several texts have the hub's id, each is compared.
     """
     sizes = pairs.groupBy("hub").agg(F.ceil(F.count("*") / MEMBERS_IN_A_SLICE).alias("slices"))
     members = pairs.join(sizes, "hub").select("hub", F.expr("pmod(xxhash64(member), slices)").alias("slice"), "member")
@@ -79,16 +97,18 @@ def compare_with_hubs(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [x.split()[0] for x in schema.split(",")]
-        hub = None
+        current, texts = None, {}
         for batch in batches:
             out = []
             hubs, members = batch.column(0).to_pylist(), batch.column(2).to_pylist()
             for block in text_blocks(batch.column(3)):
                 for at, ready in enumerate(prepare(block), block.low):
+                    if hubs[at] != current:
+                        current, texts = hubs[at], {}
                     if members[at] is None:
-                        hub = ready
+                        texts[batch.column(3)[at].as_py()] = ready
                     else:
-                        out += [(hubs[at], members[at], *found) for found in compare(hub, ready)]
+                        out += [(current, members[at], *found) for hub in texts.values() for found in compare(hub, ready)]
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names=["hub", "member", *names])
 

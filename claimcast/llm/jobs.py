@@ -49,7 +49,7 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 def shared_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages of 50 words or more that an earlier document has too, small edits included"""
-    return repeated_passages(table(spark, root, "documents"))
+    return repeated_passages(table(spark, root, "documents")).drop("text_crc32")
 
 
 def token_file_index(spark: SparkSession, root: str) -> DataFrame:

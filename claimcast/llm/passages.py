@@ -3,43 +3,53 @@
 1. Every document gives seeds: at each word, a hash of 5 of the 8 words from there on, if it is even. A passage that two
    documents share gives both the same seeds wherever it stands. The words left out let seeds survive changes that come at
    regular distances. Of 50 words with 10 changed at random, two seeds or more stay the same in 99.5% of cases.
-2. Seeds that several documents have are noted in a sketch. Where all seeds of 50 words in a row are in it, their hash is
-   a seed too, a long one. Only long seeds and those in the sketch go on.
-3. A join on the seeds pairs each document with the first document (smallest id) that has the same seed, when they
-   share one long seed or two others. Long seeds lead to a document with all 50 words, also where others before it have
-   parts of them. A passage in a million documents makes a million pairs, not half a trillion.
+2. A join on the seeds pairs each document with the first document (smallest id) that has the same seed, when two seeds
+   near each other agree on it. A passage in a million documents makes a million pairs, not half a trillion.
+3. Where the seeds of a passage have different first documents, each of those may have only a piece of it. Two such seeds,
+   20 to 52 words apart, make a bridge, and a second join pairs the document with the first one that has the same bridge.
+   A seed starts two bridges at most, and text copied from one place has none.
 4. For each pair, a task lists the maximal exact matches of the two texts and chains those that follow the same order
    in both, with a cost for the words between them. A Fenwick tree over the places in the first document finds the best
    chain to continue in logarithmic time.
-5. Chains are aligned word by word across their gaps and beyond their ends. What is long and similar enough is a passage.
+5. Chains are aligned word by word across their gaps and extended beyond their ends until similarity fails. What is
+   long and similar enough is a passage.
    A chain that is not similar enough is split at its costliest gap, and each part is judged again.
 6. Exact matches of 50 words that no such passage covers are passages of their own.
 
-The first document keeps its copy; the passage is reported for the others.
+The first document keeps its copy; the passage is reported for the others. Every step ends in a written table and
+frees its shuffle files, so the job needs the disk of one join on the seeds.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimcast.llm.hubs import compare_with_hubs, in_sketch, sketch
+from claimcast.llm.hubs import compare_with_hubs, with_hubs
 from claimcast.llm.words import mix, span_hashes, text_blocks, word_spans
-from claimcast.session import materialize, new_workspace
+from claimcast.session import materialize, new_workspace, scratch, shuffles_freed
 
 SEED_PLACES = (0, 1, 2, 5, 7)
 MATCH_WORDS = 4
 MIN_WORDS = 50
 MIN_SIMILARITY = 0.8
 GAP_COST = 0.5
-REACH = 64
+#: Every so many places have a seed, also in text so repetitive that none of its few hashes is even.
+SEED_WINDOW = 16
+LEAD_WORDS = 64
+BRIDGE_BANDS = ((20, 36), (37, 52))
+#: Gaps are aligned in strips of this many words, which bounds the memory of an alignment.
+STRIP_WORDS = 2048
+#: Words to pass over in two texts to find the next equal ones, nearest first: as many as a shortest passage may have
+#: changed, with up to two more on one side.
+_SKIPS = sorted(((i, j) for i in range(11) for j in range(11) if abs(i - j) <= 2), key=lambda s: (max(s) + abs(s[0] - s[1]), s))
 
 
 def grams(words: np.ndarray, first: np.ndarray, places: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
@@ -54,40 +64,94 @@ def grams(words: np.ndarray, first: np.ndarray, places: Sequence[int]) -> tuple[
     return mix(total[at]), at
 
 
-def seeds(texts: DataFrame, shared: Broadcast | None = None) -> DataFrame:
-    """The seeds of every document: rows (seed, id, weight). With a sketch of shared ones, only these, of weight 1, and the long
-    seeds, of weight 2."""
+def _chosen(values: np.ndarray) -> np.ndarray:
+    """Which hashes are seeds: the even ones, and the smallest of every ``SEED_WINDOW`` in a row that are all odd."""
+    chosen = values % np.uint64(2) == 0
+    evens = np.concatenate([[0], np.cumsum(chosen)])
+    bare = np.flatnonzero(evens[SEED_WINDOW:] == evens[: max(len(evens) - SEED_WINDOW, 0)])
+    for some in np.array_split(bare, 1 + len(bare) // 100_000):
+        chosen[some + values[some[:, None] + np.arange(SEED_WINDOW)].argmin(axis=1)] = True
+    return chosen
+
+
+def seeds(texts: DataFrame) -> DataFrame:
+    """The seeds of every document: rows (key, id, at), ``at`` being the word where the seed begins."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1)):
                 starts, ends, first = word_spans(block.data, block.rows)
-                hashes = span_hashes(block.data, starts, ends)
-                values, at = grams(hashes, first, SEED_PLACES)
-                even = values % np.uint64(2) == 0
-                values, at = values[even], at[even]
-                weight = np.ones(len(values), np.int64)
-                if shared is not None:
-                    likely = in_sketch(shared.value, values)
-                    others = np.zeros(len(hashes) + 1, np.int64)
-                    others[at[~likely] + 1] = 1
-                    others = np.cumsum(others)
-                    long, begin = grams(hashes, first, range(MIN_WORDS))
-                    whole = others[begin + MIN_WORDS - SEED_PLACES[-1]] == others[begin]
-                    values, at = np.concatenate([values[likely], long[whole]]), np.concatenate([at[likely], begin[whole]])
-                    weight = np.repeat([1, 2], [np.count_nonzero(likely), np.count_nonzero(whole)])
-                row = np.searchsorted(first, at, "right") - 1
-                ids = batch.column(0).take(pa.array(block.low + row))
-                columns = [pa.array(values.astype(np.int64)), ids, pa.array(weight)]
-                yield pa.RecordBatch.from_arrays(columns, names=["seed", "id", "weight"])
-
-    return texts.where("id is not null").mapInArrow(run, "seed long, id long, weight long")
+                values, at = grams(span_hashes(block.data, starts, ends), first, SEED_PLACES)
+                chosen = _chosen(values)
+                row = np.searchsorted(first, at[chosen], "right") - 1
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "key": values[chosen].view(np.int64),
+                        "id": batch.column(0).take(block.low + row),
+                        "at": (at[chosen] - first[row]).astype(np.int32),
+                    }
+                )
+
+    return texts.where("id is not null").mapInArrow(run, "key long, id long, at int")
+
+
+def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Sorted rows (id, at, key, hub) as arrays that end between documents, without repeated rows."""
+    held = np.zeros((4, 0), np.int64)
+    for batch in filter(len, batches):
+        rows = np.concatenate([held, [column.to_numpy() for column in batch.columns]], axis=1)
+        rows = rows[:, np.append(True, (rows[:, 1:] != rows[:, :-1]).any(axis=0))]
+        last = np.searchsorted(rows[0], rows[0, -1])
+        yield rows[:, :last]
+        held = rows[:, last:]
+    yield held
+
+
+def _direct_leads(ids: np.ndarray, at: np.ndarray, hubs: np.ndarray) -> np.ndarray:
+    """The distinct (id, hub) with two seeds no more than ``LEAD_WORDS`` apart."""
+    order = np.lexsort((hubs, ids))
+    ids, at, hubs = ids[order], at[order], hubs[order]
+    near = np.flatnonzero((ids[1:] == ids[:-1]) & (hubs[1:] == hubs[:-1]) & (np.diff(at) <= LEAD_WORDS) & (hubs[1:] != ids[1:]))
+    pairs = np.stack([ids[near], hubs[near]])
+    return pairs[:, np.append(True, (pairs[:, 1:] != pairs[:, :-1]).any(axis=0))] if len(near) else pairs
+
+
+def _bridges(ids: np.ndarray, at: np.ndarray, keys: np.ndarray, hubs: np.ndarray) -> np.ndarray:
+    """Rows (id, key): for each seed and band of distances, the smallest hash of it and a later seed that has another hub."""
+    nothing = np.iinfo(np.int64).max
+    best, keys = np.full((len(BRIDGE_BANDS), len(ids)), nothing), keys.view(np.uint64)
+    for step in range(1, min(BRIDGE_BANDS[-1][1] + 1, len(ids))):
+        a = np.flatnonzero((hubs[step:] != hubs[:-step]) & (ids[step:] == ids[:-step]))
+        apart = at[a + step] - at[a]
+        for band, (low, high) in enumerate(BRIDGE_BANDS):
+            b = a[(apart >= low) & (apart <= high)]
+            best[band, b] = np.minimum(best[band, b], mix(mix(keys[b]) + keys[b + step]).view(np.int64))
+    band, row = np.nonzero(best != nothing)
+    return np.stack([ids[row], best[band, row]])
+
+
+def candidate_pairs(texts: DataFrame, folder: str) -> DataFrame:
+    """The pairs (hub, member) that seeds or bridges lead to."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, at, keys, hubs in _whole_documents(batches):
+            for bridge, (own, other) in enumerate([_direct_leads(ids, at, hubs), _bridges(ids, at, keys, hubs)]):
+                if len(own):
+                    yield pa.RecordBatch.from_pydict({"id": own, "other": other, "bridge": np.full(len(own), bool(bridge))})
+
+    shared = with_hubs(seeds(texts), f"{folder}/seeds").select("id", "at", "key", "hub")
+    leads = shared.repartition("id").sortWithinPartitions("id", "at", "key").mapInArrow(run, "id long, other long, bridge boolean")
+    leads = materialize(leads, f"{folder}/leads")
+    bridged = with_hubs(leads.where("bridge").select(F.col("other").alias("key"), "id"), f"{folder}/bridges").where("id != hub")
+    pairs = leads.where("not bridge").select("other", "id").union(bridged.select("hub", "id"))
+    return materialize(pairs.toDF("hub", "member").distinct(), f"{folder}/pairs")
 
 
 @dataclass
 class Words:
     """One document: word hashes, their character offsets, and its runs of ``MATCH_WORDS`` words in hash order."""
 
+    crc32: int
     hashes: np.ndarray
     begin: np.ndarray
     end: np.ndarray
@@ -105,7 +169,8 @@ def documents(block) -> list[Words]:
         runs, _ = grams(own, np.array([0, b - a]), range(MATCH_WORDS))
         order = np.argsort(runs, kind="stable")
         base = chars[block.rows[r]]
-        out.append(Words(own, chars[starts[a:b]] - base, chars[ends[a:b]] - base, runs, order))
+        crc32 = zlib.crc32(block.data[block.rows[r] : block.rows[r + 1]])
+        out.append(Words(crc32, own, chars[starts[a:b]] - base, chars[ends[a:b]] - base, runs, order))
     return out
 
 
@@ -177,20 +242,46 @@ def chains(matches: list[tuple[int, int, int]]) -> list[list[tuple[int, int, int
     return out
 
 
-def _beyond(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How far a passage can go on past the end of a match, word against word, to end on an equal word: the numbers of words,
-    0 first, and how many of them are equal."""
-    n = min(len(a), len(b), REACH)
-    ends = np.flatnonzero(a[:n] == b[:n]) + 1
-    return np.concatenate([[0], ends]), np.arange(len(ends) + 1)
+def _beyond(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Where a chain can end to reach ``MIN_WORDS``, going on from equal word to equal word. Three rows, each beginning with 0:
+    the words taken of ``a``, those of ``b``, and how many are equal."""
+    a, b, ends = a[:MIN_WORDS].tolist(), b[:MIN_WORDS].tolist(), [(0, 0, 0)]
+    while True:
+        p, q, equal = ends[-1]
+        skip = next(((i, j) for i, j in _SKIPS if p + i < len(a) and q + j < len(b) and a[p + i] == b[q + j]), None)
+        if skip is None:
+            return np.array(ends).T
+        ends.append((p + skip[0] + 1, q + skip[1] + 1, equal + 1))
+
+
+def _extension(a: np.ndarray, b: np.ndarray, equal: int, length: int) -> tuple[int, int]:
+    """How many words, and equal ones, a passage gains at one end: up to the place where equal words lead by most, before its
+    similarity fails."""
+    n, step = min(len(a), len(b)), MIN_WORDS
+    while True:
+        gained = np.concatenate([[0], np.cumsum(a[: min(n, step)] == b[: min(n, step)])])
+        added = np.arange(len(gained))
+        failed = np.flatnonzero((equal + gained) / (length + added) < MIN_SIMILARITY)
+        if len(failed) or step >= n:
+            best = int((2 * gained - added)[: failed[0] if len(failed) else None].argmax())
+            return best, int(gained[best])
+        step *= 4
 
 
 def _between(a: np.ndarray, b: np.ndarray) -> int:
-    """Equal words in a gap: the first words against the first, the last against the last, split where it is best."""
-    n = min(len(a), len(b))
-    head = np.concatenate([[0], np.cumsum(a[:n] == b[:n])])
-    tail = np.concatenate([[0], np.cumsum((a[len(a) - n :] == b[len(b) - n :])[::-1])])
-    return int((head + tail[::-1]).max())
+    """Equal words in a gap, insertions and deletions allowed: its longest common subsequence, with a bit for each word of ``a``."""
+    if not len(a) or not len(b):
+        return 0
+    if (strips := -(-max(len(a), len(b)) // STRIP_WORDS)) > 1:
+        return sum(map(_between, np.array_split(a, strips), np.array_split(b, strips)))
+    places: dict[int, int] = {}
+    for i, word in enumerate(a.tolist()):
+        places[word] = places.get(word, 0) | 1 << i
+    unmatched = everything = (1 << len(a)) - 1
+    for word in b.tolist():
+        hit = unmatched & places.get(word, 0)
+        unmatched = ((unmatched + hit) | (unmatched - hit)) & everything
+    return len(a) - unmatched.bit_count()
 
 
 def long_matches(hub: Words, member: Words) -> list[tuple[int, int, int]]:
@@ -220,6 +311,12 @@ def aligned(hub: Words, member: Words) -> list[tuple]:
         if not any(a <= p and end_p <= b for a, _, b, *_ in found):
             found.append((p, q, end_p, end_q, similarity))
 
+    def add_extended(p: int, q: int, end_p: int, end_q: int, equal: int) -> None:
+        length = max(end_p - p, end_q - q)
+        far, more = _extension(member.hashes[end_p:], hub.hashes[end_q:], equal, length)
+        back, less = _extension(member.hashes[:p][::-1], hub.hashes[:q][::-1], equal + more, length + far)
+        add(p - back, q - back, end_p + far, end_q + far, (equal + more + less) / (length + far + back))
+
     for chain in chains(exact_matches(hub, member)):
         gaps = [(member.hashes[a + n : c], hub.hashes[b + n : d]) for (a, b, n), (c, d, _) in zip(chain, chain[1:])]
         regained = np.array([_between(*gap) for gap in gaps], np.int64)
@@ -230,17 +327,16 @@ def aligned(hub: Words, member: Words) -> list[tuple]:
             (p, q, _), (end_p, end_q, n) = chain[low], chain[high - 1]
             end_p, end_q = end_p + n, end_q + n
             equal = sum(n for *_, n in chain[low:high]) + int(regained[low : high - 1].sum())
-            far, more = _beyond(member.hashes[end_p:], hub.hashes[end_q:])
-            back, less = _beyond(member.hashes[max(p - REACH, 0) : p][::-1], hub.hashes[max(q - REACH, 0) : q][::-1])
+            far_p, far_q, more = _beyond(member.hashes[end_p:], hub.hashes[end_q:])
+            back_p, back_q, less = _beyond(member.hashes[:p][::-1], hub.hashes[:q][::-1])
             if equal + more[-1] + less[-1] < MIN_SIMILARITY * MIN_WORDS:
                 continue
-            alike = equal + less[:, None] + more
-            longer = back[:, None] + far
-            similarity = alike / (max(end_p - p, end_q - q) + longer)
-            fits = (similarity >= MIN_SIMILARITY) & (end_p - p + longer >= MIN_WORDS)
+            alike, own = equal + less[:, None] + more, end_p - p + back_p[:, None] + far_p
+            longer = np.maximum(own, end_q - q + back_q[:, None] + far_q)
+            fits = (alike / longer >= MIN_SIMILARITY) & (own >= MIN_WORDS)
             if fits.any():
-                i, j = np.unravel_index(np.where(fits, 2 * alike - longer, -len(member.hashes)).argmax(), fits.shape)
-                add(p - int(back[i]), q - int(back[i]), end_p + int(far[j]), end_q + int(far[j]), float(similarity[i, j]))
+                i, j = np.unravel_index(np.where(fits, 2 * alike - longer, -1).argmax(), fits.shape)
+                add_extended(*map(int, (p - back_p[i], q - back_q[i], end_p + far_p[j], end_q + far_q[j], alike[i, j])))
             elif high - low > 1:
                 cut = low + 1 + int(costs[low : high - 1].argmax())
                 parts += [(low, cut), (cut, high)]
@@ -249,44 +345,41 @@ def aligned(hub: Words, member: Words) -> list[tuple]:
     out = []
     for p, q, end_p, end_q, similarity in found:
         places = (member.begin[p], member.end[end_p - 1], hub.begin[q], hub.end[end_q - 1])
-        out.append((*map(int, places), end_p - p, similarity))
+        out.append((*map(int, places), end_p - p, similarity, member.crc32))
     return out
 
 
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Passages of 50 words or more that an earlier document has too, with at least 0.8 of their words equal.
 
-    Columns: doc_id, start_char, end_char, source_doc_id, source_start_char, source_end_char, n_words, similarity; places
-    are character offsets, ends exclusive. A document can have several rows, also overlapping ones from different sources.
+    Columns: doc_id, start_char, end_char, source_doc_id, source_start_char, source_end_char, n_words, similarity (aligned equal
+    words by the longer side) and text_crc32, of the document's whole text; places are character offsets, ends exclusive. A document can
+    have several rows, also overlapping ones from different sources, and of equal texts the smallest id is the source.
     Null, empty and short texts have no passages, an empty table gives no rows, and documents without an id are left out. Rows
-    that repeat an id are not compared with each other. Other columns are ignored.
+    that repeat an id are each compared with other documents, not with each other. Other columns are ignored.
     """
+    spark = docs.sparkSession
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    folder = new_workspace(docs.sparkSession, "passages")
-    first_and_last = [F.min("id").alias("hub"), F.max("id").alias("last")]
-    common = seeds(texts).groupBy("seed").count().where("count > 1").select("seed")
-    placed = materialize(seeds(texts, docs.sparkSession.sparkContext.broadcast(sketch(common))), f"{folder}/seeds")
-    shared = placed.groupBy("seed").agg(*first_and_last).where("hub != last")
-    pairs = placed.join(shared.select("seed", "hub"), "seed").where("id != hub")
-    pairs = pairs.groupBy("hub", F.col("id").alias("member")).agg(F.sum("weight").alias("n")).where("n > 1").drop("n")
-    pairs = materialize(pairs, f"{folder}/pairs")
-    fields = "start_char long, end_char long, source_start_char long, source_end_char long, n_words long, similarity double"
-    found = compare_with_hubs(pairs, texts, documents, aligned, fields)
-    return found.select(
-        F.col("member").alias("doc_id"),
-        "start_char",
-        "end_char",
-        F.col("hub").alias("source_doc_id"),
-        "source_start_char",
-        "source_end_char",
-        "n_words",
-        "similarity",
-    )
+    places = "start_char long, end_char long, source_start_char long, source_end_char long"
+    with scratch(spark, "passage-seeds") as folder, shuffles_freed(spark):
+        found = compare_with_hubs(candidate_pairs(texts, folder), texts, documents, aligned, f"{places}, n_words long, similarity double, text_crc32 long")
+        found = found.select(
+            F.col("member").alias("doc_id"),
+            "start_char",
+            "end_char",
+            F.col("hub").alias("source_doc_id"),
+            "source_start_char",
+            "source_end_char",
+            "n_words",
+            "similarity",
+            "text_crc32",
+        )
+        return materialize(found, new_workspace(spark, "passages"))
 
 
 def without_passages(docs: DataFrame, passages: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with the given passages cut out of their texts. A document of which no word is left goes; all others
-    stay, those without passages unchanged."""
+    """``docs`` with the ``passages`` of ``repeated_passages`` cut out of their texts. A document of which no word is left goes;
+    all others stay with all their columns, those without passages unchanged. Of rows that repeat an id, each loses its own passages."""
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
@@ -301,10 +394,10 @@ def without_passages(docs: DataFrame, passages: DataFrame, id_column: str = "doc
             out.append(text)
         return pd.Series(out, dtype=object)
 
-    spans = passages.groupBy(F.col("doc_id").alias("_cut_id")).agg(
-        F.collect_set(F.struct("start_char", "end_char")).alias("_spans")
-    )
-    joined = docs.join(spans, docs[id_column] == spans["_cut_id"], "left")
-    left = joined.withColumn("_left", cut(F.col(text_column), F.col("_spans")))
-    left = left.where(F.col("_spans").isNull() | F.col("_left").rlike(r"[^\x20\x09-\x0D]"))
-    return left.select([F.col("_left").alias(c) if c == text_column else F.col(c) for c in docs.columns])
+    spans = passages.groupBy("doc_id", "text_crc32").agg(F.collect_set(F.struct("start_char", "end_char")).alias("spans"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_column).cast("long").alias("doc_id"), F.crc32(text_column).alias("text_crc32"))
+    text, touched = F.col("row")[text_column], F.col("spans").isNotNull()
+    # Only texts with passages go through Python.
+    joined = rows.join(spans, ["doc_id", "text_crc32"], "left").withColumn("rest", cut.asNondeterministic()(F.when(touched, text), F.col("spans")))
+    kept = joined.where(~touched | F.col("rest").rlike(r"[^\x20\x09-\x0D]"))
+    return kept.select([(F.coalesce("rest", text) if c == text_column else F.col("row")[c]).alias(c) for c in docs.columns])

@@ -1,10 +1,11 @@
 """Passages that documents share, compared with what was put into them."""
 
 import random
+from collections import Counter
 
 import pyarrow as pa
 
-from claimcast.llm.passages import aligned, documents, repeated_passages
+from claimcast.llm.passages import aligned, documents, repeated_passages, without_passages
 from claimcast.llm.words import text_blocks
 
 
@@ -64,3 +65,75 @@ def test_passage_leads_to_the_document_with_all_of_it(spark):
         rows = [(i, " ".join(words(rng, 20) + part + words(rng, 20))) for i, part in enumerate(parts, 1)]
         found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
         assert [(r.doc_id, r.source_doc_id, r.n_words) for r in found] == [(4, 3, 60)], overlap
+
+
+def common_words(a, b):
+    """The length of the longest common subsequence, by the plain table."""
+    row = [0] * (len(b) + 1)
+    for x in a:
+        above, row = row, [0]
+        for j, y in enumerate(b):
+            row.append(above[j] + 1 if x == y else max(above[j + 1], row[j]))
+    return row[-1]
+
+
+def edited(rng, passage, n):
+    """``n`` replacements, insertions and deletions."""
+    out = list(passage)
+    for _ in range(n):
+        at, kind = rng.randrange(1, len(out) - 1), rng.randrange(3)
+        out[at : at + (kind != 1)] = words(rng, int(kind != 2))
+    return out
+
+
+def test_recall_with_insertions_and_deletions_against_plain_alignment(spark):
+    rng, rows, wanted = random.Random(8), [], set()
+    for i in range(0, 1000, 2):
+        passage = words(rng, rng.randrange(52, 120))
+        changed = edited(rng, passage, round(len(passage) * rng.uniform(0.02, 0.28)))
+        if len(changed) >= 50 and common_words(passage, changed) >= 0.8 * max(len(passage), len(changed)):
+            wanted.add(i + 1)
+        rows += [(i, " ".join(words(rng, 30) + passage + words(rng, 30))), (i + 1, " ".join(words(rng, 9) + changed + words(rng, 50)))]
+    found, text = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect(), dict(rows)
+    recall = len(wanted & {r.doc_id for r in found}) / len(wanted)
+    print(f"recall {recall:.3f} of {len(wanted)}")
+    assert len(wanted) > 400 and recall >= 0.95
+    for r in found:
+        a, b = text[r.doc_id][r.start_char : r.end_char].split(), text[r.source_doc_id][r.source_start_char : r.source_end_char].split()
+        assert len(a) == r.n_words >= 50 and common_words(a, b) / max(len(a), len(b)) >= r.similarity >= 0.8
+
+
+def test_changed_passage_is_found_where_earlier_documents_have_its_pieces(spark):
+    rng, rows = random.Random(9), []
+    for i in range(0, 800, 4):
+        passage, half = words(rng, 60), rng.choice((30, 36, 45))
+        changed = list(passage)
+        for at in rng.sample(range(1, 59), 3):
+            changed[at] = "other"
+        parts = [passage[:half], passage[-half:], passage, changed]
+        rows += [(i + n, " ".join(words(rng, 20) + part + words(rng, 20))) for n, part in enumerate(parts)]
+    found = {(r.doc_id, r.source_doc_id) for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    print(f"found {len(found)} of 200")
+    assert found <= {(i + 3, i + 2) for i in range(0, 800, 4)} and len(found) >= 190
+
+
+def test_passage_goes_on_as_long_as_it_is_similar():
+    """Past an exact core every fourth word differs, so no match is left to chain."""
+    rng = random.Random(10)
+    hub = words(rng, 1400)
+    (found,) = compared(hub, [w if i < 1000 or i % 4 else "other" for i, w in enumerate(hub)])
+    assert len(found) == 1400
+
+
+def test_common_passage_long_text_repeated_ids_and_clashing_columns(spark):
+    rng = random.Random(11)
+    common, second, long = (" ".join(words(rng, n)) for n in (55, 60, 200_000))
+    texts = [(i, f"own{i} {common}") for i in range(10, 1500)] + [(1, common), (1, second), (2, long), (3, f"é {long}"), (4, "la " * 90), (5, "la " * 70)]
+    texts += [(6, f"x {second}"), (6, "the same id with another text"), (7, second), (7, second), (None, common), (8, None), (9, "")]
+    docs = spark.createDataFrame([(*t, 1, 2, 3) for t in texts], "doc_id long, text string, spans int, row int, rest int")
+    found = repeated_passages(docs)
+    assert {r.source_doc_id for r in found.where("doc_id > 5").collect()} == {1}
+    left = without_passages(docs, found)
+    want = [(i, f"own{i} ") for i in range(10, 1500)] + [(1, common), (1, second), (2, long), (3, "é "), (4, "la " * 90)]
+    want += [(6, "x "), (6, "the same id with another text"), (None, common), (8, None), (9, "")]
+    assert left.columns == docs.columns and Counter(map(tuple, left.collect())) == Counter((*t, 1, 2, 3) for t in want)
