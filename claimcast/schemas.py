@@ -108,8 +108,11 @@ SELECTED_PATTERN = _schema(
     ("cumulative_percent_reported_by_lag_month", DOUBLE),
 )
 
+LOSS_RATIOS = _schema(("peril_group", STRING), ("accident_month", DATE), ("loss_ratio", DOUBLE))
+
 INPUT_SCHEMAS: dict[str, T.StructType] = {
     "claims": CLAIMS,
+    "claims_archive": CLAIMS,
     "cat_overrides": CAT_OVERRIDES,
     "peril_map": PERIL_MAP,
     "premiums": PREMIUMS,
@@ -118,7 +121,9 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
     "policy_groups": POLICY_GROUPS,
     "policy_movements": POLICY_MOVEMENTS,
     "finance_plan": FINANCE_PLAN,
+    "finance_plan_archive": FINANCE_PLAN_ARCHIVE,
     "selected_pattern": SELECTED_PATTERN,
+    "loss_ratios": LOSS_RATIOS,
 }
 
 # ---- stage results -------------------------------------------------------

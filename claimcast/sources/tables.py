@@ -8,72 +8,45 @@ trimmed, case-folded, filtered or de-duplicated here.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimcast import schemas
-
-_INTEGRAL_WIDTH = {T.ByteType: 1, T.ShortType: 2, T.IntegerType: 4, T.LongType: 8}
-
-
-class SchemaMismatchError(ValueError):
-    """A stored table lacks a declared column or stores it as another type."""
-
-
-def _readable_as(stored: T.DataType, declared: T.DataType) -> bool:
-    """True when values of ``stored`` type convert to ``declared`` without loss."""
-    if stored == declared:
-        return True
-    if type(stored) in _INTEGRAL_WIDTH and type(declared) in _INTEGRAL_WIDTH:
-        return _INTEGRAL_WIDTH[type(stored)] <= _INTEGRAL_WIDTH[type(declared)]
-    if isinstance(stored, T.FloatType) and isinstance(declared, T.DoubleType):
-        return True
-    if isinstance(stored, T.DecimalType) and isinstance(declared, T.DecimalType):
-        return (
-            stored.scale <= declared.scale
-            and stored.precision - stored.scale <= declared.precision - declared.scale
-        )
-    if isinstance(stored, T.StringType) and isinstance(declared, T.StringType):
-        return True
-    return False
+from claimcast.sources.footers import SchemaMismatchError, check_footers, require_columns
+from claimcast.sources.versions import files_version, rows_version
+from claimcast.storage import Location
 
 
 def conform(df: DataFrame, schema: T.StructType, table: str = "table") -> DataFrame:
     """Select ``schema``'s columns from ``df`` by name and cast them to the
     declared types, failing on a missing or incompatible column."""
+    require_columns(df.schema, schema.fields, table)
     stored = {f.name: f.dataType for f in df.schema.fields}
-    problems = []
-    for field in schema.fields:
-        if field.name not in stored:
-            problems.append(f"missing column {field.name!r}")
-        elif not _readable_as(stored[field.name], field.dataType):
-            problems.append(
-                f"column {field.name!r} is {stored[field.name].simpleString()}, "
-                f"declared {field.dataType.simpleString()}"
-            )
-    if problems:
-        raise SchemaMismatchError(f"{table}: " + "; ".join(problems))
-    return df.select(
-        [
-            F.col(f.name) if stored[f.name] == f.dataType else F.col(f.name).cast(f.dataType).alias(f.name)
-            for f in schema.fields
-        ]
-    )
+    return df.select([f.name if stored[f.name] == f.dataType else F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Scan the extract ``name`` stored at ``path`` into its declared schema.
 
-    The stored schema comes from the Parquet footers (no type guessing); the
+    Stored types come from the Parquet footers (no type guessing), and every
+    file's footer must have every declared column: see ``sources.footers``.
+    Files may differ in column order, extra columns and narrower numbers. The
     result carries exactly the declared columns and types, so filters and
-    column pruning still reach the scan.
+    column pruning still reach the scan. Other formats are checked by the one
+    schema that Spark reports for them.
     """
     schema = schemas.INPUT_SCHEMAS[name]
-    raw = spark.read.format(fmt).load(path)
-    return conform(raw, schema, name)
+    entry = Location(spark, path).entry()
+    if fmt != "parquet" or (entry is not None and not entry.is_folder):
+        return conform(spark.read.format(fmt).load(path), schema, name)
+    table = spark.read.schema(schema).parquet(path)
+    check_footers(spark, path, schema, name)
+    return table.select(schema.names)
 
 
 def read_csv_by_name(spark: SparkSession, path: str, schema: T.StructType, table: str = "table") -> DataFrame:
@@ -113,6 +86,16 @@ def read_selected_pattern(spark: SparkSession, path: str, fmt: str = "parquet")
     return selected_as_pattern(raw)
 
 
+def read_loss_ratios(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
+    """Loss ratios by peril group and accident month, as the user supplies them.
+    Any day of a month stands for that month."""
+    if fmt == "csv":
+        raw = read_csv_by_name(spark, path, schemas.LOSS_RATIOS, "loss_ratios")
+    else:
+        raw = read_table(spark, path, "loss_ratios", fmt)
+    return raw.withColumn("accident_month", F.trunc("accident_month", "month"))
+
+
 def selected_as_pattern(selected: DataFrame) -> DataFrame:
     return selected.select(
         "peril_group",
@@ -128,7 +111,8 @@ class ForecastInputs:
 
     A job loads only the tables it reads; the others stay ``None``. ``plan``
     and ``selected_pattern`` are only needed by the stages that use them;
-    ``policies`` and ``policy_groups`` only by the policy-inception join.
+    ``policies`` and ``policy_groups`` only by the policy-inception join, and
+    the two archives by reviews of earlier forecasts.
     """
 
     claims: DataFrame | None = None
@@ -141,6 +125,20 @@ class ForecastInputs:
     policy_movements: DataFrame | None = None
     plan: DataFrame | None = None
     selected_pattern: DataFrame | None = None
+    claims_archive: DataFrame | None = None
+    finance_plan_archive: DataFrame | None = None
+    loaded: Mapping[str, tuple[DataFrame, str]] = field(default_factory=dict, repr=False)
+
+    def version(self, name: str) -> str:
+        """What tells this state of a table from any other: the files it was
+        loaded from or, if the caller built or replaced it, its rows."""
+        table = getattr(self, name)
+        as_loaded, version = self.loaded.get(name, (None, ""))
+        return version if table is as_loaded else rows_version(table)
+
+    def all_snapshots(self) -> DataFrame:
+        """The claims of the current extract and of the archive together."""
+        return self.claims if self.claims_archive is None else self.claims.unionByName(self.claims_archive)
 
 
 TABLE_NAMES = (
@@ -161,12 +159,17 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def load_inputs(spark: SparkSession, root: str, names: tuple[str, ...] = TABLE_NAMES) -> ForecastInputs:
+def load_inputs(spark: SparkSession, root: str, names: Iterable[str] = TABLE_NAMES) -> ForecastInputs:
     """Read the extracts stored as ``{root}/{name}.parquet``; tables left out of
-    ``names`` stay ``None``. Reading is lazy: nothing is scanned until a job
-    needs it."""
-    tables = {name: read_table(spark, table_path(root, name), name) for name in names}
-    plan = tables.pop("finance_plan", None)
-    if plan is not None:
-        plan = plan.select(F.trunc("report_month", "month").alias("report_month"), "pif")
-    return ForecastInputs(plan=plan, **tables)
+    ``names`` stay ``None``. Footers are checked now, all tables at once; no rows
+    are scanned until a job needs them."""
+
+    def load(name: str) -> tuple[str, tuple[DataFrame, str]]:
+        path = table_path(root, name)
+        # The version comes first: a file that arrives in between then makes saved stages stale, never wrongly current.
+        version = files_version(spark, path)
+        return ("plan", (read_plan(spark, path), version)) if name == "finance_plan" else (name, (read_table(spark, path, name), version))
+
+    with ThreadPoolExecutor(len(TABLE_NAMES)) as pool:
+        loaded = dict(pool.map(load, names))
+    return ForecastInputs(loaded=loaded, **{name: table for name, (table, _) in loaded.items()})

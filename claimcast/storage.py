@@ -26,13 +26,13 @@ class Entry:
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
 
-    def __init__(self, spark: SparkSession, uri: str):
+    def __init__(self, spark: SparkSession, uri: str, system=None):
         self.spark, self.uri = spark, uri.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.uri)
-        self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+        self._system = system or self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.uri}/{name}")
+        return Location(self.spark, f"{self.uri}/{name}", self._system)
 
     @staticmethod
     def _entry(status) -> Entry:

@@ -5,7 +5,6 @@ from claimcast.streaming.incremental import (
     premium_measures_aggregate,
     read_output,
     read_stream,
-    running_pif,
     stream_claims_by_lag,
     stream_monthly_premium_measures,
     stream_policies_in_force,
@@ -16,7 +15,6 @@ __all__ = [
     "premium_measures_aggregate",
     "read_output",
     "read_stream",
-    "running_pif",
     "stream_claims_by_lag",
     "stream_monthly_premium_measures",
     "stream_policies_in_force",

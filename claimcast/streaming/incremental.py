@@ -2,10 +2,14 @@
 
 Each job reads a table as a stream of files, applies the same filters, lookups
 and row expressions as the batch operator, and keeps the aggregate in Spark's
-checkpointed state store. Every micro-batch writes the complete aggregate over
-the previous one, so replaying a batch after a restart rewrites the same
-result: rows are neither lost nor counted twice, whatever the arrival order
-or batch sizes.
+checkpointed state store. Every micro-batch publishes the complete aggregate, so
+replaying a batch after a restart publishes the same result again: rows are
+neither lost nor counted twice, whatever the arrival order or batch sizes.
+
+A result is written to a new folder and marked as published afterwards, so
+``read_output`` finds a whole one at every moment. The footers of newly arrived
+files are checked first; a file that lacks a declared column stops the stream,
+and the last good result stays.
 
 The lookups (catastrophe overrides, expense loads) are static DataFrames joined
 to every micro-batch.
@@ -13,48 +17,71 @@ to every micro-batch.
 
 from __future__ import annotations
 
+from collections import deque
 from typing import Callable
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimcast import schemas
 from claimcast.config import ForecastConfig
-from claimcast.functions import date_lit
 from claimcast.operators import claims as C
 from claimcast.operators import exposure as X
-from claimcast.sources.tables import conform
+from claimcast.sources.footers import ArrivalCheck
+from claimcast.storage import Location, OwnFolder
 
+PUBLISHED = "_PUBLISHED"
+# Results that a stream keeps of its own, so that a reader of an earlier one can finish.
+KEPT_RESULTS = 10
 
-def read_stream(spark: SparkSession, source: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet file stream of an input table in its declared schema.
 
-    ``source`` is a folder that receives files, or a glob naming them. Files that
-    are there already must have every declared column, or the stream doesn't start.
-    """
-    try:
-        conform(spark.read.parquet(source), schemas.INPUT_SCHEMAS[table], table)
-    except AnalysisException as err:
-        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
+def _checked_stream(spark: SparkSession, source: str, table: str, max_files_per_trigger: int | None) -> tuple[DataFrame, ArrivalCheck]:
+    check = ArrivalCheck(spark, source, schemas.INPUT_SCHEMAS[table], table)
+    check()
     reader = spark.readStream.schema(schemas.INPUT_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(source)
+    return reader.parquet(source), check
+
+
+def read_stream(spark: SparkSession, source: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet file stream of an input table in its declared schema.
+
+    ``source`` is a folder that receives files, or a glob naming them. Every file
+    that is there already must have every declared column, or this raises
+    ``SchemaMismatchError``.
+    """
+    return _checked_stream(spark, source, table, max_files_per_trigger)[0]
+
+
+def _results(output: Location) -> list[str]:
+    """Result folders, newest first."""
+    return [e.name for e in reversed(output.entries()) if e.name.startswith("result-")]
 
 
-def _overwrite_each_batch(output: str, finish: Callable[[DataFrame], DataFrame] | None = None):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        result = finish(batch) if finish is not None else batch
-        result.write.mode("overwrite").parquet(output)
+class _Publisher:
+    """Writes each micro-batch's result beside the earlier ones, and removes the oldest of those that it wrote itself."""
 
-    return write
+    def __init__(self, output: Location, check: ArrivalCheck, finish: Callable[[DataFrame], DataFrame] | None):
+        self.output, self.check, self.finish = output, check, finish
+        self.written: deque[OwnFolder] = deque()
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.check()
+        earlier = _results(self.output)
+        number = int(earlier[0].split("-")[1]) + 1 if earlier else 1
+        folder = OwnFolder(self.output.spark, self.output.uri, f"result-{number:012d}")
+        (self.finish(batch) if self.finish else batch).write.parquet(folder.uri)
+        folder.create(PUBLISHED, str(batch_id))
+        self.written.append(folder)
+        if len(self.written) > KEPT_RESULTS:
+            self.written.popleft().remove()
 
 
 def _start(
     aggregate: DataFrame,
+    check: ArrivalCheck,
     checkpoint: str,
     output: str,
     finish: Callable[[DataFrame], DataFrame] | None = None,
@@ -64,7 +91,7 @@ def _start(
     writer = (
         aggregate.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_overwrite_each_batch(output, finish))
+        .foreachBatch(_Publisher(Location(aggregate.sparkSession, output), check, finish))
     )
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
@@ -98,9 +125,9 @@ def stream_claims_by_lag(
 ) -> StreamingQuery:
     """Keep claims per peril group and lag current at ``output`` (Parquet) as
     claim files arrive in ``source``."""
-    stream = read_stream(spark, source, "claims", max_files_per_trigger)
+    stream, check = _checked_stream(spark, source, "claims", max_files_per_trigger)
     return _start(
-        claims_by_lag_aggregate(stream, overrides, cfg), checkpoint, output, None, available_now, processing_time
+        claims_by_lag_aggregate(stream, overrides, cfg), check, checkpoint, output, None, available_now, processing_time
     )
 
 
@@ -122,18 +149,12 @@ def stream_monthly_premium_measures(
 ) -> StreamingQuery:
     """Keep the twelve monthly premium measures current at ``output`` as
     ledger files arrive in ``source``."""
-    stream = read_stream(spark, source, "premiums", max_files_per_trigger)
+    stream, check = _checked_stream(spark, source, "premiums", max_files_per_trigger)
     return _start(
-        premium_measures_aggregate(stream, loads, cfg), checkpoint, output, None, available_now, processing_time
+        premium_measures_aggregate(stream, loads, cfg), check, checkpoint, output, None, available_now, processing_time
     )
 
 
-def running_pif(net_by_month: DataFrame) -> DataFrame:
-    """Running total of a complete per-month aggregate (one row per month)."""
-    upto = Window.orderBy("target_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return net_by_month.select("target_month", F.sum("net_movement").over(upto).cast("bigint").alias("pif"))
-
-
 def stream_policies_in_force(
     spark: SparkSession,
     source: str,
@@ -148,13 +169,18 @@ def stream_policies_in_force(
     rows are posted. A late row updates its month's net movement in the state
     store; each batch then recomputes the running total over the months, so
     every later month is revised too."""
-    stream = read_stream(spark, source, "policy_movements", max_files_per_trigger)
-    net = stream.where(F.col("target_month") <= date_lit(cfg.forecast_month)).groupBy("target_month").agg(
-        F.sum(X.net_movement_expr()).alias("net_movement")
-    )
-    return _start(net, checkpoint, output, running_pif, available_now, processing_time)
-
-
-def read_output(spark: SparkSession, output: str, schema) -> DataFrame:
-    """The latest complete result written by one of these streams."""
-    return spark.read.schema(schema).parquet(output)
+    stream, check = _checked_stream(spark, source, "policy_movements", max_files_per_trigger)
+    net = X.net_policy_movement(stream, through=cfg.forecast_month)
+    return _start(net, check, checkpoint, output, X.policies_in_force, available_now, processing_time)
+
+
+def read_output(spark: SparkSession, output: str, schema=None) -> DataFrame:
+    """The latest published result of one of these streams. Before the first one
+    that is a table of ``schema`` without rows, or an error if no schema is given."""
+    folder = Location(spark, output)
+    latest = next((name for name in _results(folder) if (folder / name / PUBLISHED).entry()), None)
+    if latest is not None:
+        return (spark.read.schema(schema) if schema else spark.read).parquet((folder / latest).uri)
+    if schema is None:
+        raise FileNotFoundError(f"nothing is published in {output}")
+    return spark.createDataFrame([], schema)

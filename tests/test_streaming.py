@@ -98,7 +98,7 @@ def test_premium_measures_stream_matches_batch_across_restarts(spark, scratch):
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, schemas.PREMIUMS).write.parquet(f"{src}/b{i}")
         stream_monthly_premium_measures(spark, f"{src}/*", loads, cfg, ck, out, max_files_per_trigger=1).awaitTermination()
-    streamed = spark.read.parquet(out)
+    streamed = read_output(spark, out)
     all_rows = spark.createDataFrame([r for b in batches for r in b], schemas.PREMIUMS)
     batch = monthly_premium_measures(
         join_expense_loads(filter_premium_ledger(all_rows, cfg.premium_date, cfg.excluded_carriers), loads)
