@@ -5,7 +5,7 @@ groups, for use from a scheduler or ``spark-submit``.
         --forecast-date 2027-01-07 --peril Water --padded-source tpa_feed --excluded-carrier cr09
 
 Stages go to the stage store; the final forecast is printed (``--show``) or only
-written there.
+written there. ``--loss-ratios`` also prints ultimate losses and severities.
 """
 
 from __future__ import annotations
@@ -14,13 +14,15 @@ import argparse
 from dataclasses import replace
 from typing import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from claimcast.config import DEFAULT_CAT_PERILS, DEFAULT_HORIZON_MONTHS, DEFAULT_HORIZONS, ForecastConfig
+from claimcast.config import DEFAULT_CAT_PERILS, DEFAULT_HORIZON_MONTHS, DEFAULT_HORIZONS, DEFAULT_ROUNDING_OFFSET, ForecastConfig
+from claimcast.operators.exposure import MEASURE_NAMES
 from claimcast.plans.forecast import ForecastRun, forecast_claim_counts
+from claimcast.plans.studies import DEFAULT_PREMIUM_MEASURE, project_severity
 from claimcast.schemas import STAGES
-from claimcast.session import configure
-from claimcast.sources.tables import load_inputs, read_plan, read_selected_pattern, table_path
+from claimcast.session import configure, workspaces_removed
+from claimcast.sources.tables import load_inputs, read_loss_ratios, read_plan, read_selected_pattern, table_path
 
 
 # The extracts a forecast reads; the policy tables only serve the inception report.
@@ -52,11 +54,11 @@ def parse_args(argv: Sequence[str] | None = None) -> argparse.Namespace:
     p.add_argument("--excluded-carrier", action="append", default=[], help="carrier left out of exposure")
     p.add_argument("--experience-start", default="2019-01-01", help="first month of the frequency statistics")
     p.add_argument("--through", choices=STAGES, default="forecast", help="stop after this stage")
-    p.add_argument("--resume", action="store_true", help="reuse stages already written for the date")
+    p.add_argument("--resume", action="store_true", help="reuse the date's stages whose inputs and settings are unchanged")
     p.add_argument(
         "--selected-pattern", nargs="?", const="", metavar="CSV", help="use the hand-picked pattern: a CSV file, or the extract"
     )
-    p.add_argument("--horizon", action="append", type=_horizon, metavar="GROUP=MONTHS", help="emergence horizon (repeatable)")
+    p.add_argument("--horizon", action="append", type=_horizon, metavar="GROUP=MONTHS", help="emergence horizon (repeatable); other groups keep theirs")
     p.add_argument("--default-horizon", type=int, default=DEFAULT_HORIZON_MONTHS, help="months for all other peril groups")
     p.add_argument("--cat-peril", action="append", help="raw peril that is a catastrophe (repeatable); replaces the defaults")
     p.add_argument("--premium-snapshot", help="ISO date of the premium snapshot; the valuation date if omitted")
@@ -69,8 +71,14 @@ def parse_args(argv: Sequence[str] | None = None) -> argparse.Namespace:
     p.add_argument("--plan", help="finance plan as a CSV file, in place of the finance_plan extract")
     p.add_argument("--keep-zero-claim-months", action="store_true", help="count months without same-month claims as zero")
     p.add_argument("--fill-missing-runoff", action="store_true", help="count plan months without run-off as zero run-off")
+    p.add_argument("--rounding-offset", type=float, default=DEFAULT_ROUNDING_OFFSET, help="added to each run-off cell before rounding down")
+    p.add_argument("--loss-ratios", metavar="CSV", help="loss ratios by peril group and accident month: print losses and severities")
+    p.add_argument("--premium-measure", choices=MEASURE_NAMES, default=DEFAULT_PREMIUM_MEASURE, help="premium that the loss ratios apply to")
     p.add_argument("--show", action="store_true", help="print the final forecast")
-    return p.parse_args(argv)
+    args = p.parse_args(argv)
+    if args.loss_ratios and args.through in ("pattern", "frequency"):
+        p.error("--loss-ratios needs the ultimates stage")
+    return args
 
 
 def config_from_args(args: argparse.Namespace) -> ForecastConfig:
@@ -80,12 +88,13 @@ def config_from_args(args: argparse.Namespace) -> ForecastConfig:
         padded_sources=tuple(args.padded_source),
         excluded_carriers=tuple(args.excluded_carrier),
         experience_start=args.experience_start,
-        horizons=tuple(args.horizon or DEFAULT_HORIZONS),
+        horizons=dict([*DEFAULT_HORIZONS, *(args.horizon or ())]),
         default_horizon=args.default_horizon,
         cat_perils=tuple(args.cat_peril or DEFAULT_CAT_PERILS),
         premium_snapshot=args.premium_snapshot,
         pattern_peril_source="mapped" if args.pattern_population == "mapped" else "native",
         pattern_strip="leading" if args.pattern_population == "mapped" else "both",
+        rounding_offset=args.rounding_offset,
         keep_zero_claim_months=args.keep_zero_claim_months,
         fill_missing_runoff=args.fill_missing_runoff,
     )
@@ -107,12 +116,27 @@ def run_forecast(spark: SparkSession, args: argparse.Namespace) -> ForecastRun:
     )
 
 
+def run_severity(spark: SparkSession, args: argparse.Namespace, run: ForecastRun) -> DataFrame:
+    """Losses and severities of a run's ultimates, by the loss ratios that the arguments name."""
+    ledger = load_inputs(spark, args.tables, ("premiums", "expense_loads"))
+    ratios = read_loss_ratios(spark, args.loss_ratios)
+    rows = project_severity(ledger, config_from_args(args), run.stages["ultimates"], ratios, args.premium_measure)
+    return rows.orderBy("peril_group", "accident_month")
+
+
+def _print(rows: DataFrame) -> None:
+    print(*rows.columns, sep="\t")
+    for row in rows.toLocalIterator():
+        print(*row, sep="\t")
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     args = parse_args(argv)
-    run = run_forecast(configure(SparkSession.builder.appName("claimcast").getOrCreate()), args)
-    if args.show:
-        rows = run.ordered(args.through)
-        print(*rows.columns, sep="\t")
-        for row in rows.toLocalIterator():
-            print(*row, sep="\t")
+    spark = configure(SparkSession.builder.appName("claimcast").getOrCreate())
+    with workspaces_removed():
+        run = run_forecast(spark, args)
+        if args.show:
+            _print(run.ordered(args.through))
+        if args.loss_ratios:
+            _print(run_severity(spark, args, run))
     return 0

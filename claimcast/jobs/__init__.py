@@ -3,6 +3,6 @@ folder holding the extracts (``{root}/{table}.parquet``) and returns its result
 as a DataFrame. Parameters are the book's settings in
 ``claimcast.jobs.settings``."""
 
-from claimcast.jobs import claims, model, premiums, reports, settings, streams
+from claimcast.jobs import claims, model, premiums, reports, reviews, settings, streams, studies
 
-__all__ = ["claims", "model", "premiums", "reports", "settings", "streams"]
+__all__ = ["claims", "model", "premiums", "reports", "reviews", "settings", "streams", "studies"]

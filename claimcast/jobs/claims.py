@@ -11,6 +11,7 @@ from claimcast.jobs.settings import BOOK, CHOSEN_PERILS, CLAIM_TABLES, inputs, w
 from claimcast.operators import claims as C
 from claimcast.operators import development as D
 from claimcast.operators import frequency as Q
+from claimcast.plans.monitoring import truncation_effect
 from claimcast.sources.tables import read_plan, read_selected_pattern, read_table, table_path
 
 
@@ -144,6 +145,11 @@ def lag_share(spark: SparkSession, root: str) -> DataFrame:
     return D.lag_share(D.claims_by_lag(_pattern_population(spark, root)))
 
 
+def truncated_lag_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each lag's share before and after the cut at the horizon, and how much the cut leaves out."""
+    return truncation_effect(D.claims_by_lag(_pattern_population(spark, root)), BOOK)
+
+
 def nonlagged_claims_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Same-month-reported claims per mapped group and report month."""
     return Q.nonlagged_claims_by_month(_prepared(spark, root))

@@ -38,6 +38,13 @@ def valuation_snapshot(claims: DataFrame, valuation_date: dt.date) -> DataFrame:
     return claims.where(F.col("date_knowledge") == date_lit(valuation_date))
 
 
+def month_end_snapshots(claims: DataFrame, cfg: ForecastConfig, snapshots: Iterable[dt.date] | None = None) -> DataFrame:
+    """Claims rows of the given snapshots, or else of the valuation date."""
+    if snapshots is None:
+        return valuation_snapshot(claims, cfg.valuation_date)
+    return claims.where(F.col("date_knowledge").isin([date_lit(d) for d in snapshots]))
+
+
 def filter_peril(df: DataFrame, perils: Iterable[str] | None, column: str = "peril_group") -> DataFrame:
     """Keep rows of the chosen peril groups, compared case-sensitively. With
     ``perils=None`` every non-NULL group is kept."""
@@ -131,13 +138,14 @@ def recode_loss_date(df: DataFrame) -> DataFrame:
     return df.withColumn("loss_date", F.coalesce(F.col("recoded_loss_date"), F.col("date_of_loss")))
 
 
-def add_development_columns(df: DataFrame, valuation_date: dt.date) -> DataFrame:
+def add_development_columns(df: DataFrame, valuation_date: dt.date | None = None) -> DataFrame:
     """Accident month, report month, reporting lag and age, in calendar months.
 
     Lag counts month boundaries from loss to first notice; age from loss to the
-    valuation date. Negative values are kept; a NULL date gives NULL.
+    valuation date, by default each row's own ``date_knowledge``. Negative values
+    are kept; a NULL date gives NULL.
     """
-    v = date_lit(valuation_date)
+    v = F.col("date_knowledge") if valuation_date is None else date_lit(valuation_date)
     return df.withColumns(
         {
             "accident_month": month_start("loss_date"),
@@ -194,13 +202,10 @@ def classified_claims(
     raw peril is not mapped drop out); ``'native'`` takes the claim's own
     ``peril_group``. ``strip`` chooses the override key (see
     ``normalize_claim_number``). ``snapshots`` reads several month-end
-    snapshots in one scan instead of the valuation date's; ages are then
-    measured to ``cfg``'s valuation date and only lags are comparable.
+    snapshots in one scan instead of the valuation date's; ages are
+    measured to each row's own snapshot.
     """
-    if snapshots is None:
-        snap = valuation_snapshot(claims, cfg.valuation_date)
-    else:
-        snap = claims.where(F.col("date_knowledge").isin([date_lit(d) for d in snapshots]))
+    snap = month_end_snapshots(claims, cfg, snapshots)
     if peril_source == "mapped":
         if peril_map is None:
             raise ValueError("the mapped peril source needs the peril map")
@@ -212,7 +217,7 @@ def classified_claims(
     snap = filter_peril(snap, cfg.perils)
     matched = match_cat_overrides(snap, overrides, cfg.padded_sources, strip)
     flagged = flag_catastrophe(matched, cfg.cat_perils)
-    return add_development_columns(recode_loss_date(flagged), cfg.valuation_date)
+    return add_development_columns(recode_loss_date(flagged))
 
 
 def prepare_claims(

@@ -5,76 +5,76 @@ map-side partial aggregation means a peril group holding a third of all claims
 costs no more shuffle than a small one. The windows and joins after that run
 over aggregates whose size is bounded by peril groups × months, not by the
 number of claims.
+
+With ``run=BY_FORECAST_MONTH`` an operator serves many forecasts at once: its
+rows carry a ``forecast_month``, and every sum, window and join keeps them apart.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from typing import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimcast.config import ForecastConfig
-from claimcast.functions import biased_round, date_lit, ratio, round_half_even, shift_months
-from claimcast.operators.claims import filter_months, horizon_column
+from claimcast.functions import biased_round, date_lit, prior_month_end, ratio, round_half_even, shift_months
+from claimcast.operators.claims import within_horizon
 
 SHARE = "percent_report_by_lag_month_select"
 CUMULATIVE = "cumulative_percent_reported_by_lag_month"
+BY_FORECAST_MONTH = ("forecast_month",)
+
+
+def _forecast_month(cfg: ForecastConfig, run: Sequence[str]) -> Column:
+    return F.col("forecast_month") if "forecast_month" in run else date_lit(cfg.forecast_month)
 
 
-def claims_by_lag(claims: DataFrame, by: str = "peril_group") -> DataFrame:
+def _group_total(run: Sequence[str]) -> Column:
+    return F.sum("claim_count").over(Window.partitionBy(*run, "peril_group"))
+
+
+def claims_by_lag(claims: DataFrame, run: Sequence[str] = ()) -> DataFrame:
     """Summed claim count per group and lag, every lag (NULL included) kept."""
-    return claims.groupBy(by, "lag_month").agg(F.sum("claim_count").alias("claim_count"))
+    return claims.groupBy(*run, "peril_group", "lag_month").agg(F.sum("claim_count").alias("claim_count"))
 
 
-def lag_share(counts: DataFrame, by: str = "peril_group") -> DataFrame:
+def lag_share(counts: DataFrame, run: Sequence[str] = ()) -> DataFrame:
     """Each lag's share of all claims of its group, before any horizon cut; the
-    NULL-lag row counts in the total."""
-    total = F.sum("claim_count").over(Window.partitionBy(by))
-    return counts.withColumn("percent_reported_by_lag_month", ratio("claim_count", total))
+    NULL-lag row counts in the total. NULL where the total is zero."""
+    return counts.withColumn("percent_reported_by_lag_month", ratio("claim_count", _group_total(run)))
 
 
-def truncated_lag_share(counts: DataFrame, cfg: ForecastConfig, by: str = "peril_group") -> DataFrame:
+def truncated_lag_share(counts: DataFrame, cfg: ForecastConfig, run: Sequence[str] = ()) -> DataFrame:
     """Shares renormalised over lags within the group's emergence horizon, so
-    the tail past it is taken to be zero (a NULL lag drops out)."""
-    within = counts.where(F.col("lag_month") <= horizon_column(cfg, by))
-    total = F.sum("claim_count").over(Window.partitionBy(by))
-    return within.withColumns({SHARE: ratio("claim_count", total), "_total": total})
+    the tail past it is taken to be zero. Negative lags stay and a NULL lag drops
+    out; NULL where the total is zero."""
+    return within_horizon(counts, cfg, "lag_month").withColumn(SHARE, ratio("claim_count", _group_total(run)))
 
 
-def cumulative_lag_share(shares: DataFrame, by: str = "peril_group") -> DataFrame:
+def cumulative_lag_share(shares: DataFrame, run: Sequence[str] = ()) -> DataFrame:
     """Running share in lag order: the running count divided by the group's
     total, so it ends at exactly 1.0 for the longest lag."""
-    running = Window.partitionBy(by).orderBy("lag_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return shares.withColumn(CUMULATIVE, ratio(F.sum("claim_count").over(running), "_total"))
-
+    running = Window.partitionBy(*run, "peril_group").orderBy("lag_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return shares.withColumn(CUMULATIVE, ratio(F.sum("claim_count").over(running), _group_total(run)))
 
-def pattern_from_counts(counts: DataFrame, by: str = "peril_group", cfg: ForecastConfig | None = None) -> DataFrame:
-    """Share and cumulative share per lag from counts per lag (cut at the
-    horizon first when ``cfg`` is given)."""
-    if cfg is not None:
-        shares = truncated_lag_share(counts, cfg, by)
-    else:
-        total = F.sum("claim_count").over(Window.partitionBy(by))
-        shares = counts.withColumns({SHARE: ratio("claim_count", total), "_total": total})
-    return cumulative_lag_share(shares, by).select(by, "lag_month", SHARE, CUMULATIVE)
 
-
-def reporting_pattern(claims: DataFrame, cfg: ForecastConfig, by: str = "peril_group") -> DataFrame:
+def reporting_pattern(claims: DataFrame, cfg: ForecastConfig, run: Sequence[str] = ()) -> DataFrame:
     """Share of claims first reported at each lag, per group, renormalised over
     lags within the group's emergence horizon (the tail past it is taken as
     zero). Negative lags are kept; a NULL lag is left out.
 
     ``claims`` is a prepared (non-catastrophe) claims population. The horizon
-    cut is applied before the sum, so only lags that count are aggregated.
+    cut is on grouping columns, so the optimizer applies it before the sum.
     """
-    counts = claims_by_lag(claims.where(F.col("lag_month") <= horizon_column(cfg, by)), by)
-    return pattern_from_counts(counts, by)
+    shares = truncated_lag_share(claims_by_lag(claims, run), cfg, run)
+    return cumulative_lag_share(shares, run).select(*run, "peril_group", "lag_month", SHARE, CUMULATIVE)
 
 
-def claims_by_accident_month(claims: DataFrame, cfg: ForecastConfig) -> DataFrame:
+def claims_by_accident_month(claims: DataFrame, cfg: ForecastConfig, run: Sequence[str] = ()) -> DataFrame:
     """Claims reported so far per group and accident month whose age is within
     the horizon (negative ages kept, NULL dropped)."""
-    recent = claims.where(F.col("accident_month_age") <= horizon_column(cfg))
-    return recent.groupBy("peril_group", "accident_month", "accident_month_age").agg(
+    return within_horizon(claims, cfg).groupBy(*run, "peril_group", "accident_month", "accident_month_age").agg(
         F.sum("claim_count").alias("claim_count")
     )
 
@@ -82,21 +82,12 @@ def claims_by_accident_month(claims: DataFrame, cfg: ForecastConfig) -> DataFram
 reported_by_accident_month = claims_by_accident_month
 
 
-def join_pattern_by_age(reported: DataFrame, pattern: DataFrame) -> DataFrame:
+def join_pattern_by_age(reported: DataFrame, pattern: DataFrame, run: Sequence[str] = ()) -> DataFrame:
     """Attach the pattern row whose lag equals the accident month's age; NULL
     where that lag was never seen."""
-    p = pattern.select(
-        F.col("peril_group").alias("_pattern_group"),
-        "lag_month",
-        SHARE,
-        CUMULATIVE,
-    )
-    return reported.join(
-        p,
-        (reported["peril_group"] == p["_pattern_group"])
-        & (reported["accident_month_age"] == p["lag_month"]),
-        "left",
-    ).drop("_pattern_group")
+    by_age = pattern.select(*run, "peril_group", F.col("lag_month").alias("accident_month_age"), "lag_month", SHARE, CUMULATIVE)
+    joined = reported.join(by_age, [*run, "peril_group", "accident_month_age"], "left")
+    return joined.select(*reported.columns, "lag_month", SHARE, CUMULATIVE)
 
 
 def develop_to_ultimate(df: DataFrame) -> DataFrame:
@@ -105,13 +96,14 @@ def develop_to_ultimate(df: DataFrame) -> DataFrame:
     return df.withColumn("ultimate_claim_count", round_half_even(ratio("claim_count", CUMULATIVE)))
 
 
-def ultimate_claim_counts(claims: DataFrame, pattern: DataFrame, cfg: ForecastConfig) -> DataFrame:
+def ultimate_claim_counts(claims: DataFrame, pattern: DataFrame, cfg: ForecastConfig, run: Sequence[str] = ()) -> DataFrame:
     """Ultimate claim count per group and recent accident month."""
-    reported = claims_by_accident_month(claims, cfg)
-    developed = develop_to_ultimate(join_pattern_by_age(reported, pattern))
+    reported = claims_by_accident_month(claims, cfg, run)
+    developed = develop_to_ultimate(join_pattern_by_age(reported, pattern, run))
     return developed.select(
+        *run,
         "peril_group",
-        date_lit(cfg.valuation_date).alias("date_knowledge"),
+        prior_month_end(_forecast_month(cfg, run)).alias("date_knowledge"),
         "accident_month",
         "accident_month_age",
         "claim_count",
@@ -122,20 +114,16 @@ def ultimate_claim_counts(claims: DataFrame, pattern: DataFrame, cfg: ForecastCo
     )
 
 
-def expand_lag_grid(ultimates: DataFrame, pattern: DataFrame) -> DataFrame:
+def expand_lag_grid(ultimates: DataFrame, pattern: DataFrame, run: Sequence[str] = ()) -> DataFrame:
     """Every accident month of a group with every lag of that group's pattern.
 
     An equi-join on the peril group: both sides are aggregates bounded by the
     emergence horizon (accident months within it × lags within it), so the grid
     has at most a few hundred cells per group whatever the claim volume.
     """
-    p = pattern.select(
-        F.col("peril_group").alias("_pattern_group"),
-        F.col("lag_month"),
-        F.col(SHARE).alias("share"),
-    )
-    u = ultimates.select("peril_group", "accident_month", "ultimate_claim_count")
-    return u.join(p, u["peril_group"] == p["_pattern_group"], "inner").drop("_pattern_group")
+    keys = [*run, "peril_group"]
+    lags = pattern.select(*keys, "lag_month", F.col(SHARE).alias("share"))
+    return ultimates.select(*keys, "accident_month", "ultimate_claim_count").join(lags, keys)
 
 
 def allocate_to_report_months(grid: DataFrame, offset: float = 0.6) -> DataFrame:
@@ -149,11 +137,12 @@ def allocate_to_report_months(grid: DataFrame, offset: float = 0.6) -> DataFrame
     )
 
 
-def runoff_cells(ultimates: DataFrame, pattern: DataFrame, cfg: ForecastConfig) -> DataFrame:
+def runoff_cells(ultimates: DataFrame, pattern: DataFrame, cfg: ForecastConfig, run: Sequence[str] = ()) -> DataFrame:
     """Every accident month × lag cell with its report month and rounded count,
     past report months included."""
-    cells = allocate_to_report_months(expand_lag_grid(ultimates, pattern), cfg.rounding_offset)
+    cells = allocate_to_report_months(expand_lag_grid(ultimates, pattern, run), cfg.rounding_offset)
     return cells.select(
+        *run,
         "peril_group",
         "accident_month",
         "lag_month",
@@ -164,23 +153,23 @@ def runoff_cells(ultimates: DataFrame, pattern: DataFrame, cfg: ForecastConfig)
     )
 
 
-def future_cells(ultimates: DataFrame, pattern: DataFrame, cfg: ForecastConfig) -> DataFrame:
+def future_cells(ultimates: DataFrame, pattern: DataFrame, cfg: ForecastConfig, run: Sequence[str] = ()) -> DataFrame:
     """Run-off cells reported in the forecast month or later."""
-    return filter_months(runoff_cells(ultimates, pattern, cfg), "report_month", start=cfg.forecast_month)
+    return runoff_cells(ultimates, pattern, cfg, run).where(F.col("report_month") >= _forecast_month(cfg, run))
 
 
-def runoff_by_report_month(cells: DataFrame) -> DataFrame:
+def runoff_by_report_month(cells: DataFrame, run: Sequence[str] = ()) -> DataFrame:
     """Sum of the rounded cells per group and report month; 0 when every cell
     of the month is NULL."""
-    return cells.groupBy("peril_group", "report_month").agg(
+    return cells.groupBy(*run, "peril_group", "report_month").agg(
         F.coalesce(F.sum("cell"), F.lit(0.0)).alias("claim_count_projection")
     )
 
 
-def runoff_projection(ultimates: DataFrame, pattern: DataFrame, cfg: ForecastConfig) -> DataFrame:
+def runoff_projection(ultimates: DataFrame, pattern: DataFrame, cfg: ForecastConfig, run: Sequence[str] = ()) -> DataFrame:
     """Claims incurred but not yet reported, per group and future report month:
     the sum of the rounded cells, 0 when all cells are NULL."""
-    return runoff_by_report_month(future_cells(ultimates, pattern, cfg))
+    return runoff_by_report_month(future_cells(ultimates, pattern, cfg, run), run)
 
 
 def runoff_by_accident_month(ultimates: DataFrame, pattern: DataFrame, cfg: ForecastConfig) -> DataFrame:
@@ -207,4 +196,3 @@ def reported_claims_triangle(claims: DataFrame) -> DataFrame:
         "cumulative_claim_count",
         F.when(F.col("lag_month").isNotNull(), F.sum("claim_count").over(upto)),
     )
-

@@ -14,7 +14,7 @@ measures.
 from __future__ import annotations
 
 import datetime as dt
-from typing import Iterable
+from typing import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,13 +62,15 @@ def join_expense_loads(ledger: DataFrame, loads: DataFrame) -> DataFrame:
     return ledger.join(loads.select(*LOAD_KEYS, "expense_load_digital"), list(LOAD_KEYS), "left")
 
 
-def join_policy_inception(ledger: DataFrame, policies: DataFrame, policy_groups: DataFrame) -> DataFrame:
-    """Attach ``policy_group_id`` and the group's ``date_first_effective``
-    (NULL when either lookup fails). Policies grow with the book, so this is a
-    shuffle join; adaptive execution splits the partitions of a policy that
-    holds a large share of the ledger."""
+def join_policy_inception(
+    ledger: DataFrame, policies: DataFrame, policy_groups: DataFrame, policy_columns: Sequence[str] = ()
+) -> DataFrame:
+    """Attach ``policy_group_id``, further ``policy_columns`` and the group's
+    ``date_first_effective`` (NULL when either lookup fails). Policies grow with
+    the book, so this is a shuffle join; adaptive execution splits the partitions
+    of a policy that holds a large share of the ledger."""
     groups = policy_groups.select("policy_group_id", "date_first_effective")
-    inception = policies.select("policy_id", "policy_group_id").join(groups, "policy_group_id", "left")
+    inception = policies.select("policy_id", "policy_group_id", *policy_columns).join(groups, "policy_group_id", "left")
     return ledger.join(inception, "policy_id", "left")
 
 
@@ -158,12 +160,12 @@ def net_policy_movement(movements: DataFrame, through: dt.date | None = None) ->
     return rows.groupBy("target_month").agg(F.sum(net_movement_expr()).alias("net_movement"))
 
 
-def policies_in_force(net: DataFrame) -> DataFrame:
+def policies_in_force(net: DataFrame, run: Sequence[str] = ()) -> DataFrame:
     """Running total of net movement in month order. Months without movement
     rows get no row.
 
-    The window has no partition key, so it runs in one task — over one row per
-    month, which stays a few hundred rows whatever the size of the ledger.
+    The window runs in one task for each ``run`` — over one row per month, which
+    stays a few hundred rows whatever the size of the ledger.
     """
-    upto = Window.orderBy("target_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return net.select("target_month", F.sum("net_movement").over(upto).cast("bigint").alias("pif"))
+    upto = Window.partitionBy(*run).orderBy("target_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return net.select(*run, "target_month", F.sum("net_movement").over(upto).cast("bigint").alias("pif"))

@@ -4,11 +4,15 @@ Frequency history aligns three monthly series — same-month claims per peril
 group, earned exposure and policies in force — on the exposure months. Each is
 reduced to one row per month (and group) before any join, so the joins here run
 over a few thousand rows whatever the size of the claims and premium tables.
+
+``run`` names the columns that tell forecasts apart where one plan serves many
+(see ``operators.development``).
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from typing import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,51 +45,52 @@ FORECAST_COLUMNS = (
 )
 
 
-def nonlagged_claims_by_month(claims: DataFrame) -> DataFrame:
+def nonlagged_claims_by_month(claims: DataFrame, run: Sequence[str] = ()) -> DataFrame:
     """Same-month-reported claims per group and report month."""
     return (
         same_month_reports(claims)
-        .groupBy("peril_group", "report_month")
+        .groupBy(*run, "peril_group", "report_month")
         .agg(F.sum("claim_count").alias("claim_count"))
     )
 
 
+def for_every_group(rows: DataFrame, groups: DataFrame, run: Sequence[str] = ()) -> DataFrame:
+    """Every row once per distinct, non-NULL ``peril_group`` of ``groups``.
+
+    The names are gathered once with partial aggregation and exploded; the list
+    holds one entry per group of the peril map, so it stays a few names long
+    whatever the size of the book.
+    """
+    names = F.array_sort(F.collect_set("peril_group")).alias("peril_group")
+    if not run:
+        return rows.withColumn("peril_group", F.explode(groups.agg(names).scalar()))
+    return rows.join(groups.groupBy(*run).agg(names), list(run)).withColumn("peril_group", F.explode("peril_group"))
+
+
 def join_exposure_spine(
-    exposure: DataFrame, groups: DataFrame, nonlagged: DataFrame, pif: DataFrame
+    exposure: DataFrame, groups: DataFrame, nonlagged: DataFrame, pif: DataFrame, run: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per peril group and exposure month, with same-month claims and
-    policies in force matched on the exact month.
+    """One row per peril group of ``groups`` and exposure month, with same-month
+    claims and policies in force matched on the exact month.
 
     ``report_month`` is the claims side's month, so it is NULL for a month
     without same-month claims, whose ``reported_claims`` is 0. PIF is NULL for a
-    month without movement rows (no forward fill).
-
-    Every exposure month is repeated once per peril group by exploding the
-    list of distinct group names in ``groups`` (repeats allowed there), gathered
-    once by a scalar subquery with partial aggregation; the list holds one entry
-    per group of the peril map, so it stays a few names long whatever the size
-    of the book.
+    month without movement rows (no forward fill). Claims and movements of months
+    without exposure drop out.
     """
-    names = groups.where(F.col("peril_group").isNotNull()).agg(F.array_sort(F.collect_set("peril_group")))
-    spine = exposure.withColumn("peril_group", F.explode(names.scalar()))
-    claims = nonlagged.select(
-        F.col("peril_group").alias("_claims_group"),
-        F.col("report_month"),
-        F.col("claim_count").alias("_claims"),
+    claims = nonlagged.select(*run, "peril_group", F.col("report_month").alias("accounting_month"), "report_month", "claim_count")
+    in_force = pif.select(*run, F.col("target_month").alias("accounting_month"), "pif")
+    joined = (
+        for_every_group(exposure, groups, run)
+        .join(claims, [*run, "peril_group", "accounting_month"], "left")
+        .join(in_force, [*run, "accounting_month"], "left")
     )
-    with_claims = spine.join(
-        claims,
-        (spine["peril_group"] == claims["_claims_group"])
-        & (spine["accounting_month"] == claims["report_month"]),
-        "left",
-    )
-    p = pif.select(F.col("target_month").alias("_pif_month"), "pif")
-    joined = with_claims.join(p, with_claims["accounting_month"] == p["_pif_month"], "left")
     return joined.select(
+        *run,
         "peril_group",
         "accounting_month",
         "report_month",
-        F.coalesce(F.col("_claims"), F.lit(0.0)).alias("reported_claims"),
+        F.coalesce("claim_count", F.lit(0.0)).alias("reported_claims"),
         "earned_exposure",
         "pif",
     )
@@ -103,7 +108,7 @@ def add_frequency_ratios(df: DataFrame) -> DataFrame:
 
 
 def frequency_stats(
-    history: DataFrame, experience_start: dt.date, keep_zero_claim_months: bool = False
+    history: DataFrame, experience_start: dt.date, keep_zero_claim_months: bool = False, run: Sequence[str] = ()
 ) -> DataFrame:
     """Unweighted mean and sample standard deviation of both monthly
     frequencies per group, from the experience start on, NULL ratios skipped.
@@ -113,7 +118,7 @@ def frequency_stats(
     """
     month = "accounting_month" if keep_zero_claim_months else "report_month"
     window = filter_months(history, month, start=experience_start)
-    return window.groupBy("peril_group").agg(
+    return window.groupBy(*run, "peril_group").agg(
         F.avg("reported_freq_ee").alias("avg_reported_freq_ee"),
         F.stddev_samp("reported_freq_ee").alias("std_reported_freq_ee"),
         F.avg("reported_freq_pif").alias("avg_reported_freq_pif"),
@@ -121,10 +126,12 @@ def frequency_stats(
     )
 
 
-def attach_frequency_stats(plan: DataFrame, stats: DataFrame) -> DataFrame:
+def attach_frequency_stats(plan: DataFrame, stats: DataFrame, run: Sequence[str] = ()) -> DataFrame:
     """Every plan month for every peril group's statistics. The plan (one row
     per planned month) is gathered once by a scalar subquery and its rows are
-    generated for each group."""
+    generated for each group; with ``run`` each forecast takes its own plan."""
+    if run:
+        return stats.join(plan.select(*run, "report_month", "pif"), list(run))
     months = plan.agg(F.collect_list(F.struct("report_month", "pif")))
     return stats.select("*", F.inline(months.scalar()))
 
@@ -142,27 +149,19 @@ def add_scenario_bands(df: DataFrame) -> DataFrame:
     )
 
 
-def nonlagged_projection(stats: DataFrame, plan: DataFrame) -> DataFrame:
+def nonlagged_projection(stats: DataFrame, plan: DataFrame, run: Sequence[str] = ()) -> DataFrame:
     """Low, mid and high same-month claims for each group and plan month."""
-    return add_scenario_bands(attach_frequency_stats(plan, stats)).select(
-        "peril_group", "report_month", "pif", *FREQUENCY_STATS, *BANDS
+    return add_scenario_bands(attach_frequency_stats(plan, stats, run)).select(
+        *run, "peril_group", "report_month", "pif", *FREQUENCY_STATS, *BANDS
     )
 
 
-def join_runoff(nonlagged: DataFrame, runoff: DataFrame, fill_missing_runoff: bool = False) -> DataFrame:
+def join_runoff(nonlagged: DataFrame, runoff: DataFrame, fill_missing_runoff: bool = False, run: Sequence[str] = ()) -> DataFrame:
     """Attach run-off by group and report month; the plan decides which months
     appear. A month without run-off gets NULL, or 0 with
     ``fill_missing_runoff``."""
-    r = runoff.select(
-        F.col("peril_group").alias("_runoff_group"),
-        F.col("report_month").alias("_runoff_month"),
-        "claim_count_projection",
-    )
-    joined = nonlagged.join(
-        r,
-        (nonlagged["peril_group"] == r["_runoff_group"]) & (nonlagged["report_month"] == r["_runoff_month"]),
-        "left",
-    ).drop("_runoff_group", "_runoff_month")
+    keys = [*run, "peril_group", "report_month"]
+    joined = nonlagged.join(runoff.select(*keys, "claim_count_projection"), keys, "left")
     if fill_missing_runoff:
         joined = joined.withColumn(
             "claim_count_projection", F.coalesce(F.col("claim_count_projection"), F.lit(0.0))
@@ -182,9 +181,9 @@ def add_forecast_totals(df: DataFrame) -> DataFrame:
     )
 
 
-def combine_forecast(nonlagged: DataFrame, runoff: DataFrame, fill_missing_runoff: bool = False) -> DataFrame:
+def combine_forecast(nonlagged: DataFrame, runoff: DataFrame, fill_missing_runoff: bool = False, run: Sequence[str] = ()) -> DataFrame:
     """Total reported claims per group and plan month, with bands."""
-    return add_forecast_totals(join_runoff(nonlagged, runoff, fill_missing_runoff)).select(*FORECAST_COLUMNS)
+    return add_forecast_totals(join_runoff(nonlagged, runoff, fill_missing_runoff, run)).select(*run, *FORECAST_COLUMNS)
 
 
 def book_forecast_totals(forecast: DataFrame) -> DataFrame:

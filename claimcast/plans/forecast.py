@@ -22,10 +22,11 @@ job alongside the pattern, ultimates and run-off.
 
 from __future__ import annotations
 
-import hashlib
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from threading import Lock
+from typing import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,9 +37,10 @@ from claimcast.operators import claims as C
 from claimcast.operators import development as D
 from claimcast.operators import exposure as X
 from claimcast.operators import frequency as Q
+from claimcast.plans.lineage import stage_fingerprints, stages_through
 from claimcast.schemas import STAGES
-from claimcast.session import materialize, new_workspace
-from claimcast.sources.stages import completed_groups, order_for_report, read_stage, write_stage
+from claimcast.session import materialize, scratch
+from claimcast.sources.stages import order_for_report, read_manifest, read_stage, write_stage
 from claimcast.sources.tables import ForecastInputs, selected_as_pattern
 
 SUMMARY_KEYS = (
@@ -51,7 +53,13 @@ SUMMARY_KEYS = (
 )
 
 
-def claims_summary(inputs: ForecastInputs, cfg: ForecastConfig) -> DataFrame:
+def _summed(classified: DataFrame, snapshots: Sequence[dt.date] | None, *keys: str) -> DataFrame:
+    """Of several snapshots, each is named by the month that is forecast from it."""
+    run = [] if snapshots is None else [F.date_add("date_knowledge", 1).alias("forecast_month")]
+    return classified.groupBy(*run, *keys, *SUMMARY_KEYS).agg(F.sum("claim_count").alias("claim_count"))
+
+
+def claims_summary(inputs: ForecastInputs, cfg: ForecastConfig, snapshots: Sequence[dt.date] | None = None) -> DataFrame:
     """Mapped claims of the valuation snapshot reduced to summed counts per
     peril group, accident month, age, report month, lag and catastrophe flag.
 
@@ -59,22 +67,12 @@ def claims_summary(inputs: ForecastInputs, cfg: ForecastConfig) -> DataFrame:
     mapped pattern) is a sum over this table, whose size is bounded by peril
     groups × months² instead of by the number of claims. Catastrophe rows are
     kept so the set of peril groups present at the valuation date survives.
+    ``snapshots`` sums those month ends instead, with a ``forecast_month`` each.
     """
-    classified = C.classified_claims(
-        inputs.claims, inputs.cat_overrides, inputs.peril_map, cfg, strip="leading", peril_source="mapped"
-    )
-    return classified.groupBy(*SUMMARY_KEYS).agg(F.sum("claim_count").alias("claim_count"))
+    classified = C.classified_claims(inputs.claims, inputs.cat_overrides, inputs.peril_map, cfg, "leading", "mapped", snapshots)
+    return _summed(classified, snapshots)
 
 
-# The stages each stage needs, itself included.
-STAGE_NEEDS: dict[str, tuple[str, ...]] = {
-    "pattern": ("pattern",),
-    "ultimates": ("pattern", "ultimates"),
-    "runoff": ("pattern", "ultimates", "runoff"),
-    "frequency": ("frequency",),
-    "forecast": STAGES,
-}
-
 PATTERN_POPULATION = "pattern"
 MODEL_POPULATION = "model"
 
@@ -85,7 +83,7 @@ def shares_model_population(cfg: ForecastConfig) -> bool:
     return cfg.pattern_peril_source == "mapped" and cfg.pattern_strip == "leading"
 
 
-def forecast_claims_summary(inputs: ForecastInputs, cfg: ForecastConfig) -> DataFrame:
+def forecast_claims_summary(inputs: ForecastInputs, cfg: ForecastConfig, snapshots: Sequence[dt.date] | None = None) -> DataFrame:
     """Both claim populations of a forecast from one scan of the valuation
     snapshot and one join with the catastrophe overrides.
 
@@ -100,8 +98,8 @@ def forecast_claims_summary(inputs: ForecastInputs, cfg: ForecastConfig) -> Data
     broadcast) once instead of once per population.
     """
     if shares_model_population(cfg):
-        return claims_summary(inputs, cfg).withColumn("population", F.lit(MODEL_POPULATION))
-    snap = C.valuation_snapshot(inputs.claims, cfg.valuation_date)
+        return claims_summary(inputs, cfg, snapshots).withColumn("population", F.lit(MODEL_POPULATION))
+    snap = C.month_end_snapshots(inputs.claims, cfg, snapshots)
     # The peril map as one row per raw peril with the list of its groups: the
     # model rows fan out over the list (a repeated peril multiplies them, as a
     # join would), while the pattern rows stay one per claim row.
@@ -153,10 +151,13 @@ def forecast_claims_summary(inputs: ForecastInputs, cfg: ForecastConfig) -> Data
         .drop("_p", "_k", "_override_text", "_mapped_groups")
     )
     tagged = C.filter_peril(tagged, cfg.perils)
-    classified = C.add_development_columns(
-        C.recode_loss_date(C.flag_catastrophe(tagged, cfg.cat_perils)), cfg.valuation_date
-    )
-    return classified.groupBy("population", *SUMMARY_KEYS).agg(F.sum("claim_count").alias("claim_count"))
+    classified = C.add_development_columns(C.recode_loss_date(C.flag_catastrophe(tagged, cfg.cat_perils)))
+    return _summed(classified, snapshots, "population")
+
+
+def fitted_population(cfg: ForecastConfig) -> str:
+    """The population of the summary that the pattern is fitted on."""
+    return MODEL_POPULATION if shares_model_population(cfg) else PATTERN_POPULATION
 
 
 def population(summary: DataFrame, name: str) -> DataFrame:
@@ -202,9 +203,9 @@ def frequency_history(inputs: ForecastInputs, cfg: ForecastConfig, summary: Data
     return Q.add_frequency_ratios(spine)
 
 
-def final_forecast(history: DataFrame, plan: DataFrame, runoff: DataFrame, cfg: ForecastConfig) -> DataFrame:
-    stats = Q.frequency_stats(history, cfg.experience_start, cfg.keep_zero_claim_months)
-    return Q.combine_forecast(Q.nonlagged_projection(stats, plan), runoff, cfg.fill_missing_runoff)
+def final_forecast(history: DataFrame, plan: DataFrame, runoff: DataFrame, cfg: ForecastConfig, run: Sequence[str] = ()) -> DataFrame:
+    stats = Q.frequency_stats(history, cfg.experience_start, cfg.keep_zero_claim_months, run)
+    return Q.combine_forecast(Q.nonlagged_projection(stats, plan, run), runoff, cfg.fill_missing_runoff, run)
 
 
 def late_future_accident_reports(forecast: DataFrame, pattern: DataFrame) -> DataFrame:
@@ -253,45 +254,28 @@ class _StageRunner:
     """Computes, writes and reads back stages for one run, optionally reusing
     stages already in the store."""
 
-    def __init__(self, spark: SparkSession, cfg: ForecastConfig, stage_root: str, resume: bool):
-        self.spark = spark
-        self.cfg = cfg
-        self.root = stage_root.rstrip("/")
-        self.resume = resume
+    def __init__(self, spark: SparkSession, cfg: ForecastConfig, stage_root: str, fingerprints: dict[str, str], resume: bool):
+        self.spark, self.cfg, self.root = spark, cfg, stage_root.rstrip("/")
+        self.fingerprints, self.resume = fingerprints, resume
         self.computed: dict[str, bool] = {}
 
-    def read(self, stage: str) -> DataFrame:
-        return read_stage(self.spark, self.root, stage, self.cfg.forecast_date, self.cfg.perils)
-
-    def run(self, stage: str, build, given: str = "") -> DataFrame:
-        """Write ``build()`` for the groups still missing, then read back.
-
-        A stored group counts only if it was written with the same settings and
-        the same ``given`` pattern. A star marks a run over every group: after it,
-        groups that are not stored have no result.
-        """
-        same = hashlib.sha256(f"{replace(self.cfg, perils=None)!r} {given}".encode()).hexdigest()[:16]
-        stored, perils = completed_groups(self.spark, self.root, stage, self.cfg.forecast_date), self.cfg.perils
-        current = {g for g, s in stored.items() if s.rstrip("*") == same} if self.resume else set()
-        everything = len(current) == len(stored) and f"{same}*" in stored.values()
-        if current and (everything or (perils is not None and set(perils) <= current)):
-            self.computed[stage] = False
-            return self.read(stage)
-        df = build()
-        if current:
-            df = df.where(~F.col("peril_group").isin(list(current)))
-        covered = set(stored if perils is None else perils) - current
-        write_stage(df, self.root, stage, self.cfg.forecast_date, covered, same + ("*" if perils is None else ""))
-        self.computed[stage] = True
-        return self.read(stage)
+    def run(self, stage: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Write ``build()`` for the groups that are not stored under this run's fingerprint, then read back."""
+        where, perils, fingerprint = (self.root, stage, self.cfg.forecast_date), self.cfg.perils, self.fingerprints[stage]
+        stored = read_manifest(self.spark, *where) if self.resume else None
+        self.computed[stage] = stored is None or not stored.covers(perils, fingerprint)
+        if self.computed[stage]:
+            kept = stored.current(fingerprint) if stored else set()
+            write_stage(build(), *where, perils, fingerprint, kept if perils is None else kept & set(perils))
+        return read_stage(self.spark, *where, perils)
 
 
 class _ClaimPopulations:
     """The claims summaries that the wanted stages use, built when the first of
     them needs one, in one scan and one override join, and written once."""
 
-    def __init__(self, spark: SparkSession, inputs: ForecastInputs, cfg: ForecastConfig, names: set[str]):
-        self.spark, self.inputs, self.cfg, self.names = spark, inputs, cfg, names
+    def __init__(self, inputs: ForecastInputs, cfg: ForecastConfig, names: set[str], folder: str):
+        self.inputs, self.cfg, self.names, self.folder = inputs, cfg, names, folder
         self.built: DataFrame | None = None
         self.lock = Lock()
 
@@ -303,14 +287,13 @@ class _ClaimPopulations:
             rows = C.classified_claims(
                 t.claims, t.cat_overrides, t.peril_map, cfg, cfg.pattern_strip, cfg.pattern_peril_source
             )
-            counts = rows.groupBy(*SUMMARY_KEYS).agg(F.sum("claim_count").alias("claim_count"))
-            return counts.withColumn("population", F.lit(PATTERN_POPULATION))
+            return _summed(rows, None).withColumn("population", F.lit(PATTERN_POPULATION))
         return forecast_claims_summary(self.inputs, self.cfg)
 
     def get(self, name: str) -> DataFrame:
         with self.lock:
             if self.built is None:
-                self.built = materialize(self._build(), f"{new_workspace(self.spark, 'claims-summary')}/rows")
+                self.built = materialize(self._build(), self.folder)
         return population(self.built, name)
 
 
@@ -326,68 +309,45 @@ def forecast_claim_counts(
     """Run the whole model for ``cfg.forecast_date`` and every peril group (or
     ``cfg.perils``), writing the five stages under ``stage_root``.
 
-    With ``resume=True`` stages already written for the date and a peril group
-    with the same settings and pattern are reused and only missing ones are computed; a rerun without it replaces
-    this date's stages for the groups it computes and leaves other dates and
-    groups alone. ``pattern`` replaces the fitted pattern (for example a
+    With ``resume=True`` a stage is reused for the groups that are stored with the
+    same inputs and settings (see ``plans.lineage``), and only the rest is
+    computed, so the result is always that of a fresh run. A rerun without it
+    replaces this date's stages for the groups it computes and leaves other dates
+    and groups alone. ``pattern`` replaces the fitted pattern (for example a
     hand-picked one); it is used as given and the pattern stage is not written.
     ``through`` names the last stage wanted: only it and the stages it
     depends on run (the frequency history depends on none of the development
     stages).
     """
-    if through not in STAGES:
-        raise ValueError(f"through must be one of {STAGES}")
-    wanted = set(STAGE_NEEDS[through])
-    fits = "pattern" in wanted and pattern is None
-    fit_on = MODEL_POPULATION if shares_model_population(cfg) else PATTERN_POPULATION
-    names = ({fit_on} if fits else set()) | ({MODEL_POPULATION} if wanted & {"ultimates", "frequency"} else set())
-    needed = ["claims", "cat_overrides"]
-    if MODEL_POPULATION in names or cfg.pattern_peril_source == "mapped":
-        needed.append("peril_map")
-    if "frequency" in wanted:
-        needed += ["premiums", "expense_loads", "policy_movements"]
-    if "forecast" in wanted:
-        needed.append("plan")
-    missing = [name for name in needed if getattr(inputs, name) is None]
-    if missing:
-        raise ValueError(f"forecast through {through!r} needs input tables {missing}")
-    runner = _StageRunner(spark, cfg, stage_root, resume)
-    claims = _ClaimPopulations(spark, inputs, cfg, names)
+    wanted = stages_through(through, cfg)
+    runner = _StageRunner(spark, cfg, stage_root, stage_fingerprints(inputs, cfg, wanted, pattern), resume)
+    fit_on = fitted_population(cfg)
+    names = {fit_on} if "pattern" in wanted and pattern is None else set()
+    if "ultimates" in wanted or "frequency" in wanted:
+        names.add(MODEL_POPULATION)
     out: dict[str, DataFrame] = {}
-    given = ""
-    if pattern is not None:
-        # Order-free digest of the given pattern, a table of groups × lags.
-        hashes = pattern.select(F.xxhash64(*pattern.columns).cast("decimal(38,0)").alias("h"))
-        given = str(hashes.agg(F.sum("h"), F.count("*")).first())
 
     # The frequency history (a scan of the premium ledger) runs as a concurrent
     # Spark job alongside the pattern, ultimates and run-off.
-    with ThreadPoolExecutor(max_workers=1) as pool:
+    with scratch(spark, "claims-summary") as folder, ThreadPoolExecutor(max_workers=1) as pool:
+        claims = _ClaimPopulations(inputs, cfg, names, folder)
         history_job = None
         if "frequency" in wanted:
-            history_job = pool.submit(
-                lambda: runner.run("frequency", lambda: frequency_history(inputs, cfg, claims.get(MODEL_POPULATION)))
-            )
+            history_job = pool.submit(runner.run, "frequency", lambda: frequency_history(inputs, cfg, claims.get(MODEL_POPULATION)))
         if pattern is not None:
             out["pattern"] = C.filter_peril(pattern, cfg.perils)
         elif "pattern" in wanted:
             out["pattern"] = runner.run("pattern", lambda: D.reporting_pattern(non_cat(claims.get(fit_on)), cfg))
         if "ultimates" in wanted:
             out["ultimates"] = runner.run(
-                "ultimates",
-                lambda: D.ultimate_claim_counts(non_cat(claims.get(MODEL_POPULATION)), out["pattern"], cfg),
-                given,
+                "ultimates", lambda: D.ultimate_claim_counts(non_cat(claims.get(MODEL_POPULATION)), out["pattern"], cfg)
             )
         if "runoff" in wanted:
-            out["runoff"] = runner.run(
-                "runoff", lambda: D.runoff_projection(out["ultimates"], out["pattern"], cfg), given
-            )
+            out["runoff"] = runner.run("runoff", lambda: D.runoff_projection(out["ultimates"], out["pattern"], cfg))
         if history_job is not None:
             out["frequency"] = history_job.result()
     if "forecast" in wanted:
-        out["forecast"] = runner.run(
-            "forecast", lambda: final_forecast(out["frequency"], inputs.plan, out["runoff"], cfg), given
-        )
+        out["forecast"] = runner.run("forecast", lambda: final_forecast(out["frequency"], inputs.plan, out["runoff"], cfg))
     return ForecastRun(stages=out, stage_root=runner.root, computed=runner.computed)
 
 

@@ -10,14 +10,15 @@ from __future__ import annotations
 import datetime as dt
 from typing import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimcast.config import ForecastConfig, valuation_date_of
-from claimcast.functions import date_lit, emergence_horizon, month_diff
+from claimcast.functions import date_lit, emergence_horizon
 from claimcast.operators import claims as C
 from claimcast.operators import development as D
 from claimcast.operators.grid import expand_axis
+from claimcast.plans.replay import replay_forecasts
 from claimcast.sources.tables import ForecastInputs
 
 
@@ -63,22 +64,7 @@ def reporting_pattern_by_snapshot(
         peril_source=cfg.pattern_peril_source,
         snapshots=snapshots,
     )
-    horizon = emergence_horizon("peril_group", cfg.horizon_map, cfg.default_horizon)
-    counts = (
-        C.exclude_catastrophes(classified)
-        .where(F.col("lag_month") <= horizon)
-        .groupBy("date_knowledge", "peril_group", "lag_month")
-        .agg(F.sum("claim_count").alias("claim_count"))
-        .withColumn("_run", F.struct("date_knowledge", "peril_group"))
-    )
-    pattern = D.pattern_from_counts(counts, by="_run")
-    return pattern.select(
-        F.col("_run.date_knowledge").alias("date_knowledge"),
-        F.col("_run.peril_group").alias("peril_group"),
-        "lag_month",
-        D.SHARE,
-        D.CUMULATIVE,
-    )
+    return D.reporting_pattern(C.exclude_catastrophes(classified), cfg, ("date_knowledge",))
 
 
 def ultimates_by_snapshot(
@@ -91,34 +77,7 @@ def ultimates_by_snapshot(
     Ages are measured to each row's own snapshot date. All snapshots are read in
     one scan of the claims table and developed with one join.
     """
-    snapshots = sorted({valuation_date_of(d) for d in forecast_dates})
-    pattern = reporting_pattern_by_snapshot(inputs, cfg, forecast_dates)
-    mapped = C.exclude_catastrophes(
-        C.classified_claims(
-            inputs.claims, inputs.cat_overrides, inputs.peril_map, cfg, strip="leading", peril_source="mapped",
-            snapshots=snapshots,
-        )
-    ).withColumn("accident_month_age", month_diff("date_knowledge", "loss_date"))
-    horizon = emergence_horizon("peril_group", cfg.horizon_map, cfg.default_horizon)
-    reported = (
-        mapped.where(F.col("accident_month_age") <= horizon)
-        .groupBy("date_knowledge", "peril_group", "accident_month", "accident_month_age")
-        .agg(F.sum("claim_count").alias("claim_count"))
-    )
-    p = pattern.select(
-        F.col("date_knowledge").alias("_p_date"),
-        F.col("peril_group").alias("_p_group"),
-        F.col("lag_month").alias("_p_lag"),
-        D.CUMULATIVE,
-    )
-    joined = reported.join(
-        p,
-        (reported["date_knowledge"] == p["_p_date"])
-        & (reported["peril_group"] == p["_p_group"])
-        & (reported["accident_month_age"] == p["_p_lag"]),
-        "left",
-    )
-    return D.develop_to_ultimate(joined).select(
+    return replay_forecasts(inputs, cfg, forecast_dates).ultimates.select(
         "date_knowledge",
         "peril_group",
         "accident_month",
@@ -129,6 +88,15 @@ def ultimates_by_snapshot(
     )
 
 
+def truncation_effect(counts: DataFrame, cfg: ForecastConfig) -> DataFrame:
+    """Each lag within the horizon with its share of all claims and its share once
+    the tail is cut off. ``share_cut_off`` is the part of the group's claims that
+    the pattern ignores: those past the horizon and those without a lag."""
+    shares = D.truncated_lag_share(D.lag_share(counts), cfg)
+    kept = F.sum("percent_reported_by_lag_month").over(Window.partitionBy("peril_group"))
+    return shares.withColumn("share_cut_off", F.round(1 - kept, 12))
+
+
 def mature_reporting_pattern(inputs: ForecastInputs, cfg: ForecastConfig) -> DataFrame:
     """The reporting pattern fitted only on accident months old enough to have
     seen every lag up to the horizon (age at least H at the valuation date),
@@ -154,14 +122,11 @@ def mature_reporting_pattern(inputs: ForecastInputs, cfg: ForecastConfig) -> Dat
 def pattern_drift(by_snapshot: DataFrame, prior: dt.date | str, latest: dt.date | str) -> DataFrame:
     """Cumulative share per peril group and lag at two snapshots, and the
     change between them (NULL where either side is absent)."""
-
-    def side(day: dt.date | str, name: str) -> DataFrame:
-        return by_snapshot.where(F.col("date_knowledge") == date_lit(day)).select(
-            "peril_group", "lag_month", F.col(D.CUMULATIVE).alias(name)
-        )
-
-    joined = side(prior, "cumulative_prior").join(
-        side(latest, "cumulative_latest"), ["peril_group", "lag_month"], "full_outer"
+    sides = {"cumulative_prior": date_lit(prior), "cumulative_latest": date_lit(latest)}
+    joined = (
+        by_snapshot.where(F.col("date_knowledge").isin(*sides.values()))
+        .groupBy("peril_group", "lag_month")
+        .agg(*[F.max(F.when(F.col("date_knowledge") == day, F.col(D.CUMULATIVE))).alias(name) for name, day in sides.items()])
     )
     return joined.withColumn("change", F.col("cumulative_latest") - F.col("cumulative_prior"))
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimcast.config import ForecastConfig
-from claimcast.functions import date_lit
-from claimcast.operators.frequency import frequency_stats
+from claimcast.functions import date_lit, month_diff
+from claimcast.operators.frequency import TOTALS, frequency_stats
 from claimcast.plans.forecast import ForecastRun
 from claimcast.sources.tables import ForecastInputs
 
@@ -23,23 +23,53 @@ def as_known_then(inputs: ForecastInputs, plans: DataFrame, cfg: ForecastConfig)
     return replace(inputs, plan=plan, policy_movements=inputs.policy_movements.where(F.col("posted_at") < month))
 
 
+def _against(actual: Column) -> tuple[Column, Column]:
+    """A forecast row's error and whether its band holds ``actual``; NULL where a projection they use is."""
+    low, mid, high = map(F.col, TOTALS)
+    return mid - actual, F.when(low.isNotNull() & high.isNotNull(), actual.between(low, high))
+
+
 def forecast_vs_actual(forecast: DataFrame, reported: DataFrame, through: dt.date) -> DataFrame:
     """Each forecast month up to ``through`` beside the claims of the prepared rows ``reported`` in it, whatever their lag.
     Months without claims count 0; ``error`` and ``within_band`` are NULL where a projection they use is."""
-    low, mid, high = (f"claim_count_projection_{band}" for band in ("low", "mid", "high"))
     actual = reported.groupBy("peril_group", "report_month").agg(F.sum("claim_count").alias("_actual"))
     rows = forecast.where(F.col("report_month") <= date_lit(through)).join(actual, ["peril_group", "report_month"], "left")
     count = F.coalesce("_actual", F.lit(0.0))
-    known = F.col(low).isNotNull() & F.col(high).isNotNull()
+    error, within_band = _against(count)
     return rows.select(
+        "peril_group", "report_month", *TOTALS, count.alias("actual_claim_count"), error.alias("error"), within_band.alias("within_band")
+    )
+
+
+def forecast_accuracy(forecasts: DataFrame, reported: DataFrame, through: dt.date) -> DataFrame:
+    """How far the ``forecasts`` of many months missed, per peril group and months ahead (0 for the forecast month itself).
+
+    Every forecast row up to ``through`` weighs the same. ``forecasts`` counts those with an error (mid less reported), and
+    ``share_within_band`` is over those with a band. ``mean_runoff_error`` sets run-off alone against the claims from accidents before the
+    forecast month, which is what it predicts. A mean over no rows is NULL.
+    """
+    keys = ["peril_group", "report_month"]
+    by_accident = reported.groupBy(*keys, "accident_month").agg(F.sum("claim_count").alias("claim_count"))
+    actual = by_accident.groupBy(*keys).agg(
+        F.sum("claim_count").alias("actual"), F.collect_list(F.struct("accident_month", "claim_count")).alias("accidents")
+    )
+    rows = forecasts.where(F.col("report_month") <= date_lit(through)).join(actual, keys, "left")
+    earlier = F.filter("accidents", lambda a: (a["accident_month"] < F.col("forecast_month")) & a["claim_count"].isNotNull())
+    past = F.coalesce(F.aggregate(earlier, F.lit(0.0), lambda total, a: total + a["claim_count"]), F.lit(0.0))
+    error, within_band = _against(F.coalesce("actual", F.lit(0.0)))
+    judged = rows.select(
         "peril_group",
-        "report_month",
-        low,
-        mid,
-        high,
-        count.alias("actual_claim_count"),
-        (F.col(mid) - count).alias("error"),
-        F.when(known, count.between(F.col(low), F.col(high))).alias("within_band"),
+        month_diff("report_month", "forecast_month").alias("months_ahead"),
+        error.alias("error"),
+        within_band.cast("double").alias("within_band"),
+        (F.col("claim_count_projection") - past).alias("runoff_error"),
+    )
+    return judged.groupBy("peril_group", "months_ahead").agg(
+        F.count("error").alias("forecasts"),
+        F.avg("error").alias("mean_error"),
+        F.avg(F.abs("error")).alias("mean_absolute_error"),
+        F.avg("within_band").alias("share_within_band"),
+        F.avg("runoff_error").alias("mean_runoff_error"),
     )
 
 

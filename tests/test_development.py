@@ -31,7 +31,7 @@ def saved_inputs(spark):
         [("Water", month(-age), age, float(n)) for age, n in enumerate(SAVED_REPORTED)],
         "peril_group string, accident_month date, accident_month_age int, claim_count double",
     )
-    return D.pattern_from_counts(counts), reported
+    return D.reporting_pattern(counts, CFG), reported
 
 
 def test_saved_run_ultimates_and_runoff_match_exactly(spark):
