@@ -19,6 +19,8 @@ TABLES = (
     "policy_movements",
     "finance_plan",
     "selected_pattern",
+    "claims_archive",
+    "finance_plan_archive",
 )
 
 

@@ -3,12 +3,12 @@ on the copy with nulls, repeated rows and repeated keys."""
 
 import math
 import os
+from importlib import import_module
 
 import pytest
 from pyspark.sql import functions as F
 
-from claimcast.jobs import claims, model, premiums, reports, streams
-from claimcast.jobs.oracle_sql import ORACLE_SQL
+from claimcast.jobs import claims, model, premiums, reports, reviews, streams, studies
 from compare import diff, duckdb_connection
 
 JOBS = {
@@ -29,6 +29,7 @@ JOBS = {
     "same_month_reports": claims.same_month_reports,
     "claims_by_lag": claims.claims_by_lag,
     "lag_share": claims.lag_share,
+    "truncated_lag_share": claims.truncated_lag_share,
     "nonlagged_claims_by_month": claims.nonlagged_claims_by_month,
     "quarantine_invalid_claims": claims.quarantine_invalid_claims,
     "fit_reporting_pattern": model.fit_reporting_pattern,
@@ -78,25 +79,38 @@ JOBS = {
     "claim_snapshot_restatements": reports.claim_snapshot_restatements,
     "premium_restatement_by_month": reports.premium_restatement_by_month,
     "late_movement_postings": reports.late_movement_postings,
+    "replayable_forecast_months": reviews.replayable_forecast_months,
+    "replayed_forecasts": reviews.replayed_forecasts,
+    "forecast_accuracy_by_months_ahead": reviews.forecast_accuracy_by_months_ahead,
+    "forecast_vs_actual_by_month": reviews.forecast_vs_actual_by_month,
+    "accident_frequency_seasonality": studies.accident_frequency_seasonality,
+    "claim_frequency_by_policy_segment": studies.claim_frequency_by_policy_segment,
+    "claim_count_rollforward": studies.claim_count_rollforward,
+    "reconcile_policies_in_force": studies.reconcile_policies_in_force,
     "stream_claims_by_lag": streams.stream_claims_by_lag,
     "stream_monthly_premium_measures": streams.stream_monthly_premium_measures,
     "stream_policies_in_force": streams.stream_policies_in_force,
 }
 
-CHECKED = sorted(name for name in JOBS if name in ORACLE_SQL)
 SCALES = ("sf0.001", "odd")
 
 
+def statement(name):
+    """A job's SQL, from the module named like its own. A stream has that of its batch job."""
+    name = name.removeprefix("stream_")
+    return getattr(import_module(JOBS[name].__module__.replace(".jobs.", ".jobs.sql.")), f"{name.upper()}_SQL")
+
+
 @pytest.fixture(scope="module")
 def connections(data_dir):
     return {scale: duckdb_connection(os.path.join(data_dir, scale)) for scale in SCALES}
 
 
 @pytest.mark.parametrize("scale", SCALES)
-@pytest.mark.parametrize("name", CHECKED)
+@pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_sql(spark, data_dir, connections, name, scale):
     root = os.path.join(data_dir, scale)
-    assert diff(JOBS[name](spark, root), connections[scale], ORACLE_SQL[name]) == ""
+    assert diff(JOBS[name](spark, root), connections[scale], statement(name)) == ""
 
 
 @pytest.mark.parametrize("scale", ("sf0.01", "odd"))
