@@ -4,15 +4,20 @@ Every document gets a vector of transformed statistics: length, mean word length
 phrases. What is usual differs by language and source, so each such group has its own centre and covariance, estimated
 by minimum covariance determinant: find the three quarters of a group that lie closest together, and measure everyone from there.
 Junk can then not shift the yardstick it is measured with. The estimate starts from two points and moves by concentration steps:
-measure all, keep the closest three quarters, estimate anew. The start that ends in the smaller determinant counts.
+measure all, keep the closest three quarters, estimate anew, until no determinant falls any more. The start that ends in the
+smaller determinant counts.
+
+A handful of documents cannot fix a covariance, so every group's estimate also takes in ``PRIOR_DOCS`` documents' worth of its
+language's. That decides for a tiny source and vanishes for a large one, with no threshold between, and languages never mix.
 
 A step is two small aggregations over the statistics; texts are read once. The closest share is found on a histogram
-of distances, so no group, however large, is ever sorted or gathered in one task.
+of distances, and estimates are written before they are joined back, so no group's rows are ever sorted or gathered in one task.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,11 +38,14 @@ FEATURES = {
     "repeated_words": ("n_repeat_words / n_words", 0.1),
 }
 CORE_SHARE = 0.75
-STEPS = 6
-MIN_GROUP = 100
+PRIOR_DOCS = 50
+#: A step that shrinks no group's volume by this share is the last.
+TOLERANCE = 0.005
 BINS_A_DOUBLING = 64
 #: Of the squared distance of a normal vector with five parts: its median, and what one in a hundred thousand exceeds.
 MEDIAN_DISTANCE, MAX_DISTANCE = 4.351, 30.86
+GROUP = ["language", "group"]
+BY = [*GROUP, "start"]
 
 
 def text_statistics(docs: DataFrame, text_column: str = "text") -> DataFrame:
@@ -45,13 +53,15 @@ def text_statistics(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
     n_words, word_chars (characters in words), n_symbols, n_dup_lines (lines with a word that equal an earlier line) and
     n_repeat_words (words that lie in a three-word window found twice or more in the text). Zero for null and empty texts.
+    Columns that have one of these names already are replaced.
     """
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
-    others = [F.col(c) for c in docs.columns if c != text_column]
+    kept = ["n_words", "word_chars", "n_symbols", "n_dup_lines"]
+    passed_on = [c for c in docs.columns if c not in (text_column, *kept, "n_repeat_words")]
     words = F.array_remove(F.split(text, SEPARATORS), "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     split = docs.select(
-        *others,
+        F.struct(*(docs[f"`{c}`"] for c in passed_on)).alias("others"),
         (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
         lines.alias("_lines"),
         words.alias("_words"),
@@ -62,7 +72,7 @@ def text_statistics(docs: DataFrame, text_column: str = "text") -> DataFrame:
         lambda window, at: F.struct(F.xxhash64(window).alias("hash"), at.alias("at")),
     )
     found = split.select(
-        *others,
+        "others",
         "n_symbols",
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
@@ -76,25 +86,28 @@ def text_statistics(docs: DataFrame, text_column: str = "text") -> DataFrame:
     covered = F.expr(
         "aggregate(zip_with(_places, slice(_places, 2, size(_places)), (a, b) -> least(3, coalesce(b - a, 3))), 0L, (n, x) -> n + x)"
     )
-    kept = ["n_words", "word_chars", "n_symbols", "n_dup_lines"]
-    return places.select(*others, *kept, F.coalesce(covered, F.lit(0)).alias("n_repeat_words"))
+    return places.select("others.*", *kept, F.coalesce(covered, F.lit(0)).alias("n_repeat_words"))
 
 
-def _estimates(rows: DataFrame, by: list[str]) -> DataFrame:
-    """Mean and Cholesky factor of the covariance of the features per group. The spread floors are added to the diagonal."""
+def _estimates(rows: DataFrame, weight: Column) -> DataFrame:
+    """Mean and Cholesky factor of the covariance of the features per group and start, from the rows by their ``weight`` and
+    ``PRIOR_DOCS`` of the language's average. The spread floors are added to the diagonal."""
     names = list(FEATURES)
     pairs = [(a, b) for i, a in enumerate(names) for b in names[: i + 1]]
-    sums = rows.groupBy(*by).agg(
-        *(F.avg(a).alias(f"mean_{a}") for a in names), *(F.covar_pop(a, b).alias(f"cov_{a}_{b}") for a, b in pairs)
+    moments = {f"mean_{a}": F.col(a) for a in names} | {f"product_{a}_{b}": F.col(a) * F.col(b) for a, b in pairs}
+    totals = [F.sum(name).alias(f"all_{name}") for name in ("n", *moments)]
+    own = rows.groupBy(*BY).agg(F.sum(weight).alias("n"), *(F.sum(weight * m).alias(name) for name, m in moments.items()))
+    sums = own.join(own.groupBy("language", "start").agg(*totals), ["language", "start"]).select(
+        *BY, *(F.expr(f"({m} + {PRIOR_DOCS} * all_{m} / all_n) / (n + {PRIOR_DOCS})").alias(m) for m in moments)
     )
     for i, a in enumerate(names):
         for j, b in enumerate(names[: i + 1]):
-            cell = F.col(f"cov_{a}_{b}") + (FEATURES[a][1] ** 2 if i == j else 0)
+            cell = F.expr(f"product_{a}_{b} - mean_{a} * mean_{b}") + (FEATURES[a][1] ** 2 if i == j else 0)
             cell = reduce(lambda x, k: x - F.col(f"root_{a}_{k}") * F.col(f"root_{b}_{k}"), names[:j], cell)
             sums = sums.withColumn(f"root_{a}_{b}", F.sqrt(cell) if i == j else cell / F.col(f"root_{b}_{b}"))
     volume = reduce(lambda x, y: x + y, (F.log(f"root_{a}_{a}") for a in names))
     roots = [f"root_{a}_{b}" for a, b in pairs]
-    return sums.select(*by, *(f"mean_{a}" for a in names), *roots, volume.alias("volume"))
+    return sums.select(*BY, *(f"mean_{a}" for a in names), *roots, volume.alias("volume"))
 
 
 def _distance() -> Column:
@@ -107,40 +120,45 @@ def _distance() -> Column:
 
 
 def _closest(measured: DataFrame, by: list[str], share: float) -> DataFrame:
-    """Per group, the upper end of the histogram bin that completes the closest ``share`` of its rows."""
+    """Per group, the upper end of the histogram bin that completes the closest ``share`` of its ``n`` rows."""
     nearer = Window.partitionBy(*by).orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
     bins = measured.groupBy(*by, "bin").agg(F.count("*").alias("n"))
     bins = bins.withColumn("so_far", F.sum("n").over(nearer)).withColumn("all", F.sum("n").over(Window.partitionBy(*by)))
-    return bins.where(F.col("so_far") >= share * F.col("all")).groupBy(*by).agg(F.min("bin").alias("last_bin"))
+    return bins.where(F.col("so_far") >= share * F.col("all")).groupBy(*by).agg(F.min("bin").alias("last_bin"), F.max("all").alias("n"))
 
 
-def robust_distances(rows: DataFrame, group_column: str, folder: str) -> DataFrame:
-    """``rows`` with ``distance``: the squared Mahalanobis distance from the core of the row's group, scaled down where
-    the core is so tight that the median exceeds that of normal data. ``rows`` has the columns of ``FEATURES``; ``folder`` takes the steps' results."""
+def _measured(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     binned = F.floor(F.log2(F.col("distance") + 2**-20) * BINS_A_DOUBLING)
-    features = rows.select(group_column, *FEATURES)
-    middle = features.groupBy(group_column).agg(
-        *(F.percentile_approx(a, F.array(F.lit(0.2), F.lit(0.8)), 1000).alias(f"range_{a}") for a in FEATURES)
-    )
-    central = reduce(
-        lambda x, y: x & y, (F.col(a).between(F.col(f"range_{a}")[0], F.col(f"range_{a}")[1]) for a in FEATURES)
-    )
-    starts = features.join(middle, group_column).withColumn("start", F.explode(F.when(central, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))))
-    by = [group_column, "start"]
-    found = materialize(_estimates(starts, by), f"{folder}/0")
-    for step in range(1, STEPS + 1):
-        measured = features.join(found, group_column).withColumn("distance", _distance()).withColumn("bin", binned)
-        measured = measured.select(*by, *FEATURES, "bin")
-        core = measured.join(_closest(measured, by, CORE_SHARE), by).where("bin <= last_bin")
-        found = materialize(_estimates(core, by), f"{folder}/{step}")
-    best = Window.partitionBy(group_column).orderBy("volume", "start")
-    found = found.withColumn("nth", F.row_number().over(best)).where("nth = 1").drop("nth", "start", "volume")
-    measured = rows.join(found, group_column).withColumn("distance", _distance()).withColumn("bin", binned)
-    half = _closest(measured, [group_column], 0.5).select(
-        group_column, F.pow(F.lit(2.0), (F.col("last_bin") + 1) / BINS_A_DOUBLING).alias("median")
-    )
-    scaled = measured.join(half, group_column).withColumn("distance", F.col("distance") * F.least(F.lit(1.0), MEDIAN_DISTANCE / F.col("median")))
-    return scaled.select(*rows.columns, "distance")
+    return rows.join(estimates, GROUP).withColumn("distance", _distance()).withColumn("bin", binned)
+
+
+def robust_distances(rows: DataFrame, folder: str) -> DataFrame:
+    """``rows`` with ``distance``: the squared Mahalanobis distance from the core of the row's group, scaled down where
+    the core is so tight that the median exceeds that of normal data. ``rows`` has language, group and the columns of
+    ``FEATURES``; ``folder`` takes the steps' results."""
+    features = rows.select(*GROUP, *FEATURES)
+    middle = features.groupBy(*GROUP).agg(*(F.percentile_approx(a, [0.2, 0.8], 1000).alias(f"range_{a}") for a in FEATURES))
+    central = reduce(lambda x, y: x & y, (F.col(a).between(F.col(f"range_{a}")[0], F.col(f"range_{a}")[1]) for a in FEATURES))
+    starts = features.join(materialize(middle, f"{folder}/ranges"), GROUP).withColumn("start", F.explode(F.lit([0, 1])))
+    # The second start all but ignores rows outside the middle, so it is defined also where no row lies within.
+    found = _estimates(starts, F.when((F.col("start") == 0) | central, 1.0).otherwise(1e-6))
+    found = materialize(found.withColumn("least", F.lit(float("inf"))), f"{folder}/0")
+    for step in count(1):
+        limits = materialize(found.join(_closest(_measured(features, found), BY, CORE_SHARE), BY), f"{folder}/{step}-limits")
+        found = _estimates(_measured(features, limits).where("bin <= last_bin"), F.lit(1.0)).join(limits.select(*BY, "least"), BY)
+        found = found.withColumns({"falling": F.col("volume") < F.col("least") - TOLERANCE, "least": F.least("least", "volume")})
+        found = materialize(found, f"{folder}/{step}")
+        if found.where("falling").isEmpty():
+            break
+    best = Window.partitionBy(*GROUP).orderBy("volume", "start")
+    found = materialize(found.withColumn("nth", F.row_number().over(best)).where("nth = 1"), f"{folder}/best")
+    measured = _measured(features, found)
+    usual = _closest(measured, ["language"], 0.5).select("language", F.col("last_bin").alias("usual_bin"))
+    half = _closest(measured, GROUP, 0.5).join(usual, "language")
+    median = F.pow(F.lit(2.0), F.expr(f"((n * last_bin + {PRIOR_DOCS} * usual_bin) / (n + {PRIOR_DOCS}) + 1) / {BINS_A_DOUBLING}"))
+    found = materialize(found.join(half.select(*GROUP, median.alias("median")), GROUP), f"{folder}/scaled")
+    scale = F.least(F.lit(1.0), MEDIAN_DISTANCE / F.col("median"))
+    return _measured(rows, found).select(*rows.columns, (F.col("distance") * scale).alias("distance"))
 
 
 def quality_verdicts(
@@ -152,19 +170,19 @@ def quality_verdicts(
     """One row per document: its statistics, ``base_failed`` (under 50 words, or over half of them in repeated phrases),
     ``distance`` from its group's core, and ``kept``.
 
-    Only documents that pass the fixed limits enter the estimates and have a distance. Groups of under 100 of them are
-    measured together; null is a group value like any other. Null and empty texts fail the limits. Repeated rows are judged
+    Only documents that pass the fixed limits enter the estimates and have a distance. The first of ``group_columns`` is the
+    language; null is a group value like any other. Null and empty texts fail the limits. Repeated rows are judged
     alike, each by itself, and an empty table gives an empty result. Other columns are ignored.
     """
     folder = new_workspace(docs.sparkSession, "quality")
-    group = F.to_json(F.struct(*(F.col(c).cast("string") for c in group_columns)))
-    named = docs.select(F.col(id_column).alias("doc_id"), group.alias("group"), F.col(text_column).alias("text"))
+    key = lambda columns: F.to_json(F.array(*(F.col(c).cast("string") for c in columns)))
+    named = docs.select(
+        F.col(id_column).alias("doc_id"), key(group_columns[:1]).alias("language"), key(group_columns).alias("group"), F.col(text_column).alias("text")
+    )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     stats = materialize(text_statistics(named).withColumn("base_failed", failed), f"{folder}/statistics")
     passed = stats.where("not base_failed").select("*", *(F.expr(f).alias(name) for name, (f, _) in FEATURES.items()))
-    small = passed.groupBy("group").count().where(F.col("count") < MIN_GROUP).select("group", F.lit(True).alias("small"))
-    passed = passed.join(small, "group", "left").withColumn("group", F.when(F.col("small"), "").otherwise(F.col("group")))
-    judged = robust_distances(passed.drop("small"), "group", folder).drop("group", *FEATURES)
-    rest = stats.where("base_failed").drop("group").withColumn("distance", F.lit(None).cast("double"))
+    judged = robust_distances(passed, folder).drop(*GROUP, *FEATURES)
+    rest = stats.where("base_failed").drop(*GROUP).withColumn("distance", F.lit(None).cast("double"))
     kept = ~F.col("base_failed") & (F.col("distance") <= MAX_DISTANCE)
     return judged.unionByName(rest).withColumn("kept", F.coalesce(kept, F.lit(False)))
