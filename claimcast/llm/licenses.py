@@ -7,6 +7,10 @@ licence of the template with the greatest cosine, 0.6 or more. Equal notices are
 A file without a notice of its own inherits from the licence file in its directory or the nearest directory above, found
 by joining every directory's ancestors with the directories that have one.
 
+Granting a licence wrongly is worse than naming none. Short notices differ in a word or two, so one matches only if it has the
+template's names and versions and no restriction beyond the template's. A licence file or a statement of terms that matches nothing makes the
+licence "unknown", and that is inherited like any other.
+
 Everything is joins and aggregations in Spark's own functions.
 """
 
@@ -20,8 +24,18 @@ from pyspark.sql import functions as F
 from claimcast.session import materialize, new_workspace
 
 MIN_COSINE = 0.6
-LICENSE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying|copyright|notice)[^/]*$"
-NOTICE = r"(?i)licen[cs]|copyright|spdx|permi(t|ssion)|free software"
+UNKNOWN = "unknown"
+#: LICENSE, COPYING.LESSER, licence-mit.txt and the like, but no source file whose name begins so.
+LICENSE_FILE = (
+    r"(^|/)(?i:(un)?licen[cs]e|copying|copyright)((-[A-Za-z0-9-]+|\.[A-Z][A-Z0-9-]+)(\.[0-9]+)*)?(?i:\.(txt|md|markdown|rst|html?))?$"
+)
+NOTICE = r"(?i)licen[cs]|copyright|spdx|permi(t|ssion)|free software|rights reserved|proprietary"
+#: Phrases by which a file states terms of its own.
+OWN_TERMS = r"(?i)all rights reserved|proprietary and confidential|spdx-license-identifier|(licen[cs]ed|released|distributed) under"
+SHORT_NOTICE_TERMS = 20
+#: Words that narrow a licence, and those that, with version numbers, say which licence a short notice means.
+RESTRICTIONS = ("nc", "nd", "sa", "noncommercial", "noderivatives", "noderivs", "sharealike", "affero", "lesser")
+NAMES = ("agpl", "apache", "bsd", "busl", "cc", "cc0", "creative", "elastic", "gnu", "gpl", "isc", "lgpl", "mit", "mozilla", "mpl", "sspl")
 BREAKS = r"\n|(?<=[.;:])\s+"
 COMMENT = r'''/\*[\s\S]*?\*/|<!--[\s\S]*?-->|"""[\s\S]*?"""|(?:(?m:^)[ \t]*(?:#|//|--|;|%).*(?:\r?\n|\z))++'''
 WORD = r"[a-z0-9]+(\.[0-9]+)*"
@@ -38,18 +52,8 @@ NOTICES = {
         "Licensed under the BSD 3-Clause License",
         "SPDX-License-Identifier: BSD-3-Clause",
     ),
-    "CC-BY-4.0": (
-        "Licensed under CC BY 4.0",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    ),
-    "CC-BY-NC-4.0": (
-        "Licensed under CC BY-NC 4.0",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ),
-    "CC-BY-SA-4.0": (
-        "Licensed under CC BY-SA 4.0",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
-    ),
+    "BUSL-1.1": ("Licensed under the Business Source License 1.1", "SPDX-License-Identifier: BUSL-1.1"),
+    "Elastic-2.0": ("Licensed under the Elastic License 2.0", "SPDX-License-Identifier: Elastic-2.0"),
     "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2", "SPDX-License-Identifier: GPL-2.0"),
     "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3", "SPDX-License-Identifier: GPL-3.0"),
     "LGPL-3.0": ("This work is licensed under the GNU Lesser General Public License, version 3", "SPDX-License-Identifier: LGPL-3.0"),
@@ -60,6 +64,14 @@ NOTICES = {
     ),
     "MPL-2.0": ("subject to the terms of the Mozilla Public License, v. 2.0", "SPDX-License-Identifier: MPL-2.0"),
 }
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
 
 GNU_HEADER = """This program is free software; you can redistribute it and/or modify it under the terms of the GNU {0} as published
 by the Free Software Foundation; {1}. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
@@ -90,6 +102,8 @@ def _templates() -> dict[str, tuple[str, ...]]:
     """Short notices, headers and full texts, by SPDX identifier. The Affero licence's text is the GPL's with its own name
     and section 13."""
     found = {name: list(texts) for name, texts in NOTICES.items()}
+    for short, title in CREATIVE_COMMONS.items():
+        found[f"CC-{short}-4.0"] = [f"Licensed under CC {short} 4.0", f"This work is licensed under a Creative Commons {title} 4.0 International License"]
     for file in resources(__package__).joinpath("license_texts").iterdir():
         found.setdefault(file.name.removesuffix(".txt"), []).append(file.read_text(encoding="utf-8"))
     general = resources(__package__).joinpath("license_texts", "GPL-3.0.txt").read_text(encoding="utf-8")
@@ -130,12 +144,21 @@ def match_notices(notices: DataFrame, templates: dict[str, tuple[str, ...]], fol
     rarity = counts.groupBy("term").agg(F.log1p(F.lit(texts) / F.count("*")).alias("rarity"))
     weighted = counts.join(rarity, "term").select("key", "term", (F.col("n") * F.col("rarity")).alias("weight"))
     weighted = materialize(weighted, f"{folder}/weights")
-    length = weighted.groupBy("key").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    restricts = F.col("term").isin(*RESTRICTIONS)
+    names = restricts | F.col("term").isin(*NAMES) | F.col("term").rlike("^[0-9]")
+    length = weighted.groupBy("key").agg(
+        F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"),
+        F.count_if(restricts).alias("restrictions"),
+        F.when(F.count("*") <= SHORT_NOTICE_TERMS, F.count_if(names)).alias("names"),
+    )
     templated = weighted.join(known.select("key", "license"), "key").join(length, "key")
-    templated = templated.select("term", F.col("key").alias("template"), "license", (F.col("weight") / F.col("length")).alias("share"))
-    dots = weighted.where("key like 'notice %'").join(templated, "term")
-    dots = dots.groupBy("key", "template", "license").agg(F.sum(F.col("weight") * F.col("share")).alias("dot"))
-    cosines = dots.join(length, "key").select("key", "license", F.round(F.col("dot") / F.col("length"), 6).alias("cosine"))
+    templated = templated.select(
+        "term", F.col("key").alias("template"), "license", F.col("names").alias("needed"), (F.col("weight") / F.col("length")).alias("share")
+    )
+    dots = weighted.where("key like 'notice %'").join(templated, "term").groupBy("key", "template", "license", "needed")
+    dots = dots.agg(F.sum(F.col("weight") * F.col("share")).alias("dot"), F.count_if(names).alias("named"), F.count_if(restricts).alias("restricted"))
+    cosines = dots.join(length, "key").where("needed is null or (named = needed and restricted = restrictions)")
+    cosines = cosines.select("key", "license", F.round(F.col("dot") / F.col("length"), 6).alias("cosine"))
     best = cosines.where(F.col("cosine") >= MIN_COSINE).groupBy("key").agg(F.max(F.struct("cosine", "license")).alias("best"))
     return best.select(F.expr("substring(key, 8)").alias("key"), "best.license", "best.cosine")
 
@@ -149,9 +172,11 @@ def file_licenses(
     """One row per file: path, license, cosine, and ``inherited_from``, the directory whose licence file decided; null for a
     file's own notice.
 
-    A file with notices of several licences gets that of the closest match, ties by name; a licence file that resembles a template as a whole gets that one's. License and cosine are null
-    where neither notice nor directory tells; so are those of null and empty texts outside licensed directories. A null path
-    inherits nothing. Rows that repeat a path share the notices of all of them and keep a row each. An empty table gives an
+    A file with notices of several licences gets that of the closest match, ties by name; a licence file that resembles a
+    template as a whole gets that one's. The licence is "unknown", with a null cosine, for a licence file (an empty one too) or
+    a file that states terms of its own if nothing in it matches, and below a directory with such a licence file. License and cosine are
+    null where neither notice nor directory tells; so are those of null and empty texts outside licensed directories. A null path
+    has neither. Rows that repeat a path share the notices of all of them and keep a row each. An empty table gives an
     empty result, and other columns are ignored.
     """
     folder = new_workspace(files.sparkSession, "licenses")
@@ -159,17 +184,19 @@ def file_licenses(
     parts = F.concat(F.split("text", BREAKS), F.regexp_extract_all("text", F.lit(COMMENT), F.lit(0)))
     parts = F.filter(parts, lambda part: part.rlike(NOTICE))
     parts = F.when(F.col("path").rlike(LICENSE_FILE), F.array_append(parts, F.col("text"))).otherwise(parts)
-    found = named.where(F.col("text").rlike(NOTICE)).select("path", "text", F.explode(F.array_distinct(parts)).alias("notice"))
-    whole = F.col("path").rlike(LICENSE_FILE) & (F.col("notice") == F.col("text"))
-    found = found.select("path", "notice", F.coalesce(whole, F.lit(False)).alias("whole"))
+    is_license = F.col("path").rlike(LICENSE_FILE)
+    found = named.fillna("", "text").where(is_license | F.col("text").rlike(NOTICE))
+    found = found.select("path", "text", F.explode(F.array_distinct(parts)).alias("notice"))
+    found = found.select("path", "notice", F.coalesce(is_license & (F.col("notice") == F.col("text")), F.lit(False)).alias("whole"))
     found = materialize(found.withColumn("key", F.sha2("notice", 256)), f"{folder}/notices")
     matched = match_notices(found.groupBy("key").agg(F.min("notice").alias("notice")), templates, folder)
-    own = found.select("path", "whole", "key").join(matched, "key")
-    own = own.groupBy("path").agg(F.max(F.struct("whole", "cosine", "license")).alias("own"))
-    own = materialize(own, f"{folder}/own")
+    own = found.select("path", "whole", "key", F.col("notice").rlike(OWN_TERMS).alias("states")).join(matched, "key", "left")
+    own = own.where("license is not null or whole or states")
+    verdict = F.struct(F.col("license").isNotNull().alias("known"), "whole", "cosine", F.coalesce("license", F.lit(UNKNOWN)).alias("license"))
+    own = materialize(own.groupBy("path").agg(F.max(verdict).alias("own")), f"{folder}/own")
 
-    licensed = own.where(F.col("path").rlike(LICENSE_FILE)).groupBy(_directory("path").alias("above"))
-    licensed = licensed.agg(F.max("own").alias("given"))
+    licensed = own.where(is_license).groupBy(_directory("path").alias("above"))
+    licensed = licensed.agg(F.when(F.min("own.known"), F.max("own")).otherwise(F.min("own")).alias("given"))
     depth = F.when(F.col("directory") == "", 0).otherwise(F.size(F.split("directory", "/")))
     ancestors = F.expr("transform(sequence(0, depth), n -> substring_index(directory, '/', n))")
     directories = named.select(_directory("path").alias("directory")).where("directory is not null").distinct()

@@ -17,6 +17,7 @@ import datetime as dt
 import gzip
 import hashlib
 import io
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -38,16 +39,21 @@ ARC_FIELDS = {
 }
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 LINE_END = b"\r\n"
+PROBLEM_HEADER = "Conversion-Problem"
+EPOCH = "19700101000000"
+#: A header line by its address and date. Old crawlers left spaces in URLs and content types, so counting fields is not enough.
+HEADER_LINE = re.compile(r"([A-Za-z][\w+.-]*:.*?) ([0-9.]+|[0-9A-Fa-f:]+|-) ([0-9]{4,17}) (.+) ([0-9]+)")
 
 
 @dataclass
 class Capture:
-    """One ARC record: its file and place there, header fields by name, and content."""
+    """One ARC record: its file and place there, header fields by name, content, and what was wrong with it."""
 
     file: str
     number: int
     fields: dict[str, str]
     content: bytes
+    problem: str | None = None
 
     @property
     def head(self) -> bytes:
@@ -81,35 +87,67 @@ def header_value(head: bytes, name: str) -> str | None:
     return None
 
 
+def _header_fields(line: bytes, names: tuple[str, ...], wary: bool) -> dict[str, str] | None:
+    """The fields of a header line; None if it is none. Unless ``wary``, a line with enough fields and a length will do."""
+    text = line.decode("utf-8", "replace").rstrip("\r\n")
+    if match := HEADER_LINE.fullmatch(text):
+        *start, middle, length = match.groups()
+        values = [*start, *middle.rsplit(" ", len(names) - 5), length]
+    else:
+        values = [] if wary else text.rsplit(" ", len(names) - 1)
+    return dict(zip(names, values)) if len(values) == len(names) and re.fullmatch("[0-9]+", values[-1]) else None
+
+
+def _content(stream: BinaryIO, length: int) -> bytes:
+    """Read in steps, since a damaged length may be far more than there is memory."""
+    parts = []
+    while length and (part := stream.read(min(length, 1 << 24))):
+        parts.append(part)
+        length -= len(part)
+    return b"".join(parts)
+
+
 def read_arc(found: BinaryIO, name: str = "") -> Iterator[Capture]:
-    """All captures of an ARC file, compressed or not. A last record that is cut short is given as far as it goes; a file
-    without a version block or with an unreadable header line raises ValueError."""
+    """All captures of an ARC file, compressed or not; one without a version block raises ValueError.
+
+    Faulty records are captures with a ``problem``. One with an impossible date takes that of the file. From an unreadable header line
+    to the next readable one, all bytes make one capture named after the file. A last record that is cut short is given as far as it goes.
+    """
     packed = found.read(2) == b"\x1f\x8b"
     found.seek(0)
     stream = io.BufferedReader(gzip.GzipFile(fileobj=found) if packed else found)
-    names, number = ARC_FIELDS["1"], 0
-    while line := stream.readline():
-        if not line.strip():
+    # The first line has the fields of the version that only its content names, so its length is taken from the end.
+    line = stream.readline()
+    length = line.rstrip().rpartition(b" ")[2]
+    version = _content(stream, int(length)).split(b" ", 1)[0].decode("ascii", "replace") if length.isdigit() else None
+    if not line.startswith(b"filedesc:") or version not in ARC_FIELDS:
+        raise ValueError(f"{name} does not begin with an ARC version block")
+    names, number, skipped = ARC_FIELDS[version], 0, []
+    file_date = (_header_fields(line, ARC_FIELDS["1"], False) or {}).get("Archive-date", "")
+    file_date = file_date if warc_date(file_date) else EPOCH
+    while (line := stream.readline()) or skipped:
+        fields = _header_fields(line, names, wary=bool(skipped))
+        if line and fields is None:
+            skipped += [line] if skipped or line.strip() else []
             continue
-        values = line.decode("utf-8", "replace").rstrip("\r\n").split(" ")
-        if len(values) != len(names) or not values[-1].isdigit():
-            raise ValueError(f"record {number} has an unreadable ARC header: {line[:200]!r}")
-        fields = dict(zip(names, values))
-        content = stream.read(int(values[-1]))
-        if number == 0:
-            version = content.split(b" ", 1)[0].decode("ascii", "replace")
-            if not fields["URL"].startswith("filedesc:") or version not in ARC_FIELDS:
-                raise ValueError("the file does not begin with an ARC version block")
-            names = ARC_FIELDS[version]
-        else:
-            yield Capture(name, number, fields, content)
-        number += 1
-
-
-def warc_date(arc_date: str) -> str:
-    """An ARC time stamp of 14 digits, or fewer with the rest taken as the earliest, in WARC's form."""
+        if skipped:
+            number, content, skipped = number + 1, b"".join(skipped), []
+            values = (f"filedesc://{name}#{number}", "-", file_date, "application/octet-stream", str(len(content)))
+            yield Capture(name, number, dict(zip(ARC_FIELDS["1"], values)), content, "unreadable header line")
+        if fields:
+            number, problem = number + 1, None
+            if not warc_date(fields["Archive-date"]):
+                fields, problem = fields | {"Archive-date": file_date}, f"impossible date {fields['Archive-date']}"
+            yield Capture(name, number, fields, _content(stream, int(fields["Archive-length"])), problem)
+
+
+def warc_date(arc_date: str) -> str | None:
+    """An ARC time stamp of 14 digits, or fewer with the rest taken as the earliest, in WARC's form; None if it is no time."""
     full = arc_date[:14] + "00000101000000"[len(arc_date[:14]) :]
-    return dt.datetime.strptime(full, "%Y%m%d%H%M%S").strftime("%Y-%m-%dT%H:%M:%SZ")
+    try:
+        return dt.datetime(int(full[:4]), *(int(full[i : i + 2]) for i in range(4, 14, 2))).isoformat() + "Z"
+    except ValueError:
+        return None
 
 
 def warc_record(headers: dict[str, str | None], block: bytes) -> bytes:
@@ -128,11 +166,12 @@ def converted(capture: Capture, first_id: str | None) -> bytes:
             "WARC-Type": "revisit" if first_id else "response" if web else "resource",
             "WARC-Record-ID": capture.record_id,
             "WARC-Date": warc_date(fields["Archive-date"]),
-            "WARC-Target-URI": fields["URL"],
+            "WARC-Target-URI": fields["URL"].replace(" ", "%20"),
             "WARC-IP-Address": fields["IP-address"] if fields["IP-address"] not in ("-", "0.0.0.0") else None,
             "WARC-Refers-To": first_id,
             "WARC-Profile": REVISIT_PROFILE if first_id else None,
             "WARC-Truncated": "unspecified" if cut else None,
+            PROBLEM_HEADER: capture.problem,
             "WARC-Payload-Digest": f"sha1:{digest(capture.payload)}",
             "WARC-Block-Digest": f"sha1:{digest(block)}",
             "Content-Type": "application/http; msgtype=response" if web else fields["Content-type"],
@@ -213,7 +252,7 @@ def read_warc(found: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
 
 def read_archives(spark: SparkSession, files: list[str], folder: str, http_header: str | None = None) -> DataFrame:
     """One row per WARC record: record_id, record_type, date, uri, refers_to (a record id), payload_digest as declared,
-    payload_bytes (of the stored payload, which a revisit lacks) and, if wanted, the value of one HTTP header.
+    problem (what was wrong with the ARC record), payload_bytes (of the stored payload, which a revisit lacks) and, if wanted, the value of one HTTP header.
     A payload that does not have its declared digest raises ValueError."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,7 +266,7 @@ def read_archives(spark: SparkSession, files: list[str], folder: str, http_heade
                     rows.append(
                         (
                             *(h["WARC-Record-ID"], h["WARC-Type"], h["WARC-Date"], h["WARC-Target-URI"], h.get("WARC-Refers-To")),
-                            *(declared, len(content.payload), header_value(content.head, http_header) if http_header else None),
+                            *(declared, h.get(PROBLEM_HEADER), len(content.payload), header_value(content.head, http_header) if http_header else None),
                         )
                     )
             if rows:
@@ -235,6 +274,20 @@ def read_archives(spark: SparkSession, files: list[str], folder: str, http_heade
                 columns = [*(pa.array(c, pa.string()) for c in texts), pa.array(size, pa.int64()), pa.array(value, pa.string())]
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    names = ["record_id", "record_type", "date", "uri", "refers_to", "payload_digest", "payload_bytes", "http_value"]
+    names = ["record_id", "record_type", "date", "uri", "refers_to", "payload_digest", "problem", "payload_bytes", "http_value"]
     listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(max(1, len(files)))
     return listed.mapInArrow(run, ", ".join(f"{n} {'long' if n == 'payload_bytes' else 'string'}" for n in names))
+
+
+def resolve_revisits(records: DataFrame) -> DataFrame:
+    """The rows of ``read_archives`` with each revisit's ``payload_bytes`` taken from the record it refers to, and that record's
+    HTTP header value as ``first_http_value``; both are null if it is not among them. Other records stay as they are.
+
+    The archives are read once. Only revisits enter the join, and of the other records only those that are referred to.
+    """
+    folder = new_workspace(records.sparkSession, "revisits")
+    records = materialize(records, f"{folder}/records")
+    revisits, whole = records.where("record_type = 'revisit'"), records.where("record_type != 'revisit'")
+    firsts = whole.select(F.col("record_id").alias("refers_to"), "payload_bytes", F.col("http_value").alias("first_http_value"))
+    firsts = materialize(firsts.join(revisits.select("refers_to").distinct(), "refers_to"), f"{folder}/firsts")
+    return whole.unionByName(revisits.drop("payload_bytes").join(firsts, "refers_to", "left"), allowMissingColumns=True)
