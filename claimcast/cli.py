@@ -16,7 +16,14 @@ from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimcast.config import DEFAULT_CAT_PERILS, DEFAULT_HORIZON_MONTHS, DEFAULT_HORIZONS, DEFAULT_ROUNDING_OFFSET, ForecastConfig
+from claimcast.config import (
+    DEFAULT_CAT_PERILS,
+    DEFAULT_HORIZON_MONTHS,
+    DEFAULT_HORIZONS,
+    DEFAULT_ROUNDING_OFFSET,
+    PATTERN_METHODS,
+    ForecastConfig,
+)
 from claimcast.operators.exposure import MEASURE_NAMES
 from claimcast.plans.forecast import ForecastRun, forecast_claim_counts
 from claimcast.plans.studies import DEFAULT_PREMIUM_MEASURE, project_severity
@@ -68,6 +75,7 @@ def parse_args(argv: Sequence[str] | None = None) -> argparse.Namespace:
         default="own",
         help="fit the pattern on the claims' own peril groups, or on the mapped ones that the later stages use",
     )
+    p.add_argument("--pattern-method", choices=PATTERN_METHODS, default="pooled", help="how the pattern is fitted")
     p.add_argument("--plan", help="finance plan as a CSV file, in place of the finance_plan extract")
     p.add_argument("--keep-zero-claim-months", action="store_true", help="count months without same-month claims as zero")
     p.add_argument("--fill-missing-runoff", action="store_true", help="count plan months without run-off as zero run-off")
@@ -94,6 +102,7 @@ def config_from_args(args: argparse.Namespace) -> ForecastConfig:
         premium_snapshot=args.premium_snapshot,
         pattern_peril_source="mapped" if args.pattern_population == "mapped" else "native",
         pattern_strip="leading" if args.pattern_population == "mapped" else "both",
+        pattern_method=args.pattern_method,
         rounding_offset=args.rounding_offset,
         keep_zero_claim_months=args.keep_zero_claim_months,
         fill_missing_runoff=args.fill_missing_runoff,

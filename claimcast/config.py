@@ -33,6 +33,7 @@ DEFAULT_EXPERIENCE_START = dt.date(2019, 1, 1)
 
 STRIP_MODES = ("both", "leading")
 PERIL_SOURCES = ("native", "mapped")
+PATTERN_METHODS = ("pooled", "chain_ladder")
 
 
 def as_date(value: dt.date | str) -> dt.date:
@@ -73,6 +74,9 @@ class ForecastConfig:
     * ``pattern_peril_source``: ``'native'`` fits the pattern on the claim's own
       ``peril_group``; ``'mapped'`` on the peril map's group, like every other
       stage.
+    * ``pattern_method``: ``'pooled'`` takes each lag's share of all claims;
+      ``'chain_ladder'`` compares two lags only in accident months that have
+      seen both.
     * ``keep_zero_claim_months``: count exposure months without same-month
       claims as zero-frequency months in the statistics.
     * ``fill_missing_runoff``: treat plan months without run-off as zero run-off.
@@ -92,6 +96,7 @@ class ForecastConfig:
     pattern_peril_source: str = "native"
     keep_zero_claim_months: bool = False
     fill_missing_runoff: bool = False
+    pattern_method: str = "pooled"
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "forecast_date", as_date(self.forecast_date))
@@ -113,6 +118,8 @@ class ForecastConfig:
             raise ValueError(f"pattern_strip must be one of {STRIP_MODES}")
         if self.pattern_peril_source not in PERIL_SOURCES:
             raise ValueError(f"pattern_peril_source must be one of {PERIL_SOURCES}")
+        if self.pattern_method not in PATTERN_METHODS:
+            raise ValueError(f"pattern_method must be one of {PATTERN_METHODS}")
 
     @property
     def forecast_month(self) -> dt.date:

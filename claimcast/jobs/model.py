@@ -42,6 +42,13 @@ def fit_reporting_pattern_mapped(spark: SparkSession, root: str) -> DataFrame:
     return ordered(D.reporting_pattern(P.pattern_claims(t, cfg), cfg), "peril_group", "lag_month")
 
 
+def fit_chain_ladder_pattern(spark: SparkSession, root: str) -> DataFrame:
+    """The pattern by development factors, which recent accident months do not
+    bias towards short lags, written as the pattern stage."""
+    run = _run(spark, root, "pattern", "chain-ladder", BOOK.with_(pattern_method="chain_ladder"), names=("claims", "cat_overrides"))
+    return run.ordered("pattern")
+
+
 def develop_ultimate_claim_counts(spark: SparkSession, root: str) -> DataFrame:
     """Ultimate counts per recent accident month, from the saved pattern stage,
     written as the ultimates stage."""

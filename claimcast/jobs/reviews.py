@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimcast.jobs.settings import BOOK, MODEL_TABLES, SNAPSHOT_FORECAST_DATES, inputs, ordered, workspace
+from claimcast.jobs.settings import BOOK, CLAIM_TABLES, MODEL_TABLES, SNAPSHOT_FORECAST_DATES, inputs, ordered, workspace
 from claimcast.plans import forecast as P
 from claimcast.plans import replay
 from claimcast.plans import reviews as R
@@ -35,6 +35,12 @@ def forecast_accuracy_by_months_ahead(spark: SparkSession, root: str) -> DataFra
     return ordered(R.forecast_accuracy(runs.forecast, P.non_cat(runs.latest_claims), BOOK.valuation_date), "peril_group", "months_ahead")
 
 
+def runoff_accuracy_by_pattern_method(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the pooled or the chain-ladder pattern would have predicted the past fourteen run-offs better."""
+    runs = replay.replay_forecasts(inputs(spark, root, (*CLAIM_TABLES, "claims_archive")), BOOK, REPLAYED_MONTHS)
+    return ordered(R.runoff_accuracy_by_method(runs, BOOK.valuation_date), "peril_group", "pattern_method")
+
+
 def replayable_forecast_months(spark: SparkSession, root: str) -> DataFrame:
     """Which months of the plan archive also have the claims snapshot that a replay needs."""
     t = inputs(spark, root, ("claims", "claims_archive", "finance_plan_archive"))

@@ -6,6 +6,7 @@ from claimcast.jobs.sql.parts import (
     MAPPED,
     MODEL,
     NATIVE,
+    chain_ladder_cte,
     final_cte,
     pattern_cte,
     stats_cte,
@@ -17,6 +18,8 @@ FIT_REPORTING_PATTERN_SQL = with_ctes(NATIVE, pattern_cte("pat", "native")) + "S
 
 FIT_REPORTING_PATTERN_MAPPED_SQL = with_ctes(MAPPED, pattern_cte("pat", "mapped")) + "SELECT * FROM pat"
 
+FIT_CHAIN_LADDER_PATTERN_SQL = with_ctes(NATIVE, chain_ladder_cte("pat", "native")) + "SELECT * FROM pat"
+
 DEVELOP_ULTIMATE_CLAIM_COUNTS_SQL = MODEL + "SELECT * FROM ult"
 
 PROJECT_CLAIM_RUNOFF_SQL = MODEL + "SELECT * FROM runoff"

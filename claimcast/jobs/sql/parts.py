@@ -68,6 +68,23 @@ def pattern_cte(name: str, source: str) -> str:
 )"""
 
 
+def chain_ladder_cte(name: str, source: str) -> str:
+    return f"""
+{name}_seen AS (SELECT * FROM {source} WHERE cat = 'N' AND lag_month <= {HORIZON} AND lag_month <= accident_month_age),
+{name}_steps AS (
+  SELECT peril_group, CAST(k AS INTEGER) AS k,
+         coalesce(coalesce(sum(claim_count) FILTER (WHERE accident_month_age > k AND lag_month <= k), 0)
+                  / nullif(sum(claim_count) FILTER (WHERE accident_month_age > k AND lag_month <= k + 1), 0), 1) AS kept
+  FROM {name}_seen JOIN range(19) t(k) ON k <= {HORIZON} GROUP BY ALL
+),
+{name} AS (
+  SELECT peril_group, lag_month, done - lag(done, 1, 0) OVER (PARTITION BY peril_group ORDER BY lag_month) AS percent_report_by_lag_month_select,
+         done AS cumulative_percent_reported_by_lag_month
+  FROM (SELECT a.peril_group, a.k AS lag_month, list_product(list(b.kept ORDER BY b.k)) AS done
+        FROM {name}_steps a JOIN {name}_steps b ON a.peril_group = b.peril_group AND b.k >= a.k GROUP BY a.peril_group, a.k)
+)"""
+
+
 def ultimates_cte(pattern: str = "pat", mapped: str = "mapped", v: str = V, m: str = M, sfx: str = "") -> str:
     return f"""
 rep{sfx} AS (

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from claimcast.config import ForecastConfig
 from claimcast.functions import biased_round, date_lit, prior_month_end, ratio, round_half_even, shift_months
-from claimcast.operators.claims import within_horizon
+from claimcast.operators.claims import horizon_column, within_horizon
 
 SHARE = "percent_report_by_lag_month_select"
 CUMULATIVE = "cumulative_percent_reported_by_lag_month"
@@ -59,6 +59,37 @@ def cumulative_lag_share(shares: DataFrame, run: Sequence[str] = ()) -> DataFram
     return shares.withColumn(CUMULATIVE, ratio(F.sum("claim_count").over(running), _group_total(run)))
 
 
+def development_steps(claims: DataFrame, cfg: ForecastConfig, run: Sequence[str] = ()) -> DataFrame:
+    """For every lag from 0 to the horizon: the claims reported by that lag and by
+    the next, in the accident months old enough to have seen the next.
+
+    Negative lags count as 0. Claims without a lag, past the horizon, or noticed
+    after the valuation date count nowhere.
+    """
+    keys, lag, age = [*run, "peril_group"], F.col("lag_month"), F.col("accident_month_age")
+    seen = within_horizon(claims, cfg, "lag_month").where(lag <= age)
+    # Ages past the horizon are all alike, which leaves a triangle of about H² / 2 cells per group.
+    cells = seen.groupBy(*keys, F.greatest(lag, F.lit(0)).alias("lag"), F.least(age, horizon_column(cfg)).alias("age"))
+    cells = cells.agg(F.sum("claim_count").alias("claim_count")).withColumn("lag_month", F.explode(F.sequence(F.lit(0), horizon_column(cfg))))
+    by = lambda last: F.coalesce(F.sum(F.when((F.col("age") > lag) & (F.col("lag") <= last), F.col("claim_count"))), F.lit(0.0))
+    return cells.groupBy(*keys, "lag_month").agg(by(lag).alias("reported_by_lag"), by(lag + 1).alias("reported_by_next_lag"))
+
+
+def chain_ladder_pattern(claims: DataFrame, cfg: ForecastConfig, run: Sequence[str] = ()) -> DataFrame:
+    """The reporting pattern by volume-weighted development factors, with a row
+    for every lag from 0 to the horizon.
+
+    Pooled shares count recent accident months at short lags only, so a young or
+    growing book seems to report faster than it does. Here the share reported by
+    a lag is that of the next lag times the ratio of the two in the same accident
+    months. A step without claims has ratio 1.
+    """
+    lags = Window.partitionBy(*run, "peril_group").orderBy("lag_month")
+    kept = F.coalesce(ratio("reported_by_lag", "reported_by_next_lag"), F.lit(1.0))
+    rows = development_steps(claims, cfg, run).withColumn(CUMULATIVE, F.product(kept).over(lags.rowsBetween(0, Window.unboundedFollowing)))
+    return rows.select(*run, "peril_group", "lag_month", (F.col(CUMULATIVE) - F.lag(CUMULATIVE, 1, 0.0).over(lags)).alias(SHARE), CUMULATIVE)
+
+
 def reporting_pattern(claims: DataFrame, cfg: ForecastConfig, run: Sequence[str] = ()) -> DataFrame:
     """Share of claims first reported at each lag, per group, renormalised over
     lags within the group's emergence horizon (the tail past it is taken as
@@ -66,7 +97,10 @@ def reporting_pattern(claims: DataFrame, cfg: ForecastConfig, run: Sequence[str]
 
     ``claims`` is a prepared (non-catastrophe) claims population. The horizon
     cut is on grouping columns, so the optimizer applies it before the sum.
+    ``cfg.pattern_method`` can choose ``chain_ladder_pattern`` instead.
     """
+    if cfg.pattern_method == "chain_ladder":
+        return chain_ladder_pattern(claims, cfg, run)
     shares = truncated_lag_share(claims_by_lag(claims, run), cfg, run)
     return cumulative_lag_share(shares, run).select(*run, "peril_group", "lag_month", SHARE, CUMULATIVE)
 

@@ -32,7 +32,8 @@ def recipe(stage: str, cfg: ForecastConfig) -> Recipe:
     population, horizon = ("valuation_date", "cat_perils", "padded_sources"), ("horizon_map", "default_horizon")
     return {
         "pattern": Recipe(
-            mapped if cfg.pattern_peril_source == "mapped" else claims, (*population, *horizon, "pattern_strip", "pattern_peril_source")
+            mapped if cfg.pattern_peril_source == "mapped" else claims,
+            (*population, *horizon, "pattern_strip", "pattern_peril_source", "pattern_method"),
         ),
         "ultimates": Recipe(mapped, (*population, *horizon), ("pattern",)),
         "runoff": Recipe((), ("rounding_offset",), ("pattern", "ultimates")),

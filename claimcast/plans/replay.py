@@ -65,6 +65,11 @@ class Replay:
         latest = F.col("forecast_month") == date_lit(self.cfg.forecast_month)
         return P.population(self.summary, P.MODEL_POPULATION).where(latest).drop(*RUN)
 
+    @cached_property
+    def groups(self) -> DataFrame:
+        """The peril groups of each run."""
+        return self._claims(P.MODEL_POPULATION).select(*RUN, "peril_group").distinct()
+
     @cached_property
     def pattern(self) -> DataFrame:
         return D.reporting_pattern(P.non_cat(self._claims(P.fitted_population(self.cfg))), self.cfg, RUN)

@@ -34,6 +34,7 @@ JOBS = {
     "quarantine_invalid_claims": claims.quarantine_invalid_claims,
     "fit_reporting_pattern": model.fit_reporting_pattern,
     "fit_reporting_pattern_mapped": model.fit_reporting_pattern_mapped,
+    "fit_chain_ladder_pattern": model.fit_chain_ladder_pattern,
     "develop_ultimate_claim_counts": model.develop_ultimate_claim_counts,
     "project_claim_runoff": model.project_claim_runoff,
     "runoff_cells": model.runoff_cells,
@@ -82,6 +83,7 @@ JOBS = {
     "replayable_forecast_months": reviews.replayable_forecast_months,
     "replayed_forecasts": reviews.replayed_forecasts,
     "forecast_accuracy_by_months_ahead": reviews.forecast_accuracy_by_months_ahead,
+    "runoff_accuracy_by_pattern_method": reviews.runoff_accuracy_by_pattern_method,
     "forecast_vs_actual_by_month": reviews.forecast_vs_actual_by_month,
     "accident_frequency_seasonality": studies.accident_frequency_seasonality,
     "claim_frequency_by_policy_segment": studies.claim_frequency_by_policy_segment,

@@ -33,6 +33,7 @@ SETTINGS = {
     "rounding_offset": (0.5, ("runoff", "forecast")),
     "pattern_strip": ("leading", DEVELOPMENT),
     "pattern_peril_source": ("mapped", DEVELOPMENT),
+    "pattern_method": ("chain_ladder", DEVELOPMENT),
     "keep_zero_claim_months": (True, ("forecast",)),
     "fill_missing_runoff": (True, ("forecast",)),
 }

@@ -116,6 +116,18 @@ def test_lag_shares_before_and_after_the_cut(spark):
     )
 
 
+def test_chain_ladder_recovers_the_pattern_that_pooling_overstates(spark):
+    """Every accident month reports half at once and a quarter in each of the next two; the book doubles monthly."""
+    cells = [(2, 0, 3.0), (2, -1, 1.0), (2, 1, 2.0), (2, 2, 2.0), (1, 0, 8.0), (1, 1, 4.0), (0, 0, 16.0)]
+    ignored = [(0, 1, 9.0), (5, None, 9.0), (9, 4, 9.0), (None, 0, 9.0)]
+    schema, cfg = "peril_group string, accident_month_age int, lag_month int, claim_count double", BOOK.with_(horizons={"Water": 3})
+    claims = spark.createDataFrame([("Water", *c) for c in cells + ignored], schema)
+    pattern = D.reporting_pattern(claims, cfg.with_(pattern_method="chain_ladder")).orderBy("lag_month").collect()
+    assert [tuple(r)[1:] for r in pattern] == [(0, 0.5, 0.5), (1, 0.25, 0.75), (2, 0.25, 1.0), (3, 0.0, 1.0)]
+    pooled = D.reporting_pattern(spark.createDataFrame([("Water", *c) for c in cells], schema), cfg)
+    assert pooled.where("lag_month = 0").first()[D.CUMULATIVE] == 28 / 36
+
+
 def test_accuracy_by_months_ahead(spark):
     bands = ", ".join(f"{name} double" for name in ("claim_count_projection", *Q.TOTALS))
     forecasts = [(OCT, OCT, 1.0, 2.0, 4.0, 6.0), (OCT, NOV, 2.0, 0.0, 1.0, 2.0), (OCT, DEC, None, None, None, None)]
