@@ -6,12 +6,15 @@ signal over to spellings and endings never seen. A bidirectional gated recurrent
 layer pools its states, and a logistic unit scores the window. Windows overlap by half and cover the whole text; a document
 scores as its worst window.
 
-Training is numpy on the driver, over a sample of bounded size. Labels belong to documents, not windows, so
+Training is numpy in one executor task, over a sample bounded in documents and in bytes; only the weights reach the driver.
+Labels belong to documents, not windows, so
 training picks every document's worst window, learns from those, and picks anew from time to time. Scoring is one pass over the texts, without a shuffle.
 """
 
 from __future__ import annotations
 
+import io
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimcast.llm.words import FOLDED_BYTES, span_hashes, text_blocks, word_spans
+from claimcast.llm.words import BLOCK_BYTES, FOLDED_BYTES, Block, span_hashes, string_bytes, text_blocks, word_spans
 
 WINDOW, STRIDE = 64, 32
 RUNS = (3, 4, 5)
@@ -29,12 +32,26 @@ STATES = 8
 FOLDS = 4
 PRIOR_DOCS = 8.0
 MAX_TRAINING_DOCS = 4000
+MAX_TRAINING_BYTES = 16 << 20
 TRAINING_STEPS = 600
 
 _SEPARATORS = np.ones(256, bool)
 _SEPARATORS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = False
 
 
+def _pieces(data: np.ndarray, size: int = BLOCK_BYTES) -> Iterator[Block]:
+    """One text in pieces of about ``size`` bytes that end between words, so that working arrays stay small."""
+    low = 0
+    while True:
+        high = low + size
+        while high < len(data) and not _SEPARATORS[data[high]]:
+            ahead = _SEPARATORS[data[high : high + size]]
+            high += int(ahead.argmax()) if ahead.any() else size
+        yield Block(0, 1, data[low:high], np.array([0, min(high, len(data)) - low]))
+        if (low := high) >= len(data):
+            return
+
+
 def _buckets(block) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
     """Table places of a block's words and of the character runs inside them.
 
@@ -45,7 +62,7 @@ def _buckets(block) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.n
     words = (span_hashes(block.data, starts, ends, fold_case=True) >> shift).astype(np.int32)
     letters, sums, runs = FOLDED_BYTES[block.data], np.zeros(len(block.data), np.uint64), []
     for n in range(1, max(RUNS) + 1):
-        sums = sums[: len(letters) - n + 1] * np.uint64(0x9E3779B97F4A7C15) + letters[n - 1 :]
+        sums = sums[: max(len(letters) - n + 1, 0)] * np.uint64(0x9E3779B97F4A7C15) + letters[n - 1 :]
         if n in RUNS:
             counts = np.maximum(ends - starts - n + 1, 0)
             offsets = np.concatenate([[0], np.cumsum(counts)])
@@ -68,6 +85,11 @@ def _inputs(tables: np.ndarray, words: np.ndarray, runs: list[tuple[np.ndarray,
     return out
 
 
+def _text_inputs(tables: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """The inputs of one text of any length."""
+    return np.concatenate([_inputs(tables, words, runs) for words, _, runs in map(_buckets, _pieces(data))])
+
+
 def _windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First word of every window and the index of each row's first window. Every row has one window at least."""
     counts = np.maximum(np.ceil((np.diff(first) - WINDOW) / STRIDE).astype(np.int64), 0) + 1
@@ -79,8 +101,11 @@ def _windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _window_inputs(inputs: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Inputs by place and window, zero where the text ends before the window."""
     at = begin + np.arange(WINDOW)[:, None]
-    padded = np.concatenate([inputs, np.zeros((1, inputs.shape[1]), inputs.dtype)])
-    return padded[np.where(at < end, at, len(inputs))]
+    if not len(inputs):
+        return np.zeros((*at.shape, INPUTS), inputs.dtype)
+    out = inputs[np.minimum(at, len(inputs) - 1)]
+    out[at >= end] = 0
+    return out
 
 
 def _logistic(x: np.ndarray) -> np.ndarray:
@@ -161,55 +186,59 @@ class Network:
 
 
 class ToxicityModel:
-    """Odds tables and network. ``fit`` learns them from whole labelled texts."""
+    """Odds tables and network. ``fit`` learns them from whole labelled texts; without them every score is 0."""
 
-    def __init__(self, tables: np.ndarray, network: Network):
+    def __init__(self, tables: np.ndarray | None = None, network: Network | None = None):
         self.tables, self.network = tables, network
 
     @staticmethod
-    def _odds(places: list[list[np.ndarray]], toxic: np.ndarray) -> np.ndarray:
-        """Per table place, the log of how much more often toxic documents have it, held near zero where few have it."""
-        tables = np.zeros((1 + len(RUNS), 1 << TABLE_BITS), np.float32)
-        share = np.array([1 - toxic.mean(), toxic.mean()]) if len(toxic) else np.array([0.5, 0.5])
-        share = np.clip(share, 0.01, 0.99)
-        for i, table in enumerate(tables):
-            counts = np.zeros((2, 1 << TABLE_BITS))
-            for own, label in zip(places, toxic):
-                counts[label, own[i]] += 1
-            rate = (counts + PRIOR_DOCS * share[:, None]) / share[:, None]
-            table[:] = np.log(rate[1] / rate[0])
-        return tables
+    def _odds(counts: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+        """Per table place, the log of how much more often toxic documents have it, held near zero where few have it.
+        ``counts`` has the numbers of documents by label, table and place."""
+        share = np.clip([1 - toxic.mean(), toxic.mean()] if len(toxic) else [0.5, 0.5], 0.01, 0.99)
+        rates = [counts[label] / share[label] + PRIOR_DOCS for label in (0, 1)]
+        return np.log(rates[1] / rates[0]).astype(np.float32)
 
     @classmethod
-    def fit(cls, texts: list[str], labels: list[int], steps: int = TRAINING_STEPS) -> ToxicityModel:
-        """Learn from whole texts. A document's inputs in training come from tables made without its own fold, as they will for
-        new documents. Both labels count by their share among the texts; without texts of both labels all scores are low or
-        high alike."""
-        toxic, docs = np.array(labels, np.int64), []
-        for block in text_blocks(pa.array(texts, pa.string())):
-            words, first, runs = _buckets(block)
-            for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
-                parts = [(p[o[a] : o[b]], o[a : b + 1] - o[a]) for p, o in runs]
-                docs.append((words[a:b], parts))
-        places = [[np.unique(words), *(np.unique(p) for p, _ in parts)] for words, parts in docs]
-        fold = np.arange(len(docs)) % FOLDS
-        inputs: list[np.ndarray] = [np.zeros((0, INPUTS), np.float32)] * len(docs)
+    def fit(cls, texts: pa.Array, labels: np.ndarray, steps: int = TRAINING_STEPS) -> ToxicityModel:
+        """Learn from whole texts, which are read twice: to count, then for the inputs. A document's inputs in training come from
+        tables made without its own fold, as they will for new documents. Both labels count by their share among the texts."""
+        (data, offsets), toxic, fold = string_bytes(texts), np.array(labels, np.int64), np.arange(len(texts)) % FOLDS
+        docs = [data[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
+        counts, first = np.zeros((FOLDS, 2, 1 + len(RUNS), 1 << TABLE_BITS), np.int32), np.zeros(len(docs) + 1, np.int64)
+        for i, doc in enumerate(docs):
+            seen = []
+            for words, _, runs in map(_buckets, _pieces(doc)):
+                first[i + 1] += len(words)
+                seen += [np.unique(places) + (table << TABLE_BITS) for table, places in enumerate([words, *(p for p, _ in runs)])]
+            counts[fold[i], toxic[i]].reshape(-1)[np.unique(np.concatenate(seen))] += 1
+        first, total = np.cumsum(first), counts.sum(axis=0, dtype=np.int32)
+        inputs = np.empty((first[-1], INPUTS), np.float32)
         for f in range(FOLDS):
-            tables = cls._odds([p for p, k in zip(places, fold) if k != f], toxic[fold != f])
+            tables = cls._odds(total - counts[f], toxic[fold != f])
             for i in np.flatnonzero(fold == f):
-                inputs[i] = _inputs(tables, *docs[i])
-        model = cls(cls._odds(places, toxic), Network())
-        if docs:
-            model._train(inputs, toxic, steps)
+                inputs[first[i] : first[i + 1]] = _text_inputs(tables, docs[i])
+        del counts
+        model = cls(cls._odds(total, toxic), Network())
+        model._train(inputs, first, toxic, steps)
         return model
 
-    def _train(self, inputs: list[np.ndarray], toxic: np.ndarray, steps: int, batch: int = 128) -> None:
-        first = np.concatenate([[0], np.cumsum([len(x) for x in inputs])])
-        flat = np.concatenate(inputs)
+    def to_bytes(self) -> bytes:
+        out = io.BytesIO()
+        np.savez(out, tables=self.tables, **self.network.weights)
+        return out.getvalue()
+
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> ToxicityModel:
+        network = Network()
+        network.weights = dict(np.load(io.BytesIO(stored)))
+        return cls(network.weights.pop("tables"), network)
+
+    def _train(self, flat: np.ndarray, first: np.ndarray, toxic: np.ndarray, steps: int, batch: int = 128) -> None:
         begin, offsets = _windows(first)
         end = np.repeat(first[1:], np.diff(offsets))
-        document = np.repeat(np.arange(len(inputs)), np.diff(offsets))
-        strength = np.concatenate([[0], np.cumsum(np.maximum(flat, 0).sum(axis=1))])
+        document = np.repeat(np.arange(len(toxic)), np.diff(offsets))
+        strength = np.concatenate([[0], np.cumsum(sum(np.maximum(column, 0) for column in flat.T), dtype=np.float64)])
         score = strength[np.minimum(begin + WINDOW, end)] - strength[begin]
         rng, weights = np.random.default_rng(11), self.network.weights
         moments = {k: [np.zeros_like(w), np.zeros_like(w)] for k, w in weights.items()}
@@ -218,7 +247,7 @@ class ToxicityModel:
                 if step > 1:
                     score = self._logits(flat, begin, end)
                 worst = np.lexsort((-score, document))[offsets[:-1]]
-            docs, kept = rng.integers(0, len(inputs), batch), {}
+            docs, kept = rng.integers(0, len(toxic), batch), {}
             chosen = worst[docs]
             logits = self.network.forward(_window_inputs(flat, begin[chosen], end[chosen]), kept)
             error = ((_logistic(logits) - toxic[docs]) / batch).astype(np.float32)
@@ -235,9 +264,16 @@ class ToxicityModel:
 
     def scores(self, block) -> np.ndarray:
         """The score of each text of a block, that of its worst window."""
-        words, first, runs = _buckets(block)
+        if self.network is None:
+            return np.zeros(block.high - block.low)
+        if block.high - block.low == 1:
+            inputs = _text_inputs(self.tables, block.data)
+            first = np.array([0, len(inputs)])
+        else:
+            words, first, runs = _buckets(block)
+            inputs = _inputs(self.tables, words, runs)
         begin, offsets = _windows(first)
-        logits = self._logits(_inputs(self.tables, words, runs), begin, np.repeat(first[1:], np.diff(offsets)))
+        logits = self._logits(inputs, begin, np.repeat(first[1:], np.diff(offsets)))
         return _logistic(np.maximum.reduceat(logits, offsets[:-1]).astype(np.float64))
 
 
@@ -248,20 +284,40 @@ def fit_toxicity(
     text_column: str = "text",
     label_column: str = "toxic",
     max_docs: int = MAX_TRAINING_DOCS,
+    max_bytes: int = MAX_TRAINING_BYTES,
+    strict: bool = False,
 ) -> ToxicityModel:
     """Train on at most ``max_docs`` distinct texts of ``docs`` that ``labels`` names by id, those with the smallest hashes, so
-    that the same tables give the same model. A text counts once however often it occurs, as toxic if any labelled copy is. Rows
-    without a label or id are left out; null texts count as empty. The labels meet hashes, not texts; only the chosen texts move."""
+    that the same tables give the same model; texts that would take the sample over ``max_bytes`` are passed over. A text counts
+    once however often it occurs, as toxic if any labelled copy is. Rows without a label or id are left out; null texts count as empty.
+
+    Nothing can be learnt unless the sample has both labels, as with an empty table. The model then scores every text 0
+    and a warning says so; with ``strict`` that is a ValueError.
+    """
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
-    hashed = docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("hash"))
+    hashed = docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("hash"), F.octet_length(text).alias("size"))
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label")).where("label in (0, 1)")
-    chosen = hashed.join(known, "id").groupBy("hash").agg(F.max("label").alias("label")).orderBy("hash").limit(max_docs).collect()
-    label_of = {r.hash: r.label for r in chosen}
+    distinct = hashed.join(known, "id").groupBy("hash", "size").agg(F.max("label").alias("label"))
+    chosen, room = {}, max_bytes
+    for row in distinct.orderBy("hash").limit(max_docs).collect():
+        if row.size <= room:
+            chosen[row.hash], room = row.label, room - row.size
+    if set(chosen.values()) != {0, 1}:
+        if strict:
+            raise ValueError("toxicity needs labelled texts of both kinds")
+        warnings.warn("no labelled texts of both kinds: no document will be called toxic", stacklevel=2)
+        return ToxicityModel()
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample = pa.Table.from_batches(list(batches)).sort_by("hash")
+        model = ToxicityModel.fit(sample["text"].combine_chunks(), sample["label"].to_numpy())
+        yield pa.RecordBatch.from_pydict({"model": [model.to_bytes()]})
+
     # At most max_docs hashes, so every task can have them all.
-    wanted = F.broadcast(docs.sparkSession.createDataFrame([(h,) for h in label_of], "hash long"))
+    wanted = F.broadcast(docs.sparkSession.createDataFrame(pa.table({"hash": list(chosen), "label": list(chosen.values())})))
     texts = docs.select(F.xxhash64(text).alias("hash"), text.alias("text")).join(wanted, "hash")
-    found = texts.groupBy("hash").agg(F.min("text").alias("text")).orderBy("hash").collect()
-    return ToxicityModel.fit([r.text for r in found], [label_of[r.hash] for r in found])
+    sample = texts.groupBy("hash", "label").agg(F.min("text").alias("text")).repartition(1)
+    return ToxicityModel.from_bytes(sample.mapInArrow(train, "model binary").collect()[0].model)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
