@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -89,16 +90,19 @@ def test_shared_passage_is_found_and_cut(spark, texts):
 
 def test_benchmark_items_are_found_in_long_documents(spark, texts):
     rng = random.Random(9)
-    items = [prose(rng, n) for n in (4, 8, 30, 150, 900)]
-    docs = [(i, prose(rng, 3000) + " " + item + " " + prose(rng, 500)) for i, item in enumerate(items)]
-    docs += [(10, edited(rng, items[3], 3)), (11, None), (12, prose(rng, 100))]
-    benchmark = spark.createDataFrame([*enumerate(items), (5, None)], "item_id long, text string")
-    got = {(r.doc_id, r.item_id) for r in benchmark_matches(table(spark, docs), benchmark).collect()}
-    sets = {i: shingles(t) for i, t in docs}
-    want = {
-        (d, i) for d in sets for i, t in enumerate(items) if len(t.split()) >= 5 and len(shingles(t) & sets[d]) >= 0.8 * len(shingles(t))
-    }
-    assert got == want and len(want) >= 5
+    items = [prose(rng, n) for n in (3, 4, 8, 20, 21, 30, 150, 900)] + [prose(rng, rng.randrange(5, 90)) for _ in range(60)]
+    docs = [(i, prose(rng, 3000) + " " + item + " " + prose(rng, 500)) for i, item in enumerate(items[:8])]
+    docs += [(100 + i, prose(rng, i) + " " + edited(rng, item, i % 4).upper()) for i, item in enumerate(items)]
+    docs += [(10, edited(rng, items[6], 3)), (11, None), (12, prose(rng, 100)), (None, items[2]), (13, items[0]), (13, items[0])]
+    benchmark = spark.createDataFrame([*enumerate(items), (90, None), (91, " "), (None, items[5])], "item_id long, text string")
+    got = Counter(map(tuple, benchmark_matches(table(spark, docs), benchmark).collect()))
+
+    def containment(item, text):
+        words, width = (text or "").lower().split(), min(5, len(item.split()))
+        return len(shingles(item) & set(zip(*(words[i:] for i in range(width))))) / len(shingles(item))
+
+    shares = [(d, i, containment(item, text)) for d, text in docs for i, item in [*enumerate(items), (None, items[5])]]
+    assert got == Counter(s for s in shares if s[2] >= 0.8) and got[0, 0, 1.0] == 1 and len(got) > 35
 
 
 def tokens(texts):
@@ -138,6 +142,18 @@ def test_token_files_round_trip(spark, texts, scratch):
     assert got == want
 
 
+def test_repeated_and_null_ids(spark, texts, scratch):
+    rows = [(5, "one two"), (5, "one two"), (None, texts[4][1]), (2, texts[4][1]), (9, texts[4][1]), (9, "something else")]
+    docs, (path, ids) = table(spark, rows), tokens(enumerate(t for _, t in rows))
+    want = Counter((i, len(ids[n]), crc(ids[n])) for n, (i, _) in enumerate(rows))
+    write_token_files(docs, f"{scratch}/some", path)
+    assert Counter((r.doc_id, r.n_tokens, r.ids_crc32) for r in read_token_files(spark, f"{scratch}/some").collect()) == want
+    assert Counter((r.doc_id, r.length, r.ids_crc32) for r in pack_documents(docs, path).collect()) == want
+    assert Counter((r.doc_id, r.component_id) for r in near_duplicates(docs).collect()) == Counter([(5, 5), (5, 5), (None, None), (2, 2), (9, 2), (9, 9)])
+    write_token_files(docs.limit(0), f"{scratch}/none", path)
+    assert read_token_files(spark, f"{scratch}/none").count() == 0
+
+
 def test_packing_places_every_piece_once_without_gaps(spark, texts):
     texts = texts + ODD
     path, ids = tokens(texts)
