@@ -47,9 +47,9 @@ LEAD_WORDS = 64
 BRIDGE_BANDS = ((20, 36), (37, 52))
 #: Gaps are aligned in strips of this many words, which bounds the memory of an alignment.
 STRIP_WORDS = 2048
-#: Words to pass over in two texts to find the next equal ones, nearest first: as many as a shortest passage may have
-#: changed, with up to two more on one side.
-_SKIPS = sorted(((i, j) for i in range(11) for j in range(11) if abs(i - j) <= 2), key=lambda s: (max(s) + abs(s[0] - s[1]), s))
+#: Words to pass over in two texts to find the next equal ones, nearest first: up to five, with up to two more on
+#: one side than on the other. An equal word further off is more likely chance than part of the passage.
+_SKIPS = sorted(((i, j) for i in range(6) for j in range(6) if abs(i - j) <= 2), key=lambda s: (max(s) + abs(s[0] - s[1]), s))
 
 
 def grams(words: np.ndarray, first: np.ndarray, places: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
