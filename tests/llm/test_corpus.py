@@ -11,6 +11,7 @@ import pytest
 
 from claimcast.llm.contamination import benchmark_matches
 from claimcast.llm.jaccard import near_duplicates
+from claimcast.llm.jobs import benchmark_leaks
 from claimcast.llm.packing import pack_documents
 from claimcast.llm.passages import repeated_passages, without_passages
 from claimcast.llm.quality import quality_verdicts
@@ -105,6 +106,18 @@ def test_benchmark_items_are_found_in_long_documents(spark, texts):
     assert got == Counter(s for s in shares if s[2] >= 0.8) and got[0, 0, 1.0] == 1 and len(got) > 35
 
 
+def test_benchmark_leaks_of_the_tables_match_an_inverted_index(spark, data_dir):
+    root, items_with = os.path.join(data_dir, "sf0.01"), {}
+    items = {r.item_id: shingles(r.text.encode()) for r in spark.read.parquet(f"{root}/benchmark.parquet").collect()}
+    for item, own in items.items():
+        for shingle in own:
+            items_with.setdefault(shingle, []).append(item)
+    docs = spark.read.parquet(f"{root}/documents.parquet").collect()
+    common = Counter((r.doc_id, item) for r in docs for s in shingles(r.text.encode()) for item in items_with.get(s, ()))
+    want = {(d, item, n / len(items[item])) for (d, item), n in common.items() if 5 * n >= 4 * len(items[item])}
+    assert want and set(map(tuple, benchmark_leaks(spark, root).collect())) == want
+
+
 def tokens(texts):
     from tokenizers import Tokenizer
 
