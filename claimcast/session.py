@@ -58,7 +58,7 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         master = spark.sparkContext.master
-        if master.partition("[")[0] != "local" and Location(spark, warehouse).scheme == "file":
+        if not master.startswith("local") and Location(spark, warehouse).scheme == "file":
             raise ValueError(f"set spark.checkpoint.dir to a folder that all executors of {master} share")
         spark.sparkContext.setCheckpointDir(warehouse.rstrip("/") + "/claimcast-checkpoints")
         path = spark.sparkContext.getCheckpointDir()

@@ -108,10 +108,13 @@ def _check_examples(files: DataFrame, examples: list[str], schema: T.StructType,
 
 
 def check_footers(spark: SparkSession, path: str, schema: T.StructType, table: str) -> None:
-    """Raise ``SchemaMismatchError``, naming a faulty file, unless every file under ``path`` has every declared column
+    """Raise ``SchemaMismatchError``, naming a faulty file, unless ``path`` holds files and each has every declared column
     in a readable type. Partition columns count as present, and further columns are allowed."""
     files = stored_files(spark, path)
-    _check_examples(files, layout_examples(files.select("path")), schema, table)
+    examples = layout_examples(files.select("path"))
+    if not examples:
+        raise SchemaMismatchError(f"{table}: no file under {path}")
+    _check_examples(files, examples, schema, table)
 
 
 class ArrivalCheck:

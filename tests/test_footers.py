@@ -41,6 +41,11 @@ def test_one_faulty_file_among_many_fails_the_read(spark, scratch, faulty, fault
             read(spark, scratch, "cat_overrides")
 
 
+def test_folder_without_files_is_no_empty_table(spark, scratch):
+    with pytest.raises(SchemaMismatchError, match="no file"):
+        read_table(spark, scratch, "cat_overrides")
+
+
 def test_files_may_differ_in_order_width_and_extra_columns(spark, scratch):
     overrides(f"{scratch}/a.parquet", 0, claim_number=pa.array([1], pa.int32()))
     overrides(f"{scratch}/b.parquet", 2**40, reviewer=["someone"])
