@@ -84,7 +84,8 @@ def format_conversations(
 
     Turns are ordered by number, then role and text; null numbers come first. Null roles and texts count as empty, and an
     unknown or misplaced role is formatted like any other but not in order; the machine goes on from there. Repeated rows are
-    turns of their own, rows without a conversation id make up one, and an empty table gives an empty result.
+    turns of their own, rows without a conversation id make up one, and an empty table gives an empty result. Texts may have
+    any length, and other columns are ignored.
     """
     states = ["start", *(s for s in template.next_roles if s != "start")]
     place = {s: i for i, s in enumerate(states)}

@@ -12,7 +12,7 @@ import pytest
 from claimcast.llm.contamination import benchmark_matches
 from claimcast.llm.jaccard import near_duplicates
 from claimcast.llm.jobs import benchmark_leaks
-from claimcast.llm.packing import pack_documents
+from claimcast.llm.packing import pack_documents, plan_sequences
 from claimcast.llm.passages import repeated_passages, without_passages
 from claimcast.llm.quality import quality_verdicts
 from claimcast.llm.token_files import read_token_files, write_token_files
@@ -188,6 +188,22 @@ def test_packing_places_every_piece_once_without_gaps(spark, texts):
     assert len(sequences) <= -(-sum(map(len, ids.values())) // 256) * 1.1 + 1
 
 
+def fewest_sequences(lengths, capacity):
+    """The optimum, by the best (sequences, fill of the last) for every subset."""
+    best = [(1, 0)]
+    for subset in range(1, 1 << len(lengths)):
+        before = [(*best[subset ^ 1 << i], n) for i, n in enumerate(lengths) if subset >> i & 1]
+        best.append(min((used, fill + n) if fill + n <= capacity else (used + 1, n) for used, fill, n in before))
+    return best[-1][0]
+
+
+def test_packing_is_within_one_sequence_of_the_optimum():
+    rng = random.Random(2)
+    cases = [[rng.randrange(1, 180) for _ in range(11)] for _ in range(40)]
+    excess = [sum(run.count for run in plan_sequences(Counter(c), 256)) - fewest_sequences(c, 256) for c in cases]
+    assert set(excess) <= {0, 1} and sum(excess) <= 4
+
+
 def test_quality_statistics_and_outliers(spark):
     rng = random.Random(3)
     docs = [(i, prose(rng, rng.randrange(80, 400))) for i in range(300)]

@@ -40,6 +40,15 @@ def test_conversations_are_checked_and_digested(spark):
     assert conversation_digests(format_conversations(turns.limit(0))).count() == 0
 
 
+def test_tied_turns_and_a_very_long_text(spark):
+    long = "made-up <|im_end|> " * 200_000
+    rows = [(1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "system", "z"), (1, 1, "assistant", long)]
+    turns = spark.createDataFrame([(*r, 0) for r in rows], "conv_id long, turn long, role string, text string, nth int")
+    got = conversation_digests(format_conversations(turns)).first()
+    assert got.turns_sha256 == hashlib.sha256(f"system\nz\nuser\na\nuser\nb\nassistant\n{long}\n".encode()).hexdigest()
+    assert got.loss_chars == len(long)
+
+
 def arc(version, fields, records):
     block = f"{version} 0 made-up\n{fields}\n".encode()
     more = " 200 - - 0 x" if version == 2 else ""

@@ -96,7 +96,6 @@ def test_recall_with_insertions_and_deletions_against_plain_alignment(spark):
         rows += [(i, " ".join(words(rng, 30) + passage + words(rng, 30))), (i + 1, " ".join(words(rng, 9) + changed + words(rng, 50)))]
     found, text = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect(), dict(rows)
     recall = len(wanted & {r.doc_id for r in found}) / len(wanted)
-    print(f"recall {recall:.3f} of {len(wanted)}")
     assert len(wanted) > 400 and recall >= 0.95
     for r in found:
         a, b = text[r.doc_id][r.start_char : r.end_char].split(), text[r.source_doc_id][r.source_start_char : r.source_end_char].split()
@@ -113,7 +112,6 @@ def test_changed_passage_is_found_where_earlier_documents_have_its_pieces(spark)
         parts = [passage[:half], passage[-half:], passage, changed]
         rows += [(i + n, " ".join(words(rng, 20) + part + words(rng, 20))) for n, part in enumerate(parts)]
     found = {(r.doc_id, r.source_doc_id) for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    print(f"found {len(found)} of 200")
     assert found <= {(i + 3, i + 2) for i in range(0, 800, 4)} and len(found) >= 190
 
 
