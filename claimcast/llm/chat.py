@@ -26,9 +26,9 @@ from claimcast.session import materialize, new_workspace
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """A turn is ``before`` role ``between`` (one character) text ``after``. ``next_roles`` lists for each state which roles may follow; a
-    state is the last role, or ``start``. ``reserved`` names further control strings that no text may hold unescaped.
-    Control strings must not repeat their first character, and ``escape`` must not occur in them."""
+    """A turn is ``before`` role ``between`` (one character) text ``after``. ``next_roles`` lists for each state which roles
+    may follow; a state is the last role, or ``start``. ``reserved`` names further control strings that no text may hold
+    unescaped. Control strings must not repeat their first character, and ``escape`` must not occur in them."""
 
     before: str = "<|im_start|>"
     between: str = "\n"

@@ -2,9 +2,9 @@
 
 A MinHash of a long document says little about a short item in it. Here the items are partitioned by size, and each
 partition is searched in overlapping windows of about twice its items' size, so an item makes up a fifth or more of some
-window and shares a minimum with it almost surely (64 hash functions; a miss has a chance below one in a million).
-The minima of all window sizes come from those of blocks of 16 shingles, so that one pass serves every partition. Items of up to 16
-shingles are looked up shingle by shingle. Every hit is verified: the share of the item's shingles in the document.
+window and shares a minimum with it almost surely (64 hash functions; a miss has a chance below one in a million). The
+minima of all window sizes come from those of blocks of 16 shingles, so that one pass serves every partition. Items of up to
+16 shingles are looked up shingle by shingle. Every hit is verified: the share of the item's shingles in the document.
 
 The items are indexed on the executors and stay in a table. The documents are scanned once, however many items there are, with
 a sketch of fixed size that knows which shingles no item has. Only the other shingles, and the minima among them, leave the scan
@@ -43,7 +43,8 @@ def _key(minima: np.ndarray, function: int | np.ndarray, blocks: int) -> np.ndar
 
 
 def index_items(items: DataFrame) -> DataFrame:
-    """Of each (item_id, text) that has words: the words in a shingle, its partition, its shingles and the keys that lead to it."""
+    """Of each (item_id, text) that has words: the words in a shingle, its partition, its shingles and the keys that lead to
+    it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -53,7 +54,10 @@ def index_items(items: DataFrame) -> DataFrame:
                 rows = np.flatnonzero(np.diff(offsets))
                 sets = [values[offsets[r] : offsets[r + 1]] for r in rows]
                 blocks = [_window_blocks(len(s)) for s in sets]
-                keys = [_key(np.array([(s * f).min() for f in _FACTORS]), np.arange(HASHES), b) if b else s for s, b in zip(sets, blocks)]
+                keys = [
+                    _key(np.array([(s * f).min() for f in _FACTORS]), np.arange(HASHES), b) if b else s
+                    for s, b in zip(sets, blocks)
+                ]
                 lists = [pa.array([x.view(np.int64) for x in column], pa.list_(pa.int64())) for column in (sets, keys)]
                 widths = pa.array(np.minimum(np.diff(first)[rows], SHINGLE_WORDS))
                 columns = [batch.column(0).take(block.low + rows), widths, pa.array(blocks, pa.int64()), *lists]
@@ -62,7 +66,9 @@ def index_items(items: DataFrame) -> DataFrame:
     return items.mapInArrow(run, "item_id long, width long, blocks long, wanted array<long>, keys array<long>")
 
 
-def _window_keys(values: np.ndarray, row: np.ndarray, partitions: list[int], known: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _window_keys(
+    values: np.ndarray, row: np.ndarray, partitions: list[int], known: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Rows and keys of the windows' minima, where the shingle that is the minimum may be an item's. A window begins at every
     block of a row and ends with the row at the latest."""
     starts = np.flatnonzero((np.arange(len(row)) - np.searchsorted(row, row)) % BLOCK == 0)
@@ -87,7 +93,9 @@ def _lists(parts: list[tuple[np.ndarray, np.ndarray]], rows: np.ndarray) -> pa.A
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values.view(np.int64))
 
 
-def _suspects(block: Block, smallest: dict[tuple[int, int], int], known: np.ndarray) -> tuple[np.ndarray, pa.Array, pa.Array] | None:
+def _suspects(
+    block: Block, smallest: dict[tuple[int, int], int], known: np.ndarray
+) -> tuple[np.ndarray, pa.Array, pa.Array] | None:
     """The rows of a block that may contain an item, their shingles that may be an item's, and their keys. ``smallest`` has the
     fewest shingles of an item by shingle width and partition."""
     words, first = word_hashes(block, fold_case=True)
@@ -134,7 +142,9 @@ def benchmark_matches(
             for block in text_blocks(batch.column(1)):
                 if found := _suspects(block, smallest, known.value):
                     rows, held, keys = found
-                    yield pa.RecordBatch.from_arrays([batch.column(0).take(block.low + rows), held, keys], names=["doc_id", "held", "keys"])
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(block.low + rows), held, keys], names=["doc_id", "held", "keys"]
+                    )
 
     texts = docs.select(F.col(id_column).cast("long"), F.col(text_column).cast("string"))
     suspects = texts.mapInArrow(run, "doc_id long, held array<long>, keys array<long>")
@@ -143,4 +153,6 @@ def benchmark_matches(
     candidates = by_key(suspects, "row").join(by_key(index, "item"), "key").drop("key").distinct()
     pairs = candidates.join(index.drop("keys"), "item").join(suspects.drop("keys"), "row")
     common, size = F.size(F.array_intersect("wanted", "held")), F.size("wanted")
-    return pairs.where(100 * common.cast("long") >= MIN_PERCENT * size.cast("long")).select("doc_id", "item_id", (common / size).alias("containment"))
+    return pairs.where(
+        100 * common.cast("long") >= MIN_PERCENT * size.cast("long")
+    ).select("doc_id", "item_id", (common / size).alias("containment"))

@@ -44,7 +44,9 @@ def _block_terms(block: Block) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
     letters = _LOWER[block.data[~_SEPARATORS[block.data]]]
     terms = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(letters)).dictionary_encode()
-    return terms.dictionary, terms.indices.to_numpy().astype(np.int64), np.repeat(np.arange(block.low, block.high), np.diff(first))
+    return terms.dictionary, terms.indices.to_numpy().astype(np.int64), np.repeat(
+        np.arange(block.low, block.high), np.diff(first)
+    )
 
 
 def _tally(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -151,7 +153,9 @@ def _between_sources(shares: DataFrame, groups: DataFrame, tile_sources: int, ti
     rows = cells.select(columns).union(sources.select(columns)).withColumn("tile", F.expr("pmod(xxhash64(source), tiles)"))
     rows = rows.withColumn("other", F.expr("explode(sequence(0, tiles - 1))"))
     rows = rows.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")}).drop("tiles", "other")
-    sums = rows.groupBy("lang", "block", "low", "high").applyInArrow(_tile_sums, "lang string, source string, item string, value long")
+    sums = rows.groupBy("lang", "block", "low", "high").applyInArrow(
+        _tile_sums, "lang string, source string, item string, value long"
+    )
     return sums.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
 
 
@@ -173,8 +177,8 @@ def source_divergence(
     """Rows (lang, source, part, item, value, rank) for every language and source that occur together.
 
     Terms are runs of letters A-Z, read as a-z, and of characters outside ASCII. A language keeps the V terms that
-    ``min_documents`` of its documents have. A term that a source, or the whole language, has c times among N kept ones gets the share
-    1 + floor(10^9 (c + 2) / (N + 2V)), and two shares p and q differ by floor((p - q)^2 / (p + q)).
+    ``min_documents`` of its documents have. A term that a source, or the whole language, has c times among N kept ones gets
+    the share 1 + floor(10^9 (c + 2) / (N + 2V)), and two shares p and q differ by floor((p - q)^2 / (p + q)).
 
     Part ``pair`` lists every other source of the language with the sum of these differences. Part ``term`` lists the
     ``top_terms`` terms that the source has, and has more of than its language, with their difference. Ranks count from 1
@@ -192,7 +196,9 @@ def source_divergence(
     kept = materialize(kept_terms(texts, min_documents), f"{folder}/kept")
     vocabulary = Vocabulary.build(kept.select("term"), f"{folder}/vocabulary", shard_terms)
     kept = materialize(kept.join(vocabulary.terms(), "term"), f"{folder}/terms")
-    counts = recount(texts, vocabulary, max_broadcast_bytes).join(kept.select("lang", "ordinal"), ["lang", "ordinal"], "left_semi")
+    counts = recount(texts, vocabulary, max_broadcast_bytes).join(
+        kept.select("lang", "ordinal"), ["lang", "ordinal"], "left_semi"
+    )
     counts = materialize(counts, f"{folder}/counts")
 
     present = texts.select("lang", "source").distinct().withColumn("n", F.lit(0))

@@ -2,14 +2,14 @@
 
 A notice is a line, sentence or whole comment that speaks of a licence, copyright or permission; a licence file (LICENSE,
 COPYING and the like) is one as a whole too, and that counts before its parts. Templates are short notices, the standard
-headers of source files and full licence texts. Notices and templates become TF-IDF vectors over their words, and a notice names the
-licence of the template with the greatest cosine, 0.6 or more. Equal notices are compared once, however many files have them.
-A file without a notice of its own inherits from the licence file in its directory or the nearest directory above, found
-by joining every directory's ancestors with the directories that have one.
+headers of source files and full licence texts. Notices and templates become TF-IDF vectors over their words, and a notice
+names the licence of the template with the greatest cosine, 0.6 or more. Equal notices are compared once, however many files
+have them. A file without a notice of its own inherits from the licence file in its directory or the nearest directory
+above, found by joining every directory's ancestors with the directories that have one.
 
-Granting a licence wrongly is worse than naming none. Short notices differ in a word or two, so one matches only if it has the
-template's names and versions and no restriction beyond the template's. A licence file or a statement of terms that matches nothing makes the
-licence "unknown", and that is inherited like any other.
+Granting a licence wrongly is worse than naming none. Short notices differ in a word or two, so one matches only if it has
+the template's names and versions and no restriction beyond the template's. A licence file or a statement of terms that
+matches nothing makes the licence "unknown", and that is inherited like any other.
 
 Everything is joins and aggregations in Spark's own functions.
 """
@@ -35,7 +35,24 @@ OWN_TERMS = r"(?i)all rights reserved|proprietary and confidential|spdx-license-
 SHORT_NOTICE_TERMS = 20
 #: Words that narrow a licence, and those that, with version numbers, say which licence a short notice means.
 RESTRICTIONS = ("nc", "nd", "sa", "noncommercial", "noderivatives", "noderivs", "sharealike", "affero", "lesser")
-NAMES = ("agpl", "apache", "bsd", "busl", "cc", "cc0", "creative", "elastic", "gnu", "gpl", "isc", "lgpl", "mit", "mozilla", "mpl", "sspl")
+NAMES = (
+    "agpl",
+    "apache",
+    "bsd",
+    "busl",
+    "cc",
+    "cc0",
+    "creative",
+    "elastic",
+    "gnu",
+    "gpl",
+    "isc",
+    "lgpl",
+    "mit",
+    "mozilla",
+    "mpl",
+    "sspl",
+)
 BREAKS = r"\n|(?<=[.;:])\s+"
 COMMENT = r'''/\*[\s\S]*?\*/|<!--[\s\S]*?-->|"""[\s\S]*?"""|(?:(?m:^)[ \t]*(?:#|//|--|;|%).*(?:\r?\n|\z))++'''
 WORD = r"[a-z0-9]+(\.[0-9]+)*"
@@ -56,7 +73,9 @@ NOTICES = {
     "Elastic-2.0": ("Licensed under the Elastic License 2.0", "SPDX-License-Identifier: Elastic-2.0"),
     "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2", "SPDX-License-Identifier: GPL-2.0"),
     "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3", "SPDX-License-Identifier: GPL-3.0"),
-    "LGPL-3.0": ("This work is licensed under the GNU Lesser General Public License, version 3", "SPDX-License-Identifier: LGPL-3.0"),
+    "LGPL-3.0": (
+        "This work is licensed under the GNU Lesser General Public License, version 3", "SPDX-License-Identifier: LGPL-3.0"
+    ),
     "MIT": (
         "Released under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy",
@@ -103,14 +122,20 @@ def _templates() -> dict[str, tuple[str, ...]]:
     and section 13."""
     found = {name: list(texts) for name, texts in NOTICES.items()}
     for short, title in CREATIVE_COMMONS.items():
-        found[f"CC-{short}-4.0"] = [f"Licensed under CC {short} 4.0", f"This work is licensed under a Creative Commons {title} 4.0 International License"]
+        found[f"CC-{short}-4.0"] = [
+            f"Licensed under CC {short} 4.0", f"This work is licensed under a Creative Commons {title} 4.0 International License"
+        ]
     for file in resources(__package__).joinpath("license_texts").iterdir():
         found.setdefault(file.name.removesuffix(".txt"), []).append(file.read_text(encoding="utf-8"))
     general = resources(__package__).joinpath("license_texts", "GPL-3.0.txt").read_text(encoding="utf-8")
-    affero = general.replace("GNU General Public", "GNU Affero General Public").replace("GNU GENERAL PUBLIC", "GNU AFFERO GENERAL PUBLIC")
+    affero = general.replace(
+        "GNU General Public", "GNU Affero General Public"
+    ).replace("GNU GENERAL PUBLIC", "GNU AFFERO GENERAL PUBLIC")
     found["AGPL-3.0"] = [f"{affero}\n{AFFERO_SECTION}"]
     for name, (title, version) in GNU_LICENSES.items():
-        for terms in (f"version {version} of the License", f"either version {version} of the License, or (at your option) any later version"):
+        for terms in (
+            f"version {version} of the License", f"either version {version} of the License, or (at your option) any later version"
+        ):
             found[name].append(GNU_HEADER.format(title, terms))
     found["Apache-2.0"].append(APACHE_HEADER)
     found["MPL-2.0"].append(MPL_HEADER)
@@ -153,10 +178,18 @@ def match_notices(notices: DataFrame, templates: dict[str, tuple[str, ...]], fol
     )
     templated = weighted.join(known.select("key", "license"), "key").join(length, "key")
     templated = templated.select(
-        "term", F.col("key").alias("template"), "license", F.col("names").alias("needed"), (F.col("weight") / F.col("length")).alias("share")
+        "term",
+        F.col("key").alias("template"),
+        "license",
+        F.col("names").alias("needed"),
+        (F.col("weight") / F.col("length")).alias("share"),
     )
     dots = weighted.where("key like 'notice %'").join(templated, "term").groupBy("key", "template", "license", "needed")
-    dots = dots.agg(F.sum(F.col("weight") * F.col("share")).alias("dot"), F.count_if(names).alias("named"), F.count_if(restricts).alias("restricted"))
+    dots = dots.agg(
+        F.sum(F.col("weight") * F.col("share")).alias("dot"),
+        F.count_if(names).alias("named"),
+        F.count_if(restricts).alias("restricted"),
+    )
     cosines = dots.join(length, "key").where("needed is null or (named = needed and restricted = restrictions)")
     cosines = cosines.select("key", "license", F.round(F.col("dot") / F.col("length"), 6).alias("cosine"))
     best = cosines.where(F.col("cosine") >= MIN_COSINE).groupBy("key").agg(F.max(F.struct("cosine", "license")).alias("best"))
@@ -173,11 +206,11 @@ def file_licenses(
     file's own notice.
 
     A file with notices of several licences gets that of the closest match, ties by name; a licence file that resembles a
-    template as a whole gets that one's. The licence is "unknown", with a null cosine, for a licence file (an empty one too) or
-    a file that states terms of its own if nothing in it matches, and below a directory with such a licence file. License and cosine are
-    null where neither notice nor directory tells; so are those of null and empty texts outside licensed directories. A null path
-    has neither. Rows that repeat a path share the notices of all of them and keep a row each. An empty table gives an
-    empty result, and other columns are ignored.
+    template as a whole gets that one's. The licence is "unknown", with a null cosine, for a licence file (an empty one too)
+    or a file that states terms of its own if nothing in it matches, and below a directory with such a licence file. License
+    and cosine are null where neither notice nor directory tells; so are those of null and empty texts outside licensed
+    directories. A null path has neither. Rows that repeat a path share the notices of all of them and keep a row each. An
+    empty table gives an empty result, and other columns are ignored.
     """
     folder = new_workspace(files.sparkSession, "licenses")
     named = files.select(F.col(path_column).cast("string").alias("path"), F.col(text_column).cast("string").alias("text"))
@@ -187,12 +220,16 @@ def file_licenses(
     is_license = F.col("path").rlike(LICENSE_FILE)
     found = named.fillna("", "text").where(is_license | F.col("text").rlike(NOTICE))
     found = found.select("path", "text", F.explode(F.array_distinct(parts)).alias("notice"))
-    found = found.select("path", "notice", F.coalesce(is_license & (F.col("notice") == F.col("text")), F.lit(False)).alias("whole"))
+    found = found.select(
+        "path", "notice", F.coalesce(is_license & (F.col("notice") == F.col("text")), F.lit(False)).alias("whole")
+    )
     found = materialize(found.withColumn("key", F.sha2("notice", 256)), f"{folder}/notices")
     matched = match_notices(found.groupBy("key").agg(F.min("notice").alias("notice")), templates, folder)
     own = found.select("path", "whole", "key", F.col("notice").rlike(OWN_TERMS).alias("states")).join(matched, "key", "left")
     own = own.where("license is not null or whole or states")
-    verdict = F.struct(F.col("license").isNotNull().alias("known"), "whole", "cosine", F.coalesce("license", F.lit(UNKNOWN)).alias("license"))
+    verdict = F.struct(
+        F.col("license").isNotNull().alias("known"), "whole", "cosine", F.coalesce("license", F.lit(UNKNOWN)).alias("license")
+    )
     own = materialize(own.groupBy("path").agg(F.max(verdict).alias("own")), f"{folder}/own")
 
     licensed = own.where(is_license).groupBy(_directory("path").alias("above"))
@@ -204,7 +241,9 @@ def file_licenses(
     nearest = directories.select("directory", F.explode(ancestors).alias("above")).join(licensed, "above")
     nearest = nearest.groupBy("directory").agg(F.max_by(F.struct("above", "given"), F.length("above")).alias("nearest"))
 
-    placed = named.select("path", _directory("path").alias("directory")).join(own, "path", "left").join(nearest, "directory", "left")
+    placed = named.select(
+        "path", _directory("path").alias("directory")
+    ).join(own, "path", "left").join(nearest, "directory", "left")
     decided = F.coalesce("own", "nearest.given")
     return placed.select(
         "path",

@@ -6,9 +6,9 @@ undecided documents pass expected words between them, at random, until one of th
 expected words never changes, and neither does a document's chance. The other one goes on to the next pairing.
 
 The pairings form a tree. Its leaves are hash buckets of a few thousand documents, so a source of any size spreads over many
-tasks; each node passes one undecided document up. At the root that last one is rounded to the nearer side, so a source misses
-its target by half a document at most. Buckets, order and draws all come from hashes of the seed and the documents: reruns, retried
-tasks and other partitionings give the same mix.
+tasks; each node passes one undecided document up. At the root that last one is rounded to the nearer side, so a source
+misses its target by half a document at most. Buckets, order and draws all come from hashes of the seed and the documents:
+reruns, retried tasks and other partitionings give the same mix.
 """
 
 from __future__ import annotations
@@ -90,7 +90,9 @@ def repeating_weights(docs: DataFrame, weights: Sequence[float], source_column:
     Sources are numbered within ranges and the ranges by running totals, so there may be any number of them."""
     order = F.asc_nulls_last("source")
     sources = docs.select(F.col(source_column).cast("string").alias("source")).distinct().repartitionByRange(order)
-    placed = sources.sortWithinPartitions(order).select("source", F.spark_partition_id().alias("range"), F.monotonically_increasing_id().alias("id"))
+    placed = sources.sortWithinPartitions(order).select(
+        "source", F.spark_partition_id().alias("range"), F.monotonically_increasing_id().alias("id")
+    )
     placed = materialize(placed, f"{new_workspace(docs.sparkSession, 'weights')}/sources")
     ranges = placed.groupBy("range").agg(F.count("*").alias("n"), F.min("id").alias("first"))
     ranges = ranges.select("range", (F.sum("n").over(Window.orderBy("range")) - F.col("n") - F.col("first")).alias("shift"))
@@ -120,9 +122,10 @@ def plan_mixture(
     Sizes are words. The sources share ``share`` times all words by their ``weights`` (columns source and weight), and none gets
     more than ``max_epochs`` times its own; if that leaves too little, each gets its limit. ``taken`` is size times copies.
 
-    A null source is a source like any other. Sources without a positive weight get nothing, and weights of one source add up.
-    Null and empty texts have size 0 and no copy. Rows equal in id, source and text count each, but are taken or left
-    together; otherwise repeated and null ids are rows like any other. An empty table gives no rows, and other columns are ignored.
+    A null source is a source like any other. Sources without a positive weight get nothing, and weights of one source add
+    up. Null and empty texts have size 0 and no copy. Rows equal in id, source and text count each, but are taken or left
+    together; otherwise repeated and null ids are rows like any other. An empty table gives no rows, and other columns are
+    ignored.
     """
     if fan_in < 2:
         raise ValueError("fan_in must be 2 or more")
@@ -131,17 +134,25 @@ def plan_mixture(
     group = lambda column: F.array(F.col(column).cast("string")).alias("group")
     size = F.coalesce(F.regexp_count(F.col(text_column).cast("string"), F.lit(WORD)), F.lit(0)).cast("long")
     ticket = _ticket(seed, id_column, source_column, text_column)
-    sized = docs.select(F.col(id_column).cast("long").alias("doc_id"), group(source_column), size.alias("size"), ticket.alias("ticket"))
+    sized = docs.select(
+        F.col(id_column).cast("long").alias("doc_id"), group(source_column), size.alias("size"), ticket.alias("ticket")
+    )
     sized = materialize(sized, f"{folder}/sizes")
 
-    given = weights.where("weight > 0 and not isnan(weight)").groupBy(group("source")).agg(F.sum("weight").cast("double").alias("weight"))
+    given = weights.where("weight > 0 and not isnan(weight)").groupBy(group("source")).agg(
+        F.sum("weight").cast("double").alias("weight")
+    )
     sources = sized.groupBy("group").agg(F.sum("size").alias("source_size"), F.ceil(F.count("*") / fan_in).alias("nodes"))
     sources = materialize(sources.join(given, "group", "left").fillna(0.0, "weight"), f"{folder}/sources")
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     sources = source_targets(sources, share, max_epochs).withColumns({"whole": F.floor(rate), "chance": rate - F.floor(rate)})
 
-    units = sized.where("size > 0").groupBy("group", "ticket").agg(F.sum("size").alias("words")).join(sources.where("chance > 0"), "group")
-    units = units.select("group", "ticket", F.pmod("ticket", "nodes").alias("node"), "words", (F.col("words") * F.col("chance")).alias("mass"))
+    units = sized.where("size > 0").groupBy("group", "ticket").agg(F.sum("size").alias("words")).join(
+        sources.where("chance > 0"), "group"
+    )
+    units = units.select(
+        "group", "ticket", F.pmod("ticket", "nodes").alias("node"), "words", (F.col("words") * F.col("chance")).alias("mass")
+    )
     extra = dependent_rounding(units, sources.agg(F.max("nodes")).first()[0] or 1, f"{folder}/tree", fan_in)
 
     rows = sized.join(extra.withColumn("extra", F.lit(1)), ["group", "ticket"], "left").join(sources, "group")
@@ -162,6 +173,11 @@ def mixed_documents(
     docs: DataFrame, plan: DataFrame, seed: int = 0, id_column: str = "doc_id", source_column: str = "source", text_column: str = "text"
 ) -> DataFrame:
     """The mix itself: every row of ``docs``, with all its columns, as often as ``plan`` says. Give the seed of the plan."""
-    rows = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row"), _ticket(seed, id_column, source_column, text_column).alias("ticket"))
+    rows = docs.select(
+        F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row"),
+        _ticket(seed, id_column, source_column, text_column).alias("ticket"),
+    )
     wanted = plan.where("copies > 0").groupBy("ticket").agg(F.max("copies").alias("copies"))
-    return rows.join(wanted, "ticket").select(F.explode(F.array_repeat("row", F.col("copies").cast("int"))).alias("row")).select("row.*")
+    return rows.join(wanted, "ticket").select(
+        F.explode(F.array_repeat("row", F.col("copies").cast("int"))).alias("row")
+    ).select("row.*")

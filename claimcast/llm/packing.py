@@ -216,7 +216,8 @@ def pack_documents(
     their end id alone; repeated rows and null ids are packed like any others; an empty table gives no rows.
     """
     pieces = materialize(
-        token_pieces(docs, tokenizer, capacity, end_id, id_column, text_column, plain_specials), new_workspace(docs.sparkSession, "pieces")
+        token_pieces(docs, tokenizer, capacity, end_id, id_column, text_column, plain_specials),
+        new_workspace(docs.sparkSession, "pieces"),
     )
     by_part = pieces.groupBy("part", "length").agg(F.count("*").alias("n"))
     histogram = {r.length: r.n for r in by_part.groupBy("length").agg(F.sum("n").alias("n")).collect()}

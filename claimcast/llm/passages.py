@@ -140,7 +140,9 @@ def candidate_pairs(texts: DataFrame, folder: str) -> DataFrame:
                     yield pa.RecordBatch.from_pydict({"id": own, "other": other, "bridge": np.full(len(own), bool(bridge))})
 
     shared = with_hubs(seeds(texts), f"{folder}/seeds").select("id", "at", "key", "hub")
-    leads = shared.repartition("id").sortWithinPartitions("id", "at", "key").mapInArrow(run, "id long, other long, bridge boolean")
+    leads = shared.repartition("id").sortWithinPartitions("id", "at", "key").mapInArrow(
+        run, "id long, other long, bridge boolean"
+    )
     leads = materialize(leads, f"{folder}/leads")
     bridged = with_hubs(leads.where("bridge").select(F.col("other").alias("key"), "id"), f"{folder}/bridges").where("id != hub")
     pairs = leads.where("not bridge").select("other", "id").union(bridged.select("hub", "id"))
@@ -269,7 +271,8 @@ def _extension(a: np.ndarray, b: np.ndarray, equal: int, length: int) -> tuple[i
 
 
 def _between(a: np.ndarray, b: np.ndarray) -> int:
-    """Equal words in a gap, insertions and deletions allowed: its longest common subsequence, with a bit for each word of ``a``."""
+    """Equal words in a gap, insertions and deletions allowed: its longest common subsequence, with a bit for each word of
+    ``a``."""
     if not len(a) or not len(b):
         return 0
     if (strips := -(-max(len(a), len(b)) // STRIP_WORDS)) > 1:
@@ -352,17 +355,24 @@ def aligned(hub: Words, member: Words) -> list[tuple]:
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Passages of 50 words or more that an earlier document has too, with at least 0.8 of their words equal.
 
-    Columns: doc_id, start_char, end_char, source_doc_id, source_start_char, source_end_char, n_words, similarity (aligned equal
-    words by the longer side) and text_crc32, of the document's whole text; places are character offsets, ends exclusive. A document can
-    have several rows, also overlapping ones from different sources, and of equal texts the smallest id is the source.
-    Null, empty and short texts have no passages, an empty table gives no rows, and documents without an id are left out. Rows
-    that repeat an id are each compared with other documents, not with each other. Other columns are ignored.
+    Columns: doc_id, start_char, end_char, source_doc_id, source_start_char, source_end_char, n_words, similarity (aligned
+    equal words by the longer side) and text_crc32, of the document's whole text; places are character offsets, ends
+    exclusive. A document can have several rows, also overlapping ones from different sources, and of equal texts the
+    smallest id is the source. Null, empty and short texts have no passages, an empty table gives no rows, and documents
+    without an id are left out. Rows that repeat an id are each compared with other documents, not with each other. Other
+    columns are ignored.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     places = "start_char long, end_char long, source_start_char long, source_end_char long"
     with scratch(spark, "passage-seeds") as folder, shuffles_freed(spark):
-        found = compare_with_hubs(candidate_pairs(texts, folder), texts, documents, aligned, f"{places}, n_words long, similarity double, text_crc32 long")
+        found = compare_with_hubs(
+            candidate_pairs(texts, folder),
+            texts,
+            documents,
+            aligned,
+            f"{places}, n_words long, similarity double, text_crc32 long",
+        )
         found = found.select(
             F.col("member").alias("doc_id"),
             "start_char",
@@ -378,8 +388,9 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
 
 def without_passages(docs: DataFrame, passages: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with the ``passages`` of ``repeated_passages`` cut out of their texts. A document of which no word is left goes;
-    all others stay with all their columns, those without passages unchanged. Of rows that repeat an id, each loses its own passages."""
+    """``docs`` with the ``passages`` of ``repeated_passages`` cut out of their texts. A document of which no word is left
+    goes; all others stay with all their columns, those without passages unchanged. Of rows that repeat an id, each loses
+    its own passages."""
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
@@ -395,9 +406,13 @@ def without_passages(docs: DataFrame, passages: DataFrame, id_column: str = "doc
         return pd.Series(out, dtype=object)
 
     spans = passages.groupBy("doc_id", "text_crc32").agg(F.collect_set(F.struct("start_char", "end_char")).alias("spans"))
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_column).cast("long").alias("doc_id"), F.crc32(text_column).alias("text_crc32"))
+    rows = docs.select(
+        F.struct("*").alias("row"), F.col(id_column).cast("long").alias("doc_id"), F.crc32(text_column).alias("text_crc32")
+    )
     text, touched = F.col("row")[text_column], F.col("spans").isNotNull()
     # Only texts with passages go through Python.
-    joined = rows.join(spans, ["doc_id", "text_crc32"], "left").withColumn("rest", cut.asNondeterministic()(F.when(touched, text), F.col("spans")))
+    joined = rows.join(spans, ["doc_id", "text_crc32"], "left").withColumn(
+        "rest", cut.asNondeterministic()(F.when(touched, text), F.col("spans"))
+    )
     kept = joined.where(~touched | F.col("rest").rlike(r"[^\x20\x09-\x0D]"))
     return kept.select([(F.coalesce("rest", text) if c == text_column else F.col("row")[c]).alias(c) for c in docs.columns])

@@ -83,7 +83,8 @@ def shared_turns(a: bytes, b: bytes) -> int:
 
 
 def _sorted_blocks(entries: DataFrame, block_turns: int) -> DataFrame:
-    """The entries in sorted order, with block, place in the block and LCP. Only a block's first and last entry keep their turns."""
+    """The entries in sorted order, with block, place in the block and LCP. Only a block's first and last entry keep their
+    turns."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, place, held, before = TaskContext.get().partitionId() << 32, 0, 0, b""
@@ -136,7 +137,9 @@ class BlockIndex:
         for row in summary.orderBy("block").toLocalIterator():
             blocks.append(row.block)
             sizes.append(row.n)
-            minima += [-1 if before is None else shared_turns(before, row["first"]), 2**31 - 1 if row.least is None else row.least]
+            minima += [
+                -1 if before is None else shared_turns(before, row["first"]), 2**31 - 1 if row.least is None else row.least
+            ]
             before = row["last"]
         return cls(np.array(blocks, np.int64), np.cumsum(sizes), SparseTable(np.array([*minima, -1], np.int32)))
 
@@ -151,7 +154,8 @@ def _node_parts(index: BlockIndex, table: pa.Table) -> pa.Table:
     """What one block holds of each node that has members in it.
 
     ``own`` marks the part with the node's first entry. The parts of a node that ``spans`` blocks have the same depth and
-    ``home``, the block where it begins. ``parent_home`` is set where the parent spans blocks, so that its smallest member is not known yet.
+    ``home``, the block where it begins. ``parent_home`` is set where the parent spans blocks, so that its smallest member
+    is not known yet.
     """
     table = table.sort_by("place").combine_chunks()
     block, n = int(np.searchsorted(index.blocks, table["block"][0].as_py())), len(table)
@@ -223,14 +227,15 @@ def prefix_trie(
 ) -> PrefixTrie:
     """The trie of the conversations in ``turns``, and of those that ``conversations`` names by id, which may have no turn.
 
-    Each distinct sequence of first d turns (role and text) is a node of depth d, and the conversations that begin with it are
-    its members. A node has conv_id (its smallest member), depth, parent_conv_id (null for the root), n_convs, n_children,
-    n_leaves (childless nodes in its subtree, itself included), saved_bytes (text that its subtree spares by holding each turn
-    once), first_entry and last_entry (its interval among the sorted distinct conversations) and, if conversations end there, their path.
+    Each distinct sequence of first d turns (role and text) is a node of depth d, and the conversations that begin with it
+    are its members. A node has conv_id (its smallest member), depth, parent_conv_id (null for the root), n_convs,
+    n_children, n_leaves (childless nodes in its subtree, itself included), saved_bytes (text that its subtree spares by
+    holding each turn once), first_entry and last_entry (its interval among the sorted distinct conversations) and, if
+    conversations end there, their path.
 
-    Null roles and texts count as empty. A null turn number comes first, and turns with equal numbers are ordered by their digests.
-    Repeated rows are repeated turns, and rows without a conversation id are left out. Texts may have any length; a conversation takes 20 bytes
-    a turn in one row. An empty table has no node, not even a root. Other columns are ignored.
+    Null roles and texts count as empty. A null turn number comes first, and turns with equal numbers are ordered by their
+    digests. Repeated rows are repeated turns, and rows without a conversation id are left out. Texts may have any length; a
+    conversation takes 20 bytes a turn in one row. An empty table has no node, not even a root. Other columns are ignored.
     """
     spark = turns.sparkSession
     folder = new_workspace(spark, "prefix-trie")
@@ -247,7 +252,9 @@ def prefix_trie(
         rows = rows.unionByName(conversations.select(conv_id), allowMissingColumns=True)
     said = rows.where("conv_id is not null").groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).alias("said"))
     joined = F.unhex(F.array_join(F.transform("said", lambda t: F.hex(t["digest"])), ""))
-    sequences = said.select("conv_id", joined.alias("turns"), F.col("said.size").alias("sizes")).withColumn("path", digest("turns"))
+    sequences = said.select(
+        "conv_id", joined.alias("turns"), F.col("said.size").alias("sizes")
+    ).withColumn("path", digest("turns"))
     sequences = materialize(sequences, f"{folder}/sequences")
 
     entries = sequences.groupBy("path", "turns", "sizes").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
@@ -268,7 +275,9 @@ def prefix_trie(
     nodes = parts.where("not spans").select(merged.columns).union(merged)
     # Each block gets its own row for a spanning parent, so that the root's children do not meet on one key.
     parents = spanning.select("block", "home", "depth").join(merged.select("home", "depth", "conv_id"), ["home", "depth"])
-    parents = parents.select("block", F.col("home").alias("parent_home"), F.expr("depth + 1 as depth"), F.col("conv_id").alias("found"))
+    parents = parents.select(
+        "block", F.col("home").alias("parent_home"), F.expr("depth + 1 as depth"), F.col("conv_id").alias("found")
+    )
     nodes = nodes.join(materialize(parents, f"{folder}/parents"), ["block", "parent_home", "depth"], "left").select(
         "conv_id",
         "depth",

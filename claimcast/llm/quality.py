@@ -124,7 +124,9 @@ def _closest(measured: DataFrame, by: list[str], share: float) -> DataFrame:
     nearer = Window.partitionBy(*by).orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
     bins = measured.groupBy(*by, "bin").agg(F.count("*").alias("n"))
     bins = bins.withColumn("so_far", F.sum("n").over(nearer)).withColumn("all", F.sum("n").over(Window.partitionBy(*by)))
-    return bins.where(F.col("so_far") >= share * F.col("all")).groupBy(*by).agg(F.min("bin").alias("last_bin"), F.max("all").alias("n"))
+    return bins.where(F.col("so_far") >= share * F.col("all")).groupBy(*by).agg(
+        F.min("bin").alias("last_bin"), F.max("all").alias("n")
+    )
 
 
 def _measured(rows: DataFrame, estimates: DataFrame) -> DataFrame:
@@ -155,7 +157,9 @@ def robust_distances(rows: DataFrame, folder: str) -> DataFrame:
     measured = _measured(features, found)
     usual = _closest(measured, ["language"], 0.5).select("language", F.col("last_bin").alias("usual_bin"))
     half = _closest(measured, GROUP, 0.5).join(usual, "language")
-    median = F.pow(F.lit(2.0), F.expr(f"((n * last_bin + {PRIOR_DOCS} * usual_bin) / (n + {PRIOR_DOCS}) + 1) / {BINS_A_DOUBLING}"))
+    median = F.pow(
+        F.lit(2.0), F.expr(f"((n * last_bin + {PRIOR_DOCS} * usual_bin) / (n + {PRIOR_DOCS}) + 1) / {BINS_A_DOUBLING}")
+    )
     found = materialize(found.join(half.select(*GROUP, median.alias("median")), GROUP), f"{folder}/scaled")
     scale = F.least(F.lit(1.0), MEDIAN_DISTANCE / F.col("median"))
     return _measured(rows, found).select(*rows.columns, (F.col("distance") * scale).alias("distance"))
@@ -177,7 +181,10 @@ def quality_verdicts(
     folder = new_workspace(docs.sparkSession, "quality")
     key = lambda columns: F.to_json(F.array(*(F.col(c).cast("string") for c in columns)))
     named = docs.select(
-        F.col(id_column).alias("doc_id"), key(group_columns[:1]).alias("language"), key(group_columns).alias("group"), F.col(text_column).alias("text")
+        F.col(id_column).alias("doc_id"),
+        key(group_columns[:1]).alias("language"),
+        key(group_columns).alias("group"),
+        F.col(text_column).alias("text"),
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     stats = materialize(text_statistics(named).withColumn("base_failed", failed), f"{folder}/statistics")

@@ -46,8 +46,9 @@ def _cuts(data: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Ids of texts by one vocabulary file, the same as the library's own for each whole text. The library turns the string of
-    a special token into that token; with ``plain_specials`` it counts as ordinary text, so that no text can forge a control token."""
+    """Ids of texts by one vocabulary file, the same as the library's own for each whole text. The library turns the string
+    of a special token into that token; with ``plain_specials`` it counts as ordinary text, so that no text can forge a
+    control token."""
 
     def __init__(self, path: str, plain_specials: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -76,7 +77,11 @@ class Encoder:
         """Encode new parts, and return the slots that they get."""
         sizes, flat = [], []
         for at in range(0, len(parts), ENCODE_PARTS):  # the library's results take far more room than the ids in them
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(parts[at : at + ENCODE_PARTS].to_pylist(), add_special_tokens=False)]
+            found = [
+                e.ids for e in self.tokenizer.encode_batch_fast(
+                    parts[at : at + ENCODE_PARTS].to_pylist(), add_special_tokens=False
+                )
+            ]
             sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
             flat.append(np.fromiter((i for x in found for i in x), np.uint32, int(sizes[-1].sum())))
         size, slots, order = np.concatenate(sizes), len(self.parts) + np.arange(len(parts)), np.argsort(hashes)

@@ -7,8 +7,8 @@ layer pools its states, and a logistic unit scores the window. Windows overlap b
 scores as its worst window.
 
 Training is numpy in one executor task, over a sample bounded in documents and in bytes; only the weights reach the driver.
-Labels belong to documents, not windows, so
-training picks every document's worst window, learns from those, and picks anew from time to time. Scoring is one pass over the texts, without a shuffle.
+Labels belong to documents, not windows, so training picks every document's worst window, learns from those, and picks anew
+from time to time. Scoring is one pass over the texts, without a shuffle.
 """
 
 from __future__ import annotations
@@ -287,9 +287,10 @@ def fit_toxicity(
     max_bytes: int = MAX_TRAINING_BYTES,
     strict: bool = False,
 ) -> ToxicityModel:
-    """Train on at most ``max_docs`` distinct texts of ``docs`` that ``labels`` names by id, those with the smallest hashes, so
-    that the same tables give the same model; texts that would take the sample over ``max_bytes`` are passed over. A text counts
-    once however often it occurs, as toxic if any labelled copy is. Rows without a label or id are left out; null texts count as empty.
+    """Train on at most ``max_docs`` distinct texts of ``docs`` that ``labels`` names by id, those with the smallest hashes,
+    so that the same tables give the same model; texts that would take the sample over ``max_bytes`` are passed over. A text
+    counts once however often it occurs, as toxic if any labelled copy is. Rows without a label or id are left out; null
+    texts count as empty.
 
     Nothing can be learnt unless the sample has both labels, as with an empty table. The model then scores every text 0
     and a warning says so; with ``strict`` that is a ValueError.

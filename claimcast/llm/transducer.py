@@ -169,7 +169,9 @@ class Vocabulary:
         # One row for each shard, without its machine.
         before = Window.orderBy("first").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         places = built.select(
-            "first", (F.count("*").over(before) - 1).alias("number"), (F.sum("n_terms").over(before) - F.col("n_terms")).alias("base")
+            "first",
+            (F.count("*").over(before) - 1).alias("number"),
+            (F.sum("n_terms").over(before) - F.col("n_terms")).alias("base"),
         )
         shards = built.join(materialize(places, f"{folder}/places"), "first").select("number", "first", "base", "machine")
         return cls(shards, built.agg(F.sum("n_bytes")).first()[0] or 0)

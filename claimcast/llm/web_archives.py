@@ -60,7 +60,9 @@ class Capture:
         """The HTTP status line and headers, with the empty line that ends them; empty for other protocols."""
         if not self.content.startswith(b"HTTP/"):
             return b""
-        end, size = min(((self.content.find(x), len(x)) for x in (b"\r\n\r\n", b"\n\n") if x in self.content), default=(len(self.content), 0))
+        end, size = min(
+            ((self.content.find(x), len(x)) for x in (b"\r\n\r\n", b"\n\n") if x in self.content), default=(len(self.content), 0)
+        )
         return self.content[: end + size]
 
     @property
@@ -110,8 +112,9 @@ def _content(stream: BinaryIO, length: int) -> bytes:
 def read_arc(found: BinaryIO, name: str = "") -> Iterator[Capture]:
     """All captures of an ARC file, compressed or not; one without a version block raises ValueError.
 
-    Faulty records are captures with a ``problem``. One with an impossible date takes that of the file. From an unreadable header line
-    to the next readable one, all bytes make one capture named after the file. A last record that is cut short is given as far as it goes.
+    Faulty records are captures with a ``problem``. One with an impossible date takes that of the file. From an unreadable
+    header line to the next readable one, all bytes make one capture named after the file. A last record that is cut short
+    is given as far as it goes.
     """
     packed = found.read(2) == b"\x1f\x8b"
     found.seek(0)
@@ -193,7 +196,11 @@ def list_captures(files: DataFrame, folder: str, order_header: str | None = None
                     rows.append((name, c.number, rank, c.fields["Archive-date"], c.record_id, digest(c.payload), len(c.payload)))
             if rows:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.int64(), pa.int64(), *[pa.string()] * 3, pa.int64()))],
+                    [
+                        pa.array(c, t) for c, t in zip(
+                            zip(*rows), (pa.string(), pa.int64(), pa.int64(), *[pa.string()] * 3, pa.int64())
+                        )
+                    ],
                     names=["file", "number", "rank", "date", "record_id", "digest", "payload_bytes"],
                 )
 
@@ -220,8 +227,12 @@ def convert_archives(
     captures = materialize(list_captures(listed, folder, order_header), f"{new_workspace(spark, 'arc')}/captures")
     order = F.struct(F.coalesce("rank", F.lit(2**63 - 1)).alias("rank"), "date", "file", "number", "record_id")
     same = ["digest", "payload_bytes"]
-    firsts = captures.where(F.col("payload_bytes") >= min_bytes).groupBy(*same).agg(F.min(order).alias("first"), F.count("*").alias("n"))
-    firsts = firsts.where("n > 1").select(*same, "first.record_id", F.col("first.file").alias("in"), F.col("first.number").alias("at"))
+    firsts = captures.where(F.col("payload_bytes") >= min_bytes).groupBy(*same).agg(
+        F.min(order).alias("first"), F.count("*").alias("n")
+    )
+    firsts = firsts.where("n > 1").select(
+        *same, "first.record_id", F.col("first.file").alias("in"), F.col("first.number").alias("at")
+    )
     repeats = captures.drop("record_id").join(firsts, same).where("file != `in` or number != at")
     by_file = repeats.groupBy("file").agg(F.map_from_entries(F.collect_list(F.struct("number", "record_id"))).alias("repeats"))
 
@@ -252,8 +263,8 @@ def read_warc(found: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
 
 def read_archives(spark: SparkSession, files: list[str], folder: str, http_header: str | None = None) -> DataFrame:
     """One row per WARC record: record_id, record_type, date, uri, refers_to (a record id), payload_digest as declared,
-    problem (what was wrong with the ARC record), payload_bytes (of the stored payload, which a revisit lacks) and, if wanted, the value of one HTTP header.
-    A payload that does not have its declared digest raises ValueError."""
+    problem (what was wrong with the ARC record), payload_bytes (of the stored payload, which a revisit lacks) and, if
+    wanted, the value of one HTTP header. A payload that does not have its declared digest raises ValueError."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name in (n for batch in batches for n in batch.column(0).to_pylist()):
@@ -266,7 +277,12 @@ def read_archives(spark: SparkSession, files: list[str], folder: str, http_heade
                     rows.append(
                         (
                             *(h["WARC-Record-ID"], h["WARC-Type"], h["WARC-Date"], h["WARC-Target-URI"], h.get("WARC-Refers-To")),
-                            *(declared, h.get(PROBLEM_HEADER), len(content.payload), header_value(content.head, http_header) if http_header else None),
+                            *(
+                                declared,
+                                h.get(PROBLEM_HEADER),
+                                len(content.payload),
+                                header_value(content.head, http_header) if http_header else None,
+                            ),
                         )
                     )
             if rows:

@@ -82,7 +82,10 @@ def test_empty_tables(spark):
 
 
 def test_shared_passage_is_found_and_cut(spark, texts):
-    docs = table(spark, [(1, "first " + texts[4][1] + " end"), (2, prose(random.Random(1), 90) + " " + texts[4][1]), (3, None), (4, "few words")])
+    docs = table(
+        spark,
+        [(1, "first " + texts[4][1] + " end"), (2, prose(random.Random(1), 90) + " " + texts[4][1]), (3, None), (4, "few words")],
+    )
     found = repeated_passages(docs).collect()
     assert [(r.doc_id, r.source_doc_id) for r in found] == [(2, 1)] and found[0].n_words >= 60
     left = {r.doc_id: r.text for r in without_passages(docs, repeated_passages(docs)).collect()}
@@ -162,7 +165,9 @@ def test_repeated_and_null_ids(spark, texts, scratch):
     write_token_files(docs, f"{scratch}/some", path)
     assert Counter((r.doc_id, r.n_tokens, r.ids_crc32) for r in read_token_files(spark, f"{scratch}/some").collect()) == want
     assert Counter((r.doc_id, r.length, r.ids_crc32) for r in pack_documents(docs, path).collect()) == want
-    assert Counter((r.doc_id, r.component_id) for r in near_duplicates(docs).collect()) == Counter([(5, 5), (5, 5), (None, None), (2, 2), (9, 2), (9, 9)])
+    assert Counter(
+        (r.doc_id, r.component_id) for r in near_duplicates(docs).collect()
+    ) == Counter([(5, 5), (5, 5), (None, None), (2, 2), (9, 2), (9, 9)])
     write_token_files(docs.limit(0), f"{scratch}/none", path)
     assert read_token_files(spark, f"{scratch}/none").count() == 0
 
@@ -217,7 +222,9 @@ def test_quality_statistics_and_outliers(spark):
 def test_toxic_documents_are_told_apart(spark):
     rng = random.Random(4)
     # Made-up insult words stand for toxic content.
-    toxic = lambda n: " ".join(w if rng.random() < 0.9 else rng.choice(("grobnik", "schmolt", "frundle")) for w in prose(rng, n).split())
+    toxic = lambda n: " ".join(
+        w if rng.random() < 0.9 else rng.choice(("grobnik", "schmolt", "frundle")) for w in prose(rng, n).split()
+    )
     rows = [(i, toxic(120) if i % 3 == 0 else prose(rng, 120), int(i % 3 == 0)) for i in range(300)]
     known = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     model = fit_toxicity(known.select("doc_id", "text"), known.select("doc_id", "toxic"))

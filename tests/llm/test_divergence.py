@@ -61,11 +61,31 @@ def test_transducer_refuses_unsorted_terms():
 @pytest.fixture(scope="module")
 def docs():
     rng = random.Random(11)
-    words = ["a", "ab", "abc", "Über", "über", "ZEBRA", "zebra", "日本", "🙂", "Ａ", "x9y", "it's", *(f"w{c}{d}" for c in "abcdefg" for d in "xyz")]
+    words = [
+        "a",
+        "ab",
+        "abc",
+        "Über",
+        "über",
+        "ZEBRA",
+        "zebra",
+        "日本",
+        "🙂",
+        "Ａ",
+        "x9y",
+        "it's",
+        *(f"w{c}{d}" for c in "abcdefg" for d in "xyz"),
+    ]
     out = []
     for _ in range(160):
         source = rng.choice(["big"] * 4 + ["b", "é", "z", "Z", "", None])
-        out.append((" ".join(rng.choices(words[len(source or "") :], k=rng.randrange(25))), rng.choice(["en", "en", "de", None, ""]), source))
+        out.append(
+            (
+                " ".join(rng.choices(words[len(source or "") :], k=rng.randrange(25))),
+                rng.choice(["en", "en", "de", None, ""]),
+                source,
+            )
+        )
     out += [(None, "en", "silent"), ("", "en", "silent"), ("12 34", "fr", "p"), ("rare words", "fr", "q"), ("alone", "it", "p")]
     out += [(" ".join(f"t{c}" for c in "abcdefghijklmn"), "en", "tied")] * 10
     return out + [("zebra " * 900_000 + "q" * 5000, "en", "long")]

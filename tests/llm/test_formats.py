@@ -26,7 +26,9 @@ def test_turns_read_back_and_hold_no_forged_control(text):
 
 
 def test_conversations_are_checked_and_digested(spark):
-    rows = [(1, 0, "user", "a"), (1, 1, "assistant", FORGED[1]), (2, 0, "assistant", "x"), (3, 0, "user", None), (3, 1, "user", "b")]
+    rows = [
+        (1, 0, "user", "a"), (1, 1, "assistant", FORGED[1]), (2, 0, "assistant", "x"), (3, 0, "user", None), (3, 1, "user", "b")
+    ]
     rows += [(4, i, ("user", "assistant")[i % 2], f"turn {i}") for i in range(3000)] + [(None, None, None, None)]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     formatted = format_conversations(turns)
@@ -61,7 +63,9 @@ def test_archives_of_both_versions_become_warc(spark, scratch):
     one = arc(1, "URL IP-address Archive-date Content-type Archive-length", [
         ("http://a.example/ 192.0.2.1 20010203040506 text/html", page), ("dns:a.example - 20010203 text/dns", b"a 192.0.2.1")])
     two = arc(2, "URL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length", [
-        ("http://b.example/ 192.0.2.1 20000101000000 text/html 200 - - 0 x", page), ("http://c.example/ - 2002 text/html 200 - - 0 x", b"")])
+        (
+            "http://b.example/ 192.0.2.1 20000101000000 text/html 200 - - 0 x", page
+        ), ("http://c.example/ - 2002 text/html 200 - - 0 x", b"")])
     for name, data in (("one.arc", one), ("two.arc.gz", gzip.compress(two))):
         with new_file(scratch, name) as out:
             out.write(data)
@@ -71,7 +75,9 @@ def test_archives_of_both_versions_become_warc(spark, scratch):
         "http://a.example/": "revisit", "dns:a.example": "resource", "http://b.example/": "response", "http://c.example/": "resource"}
     first, again = got["http://b.example/"], got["http://a.example/"]
     assert (again.refers_to, again.payload_digest, again.http_value) == (first.record_id, first.payload_digest, "x")
-    assert first.payload_bytes == 20 and again.date == "2001-02-03T04:05:06Z" and got["http://c.example/"].date == "2002-01-01T00:00:00Z"
+    assert first.payload_bytes == 20 and again.date == "2001-02-03T04:05:06Z" and got[
+        "http://c.example/"
+    ].date == "2002-01-01T00:00:00Z"
     assert read_archives(spark, convert_archives(spark, [], scratch, f"{scratch}/none"), scratch).count() == 0
 
 
@@ -86,7 +92,9 @@ def test_faulty_records_become_rows_and_the_rest_converts(spark, scratch, versio
     with new_file(scratch, "a.arc") as out:
         out.write(data)
     records = resolve_revisits(read_archives(spark, convert_archives(spark, ["a.arc"], scratch, scratch), scratch, "server"))
-    assert sorted(map(tuple, records.select("uri", "date", "record_type", "problem", "payload_bytes", "first_http_value").collect())) == [
+    assert sorted(
+        map(tuple, records.select("uri", "date", "record_type", "problem", "payload_bytes", "first_http_value").collect())
+    ) == [
         ("filedesc://a.arc#3", "2001-01-01T00:00:00Z", "resource", "unreadable header line", 30, None),
         ("http://a.example/two%20words", "2000-02-03T04:05:06Z", "response", None, 4, None),
         ("http://b.example/", "2001-01-01T00:00:00Z", "revisit", "impossible date 20011399000000", 4, "first"),
@@ -132,8 +140,12 @@ def test_cosines_match_plain_python_and_ties_go_by_name(spark):
 
 def test_licences_by_notice_and_nearest_directory(spark):
     files = [
-        ("LICENSE", "Released under the MIT License."), ("lib/COPYING", "GNU General Public License\nThis work is licensed under the GNU General Public License, version 3."),
-        ("a.py", "x = 1"), ("lib/b.py", None), ("lib/deep/er/c.py", "# Licensed under the Apache License, Version 2.0 (the License);\ny = 2"),
+        ("LICENSE", "Released under the MIT License."), (
+            "lib/COPYING", "GNU General Public License\nThis work is licensed under the GNU General Public License, version 3."
+        ),
+        ("a.py", "x = 1"), ("lib/b.py", None), (
+            "lib/deep/er/c.py", "# Licensed under the Apache License, Version 2.0 (the License);\ny = 2"
+        ),
         ("lib/deep/er/d.py", "some words\n" * 1000), ("lib/deep/er/d.py", ""), (None, "nothing"),
     ]
     got = file_licenses(spark.createDataFrame(files, "path string, text string")).collect()

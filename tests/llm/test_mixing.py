@@ -59,7 +59,13 @@ def docs():
     rng = random.Random(13)
     sources = ["big"] * 8 + ["b", "b", "é", "Ａ", "🙂", "Z", "", None, None]
     out = [(i, rng.choice(sources), "w " * rng.randrange(60)) for i in range(1500)]
-    out += [(2000, "silent", None), (2001, "silent", " \t\n"), (2002, "b", "x y " * 100_000), (None, "big", "no id"), (None, "big", "none here")]
+    out += [
+        (2000, "silent", None),
+        (2001, "silent", " \t\n"),
+        (2002, "b", "x y " * 100_000),
+        (None, "big", "no id"),
+        (None, "big", "none here"),
+    ]
     return out + [(7, "big", "the same id"), *[(2003, "Z", "repeated row")] * 3]
 
 
@@ -90,7 +96,9 @@ def test_mix_holds_the_planned_copies_and_follows_the_seed(spark, docs):
 
 def test_empty_table_and_a_share_beyond_all_limits(spark):
     table = spark.createDataFrame([(1, "a", "x y", None, None, None), (2, "b", "z", None, None, None)], SCHEMA)
-    assert {(r.doc_id, r.target, r.taken) for r in plan_mixture(table, repeating_weights(table, (1,)), 9, 2).collect()} == {(1, 4, 4), (2, 2, 2)}
+    assert {
+        (r.doc_id, r.target, r.taken) for r in plan_mixture(table, repeating_weights(table, (1,)), 9, 2).collect()
+    } == {(1, 4, 4), (2, 2, 2)}
     assert plan_mixture(table.limit(0), repeating_weights(table.limit(0), (1,))).count() == 0
 
 

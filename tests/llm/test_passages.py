@@ -93,12 +93,16 @@ def test_recall_with_insertions_and_deletions_against_plain_alignment(spark):
         changed = edited(rng, passage, round(len(passage) * rng.uniform(0.02, 0.28)))
         if len(changed) >= 50 and common_words(passage, changed) >= 0.8 * max(len(passage), len(changed)):
             wanted.add(i + 1)
-        rows += [(i, " ".join(words(rng, 30) + passage + words(rng, 30))), (i + 1, " ".join(words(rng, 9) + changed + words(rng, 50)))]
+        rows += [
+            (i, " ".join(words(rng, 30) + passage + words(rng, 30))), (i + 1, " ".join(words(rng, 9) + changed + words(rng, 50)))
+        ]
     found, text = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect(), dict(rows)
     recall = len(wanted & {r.doc_id for r in found}) / len(wanted)
     assert len(wanted) > 400 and recall >= 0.95
     for r in found:
-        a, b = text[r.doc_id][r.start_char : r.end_char].split(), text[r.source_doc_id][r.source_start_char : r.source_end_char].split()
+        a, b = text[r.doc_id][r.start_char : r.end_char].split(), text[r.source_doc_id][
+            r.source_start_char : r.source_end_char
+        ].split()
         assert len(a) == r.n_words >= 50 and common_words(a, b) / max(len(a), len(b)) >= r.similarity >= 0.8
 
 
@@ -111,7 +115,9 @@ def test_changed_passage_is_found_where_earlier_documents_have_its_pieces(spark)
             changed[at] = "other"
         parts = [passage[:half], passage[-half:], passage, changed]
         rows += [(i + n, " ".join(words(rng, 20) + part + words(rng, 20))) for n, part in enumerate(parts)]
-    found = {(r.doc_id, r.source_doc_id) for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    found = {
+        (r.doc_id, r.source_doc_id) for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    }
     assert found <= {(i + 3, i + 2) for i in range(0, 800, 4)} and len(found) >= 190
 
 
@@ -126,8 +132,12 @@ def test_passage_goes_on_as_long_as_it_is_similar():
 def test_common_passage_long_text_repeated_ids_and_clashing_columns(spark):
     rng = random.Random(11)
     common, second, long = (" ".join(words(rng, n)) for n in (55, 60, 200_000))
-    texts = [(i, f"own{i} {common}") for i in range(10, 1500)] + [(1, common), (1, second), (2, long), (3, f"é {long}"), (4, "la " * 90), (5, "la " * 70)]
-    texts += [(6, f"x {second}"), (6, "the same id with another text"), (7, second), (7, second), (None, common), (8, None), (9, "")]
+    texts = [(i, f"own{i} {common}") for i in range(10, 1500)] + [
+        (1, common), (1, second), (2, long), (3, f"é {long}"), (4, "la " * 90), (5, "la " * 70)
+    ]
+    texts += [
+        (6, f"x {second}"), (6, "the same id with another text"), (7, second), (7, second), (None, common), (8, None), (9, "")
+    ]
     docs = spark.createDataFrame([(*t, 1, 2, 3) for t in texts], "doc_id long, text string, spans int, row int, rest int")
     found = repeated_passages(docs)
     assert {r.source_doc_id for r in found.where("doc_id > 5").collect()} == {1}

@@ -11,7 +11,11 @@ SCHEMA = "doc_id long, text string, n_chars long, spans string, count int"
 
 def prose(rng, n, toxic=False):
     """Made-up words, with made-up insults for toxic content."""
-    return " ".join(rng.choice(("grobnik", "schmolt")) if toxic and rng.random() < 0.12 else "".join(rng.choices("aeiklmnu", k=4)) for _ in range(n))
+    return " ".join(
+        rng.choice(("grobnik", "schmolt")) if toxic and rng.random() < 0.12 else "".join(
+            rng.choices("aeiklmnu", k=4)
+        ) for _ in range(n)
+    )
 
 
 def write_tables(spark, root, texts, labels, items):
@@ -25,7 +29,9 @@ def test_every_stage_takes_effect_and_a_stopped_run_resumes(spark, scratch, monk
     texts = [(i, prose(rng, 150, i % 4 == 0)) for i in range(160)]
     item, own = prose(rng, 30), prose(rng, 200)
     texts += [(200, texts[1][1]), (201, texts[2][1] + " more"), (202, own + " " + " ".join(texts[3][1].split()[:70]))]
-    texts += [(203, f"{prose(rng, 90)} {item}"), (204, None), (205, ""), (None, prose(rng, 60)), texts[5], (206, prose(rng, 30_000))]
+    texts += [
+        (203, f"{prose(rng, 90)} {item}"), (204, None), (205, ""), (None, prose(rng, 60)), texts[5], (206, prose(rng, 30_000))
+    ]
     write_tables(spark, scratch, texts, [(i, int(i % 4 == 0)) for i in range(120)], [(1, item), (2, None)])
     calls, stop = [], ["benchmark leaks"]
 

@@ -30,7 +30,18 @@ def plain_trie(conversations):
         saved[node] = sum(saved[c] for c in below) + (len(ids) - 1) * len(node[-1][1].encode() if node else b"")
         ends = ",".join(str(i) for i in ids if len(conversations[i]) == len(node))
         parent = members[node[:-1]][0] if node else None
-        out.append((ids[0], len(node), parent, len(ids), len(below), leaves[node], saved[node], hashlib.sha256(ends.encode()).hexdigest()))
+        out.append(
+            (
+                ids[0],
+                len(node),
+                parent,
+                len(ids),
+                len(below),
+                leaves[node],
+                saved[node],
+                hashlib.sha256(ends.encode()).hexdigest(),
+            )
+        )
     return sorted(out)
 
 
@@ -54,8 +65,14 @@ def test_trie_is_the_same_for_any_block_size(spark, block_turns):
     said = [("user", "hi"), ("user", "héllo 🙂"), ("assistant", "hi"), ("", ""), ("a:b", "c"), ("a", "b:c")]
     conversations = {i * 7 - 50: rng.choices(said, [5, 3, 2, 1, 1, 1], k=rng.randrange(7)) for i in range(250)}
     conversations |= {10_000 + 9 * i: [said[0], said[2]] for i in range(1200)}
-    conversations |= {5: [said[0]] * 700 + [("user", "long " * 200_000)], 3: [said[0]] * 700 + [("user", "long " * 200_000), said[1]]}
-    rows = [(c, 2 * n or None, role or None, text or None, "x", 1) for c, turns in conversations.items() for n, (role, text) in enumerate(turns)]
+    conversations |= {
+        5: [said[0]] * 700 + [("user", "long " * 200_000)], 3: [said[0]] * 700 + [("user", "long " * 200_000), said[1]]
+    }
+    rows = [
+        (
+            c, 2 * n or None, role or None, text or None, "x", 1
+        ) for c, turns in conversations.items() for n, (role, text) in enumerate(turns)
+    ]
     rng.shuffle(rows)
     turns = spark.createDataFrame([*rows, (None, 1, "user", "no id", None, None)], SCHEMA)
     ids = spark.createDataFrame([(c,) for c in conversations], "conv_id long")
@@ -66,7 +83,14 @@ def test_trie_is_the_same_for_any_block_size(spark, block_turns):
 
 
 def test_repeated_rows_are_turns_and_ties_have_one_order(spark):
-    rows = [(1, 0, "user", "a"), (1, 0, "user", "a"), (2, 4, "user", "x"), (2, 4, "user", "y"), (3, 9, "user", "y"), (3, 9, "user", "x")]
+    rows = [
+        (1, 0, "user", "a"),
+        (1, 0, "user", "a"),
+        (2, 4, "user", "x"),
+        (2, 4, "user", "y"),
+        (3, 9, "user", "y"),
+        (3, 9, "user", "x"),
+    ]
     got = nodes_of(prefix_trie(spark.createDataFrame([(*r, None, None) for r in rows], SCHEMA)))
     assert got == plain_trie({1: [("user", "a")] * 2, 2: [("user", "x"), ("user", "y")], 3: [("user", "x"), ("user", "y")]})
 
