@@ -65,7 +65,13 @@ def parse_args(argv: Sequence[str] | None = None) -> argparse.Namespace:
     p.add_argument(
         "--selected-pattern", nargs="?", const="", metavar="CSV", help="use the hand-picked pattern: a CSV file, or the extract"
     )
-    p.add_argument("--horizon", action="append", type=_horizon, metavar="GROUP=MONTHS", help="emergence horizon (repeatable); other groups keep theirs")
+    p.add_argument(
+        "--horizon",
+        action="append",
+        type=_horizon,
+        metavar="GROUP=MONTHS",
+        help="emergence horizon (repeatable); other groups keep theirs",
+    )
     p.add_argument("--default-horizon", type=int, default=DEFAULT_HORIZON_MONTHS, help="months for all other peril groups")
     p.add_argument("--cat-peril", action="append", help="raw peril that is a catastrophe (repeatable); replaces the defaults")
     p.add_argument("--premium-snapshot", help="ISO date of the premium snapshot; the valuation date if omitted")
@@ -79,9 +85,15 @@ def parse_args(argv: Sequence[str] | None = None) -> argparse.Namespace:
     p.add_argument("--plan", help="finance plan as a CSV file, in place of the finance_plan extract")
     p.add_argument("--keep-zero-claim-months", action="store_true", help="count months without same-month claims as zero")
     p.add_argument("--fill-missing-runoff", action="store_true", help="count plan months without run-off as zero run-off")
-    p.add_argument("--rounding-offset", type=float, default=DEFAULT_ROUNDING_OFFSET, help="added to each run-off cell before rounding down")
-    p.add_argument("--loss-ratios", metavar="CSV", help="loss ratios by peril group and accident month: print losses and severities")
-    p.add_argument("--premium-measure", choices=MEASURE_NAMES, default=DEFAULT_PREMIUM_MEASURE, help="premium that the loss ratios apply to")
+    p.add_argument(
+        "--rounding-offset", type=float, default=DEFAULT_ROUNDING_OFFSET, help="added to each run-off cell before rounding down"
+    )
+    p.add_argument(
+        "--loss-ratios", metavar="CSV", help="loss ratios by peril group and accident month: print losses and severities"
+    )
+    p.add_argument(
+        "--premium-measure", choices=MEASURE_NAMES, default=DEFAULT_PREMIUM_MEASURE, help="premium that the loss ratios apply to"
+    )
     p.add_argument("--show", action="store_true", help="print the final forecast")
     args = p.parse_args(argv)
     if args.loss_ratios and args.through in ("pattern", "frequency"):

@@ -45,7 +45,9 @@ def fit_reporting_pattern_mapped(spark: SparkSession, root: str) -> DataFrame:
 def fit_chain_ladder_pattern(spark: SparkSession, root: str) -> DataFrame:
     """The pattern by development factors, which recent accident months do not
     bias towards short lags, written as the pattern stage."""
-    run = _run(spark, root, "pattern", "chain-ladder", BOOK.with_(pattern_method="chain_ladder"), names=("claims", "cat_overrides"))
+    run = _run(
+        spark, root, "pattern", "chain-ladder", BOOK.with_(pattern_method="chain_ladder"), names=("claims", "cat_overrides")
+    )
     return run.ordered("pattern")
 
 

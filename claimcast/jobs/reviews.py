@@ -20,7 +20,9 @@ REPLAY_TABLES = (*(name for name in MODEL_TABLES if name != "finance_plan"), "cl
 def forecast_vs_actual_by_month(spark: SparkSession, root: str) -> DataFrame:
     """The forecast made half a year ago against the claims reported since."""
     run = replay.replay_forecasts(inputs(spark, root, REPLAY_TABLES), BOOK, [REVIEWED_FORECAST_DATE])
-    return ordered(R.forecast_vs_actual(run.forecast, P.non_cat(run.latest_claims), BOOK.valuation_date), "peril_group", "report_month")
+    return ordered(
+        R.forecast_vs_actual(run.forecast, P.non_cat(run.latest_claims), BOOK.valuation_date), "peril_group", "report_month"
+    )
 
 
 def replayed_forecasts(spark: SparkSession, root: str) -> DataFrame:
@@ -32,7 +34,9 @@ def replayed_forecasts(spark: SparkSession, root: str) -> DataFrame:
 def forecast_accuracy_by_months_ahead(spark: SparkSession, root: str) -> DataFrame:
     """How far those fourteen forecasts and their run-off missed, and how often their bands held, by months ahead."""
     runs = replay.replay_forecasts(inputs(spark, root, REPLAY_TABLES), BOOK, REPLAYED_MONTHS)
-    return ordered(R.forecast_accuracy(runs.forecast, P.non_cat(runs.latest_claims), BOOK.valuation_date), "peril_group", "months_ahead")
+    return ordered(
+        R.forecast_accuracy(runs.forecast, P.non_cat(runs.latest_claims), BOOK.valuation_date), "peril_group", "months_ahead"
+    )
 
 
 def runoff_accuracy_by_pattern_method(spark: SparkSession, root: str) -> DataFrame:

@@ -27,7 +27,9 @@ def claim_frequency_by_policy_segment(spark: SparkSession, root: str) -> DataFra
 def claim_count_rollforward(spark: SparkSession, root: str) -> DataFrame:
     """Each month's change in the claim count by cause, over current and archived snapshots."""
     t = inputs(spark, root, (*CLAIM_TABLES, "claims_archive"))
-    return ordered(controls.claim_count_rollforward(t.all_snapshots(), t.cat_overrides, t.peril_map, BOOK), "date_knowledge", "peril_group")
+    return ordered(
+        controls.claim_count_rollforward(t.all_snapshots(), t.cat_overrides, t.peril_map, BOOK), "date_knowledge", "peril_group"
+    )
 
 
 def reconcile_policies_in_force(spark: SparkSession, root: str) -> DataFrame:

@@ -55,7 +55,9 @@ def truncated_lag_share(counts: DataFrame, cfg: ForecastConfig, run: Sequence[st
 def cumulative_lag_share(shares: DataFrame, run: Sequence[str] = ()) -> DataFrame:
     """Running share in lag order: the running count divided by the group's
     total, so it ends at exactly 1.0 for the longest lag."""
-    running = Window.partitionBy(*run, "peril_group").orderBy("lag_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = Window.partitionBy(*run, "peril_group").orderBy("lag_month").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
     return shares.withColumn(CUMULATIVE, ratio(F.sum("claim_count").over(running), _group_total(run)))
 
 
@@ -70,7 +72,9 @@ def development_steps(claims: DataFrame, cfg: ForecastConfig, run: Sequence[str]
     seen = within_horizon(claims, cfg, "lag_month").where(lag <= age)
     # Ages past the horizon are all alike, which leaves a triangle of about H² / 2 cells per group.
     cells = seen.groupBy(*keys, F.greatest(lag, F.lit(0)).alias("lag"), F.least(age, horizon_column(cfg)).alias("age"))
-    cells = cells.agg(F.sum("claim_count").alias("claim_count")).withColumn("lag_month", F.explode(F.sequence(F.lit(0), horizon_column(cfg))))
+    cells = cells.agg(F.sum("claim_count").alias("claim_count")).withColumn(
+        "lag_month", F.explode(F.sequence(F.lit(0), horizon_column(cfg)))
+    )
     by = lambda last: F.coalesce(F.sum(F.when((F.col("age") > lag) & (F.col("lag") <= last), F.col("claim_count"))), F.lit(0.0))
     return cells.groupBy(*keys, "lag_month").agg(by(lag).alias("reported_by_lag"), by(lag + 1).alias("reported_by_next_lag"))
 
@@ -86,8 +90,12 @@ def chain_ladder_pattern(claims: DataFrame, cfg: ForecastConfig, run: Sequence[s
     """
     lags = Window.partitionBy(*run, "peril_group").orderBy("lag_month")
     kept = F.coalesce(ratio("reported_by_lag", "reported_by_next_lag"), F.lit(1.0))
-    rows = development_steps(claims, cfg, run).withColumn(CUMULATIVE, F.product(kept).over(lags.rowsBetween(0, Window.unboundedFollowing)))
-    return rows.select(*run, "peril_group", "lag_month", (F.col(CUMULATIVE) - F.lag(CUMULATIVE, 1, 0.0).over(lags)).alias(SHARE), CUMULATIVE)
+    rows = development_steps(claims, cfg, run).withColumn(
+        CUMULATIVE, F.product(kept).over(lags.rowsBetween(0, Window.unboundedFollowing))
+    )
+    return rows.select(
+        *run, "peril_group", "lag_month", (F.col(CUMULATIVE) - F.lag(CUMULATIVE, 1, 0.0).over(lags)).alias(SHARE), CUMULATIVE
+    )
 
 
 def reporting_pattern(claims: DataFrame, cfg: ForecastConfig, run: Sequence[str] = ()) -> DataFrame:

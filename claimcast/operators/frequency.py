@@ -181,7 +181,9 @@ def add_forecast_totals(df: DataFrame) -> DataFrame:
     )
 
 
-def combine_forecast(nonlagged: DataFrame, runoff: DataFrame, fill_missing_runoff: bool = False, run: Sequence[str] = ()) -> DataFrame:
+def combine_forecast(
+    nonlagged: DataFrame, runoff: DataFrame, fill_missing_runoff: bool = False, run: Sequence[str] = ()
+) -> DataFrame:
     """Total reported claims per group and plan month, with bands."""
     return add_forecast_totals(join_runoff(nonlagged, runoff, fill_missing_runoff, run)).select(*run, *FORECAST_COLUMNS)
 

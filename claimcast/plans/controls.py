@@ -35,10 +35,11 @@ def claim_count_rollforward(
 ) -> DataFrame:
     """Why each peril group's non-catastrophe claim count changed from one snapshot to the next.
 
-    One row per closing snapshot (all but the first of ``snapshots``, by default of those in ``claims``) and group with counted
-    claims on either side. A claim is a source and number. Its change in a group goes to the first cause that applies:
-    the opening snapshot has no row of it; the closing one has none; its peril maps to the group on one side only; it is a catastrophe
-    on one side only; or its count was restated. The opening count plus the five causes is the closing count.
+    One row per closing snapshot (all but the first of ``snapshots``, by default of those in ``claims``) and group with
+    counted claims on either side. A claim is a source and number. Its change in a group goes to the first cause that
+    applies: the opening snapshot has no row of it; the closing one has none; its peril maps to the group on one side only;
+    it is a catastrophe on one side only; or its count was restated. The opening count plus the five causes is the closing
+    count.
     """
     dates = sorted(set(snapshot_dates(claims) if snapshots is None else snapshots))
     calendar = F.array(*map(date_lit, dates)).cast("array<date>")
@@ -47,7 +48,9 @@ def claim_count_rollforward(
     rows = C.flag_catastrophe(C.match_cat_overrides(mapped, overrides, cfg.padded_sources), cfg.cat_perils)
     # Every row closes its own period and opens the next. Period p runs from the p-th date to the one after.
     place = F.array_position(calendar, F.col("date_knowledge"))
-    rows = rows.withColumn("opens", F.explode(F.lit([True, False]))).withColumn("period", F.when(F.col("opens"), place).otherwise(place - 1))
+    rows = rows.withColumn("opens", F.explode(F.lit([True, False]))).withColumn(
+        "period", F.when(F.col("opens"), place).otherwise(place - 1)
+    )
     rows = rows.where(F.col("period").between(1, len(dates) - 1))
 
     counted, sides = F.col("cat") == "N", {"opening": F.col("opens"), "closing": ~F.col("opens")}
@@ -77,18 +80,22 @@ def reconcile_policies_in_force(movements: DataFrame, policies: DataFrame, befor
     """The movement ledger's policies in force against the policy terms, for each of its months before ``before``.
 
     A term is in force at a month end when it has begun and not expired; ``open_ended_terms`` have no expiration date.
-    ``mismatched_groups`` counts the policy groups whose own ledger balance is not their number of terms in force, so opposite errors
-    do not cancel as they do in ``difference``. ``unassigned_net`` is the balance of movements without a known policy.
-    Movements with a NULL count add nothing. ``policies`` has one row per policy.
+    ``mismatched_groups`` counts the policy groups whose own ledger balance is not their number of terms in force, so
+    opposite errors do not cancel as they do in ``difference``. ``unassigned_net`` is the balance of movements without a
+    known policy. Movements with a NULL count add nothing. ``policies`` has one row per policy.
 
     Terms become a +1 and a -1 in the months they begin and end. A group's mismatch can then only change in a month where it has
     such an event or a movement, and running totals of these changes give every month.
     """
     moved = C.filter_months(movements, "target_month", end=before).groupBy("policy_id", "target_month")
-    moved = moved.agg(F.sum(X.net_movement_expr()).alias("net")).join(policies.select("policy_id", "policy_group_id"), "policy_id", "left")
+    moved = moved.agg(F.sum(X.net_movement_expr()).alias("net")).join(
+        policies.select("policy_id", "policy_group_id"), "policy_id", "left"
+    )
     begins = month_start("effective_date")
     ends = F.when(F.col("expiration_date").isNotNull(), F.greatest(begins, month_start("expiration_date")))
-    events = F.array(*[F.struct(month.alias("target_month"), F.lit(step).alias("terms")) for month, step in ((begins, 1), (ends, -1))])
+    events = F.array(
+        *[F.struct(month.alias("target_month"), F.lit(step).alias("terms")) for month, step in ((begins, 1), (ends, -1))]
+    )
     terms = policies.where("effective_date is not null").select(
         "policy_group_id", F.inline(events), F.col("expiration_date").isNull().cast("int").alias("open_ended")
     )
@@ -96,7 +103,10 @@ def reconcile_policies_in_force(movements: DataFrame, policies: DataFrame, befor
         C.filter_months(terms, "target_month", end=before), allowMissingColumns=True
     )
     by_group = changes.groupBy("policy_group_id", "target_month").agg(
-        F.sum("net").alias("net"), _total(F.col("terms")).alias("terms"), F.sum("open_ended").alias("open_ended"), F.max("in_ledger").alias("in_ledger")
+        F.sum("net").alias("net"),
+        _total(F.col("terms")).alias("terms"),
+        F.sum("open_ended").alias("open_ended"),
+        F.max("in_ledger").alias("in_ledger"),
     )
 
     assigned, step = F.col("policy_group_id").isNotNull(), F.coalesce("net", F.lit(0)) - F.col("terms")

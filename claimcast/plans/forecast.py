@@ -203,7 +203,9 @@ def frequency_history(inputs: ForecastInputs, cfg: ForecastConfig, summary: Data
     return Q.add_frequency_ratios(spine)
 
 
-def final_forecast(history: DataFrame, plan: DataFrame, runoff: DataFrame, cfg: ForecastConfig, run: Sequence[str] = ()) -> DataFrame:
+def final_forecast(
+    history: DataFrame, plan: DataFrame, runoff: DataFrame, cfg: ForecastConfig, run: Sequence[str] = ()
+) -> DataFrame:
     stats = Q.frequency_stats(history, cfg.experience_start, cfg.keep_zero_claim_months, run)
     return Q.combine_forecast(Q.nonlagged_projection(stats, plan, run), runoff, cfg.fill_missing_runoff, run)
 
@@ -226,7 +228,9 @@ def late_future_accident_reports(forecast: DataFrame, pattern: DataFrame) -> Dat
     )
     later = later.groupBy("peril_group", "report_month").agg(F.sum("reported").alias("reported"))
     known = months.groupBy("peril_group").agg(F.min(F.col("same_month").isNotNull()).alias("known"))
-    rows = months.join(later, ["peril_group", "report_month"], "left").join(known, "peril_group").join(first, "peril_group", "left")
+    rows = months.join(
+        later, ["peril_group", "report_month"], "left"
+    ).join(known, "peril_group").join(first, "peril_group", "left")
     late = F.when(F.col("known"), ratio(F.coalesce("reported", F.lit(0.0)), F.col("first")))
     return rows.select("peril_group", "report_month", late.alias("late_claim_count_projection"))
 
@@ -333,7 +337,9 @@ def forecast_claim_counts(
         claims = _ClaimPopulations(inputs, cfg, names, folder)
         history_job = None
         if "frequency" in wanted:
-            history_job = pool.submit(runner.run, "frequency", lambda: frequency_history(inputs, cfg, claims.get(MODEL_POPULATION)))
+            history_job = pool.submit(
+                runner.run, "frequency", lambda: frequency_history(inputs, cfg, claims.get(MODEL_POPULATION))
+            )
         if pattern is not None:
             out["pattern"] = C.filter_peril(pattern, cfg.perils)
         elif "pattern" in wanted:

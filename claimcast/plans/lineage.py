@@ -37,8 +37,12 @@ def recipe(stage: str, cfg: ForecastConfig) -> Recipe:
         ),
         "ultimates": Recipe(mapped, (*population, *horizon), ("pattern",)),
         "runoff": Recipe((), ("rounding_offset",), ("pattern", "ultimates")),
-        "frequency": Recipe((*mapped, "premiums", "expense_loads", "policy_movements"), (*population, "premium_date", "excluded_carriers")),
-        "forecast": Recipe(("plan",), ("experience_start", "keep_zero_claim_months", "fill_missing_runoff"), ("runoff", "frequency")),
+        "frequency": Recipe(
+            (*mapped, "premiums", "expense_loads", "policy_movements"), (*population, "premium_date", "excluded_carriers")
+        ),
+        "forecast": Recipe(
+            ("plan",), ("experience_start", "keep_zero_claim_months", "fill_missing_runoff"), ("runoff", "frequency")
+        ),
     }[stage]
 
 
@@ -68,5 +72,7 @@ def stage_fingerprints(
         raise ValueError(f"the stages {list(recipes)} need the input tables {missing}")
     versions = {name: inputs.version(name) for name in tables}
     for stage, r in recipes.items():
-        found[stage] = digest(stage, [versions[t] for t in r.tables], [_setting(cfg, s) for s in r.settings], [found[s] for s in r.stages])
+        found[stage] = digest(
+            stage, [versions[t] for t in r.tables], [_setting(cfg, s) for s in r.settings], [found[s] for s in r.stages]
+        )
     return found

@@ -38,7 +38,9 @@ def months_from(first: dt.date | str, last: dt.date | str) -> list[dt.date]:
 
 def policies_in_force_as_known(movements: DataFrame, months: Sequence[dt.date]) -> DataFrame:
     """Policies in force per forecast month and target month up to it, from the movements posted before it."""
-    posted = movements.groupBy("target_month", month_start("posted_at").alias("posted")).agg(F.sum(X.net_movement_expr()).alias("net"))
+    posted = movements.groupBy(
+        "target_month", month_start("posted_at").alias("posted")
+    ).agg(F.sum(X.net_movement_expr()).alias("net"))
     known = expand_axis(posted, "forecast_month", months).where("posted < forecast_month and target_month <= forecast_month")
     return X.policies_in_force(known.groupBy(*RUN, "target_month").agg(F.sum("net").alias("net_movement")), RUN)
 
@@ -89,7 +91,9 @@ class Replay:
         exposure = X.exposure_by_month(X.join_expense_loads(ledger, self.inputs.expense_loads))
         exposure = expand_axis(exposure, "forecast_month", self.months).where("accounting_month < forecast_month")
         pif = policies_in_force_as_known(self.inputs.policy_movements, self.months)
-        return Q.add_frequency_ratios(Q.join_exposure_spine(exposure, claims, Q.nonlagged_claims_by_month(P.non_cat(claims), RUN), pif, RUN))
+        return Q.add_frequency_ratios(
+            Q.join_exposure_spine(exposure, claims, Q.nonlagged_claims_by_month(P.non_cat(claims), RUN), pif, RUN)
+        )
 
     @cached_property
     def forecast(self) -> DataFrame:

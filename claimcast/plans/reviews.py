@@ -40,7 +40,12 @@ def forecast_vs_actual(forecast: DataFrame, reported: DataFrame, through: dt.dat
     count = F.coalesce("_actual", F.lit(0.0))
     error, within_band = _against(count)
     return rows.select(
-        "peril_group", "report_month", *TOTALS, count.alias("actual_claim_count"), error.alias("error"), within_band.alias("within_band")
+        "peril_group",
+        "report_month",
+        *TOTALS,
+        count.alias("actual_claim_count"),
+        error.alias("error"),
+        within_band.alias("within_band"),
     )
 
 
@@ -48,7 +53,9 @@ def _with_reported(rows: DataFrame, reported: DataFrame, through: dt.date) -> Da
     """Forecast rows up to ``through`` with the claims reported in their month: ``actual`` is all of them, ``past`` those from
     accidents before the forecast month. A report month lists one sum for each accident month."""
     keys = ["peril_group", "report_month"]
-    by_accident = reported.groupBy(*keys, "accident_month").agg(F.sum("claim_count").alias("claim_count")).dropna(subset="claim_count")
+    by_accident = reported.groupBy(*keys, "accident_month").agg(
+        F.sum("claim_count").alias("claim_count")
+    ).dropna(subset="claim_count")
     actual = by_accident.groupBy(*keys).agg(F.collect_list(F.struct("accident_month", "claim_count")).alias("accidents"))
     total = lambda accidents: F.coalesce(F.aggregate(accidents, F.lit(0.0), lambda n, a: n + a["claim_count"]), F.lit(0.0))
     earlier = F.filter("accidents", lambda a: a["accident_month"] < F.col("forecast_month"))
@@ -60,8 +67,8 @@ def forecast_accuracy(forecasts: DataFrame, reported: DataFrame, through: dt.dat
     """How far the ``forecasts`` of many months missed, per peril group and months ahead (0 for the forecast month itself).
 
     Every forecast row up to ``through`` weighs the same. ``forecasts`` counts those with an error (mid less reported), and
-    ``share_within_band`` is over those with a band. ``mean_runoff_error`` sets run-off alone against the claims from accidents before the
-    forecast month, which is what it predicts. A mean over no rows is NULL.
+    ``share_within_band`` is over those with a band. ``mean_runoff_error`` sets run-off alone against the claims from
+    accidents before the forecast month, which is what it predicts. A mean over no rows is NULL.
     """
     rows = _with_reported(forecasts, reported, through)
     error, within_band = _against(F.col("actual"))
@@ -85,14 +92,16 @@ def runoff_accuracy_by_method(runs: Replay, through: dt.date) -> DataFrame:
     """Which way of fitting the pattern predicts run-off best, per peril group: over all replayed months, the projected claims
     against those reported from earlier accidents.
 
-    All methods are judged on the same months, those from each forecast month to ``through`` for every group of its snapshot, and a
-    month without run-off counts as a projection of 0. The claims are not scanned again.
+    All methods are judged on the same months, those from each forecast month to ``through`` for every group of its
+    snapshot, and a month without run-off counts as a projection of 0. The claims are not scanned again.
     """
     keys = ["forecast_month", "peril_group", "report_month"]
     months = runs.groups.where(F.col("forecast_month") <= date_lit(through))
     months = expand_axis(months, "report_month", F.sequence("forecast_month", date_lit(through), F.expr("interval 1 month")))
     rows = expand_axis(_with_reported(months, non_cat(runs.latest_claims), through), "pattern_method", PATTERN_METHODS)
-    runoffs = [replace(runs, cfg=runs.cfg.with_(pattern_method=m)).runoff.withColumn("pattern_method", F.lit(m)) for m in PATTERN_METHODS]
+    runoffs = [
+        replace(runs, cfg=runs.cfg.with_(pattern_method=m)).runoff.withColumn("pattern_method", F.lit(m)) for m in PATTERN_METHODS
+    ]
     rows = rows.join(reduce(DataFrame.union, runoffs), [*keys, "pattern_method"], "left").fillna(0.0, "claim_count_projection")
     error = F.col("claim_count_projection") - F.col("past")
     return rows.groupBy("peril_group", "pattern_method").agg(

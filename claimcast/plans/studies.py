@@ -42,7 +42,9 @@ def accident_month_frequency(claims: DataFrame, ultimates: DataFrame, exposure:
 def seasonality(frequencies: DataFrame) -> DataFrame:
     """Per peril group and calendar month: in how many years it has a frequency, their mean, lowest and highest, and the
     mean as a multiple of the mean of all the group's months (NULL if that is 0). The forecast assumes a multiple of 1."""
-    rows = frequencies.where("frequency is not null").withColumn("overall", F.avg("frequency").over(Window.partitionBy("peril_group")))
+    rows = frequencies.where("frequency is not null").withColumn(
+        "overall", F.avg("frequency").over(Window.partitionBy("peril_group"))
+    )
     return rows.groupBy("peril_group", F.month("accident_month").alias("calendar_month")).agg(
         F.count("*").alias("years"),
         F.avg("frequency").alias("mean_frequency"),
@@ -68,7 +70,9 @@ def frequency_by_segment(claims: DataFrame, segments: DataFrame) -> DataFrame:
     per group, with NULL segment and exposure; so a group's rows add up to all its claims.
     """
     segment = F.struct(*SEGMENT)
-    homes = segments.groupBy("policy_id").agg(F.min(segment).alias("segment"), F.max(segment).alias("other")).where("segment = other")
+    homes = segments.groupBy("policy_id").agg(
+        F.min(segment).alias("segment"), F.max(segment).alias("other")
+    ).where("segment = other")
     placed = claims.join(homes, "policy_id", "left").select("peril_group", "segment", "claim_count")
     exposure = segments.groupBy(segment.alias("segment")).agg(F.sum("earned_exposure").alias("earned_exposure"))
     rows = for_every_group(exposure, claims).unionByName(placed, allowMissingColumns=True)
@@ -76,7 +80,9 @@ def frequency_by_segment(claims: DataFrame, segments: DataFrame) -> DataFrame:
         F.coalesce(F.sum("claim_count"), F.lit(0.0)).alias("claim_count"),
         F.max("earned_exposure").cast(schemas.AMOUNT_SUM).alias("earned_exposure"),
     )
-    return totals.select("peril_group", "segment.*", "claim_count", "earned_exposure", ratio("claim_count", "earned_exposure").alias("frequency"))
+    return totals.select(
+        "peril_group", "segment.*", "claim_count", "earned_exposure", ratio("claim_count", "earned_exposure").alias("frequency")
+    )
 
 
 def claim_frequency_by_policy_segment(inputs: ForecastInputs, cfg: ForecastConfig) -> DataFrame:
@@ -94,9 +100,9 @@ def severity_from_loss_ratios(
 ) -> DataFrame:
     """Ultimate loss and average cost per claim for every row of ``ultimates``.
 
-    The loss is the given ratio times the whole book's ``measure`` in the monthly ``premiums``, and severity is that loss per ultimate
-    claim. Either is NULL where an operand is, severity also where there is no claim. Ratios for other groups or months are
-    ignored; two for the same group and month raise ValueError, since neither can be preferred.
+    The loss is the given ratio times the whole book's ``measure`` in the monthly ``premiums``, and severity is that loss
+    per ultimate claim. Either is NULL where an operand is, severity also where there is no claim. Ratios for other groups
+    or months are ignored; two for the same group and month raise ValueError, since neither can be preferred.
     """
     if measure not in X.MEASURE_NAMES:
         raise ValueError(f"measure must be one of {X.MEASURE_NAMES}")

@@ -57,7 +57,9 @@ def require_columns(stored: T.StructType, declared: Iterable[T.StructField], wha
         if field.name not in types:
             problems.append(f"missing column {field.name!r}")
         elif not _readable_as(types[field.name], field.dataType):
-            problems.append(f"column {field.name!r} is {types[field.name].simpleString()}, declared {field.dataType.simpleString()}")
+            problems.append(
+                f"column {field.name!r} is {types[field.name].simpleString()}, declared {field.dataType.simpleString()}"
+            )
     if problems:
         raise SchemaMismatchError(f"{what}: " + "; ".join(problems))
 

@@ -193,7 +193,9 @@ def read_stage(
     if groups:
         stored = T.StructType([f for f in schema.fields if f.name != "peril_group"] + [schema["peril_group"]])
         rows = spark.read.csv(date.uri, schema=stored, header=True, mode="FAILFAST")
-        rows = rows.withColumn("peril_group", F.expr("if(peril_group is null, '', peril_group)")).where(F.col("peril_group").isin(groups))
+        rows = rows.withColumn(
+            "peril_group", F.expr("if(peril_group is null, '', peril_group)")
+        ).where(F.col("peril_group").isin(groups))
     day = [date_lit(as_date(forecast_date)).alias("forecast_date")] if with_forecast_date else []
     return rows.select(*day, *schema.names)
 

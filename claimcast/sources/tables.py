@@ -168,7 +168,9 @@ def load_inputs(spark: SparkSession, root: str, names: Iterable[str] = TABLE_NAM
         path = table_path(root, name)
         # The version comes first: a file that arrives in between then makes saved stages stale, never wrongly current.
         version = files_version(spark, path)
-        return ("plan", (read_plan(spark, path), version)) if name == "finance_plan" else (name, (read_table(spark, path, name), version))
+        return ("plan", (read_plan(spark, path), version)) if name == "finance_plan" else (
+            name, (read_table(spark, path, name), version)
+        )
 
     with ThreadPoolExecutor(len(TABLE_NAMES)) as pool:
         loaded = dict(pool.map(load, names))

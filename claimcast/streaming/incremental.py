@@ -36,7 +36,9 @@ PUBLISHED = "_PUBLISHED"
 KEPT_RESULTS = 10
 
 
-def _checked_stream(spark: SparkSession, source: str, table: str, max_files_per_trigger: int | None) -> tuple[DataFrame, ArrivalCheck]:
+def _checked_stream(
+    spark: SparkSession, source: str, table: str, max_files_per_trigger: int | None
+) -> tuple[DataFrame, ArrivalCheck]:
     check = ArrivalCheck(spark, source, schemas.INPUT_SCHEMAS[table], table)
     check()
     reader = spark.readStream.schema(schemas.INPUT_SCHEMAS[table])

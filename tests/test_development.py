@@ -78,7 +78,9 @@ def test_ultimate_rounds_half_to_even_and_missing_lag_gives_null(spark):
 
 
 def test_triangle_cumulates_over_lags(spark):
-    rows = [("Water", month(-1), 0, 2.0), ("Water", month(-1), 1, 1.0), ("Water", month(-1), 1, 1.0), ("Water", month(-1), None, 5.0)]
+    rows = [
+        ("Water", month(-1), 0, 2.0), ("Water", month(-1), 1, 1.0), ("Water", month(-1), 1, 1.0), ("Water", month(-1), None, 5.0)
+    ]
     claims = spark.createDataFrame(rows, "peril_group string, accident_month date, lag_month int, claim_count double")
     got = {r.lag_month: (r.claim_count, r.cumulative_claim_count) for r in D.reported_claims_triangle(claims).collect()}
     assert got == {0: (2.0, 2.0), 1: (2.0, 4.0), None: (5.0, None)}

@@ -32,7 +32,9 @@ def movement(path, **changes):
 
 
 @pytest.mark.parametrize("faulty", (0, 17, 39))
-@pytest.mark.parametrize("fault, told", [({"cat_ind": None}, "missing column 'cat_ind'"), ({"claim_number": ["7"]}, "'claim_number' is string")])
+@pytest.mark.parametrize(
+    "fault, told", [({"cat_ind": None}, "missing column 'cat_ind'"), ({"claim_number": ["7"]}, "'claim_number' is string")]
+)
 def test_one_faulty_file_among_many_fails_the_read(spark, scratch, faulty, fault, told):
     for i in range(40):
         overrides(f"{scratch}/part {i:02d}[x].parquet", i, **(fault if i == faulty else {}))
@@ -106,5 +108,7 @@ def test_a_whole_result_is_published_at_every_moment(spark, scratch, monkeypatch
     monkeypatch.setattr(incremental, "KEPT_RESULTS", 2)
     for i in range(3):
         movement(f"{scratch}/landing/{i}.parquet")
-    stream_policies_in_force(spark, f"{scratch}/landing", CFG, f"{scratch}/progress", out, max_files_per_trigger=1).awaitTermination()
+    stream_policies_in_force(
+        spark, f"{scratch}/landing", CFG, f"{scratch}/progress", out, max_files_per_trigger=1
+    ).awaitTermination()
     assert seen == [[], [1], [2]] and read_output(spark, out).first().pif == 3 and len(os.listdir(out)) == 2

@@ -57,7 +57,9 @@ def test_stop_between_data_and_manifest_is_never_taken_for_a_result(spark, scrat
     with pytest.raises(IncompleteStageError, match="Water"):
         stored(spark, scratch)
     write_stage(runoff(spark, Water=1.0, Wind=9.0), scratch, "runoff", JAN, None, "old", kept=["Wind"])
-    assert stored(spark, scratch) == {"Water": 1.0, "Wind": 2.0} and read_manifest(spark, scratch, "runoff", JAN).covers(None, "old")
+    assert stored(spark, scratch) == {"Water": 1.0, "Wind": 2.0} and read_manifest(
+        spark, scratch, "runoff", JAN
+    ).covers(None, "old")
 
 
 def test_read_lists_only_its_own_date(spark, scratch):
@@ -89,7 +91,9 @@ def test_groups_with_odd_names_written_side_by_side(spark, scratch):
 def test_report_order_with_nulls_last(spark, scratch, stage, column, values):
     schema = schemas.STAGE_SCHEMAS[stage]
     want = [(group, value) for group in ("Fire", "Water") for value in values]
-    rows = spark.createDataFrame([dict.fromkeys(schema.names) | {"peril_group": g, column: v} for g, v in want[::-1]], schema).repartition(3)
+    rows = spark.createDataFrame(
+        [dict.fromkeys(schema.names) | {"peril_group": g, column: v} for g, v in want[::-1]], schema
+    ).repartition(3)
     assert [(r.peril_group, r[column]) for r in order_for_report(rows, stage).collect()] == want
     write_stage(rows, scratch, stage, JAN)
     header, *lines = csv_rows(scratch, stage, "Water")

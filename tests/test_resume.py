@@ -98,7 +98,9 @@ def test_command_resumes_over_redelivered_files_and_mends_a_damaged_group(spark,
     pq.write_table(movements.slice(0, len(movements) // 2), f"{scratch}/policy_movements.parquet")
     assert recomputed(run()) == ("frequency", "forecast")
 
-    folder, whole = f"{scratch}/stages/runoff/forecast_date=2027-01-07", sorted(read_stage(spark, f"{scratch}/stages", "runoff", "2027-01-07").collect())
+    folder, whole = f"{scratch}/stages/runoff/forecast_date=2027-01-07", sorted(
+        read_stage(spark, f"{scratch}/stages", "runoff", "2027-01-07").collect()
+    )
     others = lambda: {name for name in glob.glob(f"{folder}/*/*.csv") if "=Water/" not in name}
     untouched = others()
     (water,) = (n for n in os.listdir(f"{folder}/peril_group=Water") if n.endswith(".csv"))

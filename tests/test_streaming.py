@@ -88,7 +88,10 @@ def test_premium_measures_stream_matches_batch_across_restarts(spark, scratch):
     v = dt.date(2026, 12, 31)
     batches = [
         [row(v, dt.date(2026, 11, 1), "cr01", "10.5", "0.083333333"), row(v, dt.date(2026, 11, 1), "cr09", "99", "1")],
-        [row(v, dt.date(2026, 12, 1), "cr01", "-4.25", "0.5"), row(dt.date(2026, 11, 30), dt.date(2026, 11, 1), "cr01", "7", "1")],
+        [
+            row(v, dt.date(2026, 12, 1), "cr01", "-4.25", "0.5"),
+            row(dt.date(2026, 11, 30), dt.date(2026, 11, 1), "cr01", "7", "1"),
+        ],
         [row(v, dt.date(2026, 11, 1), "cr01", "10.5", "0.083333333"), row(v, None, "cr01", "1", "1")],
     ]
     loads = spark.createDataFrame(
