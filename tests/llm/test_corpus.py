@@ -165,9 +165,8 @@ def test_repeated_and_null_ids(spark, texts, scratch):
     write_token_files(docs, f"{scratch}/some", path)
     assert Counter((r.doc_id, r.n_tokens, r.ids_crc32) for r in read_token_files(spark, f"{scratch}/some").collect()) == want
     assert Counter((r.doc_id, r.length, r.ids_crc32) for r in pack_documents(docs, path).collect()) == want
-    assert Counter(
-        (r.doc_id, r.component_id) for r in near_duplicates(docs).collect()
-    ) == Counter([(5, 5), (5, 5), (None, None), (2, 2), (9, 2), (9, 9)])
+    groups = Counter((r.doc_id, r.component_id) for r in near_duplicates(docs).collect())
+    assert groups == Counter([(5, 5), (5, 5), (None, None), (2, 2), (9, 2), (9, 9)])
     write_token_files(docs.limit(0), f"{scratch}/none", path)
     assert read_token_files(spark, f"{scratch}/none").count() == 0
 

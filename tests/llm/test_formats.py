@@ -75,9 +75,8 @@ def test_archives_of_both_versions_become_warc(spark, scratch):
         "http://a.example/": "revisit", "dns:a.example": "resource", "http://b.example/": "response", "http://c.example/": "resource"}
     first, again = got["http://b.example/"], got["http://a.example/"]
     assert (again.refers_to, again.payload_digest, again.http_value) == (first.record_id, first.payload_digest, "x")
-    assert first.payload_bytes == 20 and again.date == "2001-02-03T04:05:06Z" and got[
-        "http://c.example/"
-    ].date == "2002-01-01T00:00:00Z"
+    assert first.payload_bytes == 20 and again.date == "2001-02-03T04:05:06Z"
+    assert got["http://c.example/"].date == "2002-01-01T00:00:00Z"
     assert read_archives(spark, convert_archives(spark, [], scratch, f"{scratch}/none"), scratch).count() == 0
 
 
@@ -92,9 +91,8 @@ def test_faulty_records_become_rows_and_the_rest_converts(spark, scratch, versio
     with new_file(scratch, "a.arc") as out:
         out.write(data)
     records = resolve_revisits(read_archives(spark, convert_archives(spark, ["a.arc"], scratch, scratch), scratch, "server"))
-    assert sorted(
-        map(tuple, records.select("uri", "date", "record_type", "problem", "payload_bytes", "first_http_value").collect())
-    ) == [
+    got = records.select("uri", "date", "record_type", "problem", "payload_bytes", "first_http_value").collect()
+    assert sorted(map(tuple, got)) == [
         ("filedesc://a.arc#3", "2001-01-01T00:00:00Z", "resource", "unreadable header line", 30, None),
         ("http://a.example/two%20words", "2000-02-03T04:05:06Z", "response", None, 4, None),
         ("http://b.example/", "2001-01-01T00:00:00Z", "revisit", "impossible date 20011399000000", 4, "first"),

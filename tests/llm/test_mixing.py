@@ -96,9 +96,8 @@ def test_mix_holds_the_planned_copies_and_follows_the_seed(spark, docs):
 
 def test_empty_table_and_a_share_beyond_all_limits(spark):
     table = spark.createDataFrame([(1, "a", "x y", None, None, None), (2, "b", "z", None, None, None)], SCHEMA)
-    assert {
-        (r.doc_id, r.target, r.taken) for r in plan_mixture(table, repeating_weights(table, (1,)), 9, 2).collect()
-    } == {(1, 4, 4), (2, 2, 2)}
+    plan = plan_mixture(table, repeating_weights(table, (1,)), 9, 2)
+    assert {(r.doc_id, r.target, r.taken) for r in plan.collect()} == {(1, 4, 4), (2, 2, 2)}
     assert plan_mixture(table.limit(0), repeating_weights(table.limit(0), (1,))).count() == 0
 
 

@@ -100,9 +100,8 @@ def test_recall_with_insertions_and_deletions_against_plain_alignment(spark):
     recall = len(wanted & {r.doc_id for r in found}) / len(wanted)
     assert len(wanted) > 400 and recall >= 0.95
     for r in found:
-        a, b = text[r.doc_id][r.start_char : r.end_char].split(), text[r.source_doc_id][
-            r.source_start_char : r.source_end_char
-        ].split()
+        a = text[r.doc_id][r.start_char : r.end_char].split()
+        b = text[r.source_doc_id][r.source_start_char : r.source_end_char].split()
         assert len(a) == r.n_words >= 50 and common_words(a, b) / max(len(a), len(b)) >= r.similarity >= 0.8
 
 

@@ -12,9 +12,8 @@ SCHEMA = "doc_id long, text string, n_chars long, spans string, count int"
 def prose(rng, n, toxic=False):
     """Made-up words, with made-up insults for toxic content."""
     return " ".join(
-        rng.choice(("grobnik", "schmolt")) if toxic and rng.random() < 0.12 else "".join(
-            rng.choices("aeiklmnu", k=4)
-        ) for _ in range(n)
+        rng.choice(("grobnik", "schmolt")) if toxic and rng.random() < 0.12 else "".join(rng.choices("aeiklmnu", k=4))
+        for _ in range(n)
     )
 
 

@@ -69,9 +69,9 @@ def test_trie_is_the_same_for_any_block_size(spark, block_turns):
         5: [said[0]] * 700 + [("user", "long " * 200_000)], 3: [said[0]] * 700 + [("user", "long " * 200_000), said[1]]
     }
     rows = [
-        (
-            c, 2 * n or None, role or None, text or None, "x", 1
-        ) for c, turns in conversations.items() for n, (role, text) in enumerate(turns)
+        (c, 2 * n or None, role or None, text or None, "x", 1)
+        for c, turns in conversations.items()
+        for n, (role, text) in enumerate(turns)
     ]
     rng.shuffle(rows)
     turns = spark.createDataFrame([*rows, (None, 1, "user", "no id", None, None)], SCHEMA)

@@ -47,9 +47,8 @@ def test_statistics_of_odd_and_very_long_texts(spark, data_dir):
         [(i, t, -1, "kept") for i, t in enumerate(texts)], "id int, text string, n_words int, _words string"
     )
     got = Q.text_statistics(table).orderBy("id").collect()
-    assert [
-        tuple(r[c] for c in STATISTICS) for r in got
-    ] == [plain_statistics(t or "") for t in texts] and got[0]["_words"] == "kept"
+    assert [tuple(r[c] for c in STATISTICS) for r in got] == [plain_statistics(t or "") for t in texts]
+    assert got[0]["_words"] == "kept"
 
 
 def test_distances_match_numpy_for_groups_of_any_size_and_languages_stay_apart(spark, scratch):
@@ -57,9 +56,10 @@ def test_distances_match_numpy_for_groups_of_any_size_and_languages_stay_apart(s
     draw = lambda n, centre: (rng.normal(size=(n, 5)) * 0.8 + centre + 12 * (np.arange(n) % 10 == 9)[:, None]) * FLOORS
     languages = {"en": [draw(600, 0), draw(40, 1), draw(2, 0)], "de": [draw(99, 30), draw(100, 30)]}
     rows = [
-        (
-            lang, f"{lang}{g}", i, *map(float, x)
-        ) for lang, groups in languages.items() for g, xs in enumerate(groups) for i, x in enumerate(xs)
+        (lang, f"{lang}{g}", i, *map(float, x))
+        for lang, groups in languages.items()
+        for g, xs in enumerate(groups)
+        for i, x in enumerate(xs)
     ]
     table = spark.createDataFrame(rows, ["language", "group", "place", *Q.FEATURES])
     got = Q.robust_distances(table, scratch).orderBy("place").collect()

@@ -15,9 +15,8 @@ from claimcast.llm.words import text_blocks
 def text(rng, n, toxic=False):
     """Made-up words, with made-up insults for toxic content."""
     return " ".join(
-        rng.choice(("grobnik", "schmolt")) if toxic and rng.random() < 0.1 else "".join(
-            rng.choices("aeiklmnu", k=4)
-        ) for _ in range(n)
+        rng.choice(("grobnik", "schmolt")) if toxic and rng.random() < 0.1 else "".join(rng.choices("aeiklmnu", k=4))
+        for _ in range(n)
     )
 
 
