@@ -57,9 +57,8 @@ def test_stop_between_data_and_manifest_is_never_taken_for_a_result(spark, scrat
     with pytest.raises(IncompleteStageError, match="Water"):
         stored(spark, scratch)
     write_stage(runoff(spark, Water=1.0, Wind=9.0), scratch, "runoff", JAN, None, "old", kept=["Wind"])
-    assert stored(spark, scratch) == {"Water": 1.0, "Wind": 2.0} and read_manifest(
-        spark, scratch, "runoff", JAN
-    ).covers(None, "old")
+    assert stored(spark, scratch) == {"Water": 1.0, "Wind": 2.0}
+    assert read_manifest(spark, scratch, "runoff", JAN).covers(None, "old")
 
 
 def test_read_lists_only_its_own_date(spark, scratch):

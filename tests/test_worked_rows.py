@@ -188,19 +188,15 @@ def test_replay_equals_single_runs_and_scans_each_table_once(spark, data_dir, sc
     then = cfg.with_(forecast_date=NOV)
     single = P.forecast_claim_counts(spark, reviews.as_known_then(inputs, inputs.finance_plan_archive, then), then, scratch)
     for stage, want in single.stages.items():
-        got = getattr(replay, stage).where(
-            f"forecast_month = '{NOV}'"
-        ).orderBy(*schemas.STAGE_ORDER[stage]).select(want.columns).collect()
+        got = getattr(replay, stage).where(f"forecast_month = '{NOV}'")
+        got = got.orderBy(*schemas.STAGE_ORDER[stage]).select(want.columns).collect()
         want = want.orderBy(*schemas.STAGE_ORDER[stage]).collect()
         assert len(got) == len(want) > 0 and all(
             a == b or a == pytest.approx(b) for x, y in zip(got, want) for a, b in zip(x, y)
         ), stage
     plan = replay.forecast._jdf.queryExecution().optimizedPlan().toString()
-    assert [
-        sum(
-            "Relation" in line and column in line for line in plan.splitlines()
-        ) for column in ("loss_description", "earned_base", "posted_at")
-    ] == [0, 1, 1]
+    scans = [line for line in plan.splitlines() if "Relation" in line]
+    assert [sum(column in scan for scan in scans) for column in ("loss_description", "earned_base", "posted_at")] == [0, 1, 1]
 
 
 def test_seasonality_counts_quiet_months_and_prefers_ultimates(spark):
@@ -354,9 +350,8 @@ def test_audits_of_late_postings_and_strip_modes(spark):
 
 def test_book_total_is_null_where_a_group_is(spark):
     rows = [
-        {
-            "peril_group": g, "report_month": m, "claim_count_projection_mid": n
-        } for g, m, n in [("A", OCT, 1.0), ("B", OCT, 2.5), ("A", NOV, 1.0), ("B", NOV, None)]
+        {"peril_group": g, "report_month": m, "claim_count_projection_mid": n}
+        for g, m, n in [("A", OCT, 1.0), ("B", OCT, 2.5), ("A", NOV, 1.0), ("B", NOV, None)]
     ]
     totals = Q.book_forecast_totals(table(spark, schemas.FORECAST, *rows))
     assert rows_of(totals, "report_month", "peril_groups", "claim_count_projection_mid") == [(OCT, 2, 3.5), (NOV, 2, None)]
