@@ -3,7 +3,9 @@ scans, and the result does not depend on input partitioning."""
 
 import os
 
-from claimcast.jobs import settings
+import pytest
+
+from claimcast.jobs import reports, settings, studies
 from claimcast.operators import claims as C
 from claimcast.operators import development as D
 from claimcast.plans import forecast as P
@@ -31,6 +33,22 @@ def test_premium_measures_stay_in_the_jvm(spark, data_dir):
     assert "written_base" not in text
 
 
+@pytest.mark.parametrize(
+    "job, column, scans",
+    [
+        (reports.pattern_drift_between_snapshots, "loss_description", 1),
+        (reports.ultimates_by_snapshot, "loss_description", 0),
+        (studies.claim_count_rollforward, "loss_description", 2),
+        (studies.reconcile_policies_in_force, "posted_at", 1),
+    ],
+)
+def test_large_tables_are_scanned_once(spark, data_dir, job, column, scans):
+    """No scan is left where a job has written its sums already; the roll-forward reads claims and their archive."""
+    plan = job(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation" in line and column in line for line in plan.splitlines()) == scans
+    assert "Cross" not in plan and "Python" not in plan
+
+
 def test_result_does_not_depend_on_partitioning(spark, data_dir):
     root = os.path.join(data_dir, "odd")
     t = load_inputs(spark, root, settings.CLAIM_TABLES)
