@@ -11,7 +11,8 @@ A handful of documents cannot fix a covariance, so every group's estimate also t
 language's. That decides for a tiny source and vanishes for a large one, with no threshold between, and languages never mix.
 
 A step is two small aggregations over the statistics; texts are read once. The closest share is found on a histogram
-of distances, and estimates are written before they are joined back, so no group's rows are ever sorted or gathered in one task.
+of distances, and the estimates are broadcast, so no group's rows are ever sorted or gathered in one task. With too many groups
+for that, they are joined, and adaptive execution splits the large ones.
 """
 
 from __future__ import annotations
@@ -41,6 +42,8 @@ CORE_SHARE = 0.75
 PRIOR_DOCS = 50
 #: A step that shrinks no group's volume by this share is the last.
 TOLERANCE = 0.005
+#: Up to so many groups, at about 600 bytes each, the estimates are broadcast.
+MAX_BROADCAST_GROUPS = 50_000
 BINS_A_DOUBLING = 64
 #: Of the squared distance of a normal vector with five parts: its median, and what one in a hundred thousand exceeds.
 MEDIAN_DISTANCE, MAX_DISTANCE = 4.351, 30.86
@@ -140,21 +143,25 @@ def robust_distances(rows: DataFrame, folder: str) -> DataFrame:
     ``FEATURES``; ``folder`` takes the steps' results."""
     features = rows.select(*GROUP, *FEATURES)
     middle = features.groupBy(*GROUP).agg(*(F.percentile_approx(a, [0.2, 0.8], 1000).alias(f"range_{a}") for a in FEATURES))
+    middle = materialize(middle, f"{folder}/ranges")
+    per_group = F.broadcast if middle.count() <= MAX_BROADCAST_GROUPS else lambda table: table
     central = reduce(lambda x, y: x & y, (F.col(a).between(F.col(f"range_{a}")[0], F.col(f"range_{a}")[1]) for a in FEATURES))
-    starts = features.join(materialize(middle, f"{folder}/ranges"), GROUP).withColumn("start", F.explode(F.lit([0, 1])))
+    starts = features.join(per_group(middle), GROUP).withColumn("start", F.explode(F.lit([0, 1])))
     # The second start all but ignores rows outside the middle, so it is defined also where no row lies within.
     found = _estimates(starts, F.when((F.col("start") == 0) | central, 1.0).otherwise(1e-6))
     found = materialize(found.withColumn("least", F.lit(float("inf"))), f"{folder}/0")
     for step in count(1):
-        limits = materialize(found.join(_closest(_measured(features, found), BY, CORE_SHARE), BY), f"{folder}/{step}-limits")
-        found = _estimates(_measured(features, limits).where("bin <= last_bin"), F.lit(1.0)).join(limits.select(*BY, "least"), BY)
+        limits = found.join(_closest(_measured(features, per_group(found)), BY, CORE_SHARE), BY)
+        limits = materialize(limits, f"{folder}/{step}-limits")
+        core = _measured(features, per_group(limits)).where("bin <= last_bin")
+        found = _estimates(core, F.lit(1.0)).join(limits.select(*BY, "least"), BY)
         found = found.withColumns({"falling": F.col("volume") < F.col("least") - TOLERANCE, "least": F.least("least", "volume")})
         found = materialize(found, f"{folder}/{step}")
         if found.where("falling").isEmpty():
             break
     best = Window.partitionBy(*GROUP).orderBy("volume", "start")
     found = materialize(found.withColumn("nth", F.row_number().over(best)).where("nth = 1"), f"{folder}/best")
-    measured = _measured(features, found)
+    measured = _measured(features, per_group(found))
     usual = _closest(measured, ["language"], 0.5).select("language", F.col("last_bin").alias("usual_bin"))
     half = _closest(measured, GROUP, 0.5).join(usual, "language")
     median = F.pow(
@@ -162,7 +169,7 @@ def robust_distances(rows: DataFrame, folder: str) -> DataFrame:
     )
     found = materialize(found.join(half.select(*GROUP, median.alias("median")), GROUP), f"{folder}/scaled")
     scale = F.least(F.lit(1.0), MEDIAN_DISTANCE / F.col("median"))
-    return _measured(rows, found).select(*rows.columns, (F.col("distance") * scale).alias("distance"))
+    return _measured(rows, per_group(found)).select(*rows.columns, (F.col("distance") * scale).alias("distance"))
 
 
 def quality_verdicts(
