@@ -7,31 +7,39 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimcast.llm.words import Block, text_blocks
-from claimcast.session import materialize
+from claimcast.session import materialize, new_workspace
 
 MEMBERS_IN_A_SLICE = 500
 SKETCH_BITS = 26
 HOT_KEYS = 100_000
 ROWS_IN_A_SLICE = 1000
+EVERY_SLICE = "explode(sequence(0, slices - 1)) as slice"
 
 
-def with_hubs(rows: DataFrame, folder: str) -> DataFrame:
-    """Those of ``rows`` whose ``key`` several ids have, with ``hub``, the smallest ``id`` of the key. ``rows`` is read twice.
+def _slices(counts: DataFrame, least: int) -> Column:
+    """Into how many slices each key is split, given its rows in column ``n``. A slice has ``least`` rows, or one ``HOT_KEYS``-th
+    of all rows if that is more. So no more than ``HOT_KEYS`` keys are split, and their list is safe to broadcast."""
+    most = max(least, -(-(counts.agg(F.sum("n")).first()[0] or 0) // HOT_KEYS))
+    return F.ceil(F.col("n") / most).cast("int").alias("slices")
 
-    A key with more than its share, one ``HOT_KEYS``-th of these rows, is split into slices. There can be no more than
-    ``HOT_KEYS`` such keys, so their list is safe to broadcast.
-    """
+
+def _sliced(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the ``slice`` of their key that each falls into."""
+    hot = F.broadcast(keys.where("slices > 1").select(key, "slices"))
+    return rows.join(hot, key, "left").select(*rows.columns, F.coalesce(F.pmod(F.hash(*rows.columns), "slices"), F.lit(0)).alias("slice"))
+
+
+def with_hubs(rows: DataFrame, folder: str) -> DataFrame:
+    """Those of ``rows`` whose ``key`` several ids have, with ``hub``, the smallest ``id`` of the key. ``rows`` is read twice,
+    and very common keys are split."""
     keys = rows.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last"), F.count("*").alias("n"))
     keys = materialize(keys.where("hub != last").drop("last"), folder)
-    most = max(ROWS_IN_A_SLICE, -(-(keys.agg(F.sum("n")).first()[0] or 0) // HOT_KEYS))
-    keys = keys.select("key", "hub", F.ceil(F.col("n") / most).cast("int").alias("slices"))
-    sliced = rows.join(F.broadcast(keys.where("slices > 1").drop("hub")), "key", "left")
-    sliced = sliced.select(*rows.columns, F.coalesce(F.pmod(F.hash(*rows.columns), "slices"), F.lit(0)).alias("slice"))
-    return sliced.join(keys.select("key", "hub", F.expr("explode(sequence(0, slices - 1))").alias("slice")), ["key", "slice"]).drop("slice")
+    keys = keys.select("key", "hub", _slices(keys, ROWS_IN_A_SLICE))
+    return _sliced(rows, keys, "key").join(keys.select("key", "hub", F.expr(EVERY_SLICE)), ["key", "slice"]).drop("slice")
 
 
 def sketch(hashes: DataFrame) -> np.ndarray:
@@ -81,12 +89,13 @@ def compare_with_hubs(
 
     ``texts`` has columns ``id`` and ``text``. ``prepare`` turns each row of a text block into what ``compare(hub,
     member)`` needs; the result has hub, member and the tuples' fields, described by ``schema``. The members of a
-    hub are split into slices of a few hundred, each of which gets its own copy of the hub's text. A task streams
+    hub are split into slices of a few hundred or more, each of which gets its own copy of the hub's text. A task streams
     through its slices and holds one hub at a time. Where several texts have the hub's id, each is compared.
     """
-    sizes = pairs.groupBy("hub").agg(F.ceil(F.count("*") / MEMBERS_IN_A_SLICE).alias("slices"))
-    members = pairs.join(sizes, "hub").select("hub", F.expr("pmod(xxhash64(member), slices)").alias("slice"), "member")
-    hubs = sizes.select("hub", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), F.lit(None).cast("long"))
+    sizes = materialize(pairs.groupBy("hub").agg(F.count("*").alias("n")), new_workspace(pairs.sparkSession, "hubs"))
+    sizes = sizes.select("hub", _slices(sizes, MEMBERS_IN_A_SLICE))
+    members = _sliced(pairs, sizes, "hub").select("hub", "slice", "member")
+    hubs = sizes.select("hub", F.expr(EVERY_SLICE), F.lit(None).cast("long"))
     placed = members.union(hubs).withColumn("id", F.coalesce("member", "hub"))
     rows = (
         placed.join(likely_among(texts, placed.select("id")), "id")
