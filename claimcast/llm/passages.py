@@ -25,6 +25,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -47,6 +48,7 @@ LEAD_WORDS = 64
 BRIDGE_BANDS = ((20, 36), (37, 52))
 #: Gaps are aligned in strips of this many words, which bounds the memory of an alignment.
 STRIP_WORDS = 2048
+_FACTOR = 0xD6E8FEB86659FD93
 #: Words to pass over in two texts to find the next equal ones, nearest first: up to five, with up to two more on
 #: one side than on the other. An equal word further off is more likely chance than part of the passage.
 _SKIPS = sorted(((i, j) for i in range(6) for j in range(6) if abs(i - j) <= 2), key=lambda s: (max(s) + abs(s[0] - s[1]), s))
@@ -59,7 +61,7 @@ def grams(words: np.ndarray, first: np.ndarray, places: Sequence[int]) -> tuple[
     row = np.repeat(np.arange(len(first) - 1), np.diff(first))
     total = np.full(n, len(places), np.uint64)
     for i in places if n else ():
-        total = total * np.uint64(0xD6E8FEB86659FD93) + words[i : i + n]
+        total = total * np.uint64(_FACTOR) + words[i : i + n]
     at = np.flatnonzero(row[:n] == row[len(row) - n :])
     return mix(total[at]), at
 
@@ -149,31 +151,80 @@ def candidate_pairs(texts: DataFrame, folder: str) -> DataFrame:
     return materialize(pairs.toDF("hub", "member").distinct(), f"{folder}/pairs")
 
 
+def run_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """The hash of each run of ``width`` words, from those of its two halves."""
+    if len(words) < width:
+        return words[:0]
+    if width == 1:
+        return words
+    half = width // 2
+    halves = run_hashes(words, half)
+    whole = halves[:-half] * np.uint64(pow(_FACTOR, half, 1 << 64)) + halves[half:]
+    return whole[:-1] * np.uint64(_FACTOR) + words[width - 1 :] if width % 2 else whole
+
+
+class RunIndex:
+    """Where each run of words first stands in a document."""
+
+    def __init__(self, runs: np.ndarray):
+        order = np.argsort(runs)
+        ordered = runs[order]
+        heads = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(runs)])
+        self.known, self.first = ordered[heads], np.minimum.reduceat(order, heads)
+
+    def find(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of those ``runs`` that the document has, and the first place of each in the document."""
+        if not len(self.known):
+            return self.first, self.first
+        at = np.minimum(np.searchsorted(self.known, runs), len(self.known) - 1)
+        places = np.flatnonzero(self.known[at] == runs)
+        return places, self.first[at[places]]
+
+
 @dataclass
 class Words:
-    """One document: word hashes, their character offsets, and its runs of ``MATCH_WORDS`` words in hash order."""
+    """One document: its bytes, its word hashes and their byte offsets. The rest is worked out on first use, so a hub is
+    indexed once for all its members, and a member never."""
 
-    crc32: int
+    data: np.ndarray
     hashes: np.ndarray
     begin: np.ndarray
     end: np.ndarray
-    runs: np.ndarray
-    order: np.ndarray
+
+    @cached_property
+    def runs(self) -> np.ndarray:
+        return run_hashes(self.hashes, MATCH_WORDS)
+
+    @cached_property
+    def index(self) -> RunIndex:
+        return RunIndex(self.runs)
+
+    @cached_property
+    def long_index(self) -> RunIndex:
+        return RunIndex(run_hashes(self.hashes, MIN_WORDS))
+
+    @cached_property
+    def crc32(self) -> int:
+        return zlib.crc32(self.data)
+
+    @cached_property
+    def _continuation_bytes(self) -> np.ndarray:
+        return np.flatnonzero((self.data & 0xC0) == 0x80)
+
+    def characters(self, low: int, high: int) -> list[int]:
+        """The character offsets where the words from ``low`` up to ``high`` begin and end."""
+        offsets = np.array([self.begin[low], self.end[high - 1]])
+        return (offsets - np.searchsorted(self._continuation_bytes, offsets)).tolist()
 
 
 def documents(block) -> list[Words]:
+    """The rows of a text block. They are copies, so that none keeps the whole block in memory."""
     starts, ends, first = word_spans(block.data, block.rows)
     hashes = span_hashes(block.data, starts, ends)
-    chars = np.concatenate([[0], np.cumsum((block.data & 0xC0) != 0x80)])
-    out = []
-    for r, (a, b) in enumerate(zip(first[:-1], first[1:])):
-        own = hashes[a:b].copy()
-        runs, _ = grams(own, np.array([0, b - a]), range(MATCH_WORDS))
-        order = np.argsort(runs, kind="stable")
-        base = chars[block.rows[r]]
-        crc32 = zlib.crc32(block.data[block.rows[r] : block.rows[r + 1]])
-        out.append(Words(crc32, own, chars[starts[a:b]] - base, chars[ends[a:b]] - base, runs, order))
-    return out
+    return [
+        Words(block.data[low:high].copy(), hashes[a:b].copy(), starts[a:b] - low, ends[a:b] - low)
+        for a, b, low, high in zip(first[:-1], first[1:], block.rows[:-1], block.rows[1:])
+    ]
 
 
 def _equal_ahead(a: np.ndarray, b: np.ndarray) -> int:
@@ -189,20 +240,16 @@ def _equal_ahead(a: np.ndarray, b: np.ndarray) -> int:
     return n
 
 
-def exact_matches(hub: Words, member: Words) -> list[tuple[int, int, int]]:
-    """Maximal exact matches (place in member, place in hub, words), apart from each other in the member. Where the hub has
-    the words several times, a match goes on at the distance of the one before it if it can."""
-    if not len(hub.runs) or not len(member.runs):
-        return []
-    known = hub.runs[hub.order]
-    at = np.minimum(np.searchsorted(known, member.runs), len(known) - 1)
-    places = np.flatnonzero(known[at] == member.runs)
+def exact_matches(hub: Words, member: Words, places: np.ndarray, sources: np.ndarray) -> list[tuple[int, int, int]]:
+    """Maximal exact matches (place in member, place in hub, words), apart from each other in the member. ``places`` are the
+    member's runs that the hub has, first at ``sources``. Where the hub has the words several times, a match goes on at the
+    distance of the one before it if it can."""
     out, i, done, shift = [], 0, 0, 0
     while i < len(places):
         p = int(places[i])
         q = p + shift
         if not 0 <= q < len(hub.runs) or hub.runs[q] != member.runs[p]:
-            q = int(hub.order[at[p]])
+            q = int(sources[i])
         shift = q - p
         n = _equal_ahead(member.hashes[p:], hub.hashes[q:])
         back = _equal_ahead(member.hashes[done:p][::-1], hub.hashes[:q][::-1])
@@ -289,29 +336,36 @@ def _between(a: np.ndarray, b: np.ndarray) -> int:
 
 def long_matches(hub: Words, member: Words) -> list[tuple[int, int, int]]:
     """Exact matches of ``MIN_WORDS`` or more that together cover every word of the member that lies in one."""
-    runs, known = (grams(x.hashes, np.array([0, len(x.hashes)]), range(MIN_WORDS))[0] for x in (member, hub))
-    if not len(runs) or not len(known):
-        return []
-    order = np.argsort(known, kind="stable")
-    known = known[order]
-    at = np.minimum(np.searchsorted(known, runs), len(known) - 1)
-    places = np.flatnonzero(known[at] == runs)
+    places, sources = hub.long_index.find(run_hashes(member.hashes, MIN_WORDS))
     out, i = [], 0
     while i < len(places):
-        p = int(places[i])
-        q = int(order[at[p]])
+        p, q = int(places[i]), int(sources[i])
         n = _equal_ahead(member.hashes[p:], hub.hashes[q:])
         out.append((p, q, n))
         i = int(np.searchsorted(places, p + max(n, MIN_WORDS) - MIN_WORDS + 1))
     return out
 
 
+def _long_stretches(places: np.ndarray) -> list[tuple[int, int]]:
+    """Word ranges of ``MIN_WORDS`` or more in which every run is among ``places``. Each long exact match lies in one."""
+    breaks = np.flatnonzero(places[1:] - places[:-1] > 1)
+    low, high = places[np.append(0, breaks + 1)], places[np.append(breaks, -1)] + MATCH_WORDS
+    long = high - low >= MIN_WORDS
+    return list(zip(low[long].tolist(), high[long].tolist()))
+
+
 def aligned(hub: Words, member: Words) -> list[tuple]:
     """The passages that a document shares with its hub."""
+    places, sources = hub.index.find(member.runs)
+    if not len(places):
+        return []
     found = []
 
+    def covered(p: int, end_p: int) -> bool:
+        return any(a <= p and end_p <= b for a, _, b, *_ in found)
+
     def add(p: int, q: int, end_p: int, end_q: int, similarity: float) -> None:
-        if not any(a <= p and end_p <= b for a, _, b, *_ in found):
+        if not covered(p, end_p):
             found.append((p, q, end_p, end_q, similarity))
 
     def add_extended(p: int, q: int, end_p: int, end_q: int, equal: int) -> None:
@@ -320,7 +374,7 @@ def aligned(hub: Words, member: Words) -> list[tuple]:
         back, less = _extension(member.hashes[:p][::-1], hub.hashes[:q][::-1], equal + more, length + far)
         add(p - back, q - back, end_p + far, end_q + far, (equal + more + less) / (length + far + back))
 
-    for chain in chains(exact_matches(hub, member)):
+    for chain in chains(exact_matches(hub, member, places, sources)):
         gaps = [(member.hashes[a + n : c], hub.hashes[b + n : d]) for (a, b, n), (c, d, _) in zip(chain, chain[1:])]
         regained = np.array([_between(*gap) for gap in gaps], np.int64)
         costs = np.array([max(map(len, gap)) for gap in gaps], np.int64) - regained
@@ -343,13 +397,13 @@ def aligned(hub: Words, member: Words) -> list[tuple]:
             elif high - low > 1:
                 cut = low + 1 + int(costs[low : high - 1].argmax())
                 parts += [(low, cut), (cut, high)]
-    for p, q, n in long_matches(hub, member):
-        add(p, q, p + n, q + n, 1.0)
-    out = []
-    for p, q, end_p, end_q, similarity in found:
-        places = (member.begin[p], member.end[end_p - 1], hub.begin[q], hub.end[end_q - 1])
-        out.append((*map(int, places), end_p - p, similarity, member.crc32))
-    return out
+    if not all(covered(*stretch) for stretch in _long_stretches(places)):
+        for p, q, n in long_matches(hub, member):
+            add(p, q, p + n, q + n, 1.0)
+    return [
+        (*member.characters(p, end_p), *hub.characters(q, end_q), end_p - p, similarity, member.crc32)
+        for p, q, end_p, end_q, similarity in found
+    ]
 
 
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -3,10 +3,11 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 
-from claimcast.llm.passages import aligned, documents, repeated_passages, without_passages
-from claimcast.llm.words import text_blocks
+from claimcast.llm.passages import RunIndex, aligned, documents, repeated_passages, run_hashes, without_passages
+from claimcast.llm.words import mix, text_blocks
 
 
 def words(rng, n):
@@ -20,6 +21,31 @@ def compared(hub, member):
     return [text[found[0] : found[1]].split() for found in aligned(*documents(block))]
 
 
+def test_run_index_gives_the_first_place_of_each_run():
+    rng = random.Random(2)
+    for width in (1, 2, 3, 4, 7, 50):
+        for n in (0, width - 1, width, width + 1, 300):
+            hub = [rng.randrange(3) for _ in range(n)]
+            member = hub[n // 3 :] + [rng.randrange(4) for _ in range(60)]
+            known, runs = ([tuple(x[i : i + width]) for i in range(len(x) - width + 1)] for x in (hub, member))
+            hub_runs, member_runs = (run_hashes(mix(np.array(x, np.uint64) + 1), width) for x in (hub, member))
+            found = list(zip(*RunIndex(hub_runs).find(member_runs)))
+            assert found == [(i, known.index(run)) for i, run in enumerate(runs) if run in known]
+
+
+def test_every_word_of_a_long_exact_match_is_covered_in_repetitive_text():
+    """Both texts are made of the same few phrases, with letters of one to four bytes."""
+    rng = random.Random(3)
+    for _ in range(60):
+        phrases = [[rng.choice("aé語🙂") + w for w in words(rng, rng.randrange(5, 40))] for _ in range(4)]
+        hub, member = ([w for phrase in rng.choices(phrases, k=12) for w in phrase] for _ in range(2))
+        (block,) = text_blocks(pa.array([" ".join(hub), text := " ".join(member)]))
+        ranges = [(text[:start].count(" "), text[:end].count(" ") + 1) for start, end, *_ in aligned(*documents(block))]
+        known = {tuple(hub[i : i + 50]) for i in range(len(hub) - 49)}
+        wanted = {i + k for i in range(len(member) - 49) if tuple(member[i : i + 50]) in known for k in range(50)}
+        assert wanted <= {i for low, high in ranges for i in range(low, high)}
+
+
 def test_exact_passages_with_other_text_between_are_all_found():
     rng = random.Random(4)
     for length in (50, 60, 100):
